@@ -38,3 +38,10 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def hours_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed hours, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / (HOUR_SECONDS * MICROS_PER_SECOND)
+
+
+def utc_text(at: str) -> Column:
+    """An instant as 'yyyy-MM-dd HH:mm' in UTC."""
+    second = F.pmod(F.unix_seconds(at), F.lit(DAY_SECONDS))
+    hour, minute = F.floor(second / HOUR_SECONDS), F.floor(second % HOUR_SECONDS / 60)
+    return F.format_string("%s %02d:%02d", utc_date(at).cast("string"), hour, minute)

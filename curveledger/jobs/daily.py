@@ -31,6 +31,7 @@ def run_daily_job(
     today: date,
     environment: str,
     max_age_days: int = MAX_AGE_DAYS,
+    pages: bool = False,
 ) -> DataFrame:
     """Run the three tasks in order and return a summary for each curve in ``job_runs``.
 
@@ -42,7 +43,8 @@ def run_daily_job(
         landed = ingest(job_runs, feed_files, ledger.landing.folder).files
         ledger.refresh(today, max_age_days, expected_curves=job_runs)
     finally:
-        reports = report(ledger.events.read(), ledger.history.versions.read(), job_runs, environment, reports_folder(root))
+        events, history = ledger.events.read(), ledger.history.versions.read()
+        reports = report(events, history, job_runs, environment, reports_folder(root), pages)
     return _summary(reports.where("run_id IS NOT NULL"), landed, ledger)
 
 

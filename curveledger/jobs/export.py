@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from curveledger.functions.csv_text import DATE_FORMAT, DATE_HEADER, parse_number
 from curveledger.functions.headers import maturity_header
+from curveledger.plans import feeds
 from curveledger.plans.current import current_curves
-from curveledger.plans.feeds import data_lines, with_headers
 from curveledger.sources.text_files import read_csv_files
 
 _FILE = ["curve_id", "file_year"]
@@ -47,15 +47,14 @@ def read_export(spark: SparkSession, run_folder: str) -> DataFrame:
         "payload",
     )
     return (
-        data_lines(with_headers(files))
-        .select("*", F.posexplode("fields").alias("column_number", "cell"))
-        .where("column_number > 0 AND cell != ''")
+        feeds.cells(files)
+        .where("column_number > 1 AND cell != ''")
         .select(
             *_FILE,
             (F.col("line_number") - 1).alias("line_number"),
-            "column_number",
+            (F.col("column_number") - 1).alias("column_number"),
             F.col("fields")[0].alias("date_text"),
-            F.get("headers", "column_number").alias("header"),
+            "header",
             parse_number(F.col("cell")).alias("yield_pct"),
         )
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.domain import UPDATE
-from curveledger.functions.events import ATTENTION_NEEDED, UNKNOWN
+from curveledger.functions.events import ATTENTION_NEEDED
 from curveledger.functions.headers import maturity_label
+from curveledger.jobs.pages import write_pages
 from curveledger.operators.versions import greatest_per, open_versions
 from curveledger.plans import runs
 from curveledger.plans.curves import curve_comparison
@@ -26,7 +27,7 @@ SUMMARY_COLUMNS = [
     "comparison_curve_date",
 ]
 
-_WITHOUT_EVENTS = {"state": UNKNOWN, "rows_written": 0, "flagged_records": 0, "status": ATTENTION_NEEDED}
+_WITHOUT_EVENTS = {"rows_written": 0, "flagged_records": 0, "status": ATTENTION_NEEDED}
 
 
 def build_reports(events: DataFrame, history: DataFrame, job_runs: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def build_reports(events: DataFrame, history: DataFrame, job_runs: DataFrame) ->
     ``rule_results`` and ``flows`` detail the latest update, whatever its state. ``points`` sets the latest curve
     beside the one of about a month earlier.
     """
-    latest = runs.latest_updates(events).drop("progress")
+    latest = runs.latest_updates(events)
     rules = _listed(
         runs.expectation_results(events),
         UPDATE,
@@ -57,6 +58,7 @@ def build_reports(events: DataFrame, history: DataFrame, job_runs: DataFrame) ->
         .join(points, "curve_id", "left")
         .join(latest, "curve_id", "left")
         .fillna(_WITHOUT_EVENTS)
+        .withColumn("state", runs.state_of(F.col("progress")))
         .join(rules, UPDATE, "left")
         .join(flows, UPDATE, "left")
         .select(*SUMMARY_COLUMNS, "run_started_at", "last_completed_at", "rule_results", "flows", "points")
@@ -69,11 +71,11 @@ def _listed(rows: DataFrame, keys: list[str], **fields: list[str]) -> DataFrame:
 
 
 def report(
-    events: DataFrame, history: DataFrame, job_runs: DataFrame, environment: str, output_folder: str
+    events: DataFrame, history: DataFrame, job_runs: DataFrame, environment: str, output_folder: str, pages: bool = False
 ) -> DataFrame:
     """Store every curve's report in ``latest`` and under its job run in ``by_run``, and return the latest ones.
 
-    Reporting on a run again replaces its stored report; those of other runs stay.
+    Reporting on a run again replaces its stored report; those of other runs stay. ``pages`` adds HTML pages.
     """
     reports = build_reports(events, history, job_runs)
     stamped = reports.withColumns({"environment": F.lit(environment), "generated_at": F.current_timestamp()})
@@ -81,4 +83,6 @@ def report(
     layout = by_day_of("run_started_at", "run_day", sort_by=("run_id",))
     by_run = Table(latest.sparkSession, f"{output_folder}/by_run", latest.schema, layout)
     by_run.upsert(uuid.uuid4().hex, latest, ["curve_id", "run_id"])
+    if pages:
+        write_pages(latest, f"{output_folder}/pages")
     return latest

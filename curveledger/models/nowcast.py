@@ -25,6 +25,9 @@ CONFIDENCE = 0.9
 _DECAY_MONTHS = 24.0
 _CONTEXT_DAYS = 91
 
+# A curve without a quote for over a year is suspended, not missing, and is not estimated further.
+_SUSPENDED_AFTER_DAYS = 366
+
 # A curve's newest quotes may still be revised, so they count as noisier by the size of its past revisions.
 _PROVISIONAL_DAYS = 14
 
@@ -93,7 +96,7 @@ def _fit_year(quoted: pd.DataFrame, closed: np.ndarray, forecast_days: int) -> l
     if is_final:
         end = np.busday_offset(last, forecast_days, roll="backward", holidays=closed) + 1
     else:
-        end = np.datetime64(int(own["next_day"].iloc[-1]), "D")
+        end = min(np.datetime64(int(own["next_day"].iloc[-1]), "D"), last + _SUSPENDED_AFTER_DAYS)
     span = np.arange(dates[0], max(dates[-1], end))
     steps = np.union1d(span[np.is_busday(span, holidays=closed)], dates)
 

@@ -29,6 +29,16 @@ def delivery_sequence(observations: DataFrame) -> DataFrame:
     return timeline.look_back(winners, 1, previous_yield_pct=F.lag("yield_pct").over)
 
 
+def file_lineage(raw: DataFrame) -> DataFrame:
+    """A row per file in the raw table: its loads, its lines, and the time from being written to being loaded."""
+    return raw.groupBy(*FILE, "file_modified_at").agg(
+        F.count_distinct("ingested_at").alias("loads"),
+        F.count("*").alias("raw_rows"),
+        F.count("rescued_data").alias("rescued_rows"),
+        seconds_between("file_modified_at", F.min("ingested_at")).alias("load_delay_seconds"),
+    )
+
+
 def reload_outcomes(observations: DataFrame) -> DataFrame:
     """Each file's rows as invalid, superseded, new, revised or unchanged."""
     delivery = [*FILE, "file_modified_at"]

@@ -36,13 +36,24 @@ def data_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def cells(files: DataFrame) -> DataFrame:
+    """A row per field of every data line, with its ``column_number`` from 1, its ``header`` and the ``cell``."""
+    return (
+        data_lines(with_headers(files))
+        .select("*", F.posexplode("fields").alias("_index", "cell"))
+        .withColumns({"column_number": F.col("_index") + 1, "header": F.get("headers", "_index")})
+        .drop("_index")
+    )
+
+
 def _position_of(name: Column) -> Column:
     """The index of a file's first column of that name, or -1."""
     return (F.array_position("names", name) - 1).cast("int")
 
 
 def _cell(position: Column) -> Column:
-    return F.nullif(F.get("fields", position), F.lit(""))
+    field = F.get("fields", position)
+    return F.when(field != "", field)
 
 
 def raw_rows(files: DataFrame, columns: Sequence[str], with_other_cells: bool = False) -> DataFrame:
@@ -59,17 +70,31 @@ def raw_rows(files: DataFrame, columns: Sequence[str], with_other_cells: bool =
             "expected_fields": F.size("headers"),
         }
     )
-    cells = [_cell(F.col("positions")[index]).alias(name) for index, name in enumerate(["date_text", *columns])]
+    output = {"curve_id": F.col("curve_id")}
+    output |= {name: _cell(F.col("positions")[index]) for index, name in enumerate(["date_text", *columns])}
     if with_other_cells:
         others = F.map_from_arrays("other_names", F.transform("other_names", lambda name: _cell(_position_of(name))))
-        cells.append(F.map_filter(others, lambda _, cell: cell.isNotNull()).alias(OTHER_CELLS))
-    return data_lines(located).select(
-        "curve_id",
-        *cells,
-        F.when(F.size("fields") != F.col("expected_fields"), F.col("raw_line")).alias("rescued_data"),
-        "source_file",
-        "file_modified_at",
-        F.current_timestamp().alias("ingested_at"),
+        output[OTHER_CELLS] = F.map_filter(others, lambda _, cell: cell.isNotNull())
+    output |= {
+        "rescued_data": F.when(F.size("fields") != F.col("expected_fields"), F.col("raw_line")),
+        "source_file": F.col("source_file"),
+        "file_modified_at": F.col("file_modified_at"),
+        "ingested_at": F.current_timestamp(),
+    }
+    # Names come last, so that a header such as 'Fields' cannot shadow a working column.
+    return data_lines(located).select(*output.values()).toDF(*output)
+
+
+def column_usage(raw_cells: DataFrame) -> DataFrame:
+    """For each cell column of ``RawTable.read_cells``: its filled cells, their files, and the earliest file time."""
+    return (
+        raw_cells.select("source_file", "file_modified_at", F.explode("cells").alias("column_name", "cell"))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("filled_cells"),
+            F.count_distinct("source_file").alias("files"),
+            F.min("file_modified_at").alias("first_filled_at"),
+        )
     )
 
 

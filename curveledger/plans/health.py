@@ -29,6 +29,15 @@ def curve_days(current: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_keys(current: DataFrame) -> DataFrame:
+    """The values with more than one current row, with the number of ``copies`` and whether their yields differ."""
+    return (
+        current.groupBy(*VALUE_KEY)
+        .agg(F.count("*").alias("copies"), (F.min("yield_pct") != F.max("yield_pct")).alias("conflicting"))
+        .where("copies > 1")
+    )
+
+
 def table_health(days: DataFrame, today: date, expected_curves: DataFrame | None = None) -> DataFrame:
     """Row count, latest date, keys that occur more than once, and age in days, for each curve in ``curve_days``.
 

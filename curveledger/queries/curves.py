@@ -1,19 +1,32 @@
 """Whole curves and their recession indicators."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from curveledger.domain import KEY_YIELDS
 from curveledger.jobs import publish
 from curveledger.plans import curves, distributions, inversions
-from curveledger.plans.current import current_rows
+from curveledger.plans.current import benchmark_yields, current_rows
 from curveledger.session import scratch_folder
 from curveledger.sources.inputs import read_table
 
 
+def key_tenor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the current 3-month, 2-year, 10-year and 30-year yields of each date side by side."""
+    return benchmark_yields(current_rows(read_table(spark, data_dir, "yield_history")), KEY_YIELDS)
+
+
 def daily_curve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily key yields, spreads, curve shape and 10-year change."""
     return publish.publish_metrics(read_table(spark, data_dir, "yield_history"), scratch_folder(spark, "metrics"))
 
 
+def curve_snapshot(spark: SparkSession, data_dir: str, on_or_before: date | None = None) -> DataFrame:
+    """Fetch all points of each curve's latest date, optionally up to one cutoff for all curves."""
+    return curves.latest_curves(current_rows(read_table(spark, data_dir, "yield_history")), on_or_before)
+
+
 def curve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the whole curve of the latest date on or before each request's cutoff."""
     requests = read_table(spark, data_dir, "asof_requests")

@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curveledger.jobs import daily, ingest, report
+from curveledger.jobs import daily, ingest, pages, report
 from curveledger.operators.skew import salted_join
 from curveledger.session import scratch_folder
 from curveledger.sources.inputs import read_optional_table, read_table
@@ -35,8 +36,9 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> RawIngest:
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed file once into the raw table, and list the stored lines."""
-    return load_raw_table(spark, data_dir).raw.read_cells()
+    """Load every landed file once into the raw table, and list the stored lines with their cells as 'name=value'."""
+    listed = F.transform(F.map_entries("cells"), lambda cell: F.concat_ws("=", cell.key, cell.value))
+    return load_raw_table(spark, data_dir).raw.read_cells().withColumn("cells", F.sort_array(listed))
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -60,6 +62,13 @@ def run_report(spark: SparkSession, data_dir: str, environment: str = ENVIRONMEN
     return store_reports(spark, data_dir, environment, scratch_folder(spark, "reports")).select(report.SUMMARY_COLUMNS)
 
 
+def report_pages(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
+    """Write each curve's run report as an HTML page with a chart, and list the pages."""
+    folder = scratch_folder(spark, "reports")
+    written = pages.write_pages(store_reports(spark, data_dir, environment, folder), f"{folder}/pages")
+    return written.select("curve_id", "run_id", "status", "path")
+
+
 def daily_job(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run ingest, refresh and report from empty folders, and summarise each curve."""
     job_runs, feed_files = read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "feed_files")

@@ -5,9 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import LOAD, MAX_AGE_DAYS, OBSERVATION_RULES, VALUE_KEY
+from curveledger.domain import FILE, LOAD, MAX_AGE_DAYS, METRIC_RULES, OBSERVATION_RULES, VALUE_KEY
 from curveledger.functions.yields import is_finite
 from curveledger.jobs import gates, publish
+from curveledger.operators import expectations
+from curveledger.plans import health
+from curveledger.plans.current import current_rows
+from curveledger.plans.metrics import curve_metrics
 from curveledger.session import scratch_folder
 from curveledger.sources.event_log import event_log
 from curveledger.sources.inputs import read_table
@@ -15,6 +19,23 @@ from curveledger.sources.inputs import read_table
 TODAY = date(2025, 1, 17)
 
 
+def expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per curve, the daily metrics that pass and break the warn rule."""
+    metrics = curve_metrics(current_rows(read_table(spark, data_dir, "yield_history")))
+    return expectations.rule_counts(metrics, METRIC_RULES, ["curve_id"])
+
+
+def expect_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the observations that pass every rule."""
+    return expectations.accepted(read_table(spark, data_dir, "yield_observations"), OBSERVATION_RULES)
+
+
+def expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that a fail rule stops, with the rules they break."""
+    verdicts = expectations.tally(read_table(spark, data_dir, "yield_observations"), OBSERVATION_RULES, FILE)
+    return verdicts.where("fatal_rows > 0").select(*FILE, "input_rows", "fatal_rows", "broken_rules")
+
+
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every rejected observation with its reasons. Yields that are not finite are shown as null."""
     observations = read_table(spark, data_dir, "yield_observations")
@@ -36,6 +57,16 @@ def emit_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.logged_loads(events.read())
 
 
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that have several current rows."""
+    return health.duplicate_keys(current_rows(read_table(spark, data_dir, "yield_history")))
+
+
+def table_health(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Measure the size, duplicates and age of each curve's current values, without judging or storing them."""
+    return health.table_health(health.curve_days(current_rows(read_table(spark, data_dir, "yield_history"))), today)
+
+
 def health_gate(spark: SparkSession, data_dir: str, today: date = TODAY, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
     """Check that each curve's current values are there, unique and fresh."""
     history, job_runs = read_table(spark, data_dir, "yield_history"), read_table(spark, data_dir, "job_runs")

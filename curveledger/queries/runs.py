@@ -6,6 +6,11 @@ from curveledger.plans import runs
 from curveledger.sources.inputs import read_table
 
 
+def latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each curve's newest update with its state, totals and status."""
+    return runs.latest_updates(read_table(spark, data_dir, "run_events")).drop("progress", "last_completed_at")
+
+
 def expectation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the passed and failed records of every rule in every update."""
     return runs.expectation_results(read_table(spark, data_dir, "run_events"))

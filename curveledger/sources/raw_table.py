@@ -47,15 +47,15 @@ class RawTable:
         return self._log(**self._log().latest_note()).read(batches)
 
     def read_cells(self) -> DataFrame:
-        """The stored rows in a fixed schema: the filled cells as a sorted list of 'name=value'."""
-        note, rows = self._log().latest_note(), self.read()
-        named = [F.concat(F.lit(f"{name}="), F.col(_quoted(name))) for name in note.get("columns", [])]
-        cells = F.array(*named).cast("array<string>")
+        """The stored rows in a fixed schema, with their filled ``cells`` as a map from column name to text."""
+        note = self._log().latest_note()
+        columns = note.get("columns", [])
+        values = F.array(*[F.col(_quoted(name)) for name in columns]).cast("array<string>")
+        cells = F.map_from_arrays(F.lit(columns).cast("array<string>"), values)
         if note.get("overflow"):
-            others = F.transform(F.map_entries(OTHER_CELLS), lambda cell: F.concat_ws("=", cell.key, cell.value))
-            cells = F.concat(cells, F.coalesce(others, F.array()))
-        cells = F.sort_array(F.array_compact(cells)).alias("cells")
-        return rows.select("curve_id", "source_file", "file_modified_at", "date_text", cells, "rescued_data")
+            cells = F.map_concat(cells, F.coalesce(OTHER_CELLS, F.create_map()))
+        filled = F.map_filter(cells, lambda _, cell: cell.isNotNull()).alias("cells")
+        return self.read().select("curve_id", "source_file", "file_modified_at", "date_text", filled, "rescued_data")
 
     def _log(self, columns: Iterable[str] = (), overflow: bool = False) -> BatchLog:
         cells = [f"{_quoted(name)} string" for name in columns]

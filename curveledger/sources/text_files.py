@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.session import configured
-from curveledger.sources import folders
+from curveledger.sources import folders, tables
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -27,7 +27,9 @@ _LOCAL_SCHEME = "file:"
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``file_modified_at`` and ``payload`` of every CSV file under ``folder``."""
+    """The ``path``, ``file_modified_at`` and ``payload`` of every CSV file under ``folder``, if it exists."""
+    if not folders.exists(spark, folder):
+        return _as_text(tables.empty(spark, _FILE_SCHEMA))
     with configured(spark, folders.listing_settings(spark)):
         return _as_text(spark.read.format("binaryFile").options(**_CSV_FILES).load(folder))
 

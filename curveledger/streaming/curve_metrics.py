@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import CURVE_DAY
+from curveledger.domain import CURVE_DAY, KEY_YIELDS
+from curveledger.operators.skew import salted_join
+from curveledger.operators.versions import greatest_per
 from curveledger.plans.current import along_curve
 from curveledger.plans.metrics import METRICS_SCHEMA, indicators, latest_key_yields
 from curveledger.session import cached
 from curveledger.sources.layouts import BY_DATE
-from curveledger.sources.tables import Table
+from curveledger.sources.tables import Table, store
 from curveledger.streaming.job import StreamJob
 
 
@@ -27,14 +29,16 @@ class CurveMetrics(StreamJob):
         return latest_key_yields(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed, cached(self._affected_rows(changed)) as rows:
+        changed = store(batch, f"{self.folder}/latest_changes")
+        with cached(self._affected_rows(changed)) as rows:
             self.metrics.upsert(batch_id, rows, CURVE_DAY)
 
     def _affected_rows(self, changed: DataFrame) -> DataFrame:
-        same_curves = self.metrics.read().select(changed.columns).join(changed, "curve_id", "left_semi")
-        unchanged = same_curves.join(changed, CURVE_DAY, "left_anti").withColumn("changed", F.lit(False))
+        curves = changed.select("curve_id").distinct()
+        stored = salted_join(self.metrics.read(), curves, ["curve_id"], ["curve_date"], "left_semi")
+        both = changed.withColumn("changed", F.lit(True)).union(stored.select(*changed.columns, F.lit(False)))
         return (
-            indicators(unchanged.unionByName(changed.withColumn("changed", F.lit(True))))
+            indicators(greatest_per(both, CURVE_DAY, ["changed", *KEY_YIELDS]))
             .withColumn("affected", F.col("changed") | F.lag("changed").over(along_curve()))
             .where("affected")
             .drop("changed", "affected")
