@@ -46,6 +46,12 @@ def maturity_label(months: Column) -> Column:
     return _spell(months, month_unit="M", year_unit="Y")
 
 
+def label_of(months: float) -> str:
+    """``maturity_label`` for a maturity known at planning time."""
+    amount, unit = (months / 12, "Y") if months > 0 and months % 12 == 0 else (months, "M")
+    return f"{amount:.{_MONTH_DECIMALS}f}".rstrip("0").removesuffix(".") + unit
+
+
 def maturity_header(months: Column) -> Column:
     """The feed's usual header of a maturity: '3 Mo', '1.5 Mo', '2 Yr'."""
     return _spell(months, month_unit=" Mo", year_unit=" Yr")

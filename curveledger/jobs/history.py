@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import VALUE_KEY
+from curveledger.domain import CURVE_DAY, VALUE_KEY
 from curveledger.jobs.publish import publish_current
 from curveledger.operators.expectations import Action, Rule, enforce
-from curveledger.operators.skew import has_hot_key
+from curveledger.operators.skew import HotKeys
 from curveledger.plans import history as plans
 from curveledger.plans.deliveries import latest_deliveries
-from curveledger.plans.observations import file_verdicts, publishable, to_observations, valid_observations
+from curveledger.plans.observations import (
+    file_verdicts,
+    publishable,
+    to_observations,
+    valid_observations,
+    with_curve_date,
+)
 from curveledger.session import materialize
 from curveledger.sources.inputs import SCHEMAS
 from curveledger.sources.layouts import BY_DATE_AND_MATURITY
@@ -37,8 +43,9 @@ def rebuild_from_raw(raw: DataFrame, folder: str) -> DataFrame:
     observations = to_observations(raw)
     verdicts = store(file_verdicts(observations), f"{folder}/file_verdicts")
     history = history_table(raw.sparkSession, folder)
-    split = has_hot_key(raw, ["curve_id", "date_text"])
-    history.overwrite(plans.yield_versions(publishable(observations, verdicts), split).select(*plans.HISTORY_COLUMNS))
+    # A hot value lies on a hot date, which shows without taking the raw rows apart.
+    versions = plans.yield_versions(publishable(observations, verdicts), HotKeys.find(CURVE_DAY, with_curve_date(raw)))
+    history.overwrite(versions.select(*plans.HISTORY_COLUMNS))
     publish_current(history.read(), folder)
     return history.read()
 

@@ -9,7 +9,8 @@ from curveledger.domain import UPDATE
 from curveledger.functions.events import ATTENTION_NEEDED
 from curveledger.functions.headers import maturity_label
 from curveledger.jobs.pages import write_pages
-from curveledger.operators.versions import greatest_per, open_versions
+from curveledger.operators.skew import greatest_per
+from curveledger.operators.versions import open_versions
 from curveledger.plans import runs
 from curveledger.plans.curves import curve_comparison
 from curveledger.sources.layouts import by_day_of

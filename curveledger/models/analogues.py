@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import KEY_YIELDS
 from curveledger.operators.neighbours import nearest_earlier
-from curveledger.operators.versions import greatest_per
+from curveledger.operators.skew import greatest_per
 from curveledger.plans.current import complete_days
 from curveledger.session import materialize
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from curveledger.domain import BENCHMARK_MONTHS, CURVE_DAY, SERIES, VALUE_KEY
 from curveledger.functions.instants import hours_between, instant, seconds_between, utc_midnight
 from curveledger.models.logistic import LogisticModel, probability
-from curveledger.operators.skew import has_hot_key
 from curveledger.operators.timeline import Running, Timeline
 from curveledger.session import materialize
 from curveledger.sources.tables import store
@@ -64,16 +63,18 @@ def revision_risk(history: DataFrame, split_at: datetime, model_folder: str, hor
 
 def _outcomes(history: DataFrame, horizon: timedelta) -> DataFrame:
     """Each value's first publication, and whether another yield followed within the horizon."""
-    moments = history.groupBy(*VALUE_KEY, "start_at").agg(F.min("yield_pct").alias("low"), F.max("yield_pct").alias("high"))
-    first = F.struct(F.col("start_at").alias("first_published_at"), F.col("high").alias("yield_pct"))
-    timeline = Timeline(VALUE_KEY, "start_at", split=has_hot_key(history, VALUE_KEY))
-    delay = seconds_between("first_published_at", "start_at")
-    differs = (F.col("low") != F.col("yield_pct")) | (F.col("high") != F.col("yield_pct"))
-    return (
-        timeline.running(moments, first=Running(first, F.min, F.least))
-        .select("*", "first.*")
-        .groupBy(*VALUE_KEY, "first_published_at", "yield_pct")
-        .agg(F.bool_or(differs & (delay > 0) & (delay <= horizon.total_seconds())).alias("revised"))
+    # At its first instant a value has the largest of its yields, so that one has to come first.
+    versions = history.select(*VALUE_KEY, "start_at", (-F.col("yield_pct")).alias("negated"))
+    first = Running(F.struct("start_at", "negated"), F.min, F.least)
+    followed = Timeline(VALUE_KEY, "start_at", ["negated"]).apply(
+        versions, lambda rows, timeline: timeline.running(timeline.with_copies(rows), first=first)
+    )
+    delay = seconds_between("first.start_at", "start_at")
+    revises = F.expr("negated != first.negated") & (delay > 0) & (delay <= horizon.total_seconds())
+    return followed.groupBy(*VALUE_KEY).agg(
+        F.min("start_at").alias("first_published_at"),
+        (-F.min("first.negated")).alias("yield_pct"),
+        F.bool_or(revises).alias("revised"),
     )
 
 

@@ -6,12 +6,12 @@ A predicate that is null counts as broken. Every rule is counted on the whole in
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curveledger.functions.sql_text import literal
+
 TALLY_SCHEMA = (
     "input_rows bigint, fatal_rows bigint, accepted_rows bigint, broken_rules array<string>, "
     "rule_counts array<struct<name: string, passed_records: bigint, failed_records: bigint>>"
@@ -39,7 +39,7 @@ class Rule:
 
     def holds(self) -> Column:
         """Whether a row satisfies the rule. Never null."""
-        return F.coalesce(F.expr(self.predicate), F.lit(False))
+        return all_hold([self])
 
 
 class RuleViolation(Exception):
@@ -52,38 +52,20 @@ class RuleViolation(Exception):
 
 def all_hold(rules: Sequence[Rule]) -> Column:
     """Whether a row satisfies all the rules. Never null."""
-    return reduce(and_, (rule.holds() for rule in rules), F.lit(True))
-
-
-def _with_action(rules: Sequence[Rule], *actions: Action) -> list[Rule]:
-    return [rule for rule in rules if rule.action in actions]
-
-
-def _is_accepted(rules: Sequence[Rule]) -> Column:
-    return all_hold(_with_action(rules, Action.DROP, Action.FAIL))
-
-
-def _is_fatal(rules: Sequence[Rule]) -> Column:
-    return ~all_hold(_with_action(rules, Action.FAIL))
-
-
-def _names_where(conditions: dict[str, Column]) -> Column:
-    names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return F.filter(names.cast("array<string>"), lambda name: name.isNotNull())
+    return F.expr(f"{_conjunction(rules)} IS TRUE")
 
 
 def accepted(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that break no drop or fail rule."""
-    return rows.where(_is_accepted(rules))
+    """The rows that break no drop or fail rule. The predicates reach the scan as they are."""
+    return rows.where(_conjunction(_with_action(rules, Action.DROP, Action.FAIL)))
 
 
 def rejected(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that ``accepted`` leaves out, with all their ``failed_rules`` and the gravest ``action``."""
-    return rows.where(~_is_accepted(rules)).withColumns(
-        {
-            "failed_rules": _names_where({rule.name: ~rule.holds() for rule in rules}),
-            "action": F.when(_is_fatal(rules), Action.FAIL.value).otherwise(Action.DROP.value),
-        }
+    failed_rules = _names_where({rule.name: _breaks([rule]) for rule in rules})
+    fatal = F.expr(_breaks(_with_action(rules, Action.FAIL)))
+    return rows.where(_breaks(_with_action(rules, Action.DROP, Action.FAIL))).withColumns(
+        {"failed_rules": F.expr(failed_rules), "action": F.when(fatal, Action.FAIL.value).otherwise(Action.DROP.value)}
     )
 
 
@@ -92,33 +74,21 @@ def tally(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Dat
 
     ``fatal_rows`` break a fail rule, and ``broken_rules`` names the fail rules that any row of the group breaks.
     """
-    failed = {rule.name: F.count_if(~rule.holds()) for rule in rules}
-    totals = F.count("*"), F.count_if(_is_fatal(rules)), F.count_if(_is_accepted(rules))
-    return rows.groupBy(*by).agg(*_tally_columns(rules, failed, *totals))
+    columns = _tally_columns(
+        rules,
+        failed=[f"count_if({_breaks([rule])})" for rule in rules],
+        total="count(*)",
+        fatal=f"count_if({_breaks(_with_action(rules, Action.FAIL))})",
+        kept=f"count_if({_conjunction(_with_action(rules, Action.DROP, Action.FAIL))})",
+    )
+    return rows.groupBy(*by).agg(*columns)
 
 
 def combine_tallies(tallies: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Add up tallies of the same rules into coarser groups, without reading the rows again."""
-    failed = {rule.name: F.sum(F.col("rule_counts")[index].failed_records) for index, rule in enumerate(rules)}
-    totals = F.sum("input_rows"), F.sum("fatal_rows"), F.sum("accepted_rows")
-    return tallies.groupBy(*by).agg(*_tally_columns(rules, failed, *totals))
-
-
-def _tally_columns(
-    rules: Sequence[Rule], failed: dict[str, Column], total: Column, fatal: Column, kept: Column
-) -> list[Column]:
-    counts = [
-        F.struct(F.lit(name).alias("name"), (total - count).alias("passed_records"), count.alias("failed_records"))
-        for name, count in failed.items()
-    ]
-    broken = {rule.name: failed[rule.name] > 0 for rule in _with_action(rules, Action.FAIL)}
-    return [
-        total.alias("input_rows"),
-        fatal.alias("fatal_rows"),
-        kept.alias("accepted_rows"),
-        _names_where(broken).alias("broken_rules"),
-        F.array(*counts).alias("rule_counts"),
-    ]
+    failed = [f"sum(rule_counts[{index}].failed_records)" for index in range(len(rules))]
+    columns = _tally_columns(rules, failed, "sum(input_rows)", "sum(fatal_rows)", "sum(accepted_rows)")
+    return tallies.groupBy(*by).agg(*columns)
 
 
 def rule_counts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
@@ -136,3 +106,35 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         failed = {count.name: count.failed_records for count in outcome.rule_counts}
         raise RuleViolation({name: failed[name] for name in outcome.broken_rules})
     return accepted(rows, rules)
+
+
+def _with_action(rules: Sequence[Rule], *actions: Action) -> list[Rule]:
+    return [rule for rule in rules if rule.action in actions]
+
+
+def _conjunction(rules: Sequence[Rule]) -> str:
+    return "(" + (" AND ".join(f"({rule.predicate})" for rule in rules) or "true") + ")"
+
+
+def _breaks(rules: Sequence[Rule]) -> str:
+    return f"{_conjunction(rules)} IS NOT TRUE"
+
+
+def _names_where(conditions: dict[str, str]) -> str:
+    lists = [f"IF({condition}, array({literal(name)}), array())" for name, condition in conditions.items()]
+    return f"concat({', '.join(['array()::array<string>', *lists])})"
+
+
+def _tally_columns(rules: Sequence[Rule], failed: list[str], total: str, fatal: str, kept: str) -> list[Column]:
+    counts = [
+        f"named_struct('name', {literal(rule.name)}, 'passed_records', {total} - {count}, 'failed_records', {count})"
+        for rule, count in zip(rules, failed)
+    ]
+    broken = {rule.name: f"{count} > 0" for rule, count in zip(rules, failed) if rule.action is Action.FAIL}
+    return [
+        F.expr(f"{total} AS input_rows"),
+        F.expr(f"{fatal} AS fatal_rows"),
+        F.expr(f"{kept} AS accepted_rows"),
+        F.expr(f"{_names_where(broken)} AS broken_rules"),
+        F.expr(f"array({', '.join(counts)}) AS rule_counts"),
+    ]

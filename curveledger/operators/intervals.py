@@ -4,18 +4,19 @@ Intervals run from ``start_at`` (included) to ``end_at`` (excluded; null for no
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curveledger.functions.instants import period_number
-from curveledger.operators.skew import salted_join
+from curveledger.operators.skew import HotKeys, salted_join
 from curveledger.operators.timeline import SLICE_SECONDS, Running, Timeline, before, so_far
 from curveledger.operators.versions import is_believed_at
 from curveledger.session import materialize
 
-# A key with more probes and intervals than this, taken together, is searched in an interval tree instead of joined.
-DIRECT_JOIN_ROWS = 256
+# A key with about this many probes and intervals, taken together, is searched in an interval tree instead of joined.
+DIRECT_JOIN_ROWS = 500
 
 # The calendar is searched in blocks of 2**10 days, then 2**5 days, then single days.
 _CALENDAR_SHIFTS = (10, 5, 0)
@@ -30,33 +31,28 @@ def non_empty(intervals: DataFrame) -> DataFrame:
     return intervals.where("end_at IS NULL OR end_at > start_at")
 
 
+def crowded_keys(keys: Sequence[str], *tables: DataFrame) -> HotKeys:
+    """The keys that have too many rows in the tables of probes and intervals to be joined directly."""
+    return HotKeys.find(keys, *tables, at_most_rows=DIRECT_JOIN_ROWS)
+
+
 def greatest_covering(
-    probes: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    values: Sequence[str],
-    direct_join_rows: int = DIRECT_JOIN_ROWS,
+    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, values: Sequence[str], crowded: HotKeys
 ) -> DataFrame:
     """Each distinct probe, with the greatest of each of ``values`` among the intervals of its key that hold ``at``.
 
-    Probes that no interval holds stay, with nulls. Small keys are joined directly; the others go through an
-    interval tree, whose work grows with probes plus intervals and is spread over time slices.
+    Probes that no interval holds stay, with nulls. The ``crowded`` keys go through an interval tree, whose work grows
+    with probes plus intervals and is spread over time slices. The others are small enough to be joined directly.
     """
     keys = list(keys)
-    intervals = non_empty(intervals).select(*keys, "start_at", "end_at", *values)
-    sizes = probes.select(*keys).union(intervals.select(*keys)).dropna().groupBy(*keys).count()
-    crowded = materialize(sizes.where(F.col("count") > direct_join_rows).drop("count"), "crowded-keys")
 
     def joined(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
-        held = [F.when(is_believed_at(F.col(at)), F.col(name)).alias(name) for name in values]
+        holds = is_believed_at(F.col(at))
+        held = [F.when(holds, F.col(name)).alias(name) for name in values]
         return some_probes.join(some_intervals, keys, "left").select(*probes.columns, *held)
 
-    if crowded.isEmpty():
-        found = joined(probes, intervals)
-    else:
-        small, large = ([side.join(crowded, keys, how) for side in (probes, intervals)] for how in ("anti", "semi"))
-        found = joined(*small).unionByName(_search_tree(*large, keys, at, values))
+    searched = partial(_search_tree, keys=keys, at=at, values=values)
+    found = crowded.apart(joined, searched, probes, non_empty(intervals).select(*keys, "start_at", "end_at", *values))
     return found.groupBy(*probes.columns).agg(*[F.max(name).alias(name) for name in values])
 
 

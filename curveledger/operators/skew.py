@@ -1,28 +1,70 @@
-"""Finding hot keys, and joining in spite of them."""
+"""Hot keys: finding them, giving them a plan of their own, and aggregating and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. The session setting overrides the default; 0 makes every key hot.
+# A key is hot from about this many rows on. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.curveledger.hotKeyRows"
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 5_000
+
+# If more keys than this are hot, they are not listed and every key is treated as hot.
+MAX_LISTED_KEYS = 10_000
 
 SALTS = 16
 
-_EXPECTED_HITS = 100
+_EXPECTED_HITS = 25
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate, from the key columns alone, whether any key is hot.
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``hashes`` of the hot values of the ``keys`` columns, or None if every key must be treated as hot.
 
-    The answer only chooses between two plans that give the same result, so an estimate is enough.
+    They only choose between two plans that give the same rows, so an estimate is enough.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = _EXPECTED_HITS / max(limit, _EXPECTED_HITS)
-    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not hits.where(F.col("count") >= limit * fraction).isEmpty()
+
+    keys: Sequence[str]
+    hashes: Sequence[int] | None
+
+    @classmethod
+    def find(cls, keys: Sequence[str], *tables: DataFrame, at_most_rows: int | None = None) -> "HotKeys":
+        """Estimate from the key columns which keys are hot in the tables taken together.
+
+        ``at_most_rows`` lowers the threshold, for plans whose work grows faster than a key's rows.
+        """
+        threshold = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        threshold = min(threshold, at_most_rows or threshold)
+        fraction = _EXPECTED_HITS / max(threshold, _EXPECTED_HITS)
+        rows = tables[0].select(*keys)
+        for table in tables[1:]:
+            rows = rows.union(table.select(*keys))
+        hits = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+        found = hits.where(f"count >= {min(threshold, _EXPECTED_HITS)}").take(MAX_LISTED_KEYS + 1)
+        return cls(keys, sorted(row.hash for row in found) if len(found) <= MAX_LISTED_KEYS else None)
+
+    @property
+    def any(self) -> bool:
+        """Whether any key is hot."""
+        return self.hashes is None or len(self.hashes) > 0
+
+    def apart(self, usual: Callable[..., DataFrame], careful: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """Run ``careful`` on the tables' rows with a hot key and ``usual`` on the others, and unite the results."""
+        if self.hashes is None:
+            return careful(*tables)
+        if not self.hashes:
+            return usual(*tables)
+        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
+        cold, hot = ([table.where(test) for table in tables] for test in (~is_hot, is_hot))
+        return usual(*cold).unionByName(careful(*hot))
+
+
+def greatest_per(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
+    """Per key, the greatest combination of the ``ranked_by`` columns. A hot key shrinks before the shuffle."""
+    if len(ranked_by) == 1:
+        return rows.groupBy(*keys).agg(F.max(ranked_by[0]).alias(ranked_by[0]))
+    return rows.groupBy(*keys).agg(F.max(F.struct(*ranked_by)).alias("_best")).select(*keys, "_best.*")
 
 
 def salted_join(

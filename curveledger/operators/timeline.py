@@ -6,13 +6,14 @@ slice, and both are limited by the clock instead of by the data. The results are
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curveledger.functions.instants import period_number
+from curveledger.operators.skew import HotKeys, greatest_per
 
 # Five minutes hold 300,000 distinct file times, and a year holds about 105,000 such slices.
 SLICE_SECONDS = 300
@@ -49,8 +50,8 @@ def before(window: WindowSpec) -> WindowSpec:
 class Timeline:
     """The rows of each key, ordered by the timestamp column ``at`` and then by the ``tie_break`` columns.
 
-    ``split=False`` saves one or two shuffles where no key is hot; see ``skew.has_hot_key``. Aggregate copies of a
-    row beforehand: they share an instant, so slices cannot separate them.
+    A split timeline is safe for any key and costs one or two more shuffles; ``apply`` spends them on hot keys only.
+    Slices cannot separate rows of one instant, so first reduce those with ``winners`` or ``with_copies``.
     """
 
     keys: Sequence[str]
@@ -58,6 +59,32 @@ class Timeline:
     tie_break: Sequence[str] = ()
     split: bool = True
 
+    def apply(
+        self, rows: DataFrame, plan: Callable[[DataFrame, "Timeline"], DataFrame], hot: HotKeys | None = None
+    ) -> DataFrame:
+        """Run ``plan(rows, timeline)`` with a split timeline for the hot keys and a plain one for the rest.
+
+        Pass ``hot``, for the keys or some of them, if it can be found more cheaply than by computing ``rows``.
+        """
+        hot = hot or HotKeys.find(self.keys, rows)
+        plain, split = replace(self, split=False), replace(self, split=True)
+        return hot.apart(lambda part: plan(part, plain), lambda part: plan(part, split), rows)
+
+    def winners(self, rows: DataFrame, ranked_by: Sequence[str]) -> DataFrame:
+        """Per key and instant, the greatest combination of the ``ranked_by`` columns."""
+        if self.split:
+            return greatest_per(rows, [*self.keys, self.at], ranked_by)
+        # This shuffle and sort also serve the windows that follow.
+        next_at = F.lead(self.at).over(Window.partitionBy(*self.keys).orderBy(self.at, *ranked_by))
+        last = rows.withColumn("_next_at", next_at).where(f"_next_at IS DISTINCT FROM {self.at}")
+        return last.select(*self.keys, self.at, *ranked_by)
+
+    def with_copies(self, rows: DataFrame) -> DataFrame:
+        """The rows with the number of ``copies`` that each stands for. Only a split timeline folds equal rows."""
+        if self.split:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return rows.withColumn("copies", F.lit(1).cast("bigint"))
+
     def look_back(self, rows: DataFrame, reach: int, **columns: Callable[[WindowSpec], Column]) -> DataFrame:
         """Add window expressions that read at most ``reach`` earlier rows. The order must have no ties."""
         if not self.split:
@@ -105,22 +132,17 @@ class Timeline:
         next run or null; its ``length``; the ``first`` columns of its first row and the ``last`` ones of its last.
         """
         opening = [*self.tie_break, *first]
-        pieces = (self._sliced(rows) if self.split else rows).withColumns(
-            {
-                "start_at": F.col(self.at),
-                "last_at": F.col(self.at),
-                "end_at": F.lit(None).cast("timestamp"),
-                "length": F.lit(1).cast("bigint"),
-            }
-        )
-        by_start = Timeline(self.keys, "start_at", self.tie_break)
-        window = by_start._window()
+        used = dict.fromkeys([*self.keys, self.at, *tracked, *opening, *last])
+        at = F.col(self.at)
+        pieces = rows.select(*used).withColumns({"start_at": at, "last_at": at, "length": F.lit(1).cast("bigint")})
         if self.split:
-            in_slice, window = by_start._window("_slice"), by_start._window("_lane")
-            pieces = pieces.withColumn("_head", F.row_number().over(in_slice) == 1)
+            in_slice = self._window("_slice")
+            pieces = self._sliced(pieces).withColumn("_head", F.row_number().over(in_slice) == 1)
             pieces = _join_pieces(pieces, in_slice, tracked, [*opening, "_head"])
-            pieces = _with_lane(pieces, F.col("_head") | F.col("end_at").isNull())
-        joined = _join_pieces(pieces, window, tracked, opening)
+            edges_together = _with_lane(pieces, F.expr("_head OR end_at IS NULL"))
+            joined = _join_pieces(edges_together, replace(self, at="start_at")._window("_lane"), tracked, opening)
+        else:
+            joined = _join_pieces(pieces, self._window(), tracked, opening)
         return joined.select(*self.keys, *tracked, *first, *last, "start_at", "last_at", "end_at", "length")
 
     def _window(self, *within: str) -> WindowSpec:
@@ -136,27 +158,24 @@ def _with_lane(rows: DataFrame, at_edge: Column) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame, window: WindowSpec, tracked: Sequence[str], opening: Sequence[str]) -> DataFrame:
-    """Join each piece of a run whose end is not yet known to the next piece, if that has the same values."""
-    value = F.struct(*tracked)
-    unfinished = F.when(F.col("end_at").isNull(), value)
-    marked = pieces.withColumns(
-        {
-            "_opens": ~F.lag(unfinished).over(window).eqNullSafe(value),
-            "_closes": F.col("end_at").isNotNull() | ~F.lead(value).over(window).eqNullSafe(value),
-            "_next_start": F.lead("start_at").over(window),
-            "_rows": F.sum("length").over(so_far(window)),
-        }
-    )
-
-    def at_opening(column: Column) -> Column:
-        return F.last(F.when(F.col("_opens"), column), ignorenulls=True).over(so_far(window))
-
-    joined = marked.withColumns(
-        {
-            "start_at": at_opening(F.col("start_at")),
-            "end_at": F.coalesce("end_at", "_next_start"),
-            "length": F.col("_rows") - at_opening(F.col("_rows") - F.col("length")),
-            **{name: at_opening(F.struct(name))[name] for name in opening},
-        }
-    )
-    return joined.where("_closes").drop("_opens", "_closes", "_next_start", "_rows")
+    """Join neighbouring pieces with equal ``tracked`` values into runs. A piece with an ``end_at`` ends its run."""
+    next_start = F.lead("start_at").over(window)
+    opens, closes, end = F.isnull(F.lag("start_at").over(window)), F.isnull(next_start), next_start
+    for name in tracked:
+        opens |= ~F.equal_null(F.lag(name).over(window), name)
+        closes |= ~F.equal_null(F.lead(name).over(window), name)
+    if "end_at" in pieces.columns:
+        opens |= F.isnotnull(F.lag("end_at").over(window))
+        closes |= F.isnotnull("end_at")
+        end = F.coalesce("end_at", next_start)
+    marks = {"_opens": opens, "_closes": closes, "end_at": end, "_through": F.sum("length").over(so_far(window))}
+    ends = pieces.withColumns(marks).where("_opens OR _closes").withColumn("_before", F.expr("_through - length"))
+
+    # Only the first and last piece of each run are left, so the last one finds its first right before it.
+    is_first = F.col("_opens")
+    from_first = {
+        name: F.when(is_first, F.col(name)).otherwise(F.lag(name).over(window))
+        for name in ["start_at", "_before", *opening]
+    }
+    runs = ends.withColumns(from_first).where("_closes").withColumn("length", F.expr("_through - _before"))
+    return runs.drop("_opens", "_closes", "_through", "_before")

@@ -10,27 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.functions.instants import instant
+from curveledger.operators.skew import HotKeys
 from curveledger.operators.timeline import Timeline
 
 
-def greatest_per(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
-    """Per key, the greatest combination of the ``ranked_by`` columns. Copies shrink before the shuffle."""
-    if len(ranked_by) == 1:
-        return rows.groupBy(*keys).agg(F.max(ranked_by[0]).alias(ranked_by[0]))
-    return rows.groupBy(*keys).agg(F.max(F.struct(*ranked_by)).alias("_best")).select(*keys, "_best.*")
-
-
 def build_versions(
-    observations: DataFrame, timeline: Timeline, tracked: Sequence[str], precedence: Sequence[str] = ()
+    observations: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    tracked: Sequence[str],
+    precedence: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The version history of the ``tracked`` columns. A, A gives one version and A, B, A gives three.
+    """The history of each key's ``tracked`` columns in order of ``at``. A, A gives one version and A, B, A three.
 
     Among a key's observations of one instant, the greatest ``precedence`` columns win, then the greatest tracked
     values, so no version is empty and the order of the input never matters. A version carries the ``precedence``
     columns and the time (``confirmed_at``) of the latest observation that confirmed it.
     """
-    winners = greatest_per(observations, [*timeline.keys, timeline.at], [*precedence, *tracked])
-    return timeline.runs(winners, tracked, last=precedence).drop("length").withColumnRenamed("last_at", "confirmed_at")
+
+    def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.runs(timeline.winners(rows, [*precedence, *tracked]), tracked, last=precedence)
+
+    runs = Timeline(keys, at).apply(observations, versions, hot)
+    return runs.drop("length").withColumnRenamed("last_at", "confirmed_at")
 
 
 def is_believed_at(moment: Column) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, SERIES, SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.yields import at_benchmark, difference, is_benchmark
-from curveledger.operators.versions import greatest_per, open_versions
+from curveledger.operators.skew import greatest_per
+from curveledger.operators.versions import open_versions
 
 CURRENT_SCHEMA = (
     "curve_id bigint, curve_date date, maturity_months double, maturity_label string, yield_pct double, "

@@ -7,10 +7,9 @@ from curveledger.domain import CURVE_DAY, FILE, OBSERVATION_RULES, VALUE_KEY
 from curveledger.functions.csv_text import parse_date
 from curveledger.functions.instants import seconds_between
 from curveledger.operators.expectations import all_hold
-from curveledger.operators.skew import has_hot_key
+from curveledger.operators.skew import greatest_per
 from curveledger.operators.timeline import Running, Timeline
-from curveledger.operators.versions import greatest_per
-from curveledger.plans.observations import to_observations, valid_observations
+from curveledger.plans.observations import LINEAGE, to_observations, valid_observations
 
 # Which of two deliveries of a value is newer. File name and yield only settle ties, so that the choice is stable.
 DELIVERY_ORDER = ["file_modified_at", "source_file", "yield_pct"]
@@ -23,10 +22,12 @@ def latest_deliveries(observations: DataFrame) -> DataFrame:
 
 def delivery_sequence(observations: DataFrame) -> DataFrame:
     """The winning valid observation of each value and file time, with the ``previous_yield_pct`` it follows."""
-    valid = valid_observations(observations)
-    winners = greatest_per(valid, [*VALUE_KEY, "file_modified_at"], ["source_file", "yield_pct"])
-    timeline = Timeline(VALUE_KEY, "file_modified_at", split=has_hot_key(valid, VALUE_KEY))
-    return timeline.look_back(winners, 1, previous_yield_pct=F.lag("yield_pct").over)
+
+    def in_sequence(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        winners = timeline.winners(rows, ["source_file", "yield_pct"])
+        return timeline.look_back(winners, 1, previous_yield_pct=F.lag("yield_pct").over)
+
+    return Timeline(VALUE_KEY, "file_modified_at").apply(valid_observations(observations), in_sequence)
 
 
 def file_lineage(raw: DataFrame) -> DataFrame:
@@ -62,19 +63,19 @@ def reload_outcomes(observations: DataFrame) -> DataFrame:
 
 def late_deliveries(observations: DataFrame) -> DataFrame:
     """Loads that brought a value from an older file than one already loaded, and by how much."""
-    load = [*FILE, "ingested_at"]
-    valid = valid_observations(observations)
-    copies = valid.groupBy(*VALUE_KEY, "ingested_at", "file_modified_at", "source_file").count()
+    valid = valid_observations(observations).select(*VALUE_KEY, *LINEAGE)
+
+    def with_newest_loaded(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.running(timeline.with_copies(rows), newest_loaded=Running.max(F.col("file_modified_at")))
 
     # Rows loaded together are ordered by file time, so none of them is ever behind another.
-    timeline = Timeline(VALUE_KEY, "ingested_at", ["file_modified_at"], split=has_hot_key(valid, VALUE_KEY))
-    seen = timeline.running(copies, newest_loaded=Running.max(F.col("file_modified_at")))
+    seen = Timeline(VALUE_KEY, "ingested_at", ["file_modified_at"]).apply(valid, with_newest_loaded)
     lateness = seconds_between("file_modified_at", "newest_loaded")
     return (
-        seen.groupBy(*load)
+        seen.groupBy(*FILE, "ingested_at")
         .agg(
-            F.sum("count").alias("valid_rows"),
-            F.sum(F.when(lateness > 0, F.col("count"))).alias("late_rows"),
+            F.sum("copies").alias("valid_rows"),
+            F.sum(F.when(lateness > 0, F.col("copies"))).alias("late_rows"),
             F.max(lateness).alias("max_lateness_seconds"),
         )
         .where("late_rows > 0")

@@ -46,43 +46,41 @@ def cells(files: DataFrame) -> DataFrame:
     )
 
 
-def _position_of(name: Column) -> Column:
-    """The index of a file's first column of that name, or -1."""
-    return (F.array_position("names", name) - 1).cast("int")
-
-
-def _cell(position: Column) -> Column:
-    field = F.get("fields", position)
-    return F.when(field != "", field)
-
-
 def raw_rows(files: DataFrame, columns: Sequence[str], with_other_cells: bool = False) -> DataFrame:
     """Landed files as rows of strings with lineage: ``date_text`` and the given cell ``columns``.
 
     Columns are matched by name, once per file. A line with the wrong number of fields keeps its cells by position
     and is also kept whole in ``rescued_data``. ``with_other_cells`` adds a map of all remaining cells.
     """
-    wanted = [DATE_COLUMN, *columns]
+    # Header text never becomes SQL text: the names travel as one constant, in which no name holds a line break.
+    wanted = F.split(F.lit("\n".join([DATE_COLUMN, *columns])), "\n")
+    other_names = F.array_except(distinct_names(F.col("names")), wanted)
     located = with_headers(files).withColumns(
         {
-            "positions": F.transform(F.lit(wanted), _position_of),
-            "other_names": F.array_except(distinct_names(F.col("names")), F.lit(wanted)),
+            "positions": F.transform(wanted, _position_of),
+            "other_positions": F.map_from_arrays(other_names, F.transform(other_names, _position_of)),
             "expected_fields": F.size("headers"),
         }
     )
-    output = {"curve_id": F.col("curve_id")}
-    output |= {name: _cell(F.col("positions")[index]) for index, name in enumerate(["date_text", *columns])}
+    output = {"curve_id": "curve_id"}
+    for index, name in enumerate(["date_text", *columns]):
+        output[name] = f"nullif(get(fields, positions[{index}]), '')"
     if with_other_cells:
-        others = F.map_from_arrays("other_names", F.transform("other_names", lambda name: _cell(_position_of(name))))
-        output[OTHER_CELLS] = F.map_filter(others, lambda _, cell: cell.isNotNull())
+        others = "transform_values(other_positions, (name, position) -> get(fields, position))"
+        output[OTHER_CELLS] = f"map_filter({others}, (name, cell) -> cell != '')"
     output |= {
-        "rescued_data": F.when(F.size("fields") != F.col("expected_fields"), F.col("raw_line")),
-        "source_file": F.col("source_file"),
-        "file_modified_at": F.col("file_modified_at"),
-        "ingested_at": F.current_timestamp(),
+        "rescued_data": "IF(size(fields) != expected_fields, raw_line, NULL)",
+        "source_file": "source_file",
+        "file_modified_at": "file_modified_at",
+        "ingested_at": "current_timestamp()",
     }
     # Names come last, so that a header such as 'Fields' cannot shadow a working column.
-    return data_lines(located).select(*output.values()).toDF(*output)
+    return data_lines(located).selectExpr(*output.values()).toDF(*output)
+
+
+def _position_of(name: Column) -> Column:
+    """The index of a file's first column of that name, or -1."""
+    return (F.array_position("names", name) - 1).cast("int")
 
 
 def column_usage(raw_cells: DataFrame) -> DataFrame:

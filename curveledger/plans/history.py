@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import VALUE_KEY
 from curveledger.functions.headers import maturity_label
-from curveledger.operators.skew import has_hot_key
+from curveledger.operators.skew import HotKeys, greatest_per
 from curveledger.operators.timeline import Timeline
-from curveledger.operators.versions import build_versions, greatest_per, open_versions
+from curveledger.operators.versions import build_versions, open_versions
 
 HISTORY_COLUMNS = [*VALUE_KEY, "maturity_label", "yield_pct", "source_file", "start_at", "end_at"]
 EVIDENCE_COLUMNS = [*VALUE_KEY, "yield_pct", "source_file", "file_modified_at"]
 
 
-def yield_versions(valid: DataFrame, split: bool | None = None) -> DataFrame:
+def yield_versions(valid: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The history of valid observations, ordered by file time. Only a changed yield opens a version.
 
-    It has the ``HISTORY_COLUMNS`` and ``confirmed_at``. Unless ``split`` is given, the input is probed for hot keys.
+    It has the ``HISTORY_COLUMNS`` and ``confirmed_at``. Unless ``hot`` is given, the input is probed for hot keys.
     """
-    split = has_hot_key(valid, VALUE_KEY) if split is None else split
-    versions = build_versions(valid, Timeline(VALUE_KEY, "file_modified_at", split=split), ["yield_pct"], ["source_file"])
+    versions = build_versions(valid, VALUE_KEY, "file_modified_at", ["yield_pct"], ["source_file"], hot)
     labelled = versions.withColumn("maturity_label", maturity_label(F.col("maturity_months")))
     return labelled.select(*HISTORY_COLUMNS, "confirmed_at")
 
@@ -39,9 +38,9 @@ def merged_history(history: DataFrame, valid: DataFrame, delivered_keys: DataFra
     The versions of a delivered value are rebuilt from its stored starts and the new observations, so a late file
     takes its place in time. All other rows stay exactly as they are.
     """
-    split = has_hot_key(history.select(*VALUE_KEY).union(valid.select(*VALUE_KEY)), VALUE_KEY)
+    hot = HotKeys.find(VALUE_KEY, history, valid)
     touched, untouched = (history.join(delivered_keys, VALUE_KEY, how) for how in ("left_semi", "left_anti"))
-    rebuilt = yield_versions(_as_observations(touched).union(valid.select(*EVIDENCE_COLUMNS)), split)
+    rebuilt = yield_versions(_as_observations(touched).union(valid.select(*EVIDENCE_COLUMNS)), hot)
     return untouched.select(*HISTORY_COLUMNS).union(rebuilt.select(*HISTORY_COLUMNS))
 
 
@@ -70,10 +69,11 @@ def upserted_values(confirmed: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def history_defects(history: DataFrame) -> DataFrame:
     """A row per value and kind of defect that would make point-in-time reads wrong, with its occurrences."""
-    distinct = history.groupBy(*VALUE_KEY, "start_at", "end_at", "yield_pct").agg(F.count("*").alias("copies"))
-    timeline = Timeline(VALUE_KEY, "start_at", ["is_open", "end_at", "yield_pct"], has_hot_key(history, VALUE_KEY))
+    versions = history.select(*VALUE_KEY, "start_at", "end_at", "yield_pct", F.isnull("end_at").alias("is_open"))
     version = F.struct("end_at", "yield_pct")
-    paired = timeline.look_back(distinct.withColumn("is_open", F.col("end_at").isNull()), 1, previous=F.lag(version).over)
+    paired = Timeline(VALUE_KEY, "start_at", ["is_open", "end_at", "yield_pct"]).apply(
+        versions, lambda rows, timeline: timeline.look_back(timeline.with_copies(rows), 1, previous=F.lag(version).over)
+    )
     start, copies = F.col("start_at"), F.col("copies")
 
     def rows_where(condition: Column, weight: Column = copies) -> Column:

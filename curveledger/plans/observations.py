@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curveledger.domain import FILE, OBSERVATION_RULES
+from curveledger.domain import CURVE_DAY, FILE, OBSERVATION_RULES, VALUE_KEY
 from curveledger.functions.csv_text import is_filled, parse_date, parse_number
-from curveledger.functions.headers import maturity_columns, maturity_label, maturity_months
+from curveledger.functions.headers import label_of, maturity_columns, maturity_label, maturity_months
+from curveledger.functions.sql_text import literal
 from curveledger.functions.yields import in_range
 from curveledger.operators import expectations
 from curveledger.operators.skew import salted_join
@@ -20,37 +21,43 @@ def has_maturities(raw: DataFrame) -> bool:
     return bool(maturity_columns(raw.columns)) or OTHER_CELLS in raw.columns
 
 
+def with_curve_date(raw: DataFrame) -> DataFrame:
+    """Raw rows with the ``curve_date`` that their date text gives, or null."""
+    return raw.withColumn("curve_date", parse_date(F.col("date_text")))
+
+
 def to_observations(raw: DataFrame) -> DataFrame:
     """A typed row per filled maturity cell. Unreadable dates and numbers become null, for the rules to judge."""
     if not has_maturities(raw):
         raise ValueError(f"The raw table has no maturity columns, only {raw.columns}.")
-    months = maturity_columns(raw.columns)
-    dated = raw.withColumn("curve_date", parse_date(F.col("date_text")))
-    carried = ["curve_id", "curve_date", *LINEAGE]
+    # Catalyst copies a projection into every filter on it. Behind a generator, each cell is parsed only once.
+    yield_pct = F.explode(F.array(parse_number(F.col("cell")))).alias("yield_pct")
+    filled = _maturity_cells(with_curve_date(raw)).where(is_filled(F.col("cell")))
+    return filled.select(*VALUE_KEY, "maturity_label", yield_pct, *LINEAGE)
+
+
+def _maturity_cells(dated: DataFrame) -> DataFrame:
+    months = maturity_columns(dated.columns)
+    carried = [*CURVE_DAY, *LINEAGE]
 
     # Both lookups are constants, so a cell costs two array reads instead of parsing its column's name.
-    months_at = F.lit(list(months.values())).cast("array<double>")
-    label_at = F.array(*[maturity_label(F.lit(value)) for value in months.values()]).cast("array<string>")
-    cells = dated.select(*carried, F.posexplode(F.array(*months).cast("array<string>")).alias("index", "cell"))
-    cells = cells.select(
+    month_list = ", ".join(f"{value!r}D" for value in months.values())
+    label_list = ", ".join(literal(label_of(value)) for value in months.values())
+    cells = dated.selectExpr(*carried, f"posexplode(array({', '.join(months)})::array<string>) AS (index, cell)")
+    cells = cells.selectExpr(
         *carried,
         "cell",
-        months_at[F.col("index")].alias("maturity_months"),
-        label_at[F.col("index")].alias("maturity_label"),
+        f"array({month_list})[index]::double AS maturity_months",
+        f"array({label_list})[index]::string AS maturity_label",
     )
-    if OTHER_CELLS in raw.columns:
-        others = dated.select(*carried, F.explode(OTHER_CELLS).alias("name", "cell"))
-        others = others.select(*carried, "cell", maturity_months(F.col("name")).alias("maturity_months"))
-        others = others.where("maturity_months IS NOT NULL")
-        cells = cells.union(others.withColumn("maturity_label", maturity_label(F.col("maturity_months"))))
-    return cells.where(is_filled(F.col("cell"))).select(
-        "curve_id",
-        "curve_date",
-        "maturity_months",
-        "maturity_label",
-        parse_number(F.col("cell")).alias("yield_pct"),
-        *LINEAGE,
+    if OTHER_CELLS not in dated.columns:
+        return cells
+    others = (
+        dated.select(*carried, F.explode(OTHER_CELLS).alias("name", "cell"))
+        .select(*carried, "cell", maturity_months(F.col("name")).alias("maturity_months"))
+        .where("maturity_months IS NOT NULL")
     )
+    return cells.union(others.withColumn("maturity_label", maturity_label(F.col("maturity_months"))))
 
 
 def valid_observations(observations: DataFrame) -> DataFrame:

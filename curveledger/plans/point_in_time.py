@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from curveledger.domain import CURVE_DAY, SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.instants import instant
 from curveledger.functions.yields import at_benchmark, curve_shape, difference, is_benchmark
-from curveledger.operators.intervals import greatest_covering, latest_known_day, non_empty
-from curveledger.operators.skew import has_hot_key
+from curveledger.operators.intervals import crowded_keys, greatest_covering, latest_known_day, non_empty
+from curveledger.operators.skew import HotKeys
 from curveledger.operators.timeline import Timeline
 from curveledger.operators.versions import is_believed_at, versions_at
 from curveledger.plans.current import benchmark_yields
@@ -31,51 +31,51 @@ def point_in_time_lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
     probes = requests.select("request_id", *VALUE_KEY, moments)
     known, current = (F.max(F.when(F.col("question") == index, F.col("yield_pct"))) for index in (0, 1))
     return (
-        greatest_covering(probes, history, VALUE_KEY, "moment", ["yield_pct"])
+        greatest_covering(probes, history, VALUE_KEY, "moment", ["yield_pct"], crowded_keys(VALUE_KEY, requests, history))
         .groupBy("request_id")
         .agg(known.alias("known_yield_pct"), current.alias("current_yield_pct"))
         .withColumn("revision", difference("current_yield_pct", "known_yield_pct"))
     )
 
 
-def _legs_at_changes(history: DataFrame) -> tuple[DataFrame, Timeline]:
-    """Both spread legs of each curve day, at every moment when a version of either starts or ends."""
-    legs = non_empty(history.where(is_benchmark(SPREAD_LEGS))).select(
-        *CURVE_DAY, "start_at", "end_at", *[at_benchmark(leg).alias(leg) for leg in SPREAD_LEGS]
-    )
-    moments = legs.select(*CURVE_DAY, F.explode(F.array("start_at", "end_at")).alias("moment")).dropna()
-    timeline = Timeline(CURVE_DAY, "moment", split=has_hot_key(legs, CURVE_DAY))
-    return greatest_covering(moments, legs, CURVE_DAY, "moment", SPREAD_LEGS), timeline
+def _leg_versions(history: DataFrame) -> DataFrame:
+    """The versions of the two spread legs, with each yield in the column of its leg."""
+    legs = [at_benchmark(leg).alias(leg) for leg in SPREAD_LEGS]
+    return non_empty(history.where(is_benchmark(SPREAD_LEGS))).select(*CURVE_DAY, "start_at", "end_at", *legs)
+
+
+def _joint_versions(legs: DataFrame, tracked: Sequence[str], crowded: HotKeys) -> DataFrame:
+    """The stretches of time in which both legs of a curve day are known and the ``tracked`` legs or spread stay put."""
+    changes = legs.select(*CURVE_DAY, F.explode(F.array("start_at", "end_at")).alias("moment")).dropna()
+    known = greatest_covering(changes, legs, CURVE_DAY, "moment", SPREAD_LEGS, crowded)
+    spreads = known.withColumn("spread_10y_2y", difference("y_10y", "y_2y"))
+    stretches = Timeline(CURVE_DAY, "moment", split=crowded.any).runs(spreads, tracked)
+    return stretches.dropna(subset=list(tracked)).select(*CURVE_DAY, "start_at", "end_at", *tracked)
 
 
 def spread_history(history: DataFrame) -> DataFrame:
     """The version history of the 10-year minus 2-year spread. Times when a leg is unknown have no version."""
-    legs, timeline = _legs_at_changes(history)
-    spreads = legs.select(*CURVE_DAY, "moment", difference("y_10y", "y_2y").alias("spread_10y_2y"))
-    return (
-        timeline.runs(spreads, ["spread_10y_2y"])
-        .where("spread_10y_2y IS NOT NULL")
-        .select(*CURVE_DAY, "start_at", "end_at", "spread_10y_2y")
-        .withColumn("curve_shape", curve_shape(F.col("spread_10y_2y")))
-    )
+    legs = _leg_versions(history)
+    spreads = _joint_versions(legs, ["spread_10y_2y"], crowded_keys(CURVE_DAY, legs))
+    return spreads.withColumn("curve_shape", curve_shape(F.col("spread_10y_2y")))
 
 
 def backtest_signals(requests: DataFrame, history: DataFrame) -> DataFrame:
     """For each request, the newest spread up to its ``curve_date`` that could be computed at its ``known_at``."""
-    legs, timeline = _legs_at_changes(history)
-    signals = timeline.runs(legs, SPREAD_LEGS).dropna(subset=SPREAD_LEGS)
-    signals = materialize(signals.select(*CURVE_DAY, "start_at", "end_at", *SPREAD_LEGS), "signals")
+    legs = _leg_versions(history)
+    crowded = crowded_keys(CURVE_DAY, legs)
+    signals = materialize(_joint_versions(legs, SPREAD_LEGS, crowded), "signals")
 
     cutoff = F.coalesce("curve_date", F.lit(date.max)).alias("cutoff")
     probes = requests.where("known_at IS NOT NULL").select("request_id", "curve_id", "known_at", cutoff).distinct()
-    dated = latest_known_day(probes, signals, ["curve_id"], "curve_date", "known_at", "cutoff", timeline.split)
+    dated = latest_known_day(probes, signals, ["curve_id"], "curve_date", "known_at", "cutoff", crowded.any)
     dated = materialize(dated.drop("cutoff"), "signal-dates")
 
-    answers = greatest_covering(dated, signals, CURVE_DAY, "known_at", SPREAD_LEGS)
+    crowded = crowded_keys(CURVE_DAY, dated, signals)
     return (
         requests.select("request_id")
         .distinct()
-        .join(answers, "request_id", "left")
+        .join(greatest_covering(dated, signals, CURVE_DAY, "known_at", SPREAD_LEGS, crowded), "request_id", "left")
         .select("request_id", F.col("curve_date").alias("signal_date"), *SPREAD_LEGS)
         .withColumn("spread_10y_2y", difference("y_10y", "y_2y"))
         .withColumn("curve_shape", curve_shape(F.col("spread_10y_2y")))

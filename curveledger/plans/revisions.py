@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from curveledger.domain import CURVE_DAY, SERIES, SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.instants import hours_between, utc_midnight
 from curveledger.functions.yields import at_benchmark, curve_shape, difference, is_benchmark
-from curveledger.operators.skew import has_hot_key
-from curveledger.operators.timeline import Timeline
 from curveledger.operators.versions import build_versions
 
 LATE_AFTER_HOURS = 168
@@ -26,9 +24,8 @@ def first_publications(history: DataFrame) -> DataFrame:
 
 def revision_outcomes(history: DataFrame) -> DataFrame:
     """Per value: when it was first published and first revised, its first and last yield, and its revisions."""
-    timeline = Timeline(VALUE_KEY, "start_at", split=has_hot_key(history, VALUE_KEY))
     return (
-        build_versions(history, timeline, ["yield_pct"])
+        build_versions(history, VALUE_KEY, "start_at", ["yield_pct"])
         .groupBy(*VALUE_KEY)
         .agg(
             F.min("start_at").alias("first_published_at"),

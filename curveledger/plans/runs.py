@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from curveledger.domain import UPDATE
 from curveledger.functions import events as log
 from curveledger.functions.instants import HOUR_SECONDS, seconds_between, utc_date
+from curveledger.operators.skew import greatest_per
 from curveledger.operators.timeline import Running, Timeline
-from curveledger.operators.versions import greatest_per
 
 # An update belongs to a job run that began at most this long before it.
 RUN_MATCH_SECONDS = HOUR_SECONDS

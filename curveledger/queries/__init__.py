@@ -3,3 +3,21 @@
 Queries that write do so in a new folder under ``spark.checkpoint.dir``. To keep tables in a place of your own, call
 the function in ``jobs``, ``streaming`` or ``models`` that the query wraps.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the modules of this package define."""
+    names = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

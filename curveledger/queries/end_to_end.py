@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curveledger.jobs import daily, ingest, pages, report
 from curveledger.operators.skew import salted_join
+from curveledger.plans.feeds import column_usage
 from curveledger.session import scratch_folder
 from curveledger.sources.inputs import read_optional_table, read_table
 from curveledger.streaming.raw_ingest import RawIngest
@@ -25,7 +26,7 @@ def ingest_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest(job_runs, feed_files, scratch_folder(spark, "landing")).runs
 
 
-def load_raw_table(spark: SparkSession, data_dir: str) -> RawIngest:
+def _load_raw_table(spark: SparkSession, data_dir: str) -> RawIngest:
     """Land the valid payloads in order of arrival, loading each instalment into a new raw table."""
     root = scratch_folder(spark, "raw-ingest")
     job = RawIngest(spark, f"{root}/tables", f"{root}/landing")
@@ -38,7 +39,12 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> RawIngest:
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file once into the raw table, and list the stored lines with their cells as 'name=value'."""
     listed = F.transform(F.map_entries("cells"), lambda cell: F.concat_ws("=", cell.key, cell.value))
-    return load_raw_table(spark, data_dir).raw.read_cells().withColumn("cells", F.sort_array(listed))
+    return _load_raw_table(spark, data_dir).raw.read_cells().withColumn("cells", F.sort_array(listed))
+
+
+def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files in instalments, and list the columns that the raw table grew, with their first use."""
+    return column_usage(_load_raw_table(spark, data_dir).raw.read_cells())
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -51,7 +57,7 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = TODAY)
     return salted_join(ledger.metrics.read(), health, ["curve_id"], ["curve_date"])
 
 
-def store_reports(spark: SparkSession, data_dir: str, environment: str, output_folder: str) -> DataFrame:
+def _store_reports(spark: SparkSession, data_dir: str, environment: str, output_folder: str) -> DataFrame:
     """Report on the input tables. An event log or history that does not exist yet counts as empty."""
     events, history = (read_optional_table(spark, data_dir, name) for name in ("run_events", "yield_history"))
     return report.report(events, history, read_table(spark, data_dir, "job_runs"), environment, output_folder)
@@ -59,13 +65,13 @@ def store_reports(spark: SparkSession, data_dir: str, environment: str, output_f
 
 def run_report(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
     """Store each curve's run report and return its summary."""
-    return store_reports(spark, data_dir, environment, scratch_folder(spark, "reports")).select(report.SUMMARY_COLUMNS)
+    return _store_reports(spark, data_dir, environment, scratch_folder(spark, "reports")).select(report.SUMMARY_COLUMNS)
 
 
 def report_pages(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
     """Write each curve's run report as an HTML page with a chart, and list the pages."""
     folder = scratch_folder(spark, "reports")
-    written = pages.write_pages(store_reports(spark, data_dir, environment, folder), f"{folder}/pages")
+    written = pages.write_pages(_store_reports(spark, data_dir, environment, folder), f"{folder}/pages")
     return written.select("curve_id", "run_id", "status", "path")
 
 

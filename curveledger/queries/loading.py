@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from curveledger.domain import FILE
 from curveledger.jobs.ingest import landable
 from curveledger.plans import deliveries, feeds, history, observations
-from curveledger.queries.end_to_end import load_raw_table
 from curveledger.session import scratch_folder
 from curveledger.sources.inputs import read_table
 from curveledger.sources.landing import Landing
@@ -19,11 +18,6 @@ def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.cells(landing.read()).select(*FILE, "line_number", "column_number", "header", "cell")
 
 
-def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files in instalments, and list the columns that the raw table grew, with their first use."""
-    return feeds.column_usage(load_raw_table(spark, data_dir).raw.read_cells())
-
-
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the raw rows back to their files: how often and how late each was loaded, and its rescued lines."""
     return deliveries.file_lineage(read_table(spark, data_dir, "raw_yields"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curveledger.functions.headers import distinct_names
+from curveledger.functions.sql_text import identifier
 from curveledger.plans import feeds
 from curveledger.plans.feeds import OTHER_CELLS
 from curveledger.sources.tables import BatchLog
@@ -50,7 +51,7 @@ class RawTable:
         """The stored rows in a fixed schema, with their filled ``cells`` as a map from column name to text."""
         note = self._log().latest_note()
         columns = note.get("columns", [])
-        values = F.array(*[F.col(_quoted(name)) for name in columns]).cast("array<string>")
+        values = F.array(*map(identifier, columns)).cast("array<string>")
         cells = F.map_from_arrays(F.lit(columns).cast("array<string>"), values)
         if note.get("overflow"):
             cells = F.map_concat(cells, F.coalesce(OTHER_CELLS, F.create_map()))
@@ -58,7 +59,7 @@ class RawTable:
         return self.read().select("curve_id", "source_file", "file_modified_at", "date_text", filled, "rescued_data")
 
     def _log(self, columns: Iterable[str] = (), overflow: bool = False) -> BatchLog:
-        cells = [f"{_quoted(name)} string" for name in columns]
+        cells = [f"{identifier(name)} string" for name in columns]
         if overflow:
             cells.append(f"{OTHER_CELLS} map<string, string>")
         return BatchLog(self.spark, self.path, ", ".join([_LEADING, *cells, _TRAILING]))
@@ -80,7 +81,3 @@ class RawTable:
                 columns.append(name)
                 taken.add(name.lower())
         return {"columns": columns, "overflow": overflow}
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

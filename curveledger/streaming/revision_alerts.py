@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import VALUE_KEY
 from curveledger.functions.yields import difference
-from curveledger.operators.skew import has_hot_key
+from curveledger.operators.skew import greatest_per
 from curveledger.operators.timeline import Running, Timeline
-from curveledger.operators.versions import greatest_per
 from curveledger.plans.deliveries import DELIVERY_ORDER
 from curveledger.plans.observations import valid_observations
 from curveledger.session import cached
@@ -62,11 +61,14 @@ class RevisionAlerts(StreamJob):
 
 def _successive_holders(held: DataFrame, valid: DataFrame) -> DataFrame:
     """The held values and the candidates that replace them in turn, each with the ``old_yield_pct`` it replaced."""
-    candidates = greatest_per(valid, [*VALUE_KEY, "ingested_at"], DELIVERY_ORDER)
-    # A held value has no load time, so it sorts first; among equal file times, the claim of the earliest load is best.
-    loaded_early = F.coalesce(-F.unix_micros("ingested_at"), F.lit((1 << 63) - 1))
-    claim = F.struct("file_modified_at", loaded_early.alias("loaded_early"))
-    timeline = Timeline(VALUE_KEY, "ingested_at", split=has_hot_key(valid, VALUE_KEY))
-    contest = timeline.running(candidates.unionByName(held, allowMissingColumns=True), best_claim=Running.max(claim))
-    holders = contest.where(claim == F.col("best_claim")).drop("best_claim")
-    return timeline.look_back(holders, 1, old_yield_pct=F.lag("yield_pct").over)
+    loaded_before_all = held.withColumn("ingested_at", F.timestamp_micros(F.lit(-(1 << 62))))
+    # Among equal file times, the claim of the earliest load is best.
+    claim = F.struct("file_modified_at", (-F.unix_micros("ingested_at")).alias("loaded_early"))
+
+    def contest(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        claims = timeline.running(timeline.winners(rows, DELIVERY_ORDER), best_claim=Running.max(claim))
+        holders = claims.where(claim == F.col("best_claim")).drop("best_claim")
+        return timeline.look_back(holders, 1, old_yield_pct=F.lag("yield_pct").over)
+
+    candidates = valid.unionByName(loaded_before_all, allowMissingColumns=True)
+    return Timeline(VALUE_KEY, "ingested_at").apply(candidates, contest)
