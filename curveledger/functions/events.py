@@ -13,8 +13,14 @@ UNKNOWN = "UNKNOWN"
 HEALTHY = "HEALTHY"
 ATTENTION_NEEDED = "ATTENTION NEEDED"
 
-# One entry of an event's list of rule results.
-RULE_RESULT = "struct<name: string, dataset: string, passed_records: bigint, failed_records: bigint>"
+# What the JSON details of each event type hold, under the name of that type.
+_UPDATE_PROGRESS_FIELDS = "state: string"
+_FLOW_PROGRESS_FIELDS = """
+    metrics: struct<num_output_rows: bigint>,
+    data_quality: struct<
+        expectations: array<struct<name: string, dataset: string, passed_records: bigint, failed_records: bigint>>
+    >
+"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,31 +30,21 @@ def is_event(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
-def _detail(path: list[str], data_type: str) -> Column:
-    """The field at ``path`` of ``details``, on events whose type is the path's first step and whose JSON is valid."""
-    for step in reversed(path):
-        data_type = f"struct<{step}: {data_type}>"
-    value = F.from_json("details", data_type, _STRICT_JSON)
-    for step in path:
-        value = value[step]
-    # from_json keeps what it read before an error and ignores trailing text, so validity is tested on its own.
-    is_json = F.json_array_length(F.concat(F.lit("["), "details", F.lit("]"))) == 1
-    return F.when(is_event(path[0]) & is_json, value)
-
-
 def reported_state() -> Column:
-    """The state that an update_progress event reports."""
-    return _detail([UPDATE_PROGRESS, "state"], "string")
+    """The state that an update_progress event reports; null for other events and for invalid JSON."""
+    return _reported(UPDATE_PROGRESS, _UPDATE_PROGRESS_FIELDS).state
 
 
-def reported_rows() -> Column:
-    """The rows that a flow_progress event reports as written."""
-    return _detail([FLOW_PROGRESS, "metrics", "num_output_rows"], "bigint")
+def reported_flow() -> Column:
+    """The ``metrics`` and ``data_quality`` that a flow_progress event reports; null likewise."""
+    return _reported(FLOW_PROGRESS, _FLOW_PROGRESS_FIELDS)
 
 
-def reported_rules() -> Column:
-    """The rule results that a flow_progress event reports."""
-    return _detail([FLOW_PROGRESS, "data_quality", "expectations"], f"array<{RULE_RESULT}>")
+def _reported(event_type: str, fields: str) -> Column:
+    # from_json keeps what it read before an error and ignores trailing text, so validity is tested on its own.
+    is_json = F.json_array_length(F.concat(F.lit("["), "details", F.lit("]"))) == 1
+    parsed = F.from_json("details", f"{event_type} struct<{fields}>", _STRICT_JSON)
+    return F.when(is_event(event_type) & is_json, parsed[event_type])
 
 
 def failed_total(rule_results: Column) -> Column:

@@ -59,7 +59,9 @@ def maturity_header(months: Column) -> Column:
 
 def _spell(months: Column, month_unit: str, year_unit: str) -> Column:
     def with_unit(amount: Column, unit: str) -> Column:
-        return F.concat(F.call_function("format_number", amount, F.lit("0." + "#" * _MONTH_DECIMALS)), F.lit(unit))
+        whole = amount.try_cast("bigint")
+        with_decimals = F.call_function("format_number", amount, F.lit("0." + "#" * _MONTH_DECIMALS))
+        return F.concat(F.when(whole == amount, whole.cast("string")).otherwise(with_decimals), F.lit(unit))
 
     whole_years = (months > 0) & (months % 12 == 0)
     return F.when(whole_years, with_unit(months / 12, year_unit)).otherwise(with_unit(months, month_unit))

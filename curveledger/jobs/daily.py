@@ -10,6 +10,7 @@ from curveledger.functions.events import failed_total
 from curveledger.jobs.ingest import ingest
 from curveledger.jobs.refresh import Ledger
 from curveledger.jobs.report import report
+from curveledger.operators.joins import totals_side_by_side
 
 _COUNTS = ["files_landed", "failed_files", "dropped_records", "warned_dates", "current_rows"]
 
@@ -45,29 +46,28 @@ def run_daily_job(
     finally:
         events, history = ledger.events.read(), ledger.history.versions.read()
         reports = report(events, history, job_runs, environment, reports_folder(root), pages)
-    return _summary(reports.where("run_id IS NOT NULL"), landed, ledger)
+    return _summary(reports, landed, ledger)
 
 
 def _summary(reports: DataFrame, landed: DataFrame, ledger: Ledger) -> DataFrame:
     def is_warning(result: Column) -> Column:
         return result.rule_name.isin([rule.name for rule in METRIC_RULES])
 
-    failed = F.col("fatal_rows") > 0
-    files = landed.groupBy("curve_id").agg(F.count("*").alias("files_landed"))
-    verdicts = (
-        ledger.file_verdicts.read()
-        .groupBy("curve_id")
-        .agg(
-            F.count_if(failed).alias("failed_files"),
-            F.sum(F.when(~failed, F.col("input_rows") - F.col("accepted_rows"))).alias("dropped_records"),
-        )
+    warned = failed_total(F.filter("rule_results", is_warning)).alias("warned_dates")
+    outcomes = reports.select("curve_id", "run_id", warned, "latest_curve_date", "state", "status")
+    counts = totals_side_by_side(
+        ["curve_id"],
+        landed.selectExpr("curve_id", "1 AS files_landed"),
+        ledger.file_verdicts.read().selectExpr(
+            "curve_id",
+            "IF(fatal_rows > 0, 1, 0) AS failed_files",
+            "IF(fatal_rows > 0, 0, input_rows - accepted_rows) AS dropped_records",
+        ),
+        ledger.health.read().selectExpr("curve_id", "row_count AS current_rows"),
     )
-    sizes = ledger.health.read().select("curve_id", F.col("row_count").alias("current_rows"))
     return (
-        reports.withColumn("warned_dates", failed_total(F.filter("rule_results", is_warning)))
-        .join(files, "curve_id", "left")
-        .join(verdicts, "curve_id", "left")
-        .join(sizes, "curve_id", "left")
+        outcomes.where("run_id IS NOT NULL")
+        .join(counts, "curve_id", "left")
         .fillna(0, _COUNTS)
         .select("curve_id", *_COUNTS, "latest_curve_date", "state", "status")
     )

@@ -6,55 +6,74 @@ from pyspark.sql import functions as F
 from curveledger.functions.csv_text import DATE_FORMAT, DATE_HEADER, parse_number
 from curveledger.functions.headers import maturity_header
 from curveledger.plans import feeds
-from curveledger.plans.current import current_curves
-from curveledger.sources.text_files import read_csv_files
+from curveledger.plans.current import current_yields
+from curveledger.session import materialize, spread
+from curveledger.sources.text_files import read_csv_files, write_files
 
 _FILE = ["curve_id", "file_year"]
-_FILE_PATH = r"/curve_id=(-?\d+)/file_year=(-?\d+)/[^/]+\z"
+_FILE_PATH = r"/curve_(-?\d+)/yields_(-?\d+)\.csv\z"
 
 
-def export_years(history: DataFrame, run_folder: str) -> None:
-    """Replace ``run_folder`` with one file per curve and year: a column per maturity, the newest date first."""
+def export_years(history: DataFrame, run_folder: str) -> DataFrame:
+    """Write ``curve_<id>/yields_<year>.csv`` under ``run_folder`` and return each ``path`` with its ``bytes_written``.
 
-    def line(day: Column) -> Column:
-        cells = F.transform("maturities", lambda months: F.try_element_at(day.yields, months).cast("string"))
-        return F.concat_ws(",", day.date_text, F.array_join(cells, ",", null_replacement=""))
-
-    # A file holds at most 366 dates, so it can be put together in one row.
-    day = F.struct("curve_date", F.date_format("curve_date", DATE_FORMAT).alias("date_text"), "quotes")
-    files = (
-        current_curves(history)
-        .groupBy("curve_id", F.year("curve_date").alias("file_year"))
-        .agg(F.sort_array(F.collect_list(day), asc=False).alias("days"))
-    )
-    maturities = F.sort_array(F.array_distinct(F.flatten(F.transform("days", lambda d: d.quotes.maturity_months))))
-    days = F.transform("days", lambda d: d.withField("yields", F.map_from_entries(d.quotes)))
-    header = F.concat_ws(",", F.lit(DATE_HEADER), F.transform("maturities", maturity_header))
-    lines = files.withColumn("maturities", maturities).select(
-        *_FILE, F.posexplode(F.array_prepend(F.transform(days, line), header)).alias("number", "line")
+    A file has a column per maturity and a line per date, newest first. A rerun replaces each file in one step. It
+    deletes nothing: an earlier file whose year has no current yield any more is left with a bare header.
+    """
+    earlier = _exported_files(history.sparkSession, run_folder).select(*_FILE)
+    files = _payloads(history).join(earlier, _FILE, "full").select(
+        F.format_string("curve_%s/yields_%s.csv", *_FILE).alias("path"),
+        F.concat(F.coalesce("payload", F.lit(DATE_HEADER)), F.lit("\n")).alias("payload"),
+        F.current_timestamp().alias("exported_at"),
     )
-
-    # Every file has its own columns, so finished lines are written as one field, with a separator they never hold.
-    writer = lines.sortWithinPartitions(*_FILE, "number").drop("number").write.partitionBy(*_FILE)
-    writer.options(sep="\t", maxRecordsPerFile=0, partitionOverwriteMode="static").csv(run_folder, mode="overwrite")
+    return materialize(write_files(files, run_folder, "path", "payload", "exported_at"), "export-receipts")
 
 
 def read_export(spark: SparkSession, run_folder: str) -> DataFrame:
     """Every filled yield cell of the exported files, with its place in the file."""
-    files = read_csv_files(spark, run_folder).select(
-        F.regexp_extract("path", _FILE_PATH, 1).cast("bigint").alias("curve_id"),
-        F.regexp_extract("path", _FILE_PATH, 2).cast("int").alias("file_year"),
-        "payload",
-    )
     return (
-        feeds.cells(files)
+        feeds.cells(_exported_files(spark, run_folder))
         .where("column_number > 1 AND cell != ''")
         .select(
             *_FILE,
             (F.col("line_number") - 1).alias("line_number"),
             (F.col("column_number") - 1).alias("column_number"),
-            F.col("fields")[0].alias("date_text"),
+            F.col("first_cell").alias("date_text"),
             "header",
             parse_number(F.col("cell")).alias("yield_pct"),
         )
     )
+
+
+def _payloads(history: DataFrame) -> DataFrame:
+    """The text of each curve and year. It holds at most 366 dates, so it can be put together in one row."""
+    yields = current_yields(history).withColumn("file_year", F.year("curve_date"))
+    cell = F.struct("maturity_months", F.col("yield_pct").cast("string").alias("text"))
+    day = F.struct("curve_date", F.date_format("curve_date", DATE_FORMAT).alias("date_text"), "cells")
+    years = (
+        spread(yields, *_FILE)
+        .groupBy(*_FILE, "curve_date")
+        .agg(F.collect_list(cell).alias("cells"))
+        .groupBy(*_FILE)
+        .agg(
+            F.sort_array(F.collect_list(day), asc=False).alias("days"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("cells.maturity_months")))).alias("maturities"),
+        )
+    )
+
+    def line(quoted: Column) -> Column:
+        cells = F.transform("maturities", lambda months: F.try_element_at(quoted.cells, months))
+        return F.concat_ws(",", quoted.date_text, F.array_join(cells, ",", null_replacement=""))
+
+    by_maturity = F.transform("days", lambda quoted: quoted.withField("cells", F.map_from_entries(quoted.cells)))
+    header = F.concat_ws(",", F.lit(DATE_HEADER), F.transform("maturities", maturity_header))
+    return years.select(*_FILE, F.concat_ws("\n", header, F.transform(by_maturity, line)).alias("payload"))
+
+
+def _exported_files(spark: SparkSession, run_folder: str) -> DataFrame:
+    files = read_csv_files(spark, run_folder).where(F.col("path").rlike(_FILE_PATH))
+    return files.select(
+        F.regexp_extract("path", _FILE_PATH, 1).try_cast("bigint").alias("curve_id"),
+        F.regexp_extract("path", _FILE_PATH, 2).try_cast("int").alias("file_year"),
+        "payload",
+    )

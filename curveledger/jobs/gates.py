@@ -9,10 +9,10 @@ from curveledger.domain import LOAD, OBSERVATION_RULES, UPDATE
 from curveledger.functions import events as log
 from curveledger.operators import expectations
 from curveledger.operators.expectations import Rule
-from curveledger.operators.skew import salted_join
+from curveledger.operators.joins import salted_join
 from curveledger.plans import runs
 from curveledger.plans.feeds import malformed_lines
-from curveledger.session import materialize
+from curveledger.session import concurrently, materialize
 from curveledger.sources.event_log import log_events
 from curveledger.sources.tables import BatchLog, store
 
@@ -26,9 +26,13 @@ def quarantine_lines(feed_files: DataFrame, folder: str) -> DataFrame:
 
 def quarantine(rows: DataFrame, rules: Sequence[Rule], folder: str) -> DataFrame:
     """Divide rows into the tables ``accepted`` and ``quarantine``, store ``rule_counts``, and return the quarantine."""
-    store(expectations.rule_counts(rows, rules), f"{folder}/rule_counts")
-    store(expectations.accepted(rows, rules), f"{folder}/accepted")
-    return store(expectations.rejected(rows, rules), f"{folder}/quarantine")
+    quarantined, *_ = concurrently(
+        rows.sparkSession,
+        lambda: store(expectations.rejected(rows, rules), f"{folder}/quarantine"),
+        lambda: store(expectations.accepted(rows, rules), f"{folder}/accepted"),
+        lambda: store(expectations.rule_counts(rows, rules), f"{folder}/rule_counts"),
+    )
+    return quarantined
 
 
 def gate_updates(observations: DataFrame, folder: str, rules: Sequence[Rule] = OBSERVATION_RULES) -> DataFrame:

@@ -42,9 +42,9 @@ def publish_health(
     return health
 
 
-def cluster_history(history: DataFrame, path: str) -> Table:
-    """Copy the history into monthly folders whose files are sorted by date and maturity."""
-    table = Table(history.sparkSession, path, history.schema, BY_MONTH_AND_MATURITY)
+def cluster_history(history: DataFrame, folder: str) -> Table:
+    """Store the history as ``clustered_history``, in monthly folders whose files are sorted by date and maturity."""
+    table = Table(history.sparkSession, f"{folder}/clustered_history", history.schema, BY_MONTH_AND_MATURITY)
     table.overwrite(history)
     return table
 

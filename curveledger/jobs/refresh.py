@@ -1,10 +1,10 @@
 """The refresh task: new landing files through every layer, with quality rules and an event log.
 
-    landing -> raw -> observations -> history -> current -> curve days -> metrics, health
+    landing -> raw -> observations -> history -> current
+                                              -> curve days -> metrics, health
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from curveledger.domain import CURVE_DAY, KEY_YIELDS, MAX_AGE_DAYS, METRIC_RULES, OBSERVATION_RULES, health_rules
 from curveledger.functions.events import FAILED, final_event, flow_event, state_event
 from curveledger.operators.expectations import combine_tallies, tally
+from curveledger.operators.joins import side_by_side, totals_side_by_side
 from curveledger.plans import observations as typed
 from curveledger.plans.current import CURRENT_SCHEMA, current_rows
 from curveledger.plans.health import CURVE_DAYS_SCHEMA, HEALTH_SCHEMA, curve_days, table_health, with_health_verdicts
 from curveledger.plans.metrics import METRICS_SCHEMA, indicators
+from curveledger.session import concurrently
 from curveledger.sources.event_log import event_log, log_events
 from curveledger.sources.inputs import SCHEMAS
 from curveledger.sources.layouts import BY_CURVE, BY_DATE
@@ -47,17 +49,18 @@ class Ledger(RawIngest):
         A curve's update fails if one of its files breaks a fail rule or if it is unhealthy; other curves go on. An
         error that stops the whole refresh is logged for every known curve and raised again.
         """
-        logged = self.events.batches()[-1:]
-        update = logged[0] + 1 if logged else 0
+        previous_update = self.events.batches()[-1:]
+        update = previous_update[0] + 1 if previous_update else 0
         reported_batch = self.events.latest_note().get("reported_batch", -1)
-        curves = self.events.read(logged).select("curve_id")
+        curves = self.events.read(previous_update).select("curve_id")
         if expected_curves is not None:
             curves = curves.union(expected_curves.select("curve_id"))
         try:
             self.load_new_files()
             batches = [batch for batch in self.raw.batches() if batch > reported_batch]
-            days, loaded = self.curve_days.read(), self.raw.read(batches).select("curve_id")
-            self.health.overwrite(with_health_verdicts(table_health(days, today, curves.union(loaded)), max_age_days))
+            all_curves = curves.union(self.raw.read(batches).select("curve_id"))
+            health = table_health(self.curve_days.read(), today, all_curves)
+            self.health.overwrite(with_health_verdicts(health, max_age_days))
             figures = self._figures(batches, max_age_days)
             self._log(update, figures, _update_events(), max(batches, default=reported_batch))
         except Exception as error:
@@ -67,56 +70,60 @@ class Ledger(RawIngest):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         raw = self.raw.read([batch_id])
-        nothing = empty(self.spark, SCHEMAS["yield_observations"])
-        observations = typed.to_observations(raw) if typed.has_maturities(raw) else nothing
+        if typed.has_maturities(raw):
+            observations = typed.to_observations(raw)
+        else:
+            observations = empty(self.spark, SCHEMAS["yield_observations"])
         self.file_verdicts.append(batch_id, typed.file_verdicts(observations))
         years = self.history.apply(batch_id, typed.publishable(observations, self.file_verdicts.read([batch_id])))
-        if not years:
-            return
-        self.current.replace_partitions(current_rows(self.history.versions.read(years)))
-        self.curve_days.replace_partitions(curve_days(self.current.read(years)))
+        if years:
+            current = current_rows(self.history.versions.read(years))
+            concurrently(
+                self.spark,
+                lambda: self.current.replace_partitions(current),
+                lambda: self._refresh_metrics(current, first_year=min(years)),
+            )
+
+    def _refresh_metrics(self, current: DataFrame, first_year: int) -> None:
+        self.curve_days.replace_partitions(curve_days(current))
         key_yields = self.curve_days.read().select(*CURVE_DAY, *KEY_YIELDS).dropna(how="all", subset=KEY_YIELDS)
         # A changed date also moves the daily change of the next one, which may lie in any later year.
-        self.metrics.replace_partitions(indicators(key_yields).where(F.year("curve_date") >= years[0]))
+        self.metrics.replace_partitions(indicators(key_yields).where(F.year("curve_date") >= first_year))
 
     def _figures(self, batches: list[int], max_age_days: int) -> DataFrame:
-        """A row per curve with the rows that each flow wrote for ``batches`` and the tallies of each rule set."""
-        years = {year for batch in batches for year in self.history.log.partitions(batch)}
-        verdicts, health = self.file_verdicts.read(batches), self.health.read()
-        written = {
-            "raw_rows": self.raw.read(batches),
-            "history": self.history.versions.read(years),
-            "current_values": self.current.read(years),
-            "daily_metrics": self.metrics.read(year for year in self.metrics.partitions() if years and year >= min(years)),
-        }
-        counted = [rows.select("curve_id", F.lit(flow).alias("flow"), F.lit(1).alias("rows")) for flow, rows in written.items()]
-        counted.append(verdicts.where("fatal_rows = 0").select("curve_id", F.lit("long_rows"), "accepted_rows"))
-        totals = [F.sum(F.when(F.col("flow") == flow, F.col("rows"))).alias(flow) for flow in [*written, "long_rows"]]
-        parts = {
-            "written": reduce(DataFrame.union, counted).groupBy("curve_id").agg(*totals),
+        """A row per curve with the rows that each flow wrote for ``batches`` and the tally of each rule set."""
+        verdicts = self.file_verdicts.read(batches)
+        tallies = {
             "observation_rules": combine_tallies(verdicts, OBSERVATION_RULES, ["curve_id"]),
             "metric_rules": tally(self.metrics.read(), METRIC_RULES, ["curve_id"]),
+            "health_rules": tally(self.health.read(), health_rules(max_age_days), ["curve_id"]),
         }
-        figures = _packed(tally(health, health_rules(max_age_days), ["curve_id"]), "health_rules")
-        for name, part in parts.items():
-            figures = figures.join(_packed(part, name), "curve_id", "left")
-        return figures
+        outcome = F.struct("rule_counts", "broken_rules")
+        outcomes = [counts.select("curve_id", outcome.alias(name)) for name, counts in tallies.items()]
+        return side_by_side(["curve_id"], self._rows_written(batches, verdicts), *outcomes)
+
+    def _rows_written(self, batches: list[int], verdicts: DataFrame) -> DataFrame:
+        years = {year for batch in batches for year in self.history.log.partitions(batch)}
+        metric_years = [year for year in self.metrics.partitions() if years and year >= min(years)]
+        return totals_side_by_side(
+            ["curve_id"],
+            self.raw.read(batches).selectExpr("curve_id", "1 AS raw_rows"),
+            verdicts.where("fatal_rows = 0").selectExpr("curve_id", "accepted_rows AS long_rows"),
+            self.history.versions.read(years).selectExpr("curve_id", "1 AS history"),
+            self.curve_days.read(years).selectExpr("curve_id", "row_count AS current_values"),
+            self.metrics.read(metric_years).selectExpr("curve_id", "1 AS daily_metrics"),
+        )
 
     def _log(self, update: int, curves: DataFrame, events: list[Column], reported_batch: int) -> None:
         updates = curves.withColumns({"update_id": F.lit(f"update-{update}"), "event_ts": F.current_timestamp()})
         log_events(self.events, update, updates, events, reported_batch=reported_batch)
 
 
-def _packed(per_curve: DataFrame, name: str) -> DataFrame:
-    return per_curve.select("curve_id", F.struct(*per_curve.drop("curve_id").columns).alias(name))
-
-
 def _update_events() -> list[Column]:
     """The events of one curve's update, from its row of ``Ledger._figures``."""
 
     def flow(name: str, rules: str | None = None) -> Column:
-        counts = F.col(f"{rules}.rule_counts") if rules else None
-        return flow_event(name, F.coalesce(f"written.{name}", F.lit(0)), counts)
+        return flow_event(name, F.coalesce(name, F.lit(0)), F.col(f"{rules}.rule_counts") if rules else None)
 
     broken = F.concat(F.coalesce("observation_rules.broken_rules", F.array()), "health_rules.broken_rules")
     return [

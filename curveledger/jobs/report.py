@@ -2,13 +2,13 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curveledger.domain import UPDATE
-from curveledger.functions.events import ATTENTION_NEEDED
+from curveledger.functions.events import overall_status
 from curveledger.functions.headers import maturity_label
 from curveledger.jobs.pages import write_pages
+from curveledger.operators.joins import side_by_side
 from curveledger.operators.skew import greatest_per
 from curveledger.operators.versions import open_versions
 from curveledger.plans import runs
@@ -28,51 +28,14 @@ SUMMARY_COLUMNS = [
     "comparison_curve_date",
 ]
 
-_WITHOUT_EVENTS = {"rows_written": 0, "flagged_records": 0, "status": ATTENTION_NEEDED}
-
-
-def build_reports(events: DataFrame, history: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """A report per ``curve_id`` found in any argument: the ``SUMMARY_COLUMNS`` and three short lists.
-
-    ``rule_results`` and ``flows`` detail the latest update, whatever its state. ``points`` sets the latest curve
-    beside the one of about a month earlier.
-    """
-    latest = runs.latest_updates(events)
-    rules = _listed(
-        runs.expectation_results(events),
-        UPDATE,
-        rule_results=["dataset", "rule_name", "verdict", "passed_records", "failed_records"],
-    )
-    flows = _listed(runs.rows_written_by_flow(events), UPDATE, flows=["flow_name", "rows_written"])
-    points = _listed(
-        curve_comparison(open_versions(history)).withColumn("maturity_label", maturity_label(F.col("maturity_months"))),
-        ["curve_id", "latest_date", "comparison_date"],
-        points=["maturity_months", "maturity_label", "latest_yield_pct", "comparison_yield_pct"],
-    ).withColumnsRenamed({"latest_date": "latest_curve_date", "comparison_date": "comparison_curve_date"})
-
-    mentions = job_runs.select("curve_id", "started_at", "run_id")
-    for others in (events, history):
-        mentions = mentions.unionByName(others.select("curve_id").distinct(), allowMissingColumns=True)
-    return (
-        greatest_per(mentions, ["curve_id"], ["started_at", "run_id"])
-        .withColumnRenamed("started_at", "run_started_at")
-        .join(points, "curve_id", "left")
-        .join(latest, "curve_id", "left")
-        .fillna(_WITHOUT_EVENTS)
-        .withColumn("state", runs.state_of(F.col("progress")))
-        .join(rules, UPDATE, "left")
-        .join(flows, UPDATE, "left")
-        .select(*SUMMARY_COLUMNS, "run_started_at", "last_completed_at", "rule_results", "flows", "points")
-    )
-
-
-def _listed(rows: DataFrame, keys: list[str], **fields: list[str]) -> DataFrame:
-    lists = [F.sort_array(F.collect_list(F.struct(*columns))).alias(name) for name, columns in fields.items()]
-    return rows.groupBy(*keys).agg(*lists)
-
 
 def report(
-    events: DataFrame, history: DataFrame, job_runs: DataFrame, environment: str, output_folder: str, pages: bool = False
+    events: DataFrame,
+    history: DataFrame,
+    job_runs: DataFrame,
+    environment: str,
+    output_folder: str,
+    pages: bool = False,
 ) -> DataFrame:
     """Store every curve's report in ``latest`` and under its job run in ``by_run``, and return the latest ones.
 
@@ -87,3 +50,57 @@ def report(
     if pages:
         write_pages(latest, f"{output_folder}/pages")
     return latest
+
+
+def build_reports(events: DataFrame, history: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """A report per ``curve_id`` found in any argument: the ``SUMMARY_COLUMNS`` and three short lists.
+
+    ``rule_results`` and ``flows`` detail the latest update, whatever its state, with an entry per rule and per flow.
+    ``points`` sets the latest curve beside the one of about a month earlier, with an entry per maturity.
+    """
+    latest = runs.latest_progress(events)
+    own_events = runs.events_of(events, latest)
+    parts = side_by_side(
+        ["curve_id"],
+        events.select("curve_id").union(history.select("curve_id")).distinct(),
+        greatest_per(job_runs, ["curve_id"], ["started_at", "run_id"]),
+        latest,
+        _rule_results(own_events),
+        _flows(own_events),
+        _points(history),
+    )
+    return (
+        parts.fillna(0, ["rows_written", "flagged_records"])
+        .withColumn("state", runs.state_of(F.col("progress")))
+        .withColumn("status", overall_status(F.col("state"), F.col("flagged_records")))
+        .select(*SUMMARY_COLUMNS, F.col("started_at").alias("run_started_at"), "rule_results", "flows", "points")
+    )
+
+
+def _rule_results(events: DataFrame) -> DataFrame:
+    entries = _listed("dataset", "rule_name", "verdict", "passed_records", "failed_records")
+    per_curve = runs.expectation_results(events).groupBy("curve_id")
+    return per_curve.agg(entries.alias("rule_results"), F.sum("failed_records").alias("flagged_records"))
+
+
+def _flows(events: DataFrame) -> DataFrame:
+    entries = _listed("flow_name", "rows_written")
+    per_curve = runs.rows_written_by_flow(events).groupBy("curve_id")
+    return per_curve.agg(entries.alias("flows"), F.sum("rows_written").alias("rows_written"))
+
+
+def _points(history: DataFrame) -> DataFrame:
+    return (
+        curve_comparison(open_versions(history))
+        .withColumn("maturity_label", maturity_label(F.col("maturity_months")))
+        .groupBy("curve_id")
+        .agg(
+            F.max("latest_date").alias("latest_curve_date"),
+            F.max("comparison_date").alias("comparison_curve_date"),
+            _listed("maturity_months", "maturity_label", "latest_yield_pct", "comparison_yield_pct").alias("points"),
+        )
+    )
+
+
+def _listed(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))

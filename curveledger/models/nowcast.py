@@ -17,6 +17,7 @@ from curveledger.functions.yields import estimate
 from curveledger.models.nelson_siegel import loadings
 from curveledger.models.state_space import fit_factor_model
 from curveledger.plans.current import along_curve
+from curveledger.session import spread
 from curveledger.sources.tables import store
 
 FORECAST_BUSINESS_DAYS = 10
@@ -48,9 +49,10 @@ def dynamic_factor_nowcast(
 ) -> DataFrame:
     """Every maturity on every business day of a curve, and on the next few, with a band for a quote of that day.
 
-    ``kind`` is 'quoted', 'missing' or 'forecast'. ``model_folder`` gets the dynamics and factor paths.
+    ``kind`` is 'quoted', 'missing' or 'forecast'. ``model_folder`` gets the fitted ``factor_models``.
     """
-    return estimates(store(fit_models(history, holidays, forecast_days), model_folder), confidence)
+    models = store(fit_models(history, holidays, forecast_days), f"{model_folder}/factor_models")
+    return estimates(models, confidence)
 
 
 def fit_models(history: DataFrame, holidays: DataFrame, forecast_days: int = FORECAST_BUSINESS_DAYS) -> DataFrame:
@@ -82,7 +84,7 @@ def fit_models(history: DataFrame, holidays: DataFrame, forecast_days: int = FOR
     def fit(quoted: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_fit_year(quoted.sort_values("day"), closed, forecast_days))
 
-    return days.groupBy("curve_id", "fit_year").applyInPandas(fit, _MODEL_SCHEMA)
+    return spread(days, "curve_id", "fit_year").groupBy("curve_id", "fit_year").applyInPandas(fit, _MODEL_SCHEMA)
 
 
 def _fit_year(quoted: pd.DataFrame, closed: np.ndarray, forecast_days: int) -> list[dict]:

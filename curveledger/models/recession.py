@@ -11,7 +11,7 @@ from curveledger.session import materialize
 
 
 def recession_probability(history: DataFrame, recession_labels: DataFrame, model_folder: str) -> DataFrame:
-    """Fit one model to the labelled months of all curves, store it, and score every curve month.
+    """Fit one model to the labelled months of all curves, store its ``weights``, and score every curve month.
 
     If the spread separates the labels there is no finite fit: nothing is stored and every probability is null.
     """
@@ -28,7 +28,7 @@ def recession_probability(history: DataFrame, recession_labels: DataFrame, model
     chance = F.lit(None).cast("double")
     if _labels_overlap(training):
         model = LogisticModel.fit(training, ["mean_spread"], "recession_ahead")
-        model.save(history.sparkSession, model_folder)
+        model.save(history.sparkSession, f"{model_folder}/weights")
         chance = probability(model.log_odds())
     return months.select(*CURVE_MONTH, "mean_spread", "in_training", chance.alias("probability"))
 

@@ -21,7 +21,7 @@ _SCALED = [f"scaled_{name}" for name in FEATURES]
 def curve_regimes(history: DataFrame, model_folder: str, regimes: int = REGIMES) -> DataFrame:
     """Each curve day with its regime, numbered by ascending mean slope.
 
-    ``model_folder`` gets a row per regime and feature: the regime's mean, its centre, and the feature's scaling.
+    ``model_folder`` gets ``regimes``, a row per regime and feature: its mean, its centre, and the feature's scaling.
     """
     short, middle, long = F.col("y_3m"), F.col("y_2y"), F.col("y_10y")
     days = complete_days(history, ["y_3m", "y_2y", "y_10y"]).select(
@@ -51,6 +51,6 @@ def curve_regimes(history: DataFrame, model_folder: str, regimes: int = REGIMES)
         "feature_mean": offsets * len(numbers),
         "feature_deviation": scales * len(numbers),
     }
-    store(history.sparkSession.createDataFrame(pa.table(model)), model_folder)
+    store(history.sparkSession.createDataFrame(pa.table(model)), f"{model_folder}/regimes")
     regime = F.lit(numbers.tolist())[nearest_centre(_SCALED, centres)["index"]]
     return scaled.select(*days.columns, regime.alias("regime"))

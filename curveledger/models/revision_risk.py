@@ -65,7 +65,7 @@ def _outcomes(history: DataFrame, horizon: timedelta) -> DataFrame:
     """Each value's first publication, and whether another yield followed within the horizon."""
     # At its first instant a value has the largest of its yields, so that one has to come first.
     versions = history.select(*VALUE_KEY, "start_at", (-F.col("yield_pct")).alias("negated"))
-    first = Running(F.struct("start_at", "negated"), F.min, F.least)
+    first = Running.min(F.struct("start_at", "negated"))
     followed = Timeline(VALUE_KEY, "start_at", ["negated"]).apply(
         versions, lambda rows, timeline: timeline.running(timeline.with_copies(rows), first=first)
     )

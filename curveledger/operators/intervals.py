@@ -1,29 +1,30 @@
-"""Looking up moments in validity intervals, without pairing every moment with every interval of its key.
+"""Looking up moments in validity intervals, without pairing every moment with every interval of a crowded key.
 
-Intervals run from ``start_at`` (included) to ``end_at`` (excluded; null for no end). They may overlap.
+Intervals run from ``start_at`` (included) to ``end_at`` (excluded; null for no end). They may overlap, and then the
+greatest value counts. The *steps* of a key state the same without overlaps: a row for each ``moment`` at which a
+value may change, with the values that hold from then on, or nulls.
 """
 
+import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curveledger.functions.instants import period_number
-from curveledger.operators.skew import HotKeys, salted_join
-from curveledger.operators.timeline import SLICE_SECONDS, Running, Timeline, before, so_far
+from curveledger.operators.joins import salted_join
+from curveledger.operators.skew import HotKeys
+from curveledger.operators.timeline import Running, Timeline
 from curveledger.operators.versions import is_believed_at
 from curveledger.session import materialize
 
-# A key with about this many probes and intervals, taken together, is searched in an interval tree instead of joined.
-DIRECT_JOIN_ROWS = 500
+# From about this many probes and intervals on, a key is too crowded to compare them with one another.
+CROWDED_KEY_ROWS = 200
 
-# The calendar is searched in blocks of 2**10 days, then 2**5 days, then single days.
-_CALENDAR_SHIFTS = (10, 5, 0)
+# The days of one calendar block fit in the bits of a positive bigint.
+_BLOCK_DAYS = 62
 
-# The tree's axis counts microseconds from so long ago that every instant is positive and below _NO_END.
-_AXIS_ORIGIN = 1 << 60
-_NO_END = (1 << 62) - 1
+# In microseconds, later than any timestamp.
+_NO_END = 1 << 62
 
 
 def non_empty(intervals: DataFrame) -> DataFrame:
@@ -32,8 +33,84 @@ def non_empty(intervals: DataFrame) -> DataFrame:
 
 
 def crowded_keys(keys: Sequence[str], *tables: DataFrame) -> HotKeys:
-    """The keys that have too many rows in the tables of probes and intervals to be joined directly."""
-    return HotKeys.find(keys, *tables, at_most_rows=DIRECT_JOIN_ROWS)
+    """The keys that have too many rows in the tables of probes and intervals to be compared directly."""
+    return HotKeys.find(keys, *tables, at_most_rows=CROWDED_KEY_ROWS)
+
+
+def steps_of(intervals: DataFrame, timeline: Timeline, values: Sequence[str]) -> DataFrame:
+    """The steps of non-empty intervals, for finite numeric ``values``. Crowded keys need a split ``timeline``."""
+    find_steps = _steps_by_level if timeline.split else _steps_by_comparison
+    return find_steps(intervals, list(timeline.keys), values).withColumnRenamed("moment", timeline.at)
+
+
+def _steps_by_comparison(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
+    """For keys with few intervals: test them all at each start and end."""
+
+    def step_at(moment: Column) -> Column:
+        begun = F.filter("spans", lambda span: span.start_at <= moment)
+        holding = F.filter(begun, lambda span: span.end_at.isNull() | (moment < span.end_at))
+        return F.struct(moment.alias("moment"), *[F.array_max(holding[name]).alias(name) for name in values])
+
+    moments = F.array_compact(F.array_union("spans.start_at", "spans.end_at"))
+    listed = intervals.groupBy(*keys).agg(F.collect_list(F.struct("start_at", "end_at", *values)).alias("spans"))
+    return listed.select(*keys, F.inline(F.transform(moments, step_at)))
+
+
+def _steps_by_level(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
+    """For any number of intervals: carry the steps of each level of an interval tree forward, and take the greatest."""
+    forked = materialize(_at_forks(intervals, keys, values), "interval-tree")
+    # A level is a bit position, so there are at most 64.
+    levels = sorted(forked.agg(F.collect_set("_level")).first()[0]) or [0]
+
+    # In a level's column, null stands for no change and minus infinity for no value.
+    nothing = F.lit(-math.inf)
+    changes = {
+        f"{name}_{level}": F.max(F.when(F.col("_level") == level, F.coalesce(name, nothing)))
+        for name in values
+        for level in levels
+    }
+    moments = _level_steps(forked, keys, values).groupBy(*keys, "moment")
+    carried = Timeline(keys, "moment").running(
+        moments.agg(*[change.alias(column) for column, change in changes.items()]),
+        **{column: Running.last(F.col(column)) for column in changes},
+    )
+    greatest = {name: F.greatest(nothing, *[f"{name}_{level}" for level in levels]) for name in values}
+    return carried.select(*keys, "moment", *[F.nullif(value, nothing).alias(name) for name, value in greatest.items()])
+
+
+def _at_forks(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
+    """Place each interval in a relational interval tree (Kriegel, Poetke and Seidl, 2000).
+
+    Its ``_level`` is the highest bit in which its start and end differ, and its ``_fork`` the bits from there up.
+    The intervals of a fork share an instant, so those with equal values become one. Forks of a level never meet.
+    """
+    end = F.coalesce(F.unix_micros("end_at"), F.lit(_NO_END))
+    return (
+        intervals.withColumns({"_start": F.unix_micros("start_at"), "_end": end})
+        .withColumn("_level", F.expr("length(bin(_start ^ _end)) - 1"))
+        .groupBy(*keys, "_level", F.expr("shiftright(_end, _level)").alias("_fork"), *values)
+        .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
+    )
+
+
+def _level_steps(forked: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
+    """The steps of each level on its own.
+
+    In a fork all starts precede all ends. So from a start on, the greatest value so far holds, and from an end on,
+    the greatest of those that end later. Both are running maxima, the second with time reversed.
+    """
+    marks = """inline(array(
+        (_start AS _micros, false AS _reversed, true AS _counts),
+        (_end AS _micros, true AS _reversed, false AS _counts),
+        (_end AS _micros, true AS _reversed, true AS _counts)
+    ))"""
+    position = F.timestamp_micros(F.expr("IF(_reversed, -_micros, _micros)"))
+    marked = forked.selectExpr("*", marks).withColumn("_position", position)
+    swept = Timeline([*keys, "_level", "_fork", "_reversed"], "_position", ["_counts"]).running(
+        marked, **{name: Running.max(F.when(F.col("_counts"), F.col(name))) for name in values}
+    )
+    steps = swept.where(F.expr("_reversed != _counts") & (F.col("_micros") < _NO_END))
+    return steps.select(*keys, "_level", F.timestamp_micros("_micros").alias("moment"), *values)
 
 
 def greatest_covering(
@@ -41,104 +118,80 @@ def greatest_covering(
 ) -> DataFrame:
     """Each distinct probe, with the greatest of each of ``values`` among the intervals of its key that hold ``at``.
 
-    Probes that no interval holds stay, with nulls. The ``crowded`` keys go through an interval tree, whose work grows
-    with probes plus intervals and is spread over time slices. The others are small enough to be joined directly.
+    Probes that no interval holds stay, with nulls. The ``crowded`` keys are answered by an as-of join with their
+    steps, whose work grows with probes plus intervals. The others are small enough to be joined directly.
     """
-    keys = list(keys)
 
     def joined(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
-        holds = is_believed_at(F.col(at))
-        held = [F.when(holds, F.col(name)).alias(name) for name in values]
-        return some_probes.join(some_intervals, keys, "left").select(*probes.columns, *held)
+        held = [F.max(F.when(is_believed_at(F.col(at)), F.col(name))).alias(name) for name in values]
+        return some_probes.join(some_intervals, list(keys), "left").groupBy(*probes.columns).agg(*held)
 
-    searched = partial(_search_tree, keys=keys, at=at, values=values)
-    found = crowded.apart(joined, searched, probes, non_empty(intervals).select(*keys, "start_at", "end_at", *values))
-    return found.groupBy(*probes.columns).agg(*[F.max(name).alias(name) for name in values])
+    def looked_up(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
+        timeline = Timeline(keys, at)
+        questions = some_probes.select(*keys, at).dropna().distinct()
+        answers = timeline.look_up(questions, steps_of(some_intervals, timeline, values))
+        return some_probes.distinct().join(answers, [*keys, at], "left").select(*probes.columns, *values)
 
+    return crowded.apart(joined, looked_up, probes, non_empty(intervals).select(*keys, "start_at", "end_at", *values))
 
-def _search_tree(probes: DataFrame, intervals: DataFrame, keys: list[str], at: str, values: Sequence[str]) -> DataFrame:
-    """Candidates for ``greatest_covering`` from a relational interval tree (Kriegel, Poetke and Seidl, 2000).
 
-    An interval is cut at the roundest binary number inside it. That leaves the end of an even block and the start
-    of the odd block after it, both of size 2**level. Within a block, "holds this instant" is then a one-sided
-    test, which a running maximum answers for all probes at once. A probe visits one block per level in use.
-    """
+def latest_known_day(probes: DataFrame, intervals: DataFrame, timeline: Timeline, day: str, cutoff: str) -> DataFrame:
+    """Each of the distinct probes with the greatest ``day``, up to its ``cutoff``, that is known at its moment.
 
-    def on_axis(moment: str) -> Column:
-        return F.unix_micros(moment) + _AXIS_ORIGIN
-
-    first, last = on_axis("start_at"), F.coalesce(on_axis("end_at") - 1, F.lit(_NO_END))
-    levelled = intervals.withColumn("_level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
-    ends = levelled.select(*keys, "_level", F.explode(F.array(first, last)).alias("_point"), *values)
-    levels = levelled.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
-    visits = salted_join(probes, levels, keys, probes.columns, "left").select(
-        *probes.columns, F.explode_outer("_levels").alias("_level"), on_axis(at).alias("_point")
+    A day is known during its intervals, which must not overlap. Probes without such a day are left out. The known
+    days of each calendar block are kept as a bit mask over time, so a probe reads a mask or two instead of meeting
+    every day of its key.
+    """
+    keys, at = list(timeline.keys), timeline.at
+    in_block = Timeline([*keys, "_block"], at, split=timeline.split)
+    day_number = F.unix_date(day)
+    located = intervals.withColumns(
+        {"_block": F.floor(day_number / _BLOCK_DAYS), "_bit": _bit(F.pmod(day_number, F.lit(_BLOCK_DAYS)))}
     )
-
-    place = [*keys, "_level", "_point"]
-    points = ends.unionByName(visits.select(*place), allowMissingColumns=True).where(F.col("_point") < _NO_END)
-    block = F.expr("shiftright(_point, _level)")
-    towards_cut = F.when(block % 2 == 0, F.col("_point")).otherwise(-F.col("_point"))
-    points = (
-        points.groupBy(*place)
-        .agg(*[F.max(name).alias(name) for name in values])
-        .withColumns({"_block": block, "_position": F.timestamp_micros(towards_cut)})
+    flips = (
+        located.select(*in_block.keys, "_bit", F.explode(F.array("start_at", "end_at")).alias(at))
+        .dropna(subset=[at])
+        .groupBy(*in_block.keys, at)
+        .agg(F.bit_xor("_bit").alias("_known"))
+        .where("_known != 0")
     )
-    answers = Timeline([*keys, "_level", "_block"], "_position").running(
-        points, **{name: Running.max(F.col(name)) for name in values}
+    masks = in_block.running(flips, _known=Running.xor(F.col("_known")))
+
+    first_day = F.col("_block") * _BLOCK_DAYS
+    days_in_reach = F.least(F.unix_date(cutoff) - first_day + 1, F.lit(_BLOCK_DAYS))
+    known = F.col("_known").bitwiseAND(_bit(days_in_reach) - 1)
+    return (
+        in_block.look_up(_blocks_to_read(probes, located, keys, at, cutoff), masks)
+        .where(known > 0)
+        .groupBy(*probes.columns)
+        .agg(F.date_from_unix_date(F.max(first_day + F.length(F.bin(known)) - 1).cast("int")).alias(day))
     )
-    return visits.join(answers, place, "left").select(*probes.columns, *values)
 
 
-def merge_overlaps(intervals: DataFrame, keys: Sequence[str], split: bool = True) -> DataFrame:
-    """The times that each key's intervals cover, as the fewest intervals. Touching intervals become one.
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
 
-    With ``split``, intervals are first merged within slices of time, which shrinks a hot key in parallel.
-    """
-    if split:
-        sliced = intervals.withColumn("_slice", period_number("start_at", SLICE_SECONDS))
-        intervals = merge_overlaps(sliced, [*keys, "_slice"], split=False)
-    window = Window.partitionBy(*keys).orderBy("start_at", "_end")
-    after_gap = F.unix_micros("start_at") > F.max("_end").over(before(window))
-    end = F.max("_end")
-    return (
-        intervals.withColumn("_end", F.coalesce(F.unix_micros("end_at"), F.lit(_NO_END)))
-        .withColumn("_after_gap", after_gap)
-        .withColumn("_stretch", F.count_if("_after_gap").over(so_far(window)))
-        .groupBy(*keys, "_stretch")
-        .agg(F.min("start_at").alias("start_at"), F.when(end < _NO_END, F.timestamp_micros(end)).alias("end_at"))
-        .drop("_stretch")
+
+def _blocks_to_read(probes: DataFrame, located: DataFrame, keys: list[str], at: str, cutoff: str) -> DataFrame:
+    """Each probe with every ``_block`` that may hold its answer: from its cutoff back to one that cannot be empty."""
+    blocks = (
+        located.groupBy(*keys, "_block")
+        .agg(F.min("start_at").alias("begun"), F.min(F.when(F.isnull("end_at"), F.col("start_at"))).alias("for_good"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(F.col("_block").alias("number"), "begun", "for_good")).alias("_blocks"))
     )
+    moment, last = F.col(at), F.col("_last")
 
+    def if_never_empty(block: Column) -> Column:
+        return F.when((block.number < last) & (block.for_good <= moment), block.number)
 
-def latest_known_day(
-    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str, at: str, cutoff: str, split: bool = True
-) -> DataFrame:
-    """Each distinct probe, with the greatest ``day`` up to its ``cutoff`` that has an interval holding ``at``.
+    def may_hold_answer(block: Column) -> Column:
+        return (block.begun <= moment) & block.number.between(F.coalesce("_first", block.number), last)
 
-    Probes without such a day are left out. An index says when any day of a calendar block was known. A probe
-    descends it along two paths, the block of its cutoff and the best block before that, so it meets a few dozen
-    entries per level however long the key's past is.
-    """
-    shift = F.explode(F.lit(list(_CALENDAR_SHIFTS))).alias("_shift")
-    blocks = non_empty(intervals).select(*keys, day, "start_at", "end_at", shift)
-    blocks = blocks.withColumn("_block", F.call_function("shiftright", F.unix_date(day), F.col("_shift")))
-    index = materialize(merge_overlaps(blocks, [*keys, "_shift", "_block"], split), "known-days")
-
-    def cutoff_block(shift: int) -> Column:
-        return F.shiftright(F.unix_date(cutoff), shift)
-
-    paths, wider = probes.withColumn("_parent", F.lit(0)), None
-    for shift in _CALENDAR_SHIFTS:
-        parent = F.lit(0) if wider is None else F.shiftright("_block", wider - shift)
-        level = index.where(F.col("_shift") == shift).withColumn("_parent", parent)
-        if wider is None:
-            met = salted_join(paths, level, [*keys, "_parent"], probes.columns, "left")
-        else:
-            met = paths.join(level, [*keys, "_parent"], "left")
-        in_reach = F.col("_block") < cutoff_block(shift) if shift else F.col("_block") <= cutoff_block(shift)
-        best = F.max(F.when(in_reach & is_believed_at(F.col(at)), F.col("_block")))
-        found = met.groupBy(*probes.columns).agg(best.alias("_best"))
-        paths = found.select(*probes.columns, F.explode(F.array(cutoff_block(shift), "_best")).alias("_parent"))
-        paths, wider = paths.where("_parent IS NOT NULL"), shift
-    return found.where("_best IS NOT NULL").select(*probes.columns, F.date_from_unix_date("_best").alias(day))
+    # Behind a generator, the first block is found once per probe. Otherwise Catalyst would move it into the filter.
+    return (
+        salted_join(probes, blocks, keys, [at, cutoff])
+        .withColumn("_last", F.floor(F.unix_date(cutoff) / _BLOCK_DAYS))
+        .withColumn("_first", F.explode(F.array(F.array_max(F.transform("_blocks", if_never_empty)))))
+        .select(*probes.columns, F.explode(F.filter("_blocks", may_hold_answer).number).alias("_block"))
+    )

@@ -1,28 +1,32 @@
-"""Hot keys: finding them, giving them a plan of their own, and aggregating and joining in spite of them."""
+"""Hot keys: finding them, giving them a plan of their own, and aggregating in spite of them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curveledger.functions.sql_text import identifier
+
 # A key is hot from about this many rows on. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.curveledger.hotKeyRows"
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 20_000
 
 # If more keys than this are hot, they are not listed and every key is treated as hot.
 MAX_LISTED_KEYS = 10_000
 
-SALTS = 16
-
+# A key at the threshold shows up about this many times in the estimate.
 _EXPECTED_HITS = 25
 
+Plan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The ``hashes`` of the hot values of the ``keys`` columns, or None if every key must be treated as hot.
 
-    They only choose between two plans that give the same rows, so an estimate is enough.
+    They only choose between two plans that give the same rows, so an estimate is enough and no row is left out.
     """
 
     keys: Sequence[str]
@@ -37,27 +41,20 @@ class HotKeys:
         threshold = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
         threshold = min(threshold, at_most_rows or threshold)
         fraction = _EXPECTED_HITS / max(threshold, _EXPECTED_HITS)
-        rows = tables[0].select(*keys)
-        for table in tables[1:]:
-            rows = rows.union(table.select(*keys))
+        rows = reduce(DataFrame.union, [table.select(*keys) for table in tables])
         hits = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-        found = hits.where(f"count >= {min(threshold, _EXPECTED_HITS)}").take(MAX_LISTED_KEYS + 1)
+        found = hits.where(F.col("count") >= min(threshold, _EXPECTED_HITS)).take(MAX_LISTED_KEYS + 1)
         return cls(keys, sorted(row.hash for row in found) if len(found) <= MAX_LISTED_KEYS else None)
 
-    @property
-    def any(self) -> bool:
-        """Whether any key is hot."""
-        return self.hashes is None or len(self.hashes) > 0
-
-    def apart(self, usual: Callable[..., DataFrame], careful: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    def apart(self, usual: Plan, careful: Plan, *tables: DataFrame) -> DataFrame:
         """Run ``careful`` on the tables' rows with a hot key and ``usual`` on the others, and unite the results."""
         if self.hashes is None:
             return careful(*tables)
         if not self.hashes:
             return usual(*tables)
-        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
-        cold, hot = ([table.where(test) for table in tables] for test in (~is_hot, is_hot))
-        return usual(*cold).unionByName(careful(*hot))
+        is_hot = F.expr(f"xxhash64({', '.join(map(identifier, self.keys))}) IN ({', '.join(map(str, self.hashes))})")
+        ordinary = usual(*[table.where(~is_hot) for table in tables])
+        return ordinary.unionByName(careful(*[table.where(is_hot) for table in tables]))
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
@@ -65,19 +62,3 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str])
     if len(ranked_by) == 1:
         return rows.groupBy(*keys).agg(F.max(ranked_by[0]).alias(ranked_by[0]))
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranked_by)).alias("_best")).select(*keys, "_best.*")
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a much smaller ``lookup`` without sending all rows of a key to one task.
-
-    Each key is spread over ``SALTS`` partitions by a hash of the ``spread_by`` columns, which a retried task
-    computes alike. Both sides then have a shuffle of their own, so adaptive execution can split what is still too
-    large, or broadcast the lookup if it measures small. ``how`` is inner, left, left_semi or left_anti.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted {how} join would repeat unmatched lookup rows.")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ slice, and both are limited by the clock instead of by the data. The results are
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,12 +30,29 @@ class Running:
 
     @classmethod
     def max(cls, value: Column) -> "Running":
+        """The greatest value so far."""
         return cls(value, F.max, F.greatest)
 
+    @classmethod
+    def min(cls, value: Column) -> "Running":
+        """The least value so far."""
+        return cls(value, F.min, F.least)
+
     @classmethod
     def sum(cls, value: Column) -> "Running":
+        """The sum so far."""
         return cls(value, F.sum, add)
 
+    @classmethod
+    def xor(cls, value: Column) -> "Running":
+        """The bits that have been set an odd number of times."""
+        return cls(value, F.bit_xor, lambda earlier, later: earlier.bitwiseXOR(later))
+
+    @classmethod
+    def last(cls, value: Column) -> "Running":
+        """The latest value that is not null."""
+        return cls(value, partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -123,6 +141,17 @@ class Timeline:
         tails_together = _with_lane(local, F.col("_tail"))
         return tails_together.withColumns(fetched).withColumns(finished).drop("_slice", "_lane", "_tail", *fetched)
 
+    def look_up(self, probes: DataFrame, steps: DataFrame) -> DataFrame:
+        """An as-of join: each probe with the other columns of its key's latest step at or before it, or with nulls.
+
+        A key has at most one step per instant. Probes are sorted in among the steps, so none is paired with many.
+        """
+        values = [name for name in steps.columns if name not in (*self.keys, self.at)]
+        packed = steps.select(*self.keys, self.at, F.struct(*values).alias("_step"))
+        both = probes.unionByName(packed, allowMissingColumns=True).withColumn("_is_probe", F.isnull("_step"))
+        carried = replace(self, tie_break=["_is_probe"]).running(both, _step=Running.last(F.col("_step")))
+        return carried.where("_is_probe").select(*probes.columns, "_step.*")
+
     def runs(
         self, rows: DataFrame, tracked: Sequence[str], first: Sequence[str] = (), last: Sequence[str] = ()
     ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, SERIES
-from curveledger.operators.skew import salted_join
+from curveledger.operators.joins import salted_join
 from curveledger.operators.versions import open_versions
 from curveledger.plans.current import along_curve, along_series, current_yields
 

@@ -37,9 +37,10 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 
 def cells(files: DataFrame) -> DataFrame:
-    """A row per field of every data line, with its ``column_number`` from 1, its ``header`` and the ``cell``."""
+    """A row per field of every data line: ``column_number`` from 1, ``header``, ``cell`` and the line's first cell."""
     return (
         data_lines(with_headers(files))
+        .withColumn("first_cell", F.col("fields")[0])
         .select("*", F.posexplode("fields").alias("_index", "cell"))
         .withColumns({"column_number": F.col("_index") + 1, "header": F.get("headers", "_index")})
         .drop("_index")

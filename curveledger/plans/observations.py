@@ -9,7 +9,7 @@ from curveledger.functions.headers import label_of, maturity_columns, maturity_l
 from curveledger.functions.sql_text import literal
 from curveledger.functions.yields import in_range
 from curveledger.operators import expectations
-from curveledger.operators.skew import salted_join
+from curveledger.operators.joins import salted_join
 from curveledger.plans.feeds import OTHER_CELLS
 
 LINEAGE = ["source_file", "file_modified_at", "ingested_at"]

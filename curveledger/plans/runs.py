@@ -21,12 +21,26 @@ MIN_BASELINE_UPDATES = 3
 ANOMALY_FACTOR = 2
 
 
-def _with_origin(events: DataFrame) -> DataFrame:
-    return events.select("*", "origin.update_id", "origin.flow_name")
+def _unpacked(events: DataFrame) -> DataFrame:
+    """Events with their origin and details as plain columns. Each event's JSON is parsed once, and only if needed."""
+    parsed = events.withColumns({"state": log.reported_state(), "flow": log.reported_flow()})
+    return parsed.selectExpr(
+        "*",
+        "origin.update_id",
+        "origin.flow_name",
+        "flow.metrics.num_output_rows AS output_rows",
+        "flow.data_quality.expectations AS rule_results",
+    )
 
 
 def _flow_events(events: DataFrame) -> DataFrame:
-    return _with_origin(events).where(log.is_event(log.FLOW_PROGRESS) & F.col("update_id").isNotNull())
+    return _unpacked(events.where(log.is_event(log.FLOW_PROGRESS)))
+
+
+def _rule_entries(events: DataFrame) -> DataFrame:
+    """A row per rule result. An outer generator keeps Catalyst from parsing again just to filter out empty lists."""
+    entries = _flow_events(events).select("*", F.posexplode_outer("rule_results").alias("place", "entry"))
+    return entries.where("place IS NOT NULL").select(*UPDATE, "event_ts", "entry.*")
 
 
 def _position(*order: str) -> Column:
@@ -38,23 +52,36 @@ def state_of(progress: Column) -> Column:
     return F.when(progress.isNull(), log.UNKNOWN).otherwise(progress.state)
 
 
+def latest_progress(events: DataFrame) -> DataFrame:
+    """The ``update_id`` and ``progress`` of each curve's newest progress event. No other event's JSON is parsed."""
+    progress = events.where(log.is_event(log.UPDATE_PROGRESS)).withColumn("update_id", F.col("origin.update_id"))
+    newest = greatest_per(progress, ["curve_id", "event_type"], ["event_ts", "event_id", "update_id", "details"])
+    return newest.select(*UPDATE, F.struct(log.reported_state().alias("state")).alias("progress"))
+
+
+def events_of(events: DataFrame, updates: DataFrame) -> DataFrame:
+    """The events of the given updates."""
+    identified = events.withColumn("update_id", F.col("origin.update_id"))
+    return identified.join(updates, UPDATE, "left_semi").select(events.columns)
+
+
 def update_totals(events: DataFrame) -> DataFrame:
     """A row per curve and ``update_id``, null included. One aggregation, so it also streams.
 
     ``progress`` is the update's latest progress event as a struct that sorts by time.
     """
-    state = log.reported_state()
-    progress = F.struct("event_ts", "event_id", state.alias("state"))
+    progress = F.when(log.is_event(log.UPDATE_PROGRESS), F.struct("event_ts", "event_id", "state"))
     return (
-        _with_origin(events)
+        _unpacked(events)
+        .withColumn("flagged_records", log.failed_total(F.col("rule_results")))
         .groupBy(*UPDATE)
         .agg(
             F.min("event_ts").alias("started_at"),
             F.max("event_ts").alias("last_event_at"),
-            F.max(F.when(log.is_event(log.UPDATE_PROGRESS), progress)).alias("progress"),
-            F.max(F.when(state == log.COMPLETED, F.col("event_ts"))).alias("last_completed_at"),
-            F.coalesce(F.sum(log.reported_rows()), F.lit(0)).alias("rows_written"),
-            F.sum(log.failed_total(log.reported_rules())).alias("flagged_records"),
+            F.max(progress).alias("progress"),
+            F.max(F.when(F.col("state") == log.COMPLETED, F.col("event_ts"))).alias("last_completed_at"),
+            F.coalesce(F.sum("output_rows"), F.lit(0)).alias("rows_written"),
+            F.sum("flagged_records").alias("flagged_records"),
         )
     )
 
@@ -106,8 +133,8 @@ def update_status(events: DataFrame) -> DataFrame:
 def expectation_results(events: DataFrame) -> DataFrame:
     """The passed and failed records of every rule in every update, in report order, with a verdict."""
     return (
-        _flow_events(events)
-        .select(*UPDATE, F.inline(log.reported_rules()))
+        _rule_entries(events)
+        .where("update_id IS NOT NULL")
         .groupBy(*UPDATE, "dataset", F.col("name").alias("rule_name"))
         .agg(F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records"))
         .select(*UPDATE, _position("dataset", "rule_name"), "dataset", "rule_name", "passed_records", "failed_records")
@@ -116,10 +143,10 @@ def expectation_results(events: DataFrame) -> DataFrame:
 
 
 def _flow_volumes(events: DataFrame) -> DataFrame:
-    rows = F.col("rows")
+    rows = F.col("output_rows")
     return (
         _flow_events(events)
-        .withColumn("rows", log.reported_rows())
+        .where("update_id IS NOT NULL")
         .groupBy(*UPDATE, "flow_name")
         .agg(
             F.sum(rows).alias("rows_written"),
@@ -179,14 +206,12 @@ def run_update_match(job_runs: DataFrame, events: DataFrame) -> DataFrame:
 
 def rule_failure_trend(events: DataFrame) -> DataFrame:
     """Each rule's failure rate over all curves, per UTC day and over the seven days up to it."""
-    entries = events.where(log.is_event(log.FLOW_PROGRESS)).select(
-        "curve_id", utc_date("event_ts").alias("event_date"), F.inline(log.reported_rules())
-    )
     passed, failed = F.col("passed_records"), F.col("failed_records")
     week = Window.partitionBy("rule_name").orderBy("day_number").rangeBetween(-6, 0)
     return (
-        entries.where("name IS NOT NULL")
-        .groupBy(F.col("name").alias("rule_name"), "event_date")
+        _rule_entries(events)
+        .where("name IS NOT NULL")
+        .groupBy(F.col("name").alias("rule_name"), utc_date("event_ts").alias("event_date"))
         .agg(
             F.coalesce(F.sum(passed), F.lit(0)).alias("passed_records"),
             F.coalesce(F.sum(failed), F.lit(0)).alias("failed_records"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.jobs import daily, ingest, pages, report
-from curveledger.operators.skew import salted_join
+from curveledger.operators.joins import salted_join
 from curveledger.plans.feeds import column_usage
 from curveledger.session import scratch_folder
 from curveledger.sources.inputs import read_optional_table, read_table

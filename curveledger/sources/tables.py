@@ -105,9 +105,9 @@ class Table:
     ) -> DataFrame:
         """Replace the given folders, or all, with ``change(their stored rows)``, exactly once.
 
-        The new rows are first staged beside the table. After a stop the staged copy is published again, so a change
-        never reads half-replaced folders, and repeating the latest ``change_id`` does not apply it twice. Returns
-        the staged rows, which may have more columns than the table and last until the next change.
+        The new rows are staged first. After a stop the staged copy is published again, so a change never reads
+        half-replaced folders, and repeating the latest ``change_id`` does not apply it twice. Returns the staged
+        rows, which may have more columns than the table and last until the next change.
         """
         self._publish_staged()
         note = folders.read_note(self.spark, self._staged)
@@ -138,7 +138,8 @@ class Table:
 
     @property
     def _staged(self) -> str:
-        return f"{self.path.rstrip('/')}.staged"
+        # Readers skip folders that start with an underscore, and replacing the table also forgets its latest change.
+        return f"{self.path}/_staged/rows"
 
     def _publish_staged(self) -> None:
         published = f"{self._staged}/_published"

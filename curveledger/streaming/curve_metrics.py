@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, KEY_YIELDS
-from curveledger.operators.skew import greatest_per, salted_join
+from curveledger.operators.joins import salted_join
+from curveledger.operators.skew import greatest_per
 from curveledger.plans.current import along_curve
 from curveledger.plans.metrics import METRICS_SCHEMA, indicators, latest_key_yields
 from curveledger.session import cached

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import OBSERVATION_RULES, VALUE_KEY
 from curveledger.operators.expectations import rule_counts
-from curveledger.operators.skew import salted_join
+from curveledger.operators.joins import salted_join
 from curveledger.operators.versions import open_versions
 from curveledger.plans.history import EVIDENCE_COLUMNS, yield_versions
 from curveledger.plans.observations import valid_observations
-from curveledger.session import cached
+from curveledger.session import cached, concurrently
 from curveledger.sources.inputs import SCHEMAS
 from curveledger.sources.layouts import BY_DATE_AND_MATURITY, BY_YEAR_AS_LOADED
 from curveledger.sources.tables import BatchLog, Table
@@ -64,7 +64,8 @@ def _ends_of(versions: DataFrame) -> DataFrame:
     """Each version's first and latest observation. The first one's file is not stored, and as null loses any tie."""
     moments = F.explode(F.array_distinct(F.array("start_at", "confirmed_at")))
     latest_file = F.when(F.col("file_modified_at") == F.col("confirmed_at"), F.col("source_file"))
-    return versions.withColumn("file_modified_at", moments).withColumn("source_file", latest_file).select(*EVIDENCE_COLUMNS)
+    ends = versions.withColumn("file_modified_at", moments)
+    return ends.withColumn("source_file", latest_file).select(*EVIDENCE_COLUMNS)
 
 
 class HistoryMaintenance(StreamJob):
@@ -76,5 +77,8 @@ class HistoryMaintenance(StreamJob):
         self.rule_counts = BatchLog(spark, f"{folder}/rule_counts", _RULE_COUNT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.rule_counts.append(batch_id, rule_counts(batch, OBSERVATION_RULES, ["curve_id"]))
-        self.history.apply(batch_id, valid_observations(batch))
+        concurrently(
+            self.spark,
+            lambda: self.rule_counts.append(batch_id, rule_counts(batch, OBSERVATION_RULES, ["curve_id"])),
+            lambda: self.history.apply(batch_id, valid_observations(batch)),
+        )

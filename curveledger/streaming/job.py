@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from curveledger.session import configured
+from curveledger.session import TASK_SETTINGS, configured, unset_among
 from curveledger.sources.folders import listing_settings
 
 # State is never dropped, because no revision is too late, so it is kept on disk instead of the heap.
@@ -34,16 +34,18 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Go on from the checkpoint with a trigger such as ``processingTime="1 minute"``."""
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
         writer = self.transform(stream).writeStream.foreachBatch(self._process_adaptively).trigger(**trigger)
-        with configured(self.spark, unset):
+        with configured(self.spark, self._settings()):
             return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        with configured(self.spark, listing_settings(self.spark)):
+        with configured(self.spark, self._settings()):
             self.start(stream, availableNow=True).awaitTermination()
 
+    def _settings(self) -> dict[str, str]:
+        return unset_among(self.spark, {**TASK_SETTINGS, **_STATE_SETTINGS, **listing_settings(self.spark)})
+
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but the batch work needs it to split hot keys.
         with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
