@@ -1,7 +1,8 @@
-"""The command line: one command per task of the daily job, for a scheduler to call."""
+"""The command line: a command per task of the daily job, for a scheduler to call, and one for the named queries."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from curveledger.jobs.daily import open_ledger, reports_folder, run_daily_job
 from curveledger.jobs.ingest import ingest
 from curveledger.jobs.report import report
 from curveledger.plans.runs import latest_updates
+from curveledger.queries import catalog
 from curveledger.session import build_session
 from curveledger.sources.inputs import read_table
 
@@ -36,7 +38,8 @@ def run_report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store every curve's run report, also after a failed refresh."""
     ledger, job_runs = open_ledger(spark, options.root), read_table(spark, options.inputs, "job_runs")
     events, history = ledger.events.read(), ledger.history.versions.read()
-    _print_counts(report(events, history, job_runs, options.environment, reports_folder(options.root), options.pages), "status")
+    reports = report(events, history, job_runs, options.environment, reports_folder(options.root), options.pages)
+    _print_counts(reports, "status")
     return 0
 
 
@@ -49,6 +52,16 @@ def run_daily(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(FAILED in _print_counts(summary, "state"))
 
 
+def run_query(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a named query, and write its result or show its first rows."""
+    result = catalog()[options.name](spark, options.inputs)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
 def _print_counts(rows: DataFrame, verdict: str) -> set[str]:
     """Print how many rows have each of the few values of a verdict column, and return those values."""
     counts = dict(rows.groupBy(F.coalesce(verdict, F.lit("unreadable"))).count().collect())
@@ -59,20 +72,34 @@ def _print_counts(rows: DataFrame, verdict: str) -> set[str]:
 
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen command, as ``run``, and its options."""
-    parser = argparse.ArgumentParser("curveledger", epilog="The exit status is 1 if a run stopped early or an update failed.")
+    inputs, root, freshness, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs.add_argument("--inputs", required=True, help="folder with the input tables, each as <name>.parquet")
+    root.add_argument("--root", required=True, help="folder for the landing files, tables and reports")
+    today = datetime.now(timezone.utc).date()
+    freshness.add_argument("--today", type=date.fromisoformat, default=today, help="date for the freshness rule")
+    freshness.add_argument("--max-age-days", type=int, default=MAX_AGE_DAYS, help="age at which a curve is still fresh")
+    reporting.add_argument("--environment", default="dev", help="label for the reports")
+    reporting.add_argument("--pages", action="store_true", help="also write each report as an HTML page")
+
+    exit_status = "The exit status is 1 if a run stopped early or an update failed."
+    parser = argparse.ArgumentParser("curveledger", epilog=exit_status)
     commands = parser.add_subparsers(required=True)
-    for name, run in {"ingest": run_ingest, "refresh": run_refresh, "report": run_report, "daily": run_daily}.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+
+    def add_command(name: str, run: Callable, *shared: argparse.ArgumentParser, **more) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared, **more)
         command.set_defaults(run=run)
-        command.add_argument("--inputs", required=True, help="folder with job_runs.parquet and feed_files.parquet")
-        command.add_argument("--root", required=True, help="folder for the landing files, tables and reports")
-        if name in ("refresh", "daily"):
-            today = datetime.now(timezone.utc).date()
-            command.add_argument("--today", type=date.fromisoformat, default=today, help="date for the freshness rule")
-            command.add_argument("--max-age-days", type=int, default=MAX_AGE_DAYS, help="age at which a curve is still fresh")
-        if name in ("report", "daily"):
-            command.add_argument("--environment", default="dev", help="label for the reports")
-            command.add_argument("--pages", action="store_true", help="also write each report as an HTML page")
+        return command
+
+    add_command("ingest", run_ingest, inputs, root)
+    add_command("refresh", run_refresh, inputs, root, freshness)
+    add_command("report", run_report, inputs, root, reporting)
+    add_command("daily", run_daily, inputs, root, freshness, reporting)
+
+    queries = catalog()
+    listing = "\n".join(f"{name}: {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
+    query = add_command("query", run_query, inputs, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+    query.add_argument("name", choices=sorted(queries), metavar="name", help="one of the queries below")
+    query.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser.parse_args(arguments)
 
 

@@ -51,13 +51,16 @@ def gate_updates(observations: DataFrame, folder: str, rules: Sequence[Rule] = O
         return salted_join(rows, failures, ["curve_id"], ["ingested_at", *spread_by], "left").withColumn("state", state)
 
     updates = store(with_state(verdicts).drop("failed_at"), f"{folder}/updates")
-    passing = with_state(expectations.accepted(observations, rules), "curve_date").where(F.col("state") == log.COMPLETED)
-    published = store(passing.select(observations.columns), f"{folder}/published")
+    accepted = with_state(expectations.accepted(observations, rules), "curve_date")
+    passing = accepted.where(F.col("state") == log.COMPLETED).select(observations.columns)
+    published = store(passing, f"{folder}/published")
     counts = published.groupBy(*LOAD).agg(F.count("*").alias("published_rows"))
     return updates.join(counts, LOAD, "left").fillna(0, ["published_rows"])
 
 
-def log_loads(observations: DataFrame, events: BatchLog, batch_id: int, rules: Sequence[Rule] = OBSERVATION_RULES) -> None:
+def log_loads(
+    observations: DataFrame, events: BatchLog, batch_id: int, rules: Sequence[Rule] = OBSERVATION_RULES
+) -> None:
     """Judge each load on its own and append its rows written, rule counts and final state to the event log."""
     updates = expectations.tally(observations, rules, LOAD).withColumns(
         {"update_id": F.concat(F.lit("load-"), F.unix_micros("ingested_at")), "event_ts": F.col("ingested_at")}

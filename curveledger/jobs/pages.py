@@ -32,6 +32,18 @@ svg rect:hover { opacity: 0.15 }
 # The plot area within the 760 by 300 chart.
 _LEFT, _RIGHT, _TOP, _BOTTOM = 60, 740, 36, 270
 _GRID_LINES = 5
+_AXIS_STEP_PCT = 0.2
+
+# The fields that each detail table shows, with their headings.
+_POINT_HEADINGS = {"maturity_label": "Maturity", "latest_yield_pct": "Latest", "comparison_yield_pct": "Month before"}
+_RULE_HEADINGS = {
+    "verdict": "Verdict",
+    "rule_name": "Rule",
+    "dataset": "On",
+    "failed_records": "Failed",
+    "passed_records": "Passed",
+}
+_FLOW_HEADINGS = {"flow_name": "Flow", "rows_written": "Rows"}
 
 
 def render_pages(reports: DataFrame) -> DataFrame:
@@ -43,19 +55,18 @@ def render_pages(reports: DataFrame) -> DataFrame:
         *map(escaped, ["status", "run_id", "environment", "update_id", "state"]),
         utc_text("generated_at"),
     )
-    points = {"maturity_label": "Maturity", "latest_yield_pct": "Latest", "comparison_yield_pct": "A month earlier"}
-    rules = {"verdict": "Verdict", "rule_name": "Rule", "dataset": "On", "failed_records": "Failed", "passed_records": "Passed"}
     sections = [
         heading,
         F.when(F.size("_plotted") > 0, _chart()),
-        table("Yields in percent", "points", points),
-        table("Quality rules", "rule_results", rules),
-        table("Flows", "flows", {"flow_name": "Flow", "rows_written": "Rows"}),
+        table("Yields in percent", "points", _POINT_HEADINGS),
+        table("Quality rules", "rule_results", _RULE_HEADINGS),
+        table("Flows", "flows", _FLOW_HEADINGS),
     ]
     yields = F.concat("_plotted.latest_yield_pct", "_plotted.comparison_yield_pct")
+    lowest, highest = (F.floor(extreme(yields) / _AXIS_STEP_PCT) for extreme in (F.array_min, F.array_max))
     return (
         reports.withColumn("_plotted", F.filter("points", lambda point: point.maturity_months > 0))
-        .withColumns({"_low": F.floor(F.array_min(yields) * 5) / 5, "_high": (F.floor(F.array_max(yields) * 5) + 1) / 5})
+        .withColumns({"_low": lowest * _AXIS_STEP_PCT, "_high": (highest + 1) * _AXIS_STEP_PCT})
         .select(*reports.columns, F.concat_ws("\n", F.lit(_HEAD), *sections, F.lit("</body></html>")).alias("page"))
     )
 
@@ -73,8 +84,8 @@ def write_pages(reports: DataFrame, folder: str) -> DataFrame:
 
 def _x(point: Column) -> Column:
     """Maturities lie on a logarithmic axis."""
-    months = F.col("_plotted.maturity_months")
-    share = F.try_divide(F.log(point.maturity_months / F.array_min(months)), F.log(F.array_max(months) / F.array_min(months)))
+    shortest, longest = F.array_min("_plotted.maturity_months"), F.array_max("_plotted.maturity_months")
+    share = F.try_divide(F.log(point.maturity_months / shortest), F.log(longest / shortest))
     return _LEFT + F.coalesce(share, F.lit(0.5)) * (_RIGHT - _LEFT)
 
 

@@ -32,12 +32,18 @@ _SUSPENDED_AFTER_DAYS = 366
 # A curve's newest quotes may still be revised, so they count as noisier by the size of its past revisions.
 _PROVISIONAL_DAYS = 14
 
-_MODEL_SCHEMA = (
-    "curve_id bigint, fit_year int, persistence array<double>, shock_covariance array<double>, "
-    "maturities array<struct<maturity_months: double, usual_pct: double, noise_variance: double, loadings: array<double>>>, "
-    "days array<struct<curve_date: date, is_future: boolean, factors: array<double>, covariance: array<double>, "
-    "quotes: array<double>>>"
-)
+_MODEL_SCHEMA = """
+    curve_id bigint,
+    fit_year int,
+    persistence array<double>,
+    shock_covariance array<double>,
+    maturities array<struct<
+        maturity_months: double, usual_pct: double, noise_variance: double, loadings: array<double>
+    >>,
+    days array<struct<
+        curve_date: date, is_future: boolean, factors: array<double>, covariance: array<double>, quotes: array<double>
+    >>
+"""
 
 
 def dynamic_factor_nowcast(
@@ -63,7 +69,7 @@ def fit_models(history: DataFrame, holidays: DataFrame, forecast_days: int = FOR
         F.max(F.when(F.col("end_at").isNull(), F.col("yield_pct"))).alias("yield_pct"),
         (F.max("yield_pct") - F.min("yield_pct")).alias("revision"),
     )
-    nearby_years = F.sequence(F.year(F.date_sub("curve_date", _CONTEXT_DAYS)), F.year(F.date_add("curve_date", _CONTEXT_DAYS)))
+    nearby_years = F.sequence(*[F.year(F.date_add("curve_date", days)) for days in (-_CONTEXT_DAYS, _CONTEXT_DAYS)])
     days = (
         values.where("yield_pct IS NOT NULL")
         .groupBy(*CURVE_DAY)

@@ -115,8 +115,8 @@ def _record_shifts(training: DataFrame, model: LogisticModel, folder: str) -> tu
     records = training.groupBy(*SERIES).agg(
         F.count_if("revised").alias("seen"), F.sum(probability(model.log_odds())).alias("expected")
     )
-    by_curve = records.groupBy("curve_id").agg(log_ratio(F.sum("seen"), F.sum("expected"), _CURVE_PRIOR).alias("curve_shift"))
-    by_curve = store(by_curve, f"{folder}/curve_shifts")
+    curve_shift = log_ratio(F.sum("seen"), F.sum("expected"), _CURVE_PRIOR).alias("curve_shift")
+    by_curve = store(records.groupBy("curve_id").agg(curve_shift), f"{folder}/curve_shifts")
     own = log_ratio(F.col("seen"), F.col("expected") * F.exp("curve_shift"), _SERIES_PRIOR)
     by_series = records.join(by_curve, "curve_id").select(*SERIES, (F.col("curve_shift") + own).alias("series_shift"))
     return by_curve, store(by_series, f"{folder}/series_shifts")
@@ -126,8 +126,11 @@ def _quality(scored: DataFrame, horizon: timedelta) -> DataFrame:
     """The area under the ROC curve on the scored values that are old enough for their outcome to be known."""
     seconds = F.unix_seconds("first_published_at")
     newest = scored.agg(F.max(seconds)).first()[0] or 0
-    held_out = scored.where(seconds <= newest - horizon.total_seconds()).withColumn("label", F.col("revised").cast("double"))
+    held_out = scored.where(seconds <= newest - horizon.total_seconds())
     total, revised = held_out.agg(F.count("*"), F.count_if("revised")).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out) if 0 < revised < total else math.nan
+    area = math.nan
+    if 0 < revised < total:
+        labelled = held_out.withColumn("label", F.col("revised").cast("double"))
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
     quality = {"held_out_values": [total], "revised_values": [revised], "area_under_roc": [area]}
     return scored.sparkSession.createDataFrame(pa.table(quality))

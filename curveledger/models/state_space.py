@@ -36,7 +36,8 @@ def fit_factor_model(values: np.ndarray, loadings: np.ndarray, extra_variance: n
 
     for iteration in range(_ITERATIONS + 1):
         deviations = np.nan_to_num(values - offsets)
-        factors, covariances, gains = _smooth(deviations, trust / (noise + extra_variance), loadings, persistence, shocks)
+        precisions = trust / (noise + extra_variance)
+        factors, covariances, gains = _smooth(deviations, precisions, loadings, persistence, shocks)
         if iteration == _ITERATIONS:
             return FactorModel(offsets, noise, persistence, shocks, factors, covariances)
 

@@ -18,7 +18,7 @@ from curveledger.operators.versions import is_believed_at
 from curveledger.session import materialize
 
 # From about this many probes and intervals on, a key is too crowded to compare them with one another.
-CROWDED_KEY_ROWS = 200
+CROWDED_KEY_ROWS = 500
 
 # The days of one calendar block fit in the bits of a positive bigint.
 _BLOCK_DAYS = 62
@@ -58,9 +58,7 @@ def _steps_by_comparison(intervals: DataFrame, keys: list[str], values: Sequence
 
 def _steps_by_level(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
     """For any number of intervals: carry the steps of each level of an interval tree forward, and take the greatest."""
-    forked = materialize(_at_forks(intervals, keys, values), "interval-tree")
-    # A level is a bit position, so there are at most 64.
-    levels = sorted(forked.agg(F.collect_set("_level")).first()[0]) or [0]
+    level_steps, levels = _interval_tree(intervals, keys, values)
 
     # In a level's column, null stands for no change and minus infinity for no value.
     nothing = F.lit(-math.inf)
@@ -69,15 +67,19 @@ def _steps_by_level(intervals: DataFrame, keys: list[str], values: Sequence[str]
         for name in values
         for level in levels
     }
-    moments = _level_steps(forked, keys, values).groupBy(*keys, "moment")
-    carried = Timeline(keys, "moment").running(
-        moments.agg(*[change.alias(column) for column, change in changes.items()]),
-        **{column: Running.last(F.col(column)) for column in changes},
-    )
+    moments = level_steps.groupBy(*keys, "moment").agg(*[change.alias(column) for column, change in changes.items()])
+    carried = Timeline(keys, "moment").running(moments, **{column: Running.last(F.col(column)) for column in changes})
     greatest = {name: F.greatest(nothing, *[f"{name}_{level}" for level in levels]) for name in values}
     return carried.select(*keys, "moment", *[F.nullif(value, nothing).alias(name) for name, value in greatest.items()])
 
 
+def _interval_tree(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """The steps of each ``_level`` of an interval tree, and the levels in use: bit positions, so at most 64."""
+    forked = materialize(_at_forks(intervals, keys, values), "interval-tree")
+    levels = sorted(forked.agg(F.collect_set("_level")).first()[0]) or [0]
+    return _level_steps(forked, keys, values), levels
+
+
 def _at_forks(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
     """Place each interval in a relational interval tree (Kriegel, Poetke and Seidl, 2000).
 
@@ -94,7 +96,7 @@ def _at_forks(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> D
 
 
 def _level_steps(forked: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
-    """The steps of each level on its own.
+    """The steps of each level on its own. A moment may have several rows, of which the greatest values count.
 
     In a fork all starts precede all ends. So from a start on, the greatest value so far holds, and from an end on,
     the greatest of those that end later. Both are running maxima, the second with time reversed.
@@ -118,8 +120,8 @@ def greatest_covering(
 ) -> DataFrame:
     """Each distinct probe, with the greatest of each of ``values`` among the intervals of its key that hold ``at``.
 
-    Probes that no interval holds stay, with nulls. The ``crowded`` keys are answered by an as-of join with their
-    steps, whose work grows with probes plus intervals. The others are small enough to be joined directly.
+    Probes that no interval holds stay, with nulls. The ``crowded`` keys are answered by an as-of join with each level
+    of an interval tree, whose work grows with probes plus intervals. The others are small enough to be joined directly.
     """
 
     def joined(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
@@ -127,9 +129,11 @@ def greatest_covering(
         return some_probes.join(some_intervals, list(keys), "left").groupBy(*probes.columns).agg(*held)
 
     def looked_up(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
-        timeline = Timeline(keys, at)
-        questions = some_probes.select(*keys, at).dropna().distinct()
-        answers = timeline.look_up(questions, steps_of(some_intervals, timeline, values))
+        level_steps, levels = _interval_tree(some_intervals, list(keys), values)
+        greatest = [F.max(name).alias(name) for name in values]
+        steps = level_steps.groupBy(*keys, "_level", F.col("moment").alias(at)).agg(*greatest)
+        visits = some_probes.select(*keys, at).dropna().distinct().withColumn("_level", F.explode(F.lit(levels)))
+        answers = Timeline([*keys, "_level"], at).look_up(visits, steps).groupBy(*keys, at).agg(*greatest)
         return some_probes.distinct().join(answers, [*keys, at], "left").select(*probes.columns, *values)
 
     return crowded.apart(joined, looked_up, probes, non_empty(intervals).select(*keys, "start_at", "end_at", *values))

@@ -56,7 +56,8 @@ def _candidates(
     """Each probe with every eligible point within ``radius``, or with a stand-in at most ``slack`` from that point."""
     width = 2 * radius
     corner = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))).alias("_corner")
-    around = [F.floor((F.col(axis) - radius) / width) + F.getbit("_corner", F.lit(bit)) for bit, axis in enumerate(axes)]
+    lowest_cell = [F.floor((F.col(axis) - radius) / width) for axis in axes]
+    around = [index + F.getbit("_corner", F.lit(bit)) for bit, index in enumerate(lowest_cell)]
     visits = probes.select(*axes, "cutoff", corner).withColumn("_cell", F.xxhash64(*around))
 
     # Within a speck no wider than the slack, the earliest points serve every probe that the later ones could.

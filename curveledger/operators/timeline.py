@@ -13,11 +13,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curveledger.functions.instants import period_number
+from curveledger.functions.instants import HOUR_SECONDS, period_number
 from curveledger.operators.skew import HotKeys, greatest_per
 
-# Five minutes hold 300,000 distinct file times, and a year holds about 105,000 such slices.
-SLICE_SECONDS = 300
+# An hour holds at most 3.6 million distinct file times, and a year holds fewer than 9,000 hours.
+SLICE_SECONDS = HOUR_SECONDS
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,14 @@ class Timeline:
 
         Pass ``hot``, for the keys or some of them, if it can be found more cheaply than by computing ``rows``.
         """
-        hot = hot or HotKeys.find(self.keys, rows)
-        plain, split = replace(self, split=False), replace(self, split=True)
-        return hot.apart(lambda part: plan(part, plain), lambda part: plan(part, split), rows)
+        # After a shuffle on a floating-point key Spark shuffles again to aggregate, so such keys are left out of it.
+        types = dict(rows.dtypes)
+        shuffled = [key for key in self.keys if types[key] not in ("double", "float")] or self.keys
+        return (hot or HotKeys.find(shuffled, rows)).apart(
+            lambda part: plan(part.repartition(*shuffled), replace(self, split=False)),
+            lambda part: plan(part, replace(self, split=True)),
+            rows,
+        )
 
     def winners(self, rows: DataFrame, ranked_by: Sequence[str]) -> DataFrame:
         """Per key and instant, the greatest combination of the ``ranked_by`` columns."""

@@ -21,9 +21,11 @@ def on_business_days(rows: DataFrame, day: str, holidays: DataFrame) -> DataFram
 def missing_business_days(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """The stretches of business days without any value, between two quoted dates of a curve."""
     quoted = open_versions(history).select(*CURVE_DAY).distinct()
-    gaps = quoted.select(
-        "curve_id", F.col("curve_date").alias("previous_date"), F.lead("curve_date").over(along_curve()).alias("next_date")
-    ).where(F.datediff("next_date", "previous_date") > 1)
+    gaps = (
+        quoted.withColumn("next_date", F.lead("curve_date").over(along_curve()))
+        .withColumnRenamed("curve_date", "previous_date")
+        .where(F.datediff("next_date", "previous_date") > 1)
+    )
     skipped = gaps.withColumn("day", F.explode(F.sequence(F.date_add("previous_date", 1), F.date_sub("next_date", 1))))
     return (
         on_business_days(skipped, "day", holidays)

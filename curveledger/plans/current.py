@@ -38,7 +38,8 @@ def current_curves(history: DataFrame) -> DataFrame:
 
 def benchmark_yields(values: DataFrame, names: Sequence[str], by: Sequence[str] = tuple(CURVE_DAY)) -> DataFrame:
     """A row per curve and date that has any of the named benchmark yields, with a column for each."""
-    return values.where(is_benchmark(names)).groupBy(*by).agg(*[F.max(at_benchmark(name)).alias(name) for name in names])
+    yields = [F.max(at_benchmark(name)).alias(name) for name in names]
+    return values.where(is_benchmark(names)).groupBy(*by).agg(*yields)
 
 
 def complete_days(history: DataFrame, names: Sequence[str]) -> DataFrame:

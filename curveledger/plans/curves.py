@@ -10,7 +10,7 @@ from curveledger.domain import CURVE_DAY, VALUE_KEY
 from curveledger.functions.yields import difference, estimate, interpolate
 from curveledger.operators.timeline import so_far
 from curveledger.operators.versions import open_versions
-from curveledger.plans.current import current_curves, current_yields
+from curveledger.plans.current import current_yields
 
 # A curve is compared with the latest one that is at least this many calendar days older.
 COMPARISON_DAYS = 30
@@ -44,7 +44,10 @@ def curve_comparison(current: DataFrame, days_apart: int = COMPARISON_DAYS) -> D
     return (
         current.join(wanted, CURVE_DAY)
         .groupBy("curve_id", "maturity_months", "latest_date", "comparison_date")
-        .agg(yield_on("latest_date").alias("latest_yield_pct"), yield_on("comparison_date").alias("comparison_yield_pct"))
+        .agg(
+            yield_on("latest_date").alias("latest_yield_pct"),
+            yield_on("comparison_date").alias("comparison_yield_pct"),
+        )
         .withColumn("yield_change", difference("latest_yield_pct", "comparison_yield_pct"))
     )
 
@@ -74,12 +77,16 @@ def curve_snapshots(requests: DataFrame, history: DataFrame) -> DataFrame:
     return (
         asked.join(resolved, ["curve_id", "day"])
         .join(current, CURVE_DAY)
-        .select("request_id", F.col("curve_date").alias("snapshot_date"), "maturity_months", "maturity_label", "yield_pct")
+        .withColumnRenamed("curve_date", "snapshot_date")
+        .select("request_id", "snapshot_date", "maturity_months", "maturity_label", "yield_pct")
     )
 
 
 def curve_points(history: DataFrame) -> DataFrame:
-    """Each date's current curve in one row, as parallel lists ordered by maturity."""
+    """Each date's current curve in one row, as parallel lists ordered by maturity.
+
+    Repeated rows are points too, so a row is as long as its date has open versions. Repair a damaged history first.
+    """
     points = F.sort_array(F.collect_list(F.struct("maturity_months", "maturity_label", "yield_pct")))
     return (
         open_versions(history)
@@ -99,7 +106,7 @@ def interpolated_curves(history: DataFrame, grid_months: Sequence[float] = STAND
     """Each date's curve on a standard grid, linear in months between its quotes. Nothing is extrapolated."""
     quote = F.struct("maturity_months", "yield_pct")
     by_maturity = Window.partitionBy(*CURVE_DAY).orderBy("maturity_months")
-    spans = current_yields(history).select(*CURVE_DAY, F.lag(quote).over(by_maturity).alias("lower"), quote.alias("upper"))
+    spans = current_yields(history).withColumns({"lower": F.lag(quote).over(by_maturity), "upper": quote})
     point, lower, upper = F.col("point"), F.col("lower"), F.col("upper")
     is_quoted = point == upper.maturity_months
     return (
@@ -122,30 +129,30 @@ def zero_curve_bootstrap(history: DataFrame) -> DataFrame:
     recursion needs a coupon for every half-year, so only dates with a quote of six months or less can be solved.
     """
     percent_per_coupon = 100 * 12 / COUPON_MONTHS
+    months, period, factor = F.col("maturity_months"), F.col("period"), F.col("discount_factor")
+    by_maturity = Window.partitionBy(*CURVE_DAY).orderBy(months)
+
+    # Each quote gives the coupons of the half-years since the quote before it, on the line between the two.
+    slope = (F.col("yield_pct") - F.lag("yield_pct").over(by_maturity)) / (months - F.lag(months).over(by_maturity))
+    quotes = (
+        current_yields(history.where(months <= LONGEST_BOND_MONTHS))
+        .withColumn("period", F.floor(F.greatest(months, F.lit(0.0)) / COUPON_MONTHS).cast("int"))
+        .withColumns({"slope": F.coalesce(slope, F.lit(0.0)), "first_due": F.lag(period, 1, 0).over(by_maturity) + 1})
+    )
 
-    def periods(quote: Column) -> Column:
-        return F.floor(F.greatest(quote.maturity_months, F.lit(0.0)) / COUPON_MONTHS).cast("int")
-
-    def coupons_up_to(upper: Column, index: Column) -> Column:
-        lower = F.get("quotes", index - 1)
-        due = F.when(periods(upper) > periods(lower), F.sequence(periods(lower) + 1, periods(upper))).otherwise(F.array())
-        return F.transform(due, lambda period: interpolate(period * COUPON_MONTHS, lower, upper) / percent_per_coupon)
+    def coupon_of(due: Column) -> Column:
+        return (F.col("yield_pct") + F.col("slope") * (due * COUPON_MONTHS - months)) / percent_per_coupon
 
     def discount_factor(annuity: Column, coupon: Column) -> Column:
-        return (1 - coupon * annuity) / (1 + coupon)
+        return (1.0 - coupon * annuity) / (1.0 + coupon)
 
-    quote, factor = F.col("quote"), F.col("discount_factor")
-    earlier_coupons = F.slice("coupons", 1, periods(quote) - 1)
-    annuity = F.aggregate(earlier_coupons, F.lit(0.0), lambda total, coupon: total + discount_factor(total, coupon))
-    zero_pct = percent_per_coupon * (F.pow(factor, -1 / periods(quote)) - 1)
+    own_coupons = F.when(period >= F.col("first_due"), F.transform(F.sequence("first_due", period), coupon_of))
+    coupons = F.flatten(F.collect_list(own_coupons).over(so_far(by_maturity)))
+    annuity = F.aggregate(F.slice("coupons", 1, period - 1), F.lit(0.0), lambda s, c: s + discount_factor(s, c))
+    zero_pct = estimate(percent_per_coupon * (F.pow(factor, -1 / period) - 1))
     return (
-        current_curves(history.where(F.col("maturity_months") <= LONGEST_BOND_MONTHS))
-        .where(F.col("quotes")[0].maturity_months <= COUPON_MONTHS)
-        .withColumn("coupons", F.flatten(F.transform("quotes", coupons_up_to)))
-        .withColumn("quote", F.explode("quotes"))
-        .where((quote.maturity_months > 0) & (quote.maturity_months % COUPON_MONTHS == 0))
-        .withColumn("discount_factor", discount_factor(annuity, F.element_at("coupons", periods(quote))))
-        .select(
-            *CURVE_DAY, "quote.maturity_months", "discount_factor", F.when(factor > 0, estimate(zero_pct)).alias("zero_pct")
-        )
+        quotes.withColumns({"coupons": coupons, "shortest": F.min(months).over(so_far(by_maturity))})
+        .where((F.col("shortest") <= COUPON_MONTHS) & (months > 0) & (months % COUPON_MONTHS == 0))
+        .withColumn("discount_factor", discount_factor(annuity, F.element_at("coupons", period)))
+        .select(*VALUE_KEY, "discount_factor", F.when(factor > 0, zero_pct).alias("zero_pct"))
     )

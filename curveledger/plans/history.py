@@ -58,12 +58,13 @@ def upserted_values(confirmed: DataFrame, candidates: DataFrame) -> DataFrame:
     offers = candidates.select(*VALUE_KEY, F.col("yield_pct").alias("offered_pct"), "file_modified_at")
     held, offered = F.col("yield_pct"), F.col("offered_pct")
     taken = held.isNull() | (F.col("file_modified_at") > F.col("confirmed_at"))
+    action = F.when(held.isNull(), "inserted").when(taken & (offered != held), "updated").otherwise("unchanged")
     return confirmed.join(offers, VALUE_KEY, "full").select(
         *VALUE_KEY,
         F.when(taken, offered).otherwise(held).alias("yield_pct"),
         F.when(taken, F.col("file_modified_at")).otherwise(F.col("confirmed_at")).alias("confirmed_at"),
         held.alias("previous_yield_pct"),
-        F.when(held.isNull(), "inserted").when(taken & (offered != held), "updated").otherwise("unchanged").alias("action"),
+        action.alias("action"),
     )
 
 
@@ -93,8 +94,9 @@ def history_defects(history: DataFrame) -> DataFrame:
         "several_open": F.when(open_rows > 1, open_rows),
         "none_open": (open_rows == 0).cast("bigint"),
         "empty_interval": rows_where(F.col("end_at") <= start),
-        **{name: F.count_if(test) + rows_where(after_itself[name], copies - 1) for name, test in after_previous.items()},
     }
+    for name in after_previous:
+        counts[name] = F.count_if(after_previous[name]) + rows_where(after_itself[name], copies - 1)
     return (
         paired.groupBy(*VALUE_KEY)
         .agg(*[count.alias(name) for name, count in counts.items()])

@@ -19,7 +19,9 @@ def _publication() -> Column:
 def first_publications(history: DataFrame) -> DataFrame:
     """Each value as first published: ``first_published_at`` and that ``yield_pct``."""
     first = F.min(_publication())
-    return history.groupBy(*VALUE_KEY).agg(first.start_at.alias("first_published_at"), first.yield_pct.alias("yield_pct"))
+    return history.groupBy(*VALUE_KEY).agg(
+        first.start_at.alias("first_published_at"), first.yield_pct.alias("yield_pct")
+    )
 
 
 def revision_outcomes(history: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def monthly_yield_summary(history: DataFrame) -> DataFrame:
     )
     by_month = Window.partitionBy(*SERIES).orderBy("month_start")
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-    return months.withColumn("close_change", F.when(follows, difference("close_pct", F.lag("close_pct").over(by_month))))
+    change = difference("close_pct", F.lag("close_pct").over(by_month))
+    return months.withColumn("close_change", F.when(follows, change))
 
 
 def rolling_yield_statistics(history: DataFrame) -> DataFrame:

@@ -13,64 +13,102 @@ from curveledger.sources.inputs import read_table
 
 
 def key_tenor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the current 3-month, 2-year, 10-year and 30-year yields of each date side by side."""
+    """Put the current 3-month, 2-year, 10-year and 30-year yields of each date side by side.
+
+    A row per curve and date that has any of them.
+    """
     return benchmark_yields(current_rows(read_table(spark, data_dir, "yield_history")), KEY_YIELDS)
 
 
 def daily_curve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily key yields, spreads, curve shape and 10-year change."""
+    """Publish the daily key yields, spreads, curve shape and 10-year change.
+
+    A row per curve and date. An inverted curve, with the 10-year below the 2-year yield, is the classic recession
+    warning. Dates that lack either yield stay and are counted.
+    """
     return publish.publish_metrics(read_table(spark, data_dir, "yield_history"), scratch_folder(spark, "metrics"))
 
 
 def curve_snapshot(spark: SparkSession, data_dir: str, on_or_before: date | None = None) -> DataFrame:
-    """Fetch all points of each curve's latest date, optionally up to one cutoff for all curves."""
+    """Fetch all points of each curve's latest date, optionally up to one cutoff for all curves.
+
+    Maturities that the date lacks are not filled from other dates.
+    """
     return curves.latest_curves(current_rows(read_table(spark, data_dir, "yield_history")), on_or_before)
 
 
 def curve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the whole curve of the latest date on or before each request's cutoff."""
+    """Fetch the whole curve of the latest date on or before each request's cutoff.
+
+    A row per request and point. A request without a cutoff gets the latest curve; one before the first date gets no
+    rows.
+    """
     requests = read_table(spark, data_dir, "asof_requests")
     history = read_table(spark, data_dir, "yield_history")
     return curves.curve_snapshots(requests, history)
 
 
 def curve_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each curve's latest yields beside those of about a month earlier."""
+    """Set each curve's latest yields beside those of about a month earlier.
+
+    A row per curve and maturity quoted on either date.
+    """
     return curves.curve_comparison(current_rows(read_table(spark, data_dir, "yield_history")))
 
 
 def curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each date's curve into one row, ready for charts and pricing."""
+    """Pack each date's curve into one row, ready for charts and pricing.
+
+    The lists of maturities, labels and yields run in parallel, shortest maturity first.
+    """
     return curves.curve_points(read_table(spark, data_dir, "yield_history"))
 
 
 def interpolated_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring curves with different maturities onto one standard grid."""
+    """Bring curves with different maturities onto one standard grid.
+
+    A row per curve, date and grid point within the quoted range, linear between the nearest quotes.
+    """
     return curves.interpolated_curves(read_table(spark, data_dir, "yield_history"))
 
 
 def zero_curve_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each day's par yields into discount factors and zero-coupon rates."""
+    """Turn each day's par yields into discount factors and zero-coupon rates.
+
+    A row per curve, date and quoted maturity that is a whole number of half-years, for pricing cash flows.
+    """
     return curves.zero_curve_bootstrap(read_table(spark, data_dir, "yield_history"))
 
 
 def inversion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every episode in which a curve stayed inverted."""
+    """Find every episode in which a curve stayed inverted.
+
+    A row per episode, with its depth and the date it recovered. Dates without a spread do not end it.
+    """
     return inversions.inversion_episodes(read_table(spark, data_dir, "yield_history"))
 
 
 def inversion_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each date how widespread inversion is across all curves."""
+    """Show for each date how widespread inversion is across all curves.
+
+    A row per date, with the curves that just turned and the exact median spread.
+    """
     return inversions.inversion_breadth(read_table(spark, data_dir, "yield_history"))
 
 
 def inversion_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the two classic inversion signals against later recessions."""
+    """Score the two classic inversion signals against later recessions.
+
+    A row per curve and signal, with its hits, false alarms and misses by month.
+    """
     history = read_table(spark, data_dir, "yield_history")
     labels = read_table(spark, data_dir, "recession_labels")
     return inversions.inversion_scorecard(history, labels)
 
 
 def approx_spread_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how unusual each day's recession spread is among all curves and dates."""
+    """Say how unusual each day's recession spread is among all curves and dates.
+
+    A row per curve and date. ``percentile`` is within 0.004 of the share of spreads at or below this one.
+    """
     return distributions.approx_spread_percentile(read_table(spark, data_dir, "yield_history"))

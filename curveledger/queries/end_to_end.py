@@ -21,7 +21,11 @@ UPDATES = 2
 
 
 def ingest_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and land each run's yearly payloads, and say how far each run got."""
+    """Validate and land each run's yearly payloads, and say how far each run got.
+
+    A row per job run. A run stops at its first missing or invalid year, so that an error page never reaches the raw
+    table; the years before it stay in place.
+    """
     job_runs, feed_files = read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "feed_files")
     return ingest.ingest(job_runs, feed_files, scratch_folder(spark, "landing")).runs
 
@@ -37,18 +41,29 @@ def _load_raw_table(spark: SparkSession, data_dir: str) -> RawIngest:
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed file once into the raw table, and list the stored lines with their cells as 'name=value'."""
+    """Load every landed file once into the raw table, and list the stored lines with their cells as 'name=value'.
+
+    A row per data line. Each cell is found through the header of its own file, so a maturity that is added or moved
+    never shifts values into the wrong column.
+    """
     listed = F.transform(F.map_entries("cells"), lambda cell: F.concat_ws("=", cell.key, cell.value))
     return _load_raw_table(spark, data_dir).raw.read_cells().withColumn("cells", F.sort_array(listed))
 
 
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files in instalments, and list the columns that the raw table grew, with their first use."""
+    """Load the files in instalments, and list the columns that the raw table grew, with their first use.
+
+    A row per cell column that holds any value. It shows when a feed brought a new maturity or a stray column.
+    """
     return column_usage(_load_raw_table(spark, data_dir).raw.read_cells())
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Refresh every layer as the files arrive, and return the final metrics with each curve's health."""
+    """Refresh every layer as the files arrive, and return the final metrics with each curve's health.
+
+    A row per curve and date. The files come in several updates with a stop between them, and the result is that of
+    one update over all of them.
+    """
     ledger = daily.open_ledger(spark, scratch_folder(spark, "refresh"))
     for files in in_order_of(ingest.landable(read_table(spark, data_dir, "feed_files")), "arrived_at", UPDATES):
         ledger.landing.write(files)
@@ -64,18 +79,29 @@ def _store_reports(spark: SparkSession, data_dir: str, environment: str, output_
 
 
 def run_report(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
-    """Store each curve's run report and return its summary."""
+    """Store each curve's run report and return its summary.
+
+    A row per curve, also for curves that have no events or no history. Only a completed update without flagged
+    records is 'HEALTHY'.
+    """
     return _store_reports(spark, data_dir, environment, scratch_folder(spark, "reports")).select(report.SUMMARY_COLUMNS)
 
 
 def report_pages(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
-    """Write each curve's run report as an HTML page with a chart, and list the pages."""
+    """Write each curve's run report as an HTML page with a chart, and list the pages.
+
+    Two rows per curve: the page of its latest run, and the copy named latest.
+    """
     folder = scratch_folder(spark, "reports")
     written = pages.write_pages(_store_reports(spark, data_dir, environment, folder), f"{folder}/pages")
     return written.select("curve_id", "run_id", "status", "path")
 
 
 def daily_job(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Run ingest, refresh and report from empty folders, and summarise each curve."""
+    """Run ingest, refresh and report from empty folders, and summarise each curve.
+
+    A row per curve that has a job run. A curve fails if one of its files has an unreadable date or its data is stale;
+    the other curves go on, and all get a report.
+    """
     job_runs, feed_files = read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "feed_files")
     return daily.run_daily_job(job_runs, feed_files, scratch_folder(spark, "daily-job"), today, ENVIRONMENT)

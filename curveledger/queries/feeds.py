@@ -9,37 +9,60 @@ from curveledger.sources.inputs import read_table
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch error pages and empty responses before they reach the raw table."""
+    """Catch error pages and empty responses before they reach the raw table.
+
+    A row per payload, with its verdict, the start of its first line, its size and its data lines.
+    """
     return feeds.payload_audit(read_table(spark, data_dir, "feed_files"))
 
 
 def header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every header spelling to its column name, maturity and label."""
+    """Map every header spelling to its column name, maturity and label.
+
+    A row per spelling. A null maturity marks a column that loading leaves out, such as one with an unknown unit.
+    """
     return feeds.header_catalog(read_table(spark, data_dir, "feed_files"))
 
 
 def header_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files in which several columns mean the same maturity."""
+    """Find files in which several columns mean the same maturity.
+
+    A row per file and maturity, with the number of lines on which the columns disagree.
+    """
     return feeds.header_collisions(read_table(spark, data_dir, "feed_files"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find deliveries whose columns were added, removed or reordered."""
+    """Find deliveries whose columns were added, removed or reordered.
+
+    A row per file that differs from the previous one of its curve and year. Spellings that clean to the same name are
+    no drift.
+    """
     return feeds.schema_drift(read_table(spark, data_dir, "feed_files"))
 
 
 def rescued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the malformed CSV lines of all files, with their positions."""
+    """Quarantine the malformed CSV lines of all files, with their positions.
+
+    A row per line whose number of fields differs from its header's, exactly as delivered, so that it can be repaired
+    at the source.
+    """
     return gates.quarantine_lines(read_table(spark, data_dir, "feed_files"), scratch_folder(spark, "rescued-lines"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the blank and unreadable cells that loading drops, per curve and raw column."""
+    """Show the blank and unreadable cells that loading drops, per curve and raw column.
+
+    Blank cells are dropped before any rule counts them, so this is the only place where they show.
+    """
     return observations.raw_column_profile(read_table(spark, data_dir, "raw_yields"))
 
 
 def landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the current yields as yearly CSV files, and read every cell back."""
+    """Export the current yields as yearly CSV files, and read every cell back.
+
+    A row per filled cell, with its line and column. Every current yield comes back once and unchanged.
+    """
     run_folder = scratch_folder(spark, "export")
     export.export_years(read_table(spark, data_dir, "yield_history"), run_folder)
     return export.read_export(spark, run_folder)

@@ -13,18 +13,28 @@ VERSION = [*VALUE_KEY, "start_at", "end_at", "yield_pct"]
 
 
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored table of current values."""
+    """Refresh the stored table of current values.
+
+    A row per open version. Repeats stay, so that the health check can see them.
+    """
     return publish.publish_current(read_table(spark, data_dir, "yield_history"), scratch_folder(spark, "current"))
 
 
 def rebuild_history_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole history from the raw audit trail."""
+    """Rebuild the whole history from the raw audit trail.
+
+    A row per version. Use it after a change of logic: the raw table is only read, and the history and current values
+    are replaced.
+    """
     history = jobs.rebuild_from_raw(read_table(spark, data_dir, "raw_yields"), scratch_folder(spark, "rebuild"))
     return history.select(*VERSION, "source_file")
 
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new deliveries into a copy of the stored history."""
+    """Merge the new deliveries into a copy of the stored history.
+
+    A row per version of the merged copy. Values without a valid delivery keep their stored rows exactly.
+    """
     target = jobs.history_table(spark, scratch_folder(spark, "merge"))
     target.overwrite(read_table(spark, data_dir, "yield_history"))
     jobs.merge_deliveries(target, read_table(spark, data_dir, "yield_observations"), merge_id="all-deliveries")
@@ -32,25 +42,37 @@ def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the new deliveries into a copy of the current values. A late file never overwrites a newer value."""
+    """Upsert the new deliveries into a copy of the current values. A late file never overwrites a newer value.
+
+    A row per value, with its yield before and after and whether it was inserted, updated or unchanged.
+    """
     target = jobs.confirmed_table(spark, scratch_folder(spark, "upsert"))
     target.overwrite(plans.confirmed_values(read_table(spark, data_dir, "yield_history")))
     return jobs.upsert_deliveries(target, read_table(spark, data_dir, "yield_observations"), upsert_id="all-deliveries")
 
 
 def clustered_history_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history for reads by date and maturity, and reconcile what was written."""
-    clustered = publish.cluster_history(read_table(spark, data_dir, "yield_history"), scratch_folder(spark, "clustered"))
-    return publish.reconcile(clustered.read())
+    """Rewrite the history for reads by date and maturity, and reconcile what was written.
+
+    A row per month and maturity, counted from the written table, so that lost or doubled rows would show.
+    """
+    history = read_table(spark, data_dir, "yield_history")
+    return publish.reconcile(publish.cluster_history(history, scratch_folder(spark, "clustered")).read())
 
 
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the stored history for overlaps, gaps and other defects."""
+    """Audit the stored history for overlaps, gaps and other defects.
+
+    A row per value and kind of defect. Any of them can make a point-in-time read return no yield or several.
+    """
     return plans.history_defects(read_table(spark, data_dir, "yield_history"))
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a damaged history into contiguous versions."""
+    """Repair a damaged history into contiguous versions.
+
+    A row per version. Stored ends are not trusted; they are derived again from the starts.
+    """
     target = jobs.history_table(spark, scratch_folder(spark, "repair"))
     jobs.repair(read_table(spark, data_dir, "yield_history"), target)
     return target.read().select(*VERSION)

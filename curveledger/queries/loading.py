@@ -12,24 +12,38 @@ from curveledger.views import register_views
 
 
 def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the valid payloads and read every cell back as a string, under the header that its own file gives it."""
+    """Land the valid payloads and read every cell back as a string, under the header that its own file gives it.
+
+    A row per field of every data line. Nothing is typed, trimmed or dropped, which makes it the place to look when a
+    value seems wrong.
+    """
     landing = Landing(spark, scratch_folder(spark, "landing"))
     landing.write(landable(read_table(spark, data_dir, "feed_files")))
     return feeds.cells(landing.read()).select(*FILE, "line_number", "column_number", "header", "cell")
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the raw rows back to their files: how often and how late each was loaded, and its rescued lines."""
+    """Trace the raw rows back to their files: how often and how late each was loaded, and its rescued lines.
+
+    A row per curve, file and file time.
+    """
     return deliveries.file_lineage(read_table(spark, data_dir, "raw_yields"))
 
 
 def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the wide raw rows into one typed row per filled maturity cell, before any rule."""
+    """Turn the wide raw rows into one typed row per filled maturity cell, before any rule.
+
+    Blank cells and columns that are no maturity give no row. Unreadable dates and numbers become null, for the rules
+    to judge.
+    """
     return observations.to_observations(read_table(spark, data_dir, "raw_yields"))
 
 
 def long_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, in SQL over the layer views, the values that the raw table holds and the current ones still lack."""
+    """Count, in SQL over the layer views, the values that the raw table holds and the current ones still lack.
+
+    A row per curve and maturity that has pending dates.
+    """
     register_views(read_table(spark, data_dir, "raw_yields"), read_table(spark, data_dir, "yield_history"))
     return spark.sql(
         """
@@ -43,10 +57,16 @@ def long_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order each value's deliveries by file time, each with the yield that it follows."""
+    """Order each value's deliveries by file time, each with the yield that it follows.
+
+    A row per value and file time. Ties are settled by file name and then by yield.
+    """
     return deliveries.delivery_sequence(read_table(spark, data_dir, "yield_observations"))
 
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the version history of all observations in one batch."""
+    """Build the version history of all observations in one batch.
+
+    A row per version. Only a changed yield opens one, and ``confirmed_at`` is the last file time that repeated it.
+    """
     return history.yield_versions(observations.valid_observations(read_table(spark, data_dir, "yield_observations")))

@@ -13,43 +13,68 @@ TRAINED_UNTIL = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
 
 def similar_past_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five closest historical analogues of each curve's latest shape."""
+    """Find the five closest historical analogues of each curve's latest shape.
+
+    Up to five rows per curve, from all curves and at least 30 days earlier, by distance over the four key yields.
+    """
     return analogues.similar_past_curves(read_table(spark, data_dir, "yield_history"))
 
 
 def curve_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit level, slope, curvature and decay to every day's curve."""
+    """Fit level, slope, curvature and decay to every day's curve.
+
+    A row per curve and date with at least five quotes. ``rmse`` tells how well the smooth curve fits them.
+    """
     return nelson_siegel.curve_factor_fit(read_table(spark, data_dir, "yield_history"))
 
 
 def curve_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the three main patterns in each curve's daily moves."""
+    """Learn the three main patterns in each curve's daily moves.
+
+    Three rows per curve with enough moves, each with its loadings and its share of the variance.
+    """
     return components.curve_principal_components(read_table(spark, data_dir, "yield_history"))
 
 
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest a one-step forecast of the 10-year yield against the no-change forecast."""
+    """Backtest a one-step forecast of the 10-year yield against the no-change forecast.
+
+    A row per curve and date with enough past. Each forecast sees only first publications of earlier dates.
+    """
     return forecast.walk_forward_forecast(read_table(spark, data_dir, "yield_history"))
 
 
 def curve_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all curve days into four regimes."""
+    """Group all curve days into four regimes.
+
+    A row per curve and date. Regimes are clusters of level, slope and curvature, numbered from the most inverted.
+    """
     return regimes.curve_regimes(read_table(spark, data_dir, "yield_history"), scratch_folder(spark, "regime-model"))
 
 
 def recession_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every curve and month with the chance of a recession twelve months ahead."""
+    """Score every curve and month with the chance of a recession twelve months ahead.
+
+    One logistic model of the 10-year minus 3-month spread is fitted to all labelled months and stored.
+    """
     history, labels = read_table(spark, data_dir, "yield_history"), read_table(spark, data_dir, "recession_labels")
     return recession.recession_probability(history, labels, scratch_folder(spark, "recession-model"))
 
 
 def revision_risk(spark: SparkSession, data_dir: str, split_at: datetime = TRAINED_UNTIL) -> DataFrame:
-    """Give each newly published yield its chance of being revised within two weeks."""
+    """Give each newly published yield its chance of being revised within two weeks.
+
+    A row per value first published since ``split_at``. The model is trained only on what was known before then.
+    """
     history = read_table(spark, data_dir, "yield_history")
     return risk.revision_risk(history, split_at, scratch_folder(spark, "revision-model"))
 
 
 def dynamic_factor_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each curve's missing and future yields, with 90 percent bands."""
+    """Estimate each curve's missing and future yields, with 90 percent bands.
+
+    A row per curve, business day and maturity, up to ten business days ahead. ``kind`` says whether it was quoted, is
+    missing or is a forecast.
+    """
     history, holidays = read_table(spark, data_dir, "yield_history"), read_table(spark, data_dir, "market_holidays")
     return nowcast.dynamic_factor_nowcast(history, holidays, scratch_folder(spark, "factor-models"))

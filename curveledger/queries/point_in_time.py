@@ -15,31 +15,47 @@ REPLAYED_YEAR = 2024
 
 
 def yields_as_of(spark: SparkSession, data_dir: str, known_at: datetime = MID_DECEMBER) -> DataFrame:
-    """Read every yield exactly as it was known at a past moment."""
+    """Read every yield exactly as it was known at a past moment.
+
+    A row per version believed then: one that starts at that very moment is seen, one that ends then is not.
+    """
     return plans.yields_as_of(read_table(spark, data_dir, "yield_history"), known_at)
 
 
 def metrics_as_of(spark: SparkSession, data_dir: str, known_at: datetime = START_OF_FEBRUARY) -> DataFrame:
-    """Say from the deliveries alone on which days each curve was inverted, as known at a past moment."""
+    """Say from the deliveries alone on which days each curve was inverted, as known at a past moment.
+
+    A row per curve and date, with the daily indicators. Files written after the moment play no part.
+    """
     return metrics.metrics_as_of(read_table(spark, data_dir, "yield_observations"), known_at)
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each backtest request the yield known at its own moment, beside today's."""
+    """Give each backtest request the yield known at its own moment, beside today's.
+
+    A row per request, with nulls where nothing was known. ``revision`` is the error that a backtest on current data
+    would make.
+    """
     requests = read_table(spark, data_dir, "asof_requests")
     history = read_table(spark, data_dir, "yield_history")
     return plans.point_in_time_lookup(requests, history)
 
 
 def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each backtest request the newest recession spread that could be computed at its moment."""
+    """Give each backtest request the newest recession spread that could be computed at its moment.
+
+    A row per request. The signal may lie any number of days back, and is null if no date had both yields by then.
+    """
     requests = read_table(spark, data_dir, "asof_requests")
     history = read_table(spark, data_dir, "yield_history")
     return plans.backtest_signals(requests, history)
 
 
 def monthly_vintages(spark: SparkSession, data_dir: str, year: int = REPLAYED_YEAR) -> DataFrame:
-    """Replay a year: each curve's inversion record as known at the start of every month and at the year's end."""
+    """Replay a year: each curve's inversion record as known at the start of every month and at the year's end.
+
+    A row per curve and moment, with its newest spread and how many dates in a row it had been inverted.
+    """
     moments = [datetime(year + month // 12, month % 12 + 1, 1, tzinfo=timezone.utc) for month in range(13)]
     return plans.inversion_vintages(read_table(spark, data_dir, "yield_history"), moments)
 
@@ -47,10 +63,16 @@ def monthly_vintages(spark: SparkSession, data_dir: str, year: int = REPLAYED_YE
 def vintage_diff(
     spark: SparkSession, data_dir: str, old_moment: datetime = MID_DECEMBER, new_moment: datetime = MID_JANUARY
 ) -> DataFrame:
-    """List what was added, revised or lost between two moments."""
+    """List what was added, revised or lost between two moments.
+
+    A row per value whose yield differs. One that changed and changed back has no row.
+    """
     return plans.vintage_diff(read_table(spark, data_dir, "yield_history"), old_moment, new_moment)
 
 
 def spread_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the histories of the 10-year and 2-year yields into a history of their spread."""
+    """Combine the histories of the 10-year and 2-year yields into a history of their spread.
+
+    A row per curve, date and stretch of time with one spread.
+    """
     return plans.spread_history(read_table(spark, data_dir, "yield_history"))

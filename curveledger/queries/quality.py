@@ -20,24 +20,37 @@ TODAY = date(2025, 1, 17)
 
 
 def expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per curve, the daily metrics that pass and break the warn rule."""
+    """Count, per curve, the daily metrics that pass and break the warn rule.
+
+    A warn rule drops nothing; it only counts.
+    """
     metrics = curve_metrics(current_rows(read_table(spark, data_dir, "yield_history")))
     return expectations.rule_counts(metrics, METRIC_RULES, ["curve_id"])
 
 
 def expect_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the observations that pass every rule."""
+    """Keep the observations that pass every rule.
+
+    A predicate that is null counts as broken, and repeated rows stay.
+    """
     return expectations.accepted(read_table(spark, data_dir, "yield_observations"), OBSERVATION_RULES)
 
 
 def expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files that a fail rule stops, with the rules they break."""
+    """List the files that a fail rule stops, with the rules they break.
+
+    A row per curve and file.
+    """
     verdicts = expectations.tally(read_table(spark, data_dir, "yield_observations"), OBSERVATION_RULES, FILE)
     return verdicts.where("fatal_rows > 0").select(*FILE, "input_rows", "fatal_rows", "broken_rules")
 
 
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every rejected observation with its reasons. Yields that are not finite are shown as null."""
+    """Keep every rejected observation with its reasons. Yields that are not finite are shown as null.
+
+    A row per rejected observation, repeats included. Every input row goes to either the accepted table or the
+    quarantine.
+    """
     observations = read_table(spark, data_dir, "yield_observations")
     rejected = gates.quarantine(observations, OBSERVATION_RULES, scratch_folder(spark, "quarantine"))
     shown_yield = F.when(is_finite(F.col("yield_pct")), F.col("yield_pct")).alias("yield_pct")
@@ -45,29 +58,45 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each curve's updates up to the first that breaks a fail rule."""
+    """Publish each curve's updates up to the first that breaks a fail rule.
+
+    A row per curve and load. The failed load publishes nothing, and those behind it are 'BLOCKED' so that they cannot
+    overtake it.
+    """
     updates = gates.gate_updates(read_table(spark, data_dir, "yield_observations"), scratch_folder(spark, "fail-gate"))
     return updates.select(*LOAD, "input_rows", "fatal_rows", "state", "published_rows")
 
 
 def emit_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each update's state, rows written and rule counts, and read them back from the log."""
+    """Log each update's state, rows written and rule counts, and read them back from the log.
+
+    A row per curve, load and rule. The log has the layout that the run report reads.
+    """
     events = event_log(spark, scratch_folder(spark, "events"))
     gates.log_loads(read_table(spark, data_dir, "yield_observations"), events, batch_id=0)
     return gates.logged_loads(events.read())
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that have several current rows."""
+    """List the values that have several current rows.
+
+    A row per value, with its number of copies and whether their yields differ.
+    """
     return health.duplicate_keys(current_rows(read_table(spark, data_dir, "yield_history")))
 
 
 def table_health(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Measure the size, duplicates and age of each curve's current values, without judging or storing them."""
+    """Measure the size, duplicates and age of each curve's current values, without judging or storing them.
+
+    A row per curve that has current values.
+    """
     return health.table_health(health.curve_days(current_rows(read_table(spark, data_dir, "yield_history"))), today)
 
 
 def health_gate(spark: SparkSession, data_dir: str, today: date = TODAY, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
-    """Check that each curve's current values are there, unique and fresh."""
+    """Check that each curve's current values are there, unique and fresh.
+
+    A row per curve, also for curves that have a job run but no values. An unhealthy curve fails only its own update.
+    """
     history, job_runs = read_table(spark, data_dir, "yield_history"), read_table(spark, data_dir, "job_runs")
     return publish.publish_health(history, job_runs, scratch_folder(spark, "health"), today, max_age_days)

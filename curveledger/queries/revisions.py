@@ -7,40 +7,66 @@ from curveledger.sources.inputs import read_table
 
 
 def reload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each delivered file really changed."""
+    """Show what each delivered file really changed.
+
+    A row per file. Its rows are invalid, superseded, new, revised or unchanged, and the five counts add up.
+    """
     return deliveries.reload_outcomes(read_table(spark, data_dir, "yield_observations"))
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loads that brought values older than ones already loaded."""
+    """Find loads that brought values older than ones already loaded.
+
+    A row per load with a late row. It shows how far out of order a feed can be.
+    """
     return deliveries.late_deliveries(read_table(spark, data_dir, "yield_observations"))
 
 
 def withdrawn_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find values that stay current although their newest delivery leaves them out."""
+    """Find values that stay current although their newest delivery leaves them out.
+
+    A row per value. The history never deletes, so a yield that the source has taken back would otherwise go
+    unnoticed.
+    """
     return deliveries.withdrawn_values(read_table(spark, data_dir, "raw_yields"))
 
 
 def approx_reload_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct values the loads touch, against the rows they deliver."""
+    """Estimate how many distinct values the loads touch, against the rows they deliver.
+
+    A row per load day, with figures for the day, the week and all time. Rows are exact; distinct values come from
+    sketches.
+    """
     return distributions.approx_reload_redundancy(read_table(spark, data_dir, "yield_observations"))
 
 
 def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of delivered yields, to judge the limits of the range rule."""
+    """Estimate the distribution of delivered yields, to judge the limits of the range rule.
+
+    A row per maturity and year. Each quantile is a delivered yield, off by at most a thousandth in rank.
+    """
     return distributions.approx_yield_quantiles(read_table(spark, data_dir, "yield_observations"))
 
 
 def revision_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often, how much and how soon yields are revised."""
+    """Measure how often, how much and how soon yields are revised.
+
+    A row per curve and maturity. It tells how far a first publication can be trusted.
+    """
     return revisions.revision_statistics(read_table(spark, data_dir, "yield_history"))
 
 
 def revised_shape_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dates on which revisions changed the curve's shape."""
+    """List the dates on which revisions changed the curve's shape.
+
+    A row per curve and date. On these dates, a backtest on current data sees a signal that nobody saw at the time.
+    """
     return revisions.revised_shape_flips(read_table(spark, data_dir, "yield_history"))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after its date each value first became known."""
+    """Measure how long after its date each value first became known.
+
+    A row per curve and month, with exact percentiles in hours and the values that took over a week.
+    """
     return revisions.publication_lag(read_table(spark, data_dir, "yield_history"))

@@ -7,42 +7,66 @@ from curveledger.sources.inputs import read_table
 
 
 def latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each curve's newest update with its state, totals and status."""
+    """Give each curve's newest update with its state, totals and status.
+
+    A row per curve with any event. The state need not be final, and is 'UNKNOWN' if no event reports one.
+    """
     return runs.latest_updates(read_table(spark, data_dir, "run_events")).drop("progress", "last_completed_at")
 
 
 def expectation_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the passed and failed records of every rule in every update."""
+    """Total the passed and failed records of every rule in every update.
+
+    A row per update, dataset and rule, numbered in report order, with the verdict 'PASS' or 'FAIL'.
+    """
     return runs.expectation_results(read_table(spark, data_dir, "run_events"))
 
 
 def rows_written_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the rows that each flow wrote in every update."""
+    """Total the rows that each flow wrote in every update.
+
+    A row per update and flow that reports its rows, numbered in report order.
+    """
     return runs.rows_written_by_flow(read_table(spark, data_dir, "run_events"))
 
 
 def update_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every update its state, duration, flagged records and overall status."""
+    """Give every update its state, duration, flagged records and overall status.
+
+    A row per update. A record that fails two rules is flagged twice.
+    """
     return runs.update_status(read_table(spark, data_dir, "run_events"))
 
 
 def run_update_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie updates to the job runs that started them."""
+    """Tie updates to the job runs that started them.
+
+    A row per job run. A run that logged nothing shows 'UNKNOWN' instead of the state of an earlier run.
+    """
     job_runs = read_table(spark, data_dir, "job_runs")
     events = read_table(spark, data_dir, "run_events")
     return runs.run_update_match(job_runs, events)
 
 
 def rule_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each rule's daily and weekly failure rate."""
+    """Track each rule's daily and weekly failure rate.
+
+    A row per rule and UTC day, over all curves.
+    """
     return runs.rule_failure_trend(read_table(spark, data_dir, "run_events"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each curve's outages and how long recovery took."""
+    """Find each curve's outages and how long recovery took.
+
+    A row per run of failed updates. Updates that neither failed nor completed are passed over.
+    """
     return runs.failure_streaks(read_table(spark, data_dir, "run_events"))
 
 
 def flow_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag updates in which a flow wrote far fewer or far more rows than it lately did."""
+    """Flag updates in which a flow wrote far fewer or far more rows than it lately did.
+
+    A row per flagged flow and update: below half or above twice the median of up to five updates before.
+    """
     return runs.flow_volume_anomalies(read_table(spark, data_dir, "run_events"))

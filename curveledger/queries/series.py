@@ -7,44 +7,68 @@ from curveledger.sources.inputs import read_table
 
 
 def monthly_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample daily yields to months."""
+    """Resample daily yields to months.
+
+    A row per curve, maturity and month, with its open, close, low, high, mean and change.
+    """
     return series.monthly_yield_summary(read_table(spark, data_dir, "yield_history"))
 
 
 def rolling_yield_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every yield its trailing 30-day and one-year statistics."""
+    """Give every yield its trailing 30-day and one-year statistics.
+
+    A row per current yield. Windows go by calendar days and never look ahead.
+    """
     return series.rolling_yield_statistics(read_table(spark, data_dir, "yield_history"))
 
 
 def largest_daily_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten largest day-on-day moves of each curve and year."""
+    """Rank the ten largest day-on-day moves of each curve and year.
+
+    A move is measured from the previous quoted date of the same maturity, whatever the gap.
+    """
     return series.largest_daily_moves(read_table(spark, data_dir, "yield_history"))
 
 
 def suspect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag one-day spikes and frozen quotes."""
+    """Flag one-day spikes and frozen quotes.
+
+    A row per flagged yield. Both kinds pass the range rule, so no other check sees them.
+    """
     return series.suspect_quotes(read_table(spark, data_dir, "yield_history"))
 
 
 def smoothed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each series' volatility, and score each move against it."""
+    """Track each series' volatility, and score each move against it.
+
+    A row per move. The variance is exponentially weighted over the whole past.
+    """
     return series.smoothed_volatility(read_table(spark, data_dir, "yield_history"))
 
 
 def missing_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the business days on which a curve should have been published but was not."""
+    """Find the business days on which a curve should have been published but was not.
+
+    A row per gap between two quoted dates.
+    """
     history = read_table(spark, data_dir, "yield_history")
     holidays = read_table(spark, data_dir, "market_holidays")
     return coverage.missing_business_days(history, holidays)
 
 
 def calendar_filled_yields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every series on the business calendar, carrying a yield forward for at most a week."""
+    """Put every series on the business calendar, carrying a yield forward for at most a week.
+
+    A row per curve, business day and maturity. ``carried`` marks the yields taken from an earlier date.
+    """
     history = read_table(spark, data_dir, "yield_history")
     holidays = read_table(spark, data_dir, "market_holidays")
     return coverage.calendar_filled_yields(history, holidays)
 
 
 def tenor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each maturity was introduced, suspended or dropped."""
+    """Show when each maturity was introduced, suspended or dropped.
+
+    A row per curve and maturity, measured against the dates on which the curve has any quote.
+    """
     return coverage.tenor_coverage(read_table(spark, data_dir, "yield_history"))

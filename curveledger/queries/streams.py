@@ -17,49 +17,72 @@ from curveledger.streaming.typed_rows import RawToObservations
 
 
 def raw_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw rows into typed observations, enforcing the fail and drop rules."""
+    """Stream raw rows into typed observations, enforcing the fail and drop rules.
+
+    A row per published cell. A file with an unreadable date publishes nothing; in other files, only the cells that
+    are no believable yield are dropped.
+    """
     job = RawToObservations(spark, scratch_folder(spark, "observations"))
     replay(job, in_whole_groups(read_table(spark, data_dir, "raw_yields"), FILE))
     return job.observations.read()
 
 
 def history_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every published version of every yield, from a stream of repeated, revised and late deliveries."""
+    """Keep every published version of every yield, from a stream of repeated, revised and late deliveries.
+
+    A row per version. File time decides the order, so a late file can split a stored version, and neither batching
+    nor restarts change the result.
+    """
     job = HistoryMaintenance(spark, scratch_folder(spark, "history"))
     replay(job, in_order_of(read_table(spark, data_dir, "yield_observations"), "ingested_at"))
     return job.history.versions.read().select(*VERSION, "source_file")
 
 
 def stream_curve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily recession indicators up to date, correcting earlier dates when they are revised."""
+    """Keep the daily recession indicators up to date, correcting earlier dates when they are revised.
+
+    A row per curve and date, as stored after the last batch.
+    """
     job = CurveMetrics(spark, scratch_folder(spark, "curve-metrics"))
     replay(job, in_order_of(read_table(spark, data_dir, "yield_observations"), "ingested_at"))
     return job.metrics.read()
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert whenever a newer file moves a loaded yield by five basis points or more."""
+    """Raise an alert whenever a newer file moves a loaded yield by five basis points or more.
+
+    A row per alert. A file that is not newer than the held one is ignored, so a late delivery never raises an alert.
+    """
     job = RevisionAlerts(spark, scratch_folder(spark, "revision-alerts"))
     replay(job, in_order_of(read_table(spark, data_dir, "yield_observations"), "ingested_at"))
     return job.alerts.read()
 
 
 def stream_rule_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rule violations over sliding 24-hour windows, without counting replayed files twice."""
+    """Count rule violations over sliding 24-hour windows, without counting replayed files twice.
+
+    A row per curve and window of file time. A window starts every six hours, and late rows still update it.
+    """
     job = RuleWindows(spark, scratch_folder(spark, "rule-windows"))
     replay(job, in_order_of(read_table(spark, data_dir, "yield_observations"), "ingested_at"))
     return job.windows()
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live board of each curve's latest update and last success."""
+    """Keep a live board of each curve's latest update and last success.
+
+    A row per curve. Event time decides which update is the latest, so a late event never displaces a newer one.
+    """
     job = RunMonitor(spark, scratch_folder(spark, "run-monitor"))
     replay(job, in_order_of(read_table(spark, data_dir, "run_events"), "event_id"))
     return job.board.read().select("curve_id", "update_id", "state", "flagged_records", "status", "last_completed_at")
 
 
 def stream_delivery_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect feeds that go quiet for more than three days, and when they resume."""
+    """Detect feeds that go quiet for more than three days, and when they resume.
+
+    A row per silence. Empty payloads and error pages do not count as deliveries.
+    """
     job = DeliverySilences(spark, scratch_folder(spark, "delivery-silences"))
     replay(job, in_order_of(read_table(spark, data_dir, "feed_files"), "arrived_at"))
     return job.silences()

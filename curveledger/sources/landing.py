@@ -36,8 +36,8 @@ class Landing:
 
         Each landing path may occur once. Where files cannot be given their time, the times are kept in a table.
         """
-        payload = F.col("payload")
-        files = feed_files.withColumns({"source_file": landing_path(), "payload": F.when(is_feed_payload(payload), payload)})
+        valid_payload = F.when(is_feed_payload(F.col("payload")), F.col("payload"))
+        files = feed_files.withColumns({"source_file": landing_path(), "payload": valid_payload})
         written = text_files.write_files(files, self.folder, "source_file", "payload", "file_modified_at")
         receipts = materialize(written, "landing-receipts")
         if not text_files.can_set_file_times(self.spark, self.folder):

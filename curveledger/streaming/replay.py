@@ -1,6 +1,6 @@
 """Backfilling a streaming job from a stored table, in instalments and with a restart between them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def in_whole_groups(rows: DataFrame, keys: Sequence[str], instalments: int = INS
         yield rows.where(F.pmod(F.xxhash64(*keys), F.lit(instalments)) == part)
 
 
-def replay(job: StreamJob, instalments: Iterator[DataFrame]) -> None:
+def replay(job: StreamJob, instalments: Iterable[DataFrame]) -> None:
     """Append each instalment to the job's inbox and let the job catch up with it."""
     inbox = f"{job.folder}/inbox"
     for rows in instalments:
