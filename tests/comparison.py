@@ -6,7 +6,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 # One step in the eighth decimal: the engines may round a tie there in different directions.
 TOLERANCE = 1.1e-8
@@ -21,11 +20,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> int:
     """Check column names, types and all rows, and return the number of rows."""
     with connect(data_dir) as connection:
-        actual, expected = connection.from_arrow(result.toArrow()), connection.sql(statement)
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+        actual, expected = connection.from_arrow(result), connection.sql(statement)
+        assert actual.columns == expected.columns
+        assert list(map(str, actual.types)) == list(map(str, expected.types))
         exact_first = sorted(zip(actual.columns, actual.types), key=lambda column: str(column[1]) == "DOUBLE")
         order = ", ".join(f'"{name}"' for name, _ in exact_first)
         actual, expected = (rows.order(order).to_arrow_table() for rows in (actual, expected))

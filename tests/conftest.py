@@ -3,15 +3,20 @@
 import os
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
-from curveledger.operators.skew import HOT_KEY_SETTING
-from curveledger.session import build_session, configured
+from curveledger.session import build_session
 from tests.odd_tables import odd_tables, write_tables
 
-# Every example is a Spark job, so a property runs on few examples that each hold many keys.
+# Every example is a Spark job, so a property runs on few examples that each hold many keys, and is not shrunk.
 settings.register_profile(
-    "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -20,12 +25,14 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "3",
+            # The jobs are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any result that depends on the session's time zone goes wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -37,27 +44,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture
-def some_keys_hot(spark):
-    """Lowers the threshold until the small test tables have both hot and ordinary keys."""
-    with configured(spark, {HOT_KEY_SETTING: "10"}):
-        yield
+def tables(spark, tmp_path_factory):
+    """Folders of input tables: two sizes of the sample data, made-up odd rows, and no rows at all."""
+    return {
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "larger": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }

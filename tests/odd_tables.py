@@ -9,21 +9,22 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from curveledger.sources.inputs import SCHEMAS
+from tests.builders import arrow_table
 
+TICK = timedelta(microseconds=1)
 CURVES = [1, 1, 1, 2, 3, -4]
 MONTHS = [-3.0, 0.0, 0.5, 1.5, 3.0, 6.0, 18.0, 24.0, 60.0, 120.0, 360.0, 600.0, 1200.0]
 YIELDS = [-2.0, -0.0, 0.0, 3.95, 4.0, 4.0, 4.05, 4.0999, 4.1, 4.5, 25.0]
-CELLS = ["4", "4.10", " 4.1 ", "+4.", "-.5", "25", "-2", "25.01", "4e0", "1e999", "4.2d", "0x1p2", "\t4", "٤", "N/A", "NaN", " ", ""]
+NUMBERS = ["4", "4.10", " 4.1 ", "+4.", "-.5", "25", "-2", "25.01", "4e0", "1e999"]
+CELLS = [*NUMBERS, "4.2d", "0x1p2", "\t4", "٤", "N/A", "NaN", " ", ""]
 BAD_DATES = ["02/30/2025", "2/3/2025", "2025-02-03", " 02/03/2025", "02/03/0000", "13/01/2025", ""]
 HEADERS = [
-    *['"3 Mo"', "2 Yr", "10-YR", "30 years", "1.5 Month", "12 Mo", "1 Yr", " 2 Yr. ", "120 MONTHS", "0 Mo", "T 3 mo"],
-    *["6 Wk", "", "%", '"Note, ""long"""', "_Batch.No `1`", "_batch.no `1`", "_é", "Source File", "Batch Id", "DATE", "fields"],
+    *['"3 Mo"', "2 Yr", "10-YR", "30 years", "1.5 Month", "12 Mo", "1 Yr", " 2\xa0Yr. ", "120 MONTHS", "0 Mo"],
+    *["T 3 mo", "6 Wk", "", "%", '"Note, ""long"""', "_Batch.No `1`", "_batch.no `1`", "_é"],
+    *["Source File", "Batch Id", "DATE", "fields"],
 ]
 RAW_CELL_COLUMNS = ["t_1_5_month", "t_3_mo", "t_1_yr", "t_12_mo", "t_2_yr", "t_10_years", "t_0_5_year", "t_6_wk"]
 RAW_SCHEMA = (
@@ -35,9 +36,7 @@ RAW_SCHEMA = (
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all input tables; those not given are empty."""
     for name, ddl in {**SCHEMAS, "raw_yields": RAW_SCHEMA}.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -82,12 +81,13 @@ def _date_text(random: Random) -> str:
 
 def _job_runs(random: Random) -> list[tuple]:
     start_years = [None, 2023, 2024, 2024, 2025, 2026, 1990]
-    runs = [(run, random.choice(CURVES), "dev", random.choice(start_years), _moment(random, 30, 0.5)) for run in range(40)]
+    runs = [(n, random.choice(CURVES), "dev", random.choice(start_years), _moment(random, 30, 0.5)) for n in range(40)]
     return [*runs, (40, 77, None, None, datetime(2024, 12, 31, 23, 59, tzinfo=timezone.utc))]
 
 
 def _payload(random: Random) -> str | None:
-    headers = [_sometimes(random, 0.05, ["DateTime", "Date "], "Date"), *random.choices(HEADERS, k=random.randrange(14))]
+    first_header = _sometimes(random, 0.05, ["DateTime", "Date "], "Date")
+    headers = [first_header, *random.choices(HEADERS, k=random.randrange(14))]
     lines = [",".join(headers)]
     for _ in range(random.randrange(7)):
         width = len(headers) - 1 + _sometimes(random, 0.2, [-2, -1, 1], 0)
@@ -95,14 +95,23 @@ def _payload(random: Random) -> str | None:
         line = ",".join([_date_text(random), *cells]) + _sometimes(random, 0.1, [',"cut, off', ',"', " "], "")
         lines.append(_sometimes(random, 0.1, ["", " \t", ","], line))
     ending = random.choice(["\n", "\r\n", "\r"])
-    text = "﻿" * random.choice([0, 0, 1, 2]) + ending.join(lines) + random.choice(["", ending])
-    return _sometimes(random, 0.15, [None, "", "﻿", " \r\n", "<html>" + "😀" * 90, '"Date",1 Mo', "\nDate"], text)
+    text = "\ufeff" * random.choice([0, 0, 1, 2]) + ending.join(lines) + random.choice(["", ending])
+    invalid = [None, "", "\ufeff", " \r\n", "<html>" + "😀" * 90, '"Date",1 Mo', "\nDate"]
+    return _sometimes(random, 0.15, invalid, text)
 
 
 def _feed_files(random: Random, runs: list[tuple]) -> list[tuple]:
     fetched = [(run[0], run[1], year) for run in runs[:-1] for year in (2023, 2024, 2025) if random.random() < 0.9]
     return [
-        (file_id, run, _sometimes(random, 0.05, [2, 88], curve), year, _moment(random, 8, 100), _moment(random, 40, 24), _payload(random))
+        (
+            file_id,
+            run,
+            _sometimes(random, 0.05, [2, 88], curve),
+            year,
+            _moment(random, 8, 100),
+            _moment(random, 40, 24),
+            _payload(random),
+        )
         for file_id, (run, curve, year) in enumerate([*fetched, (99, 1, 2025)])
     ]
 
@@ -113,8 +122,9 @@ def _loads(random: Random, count: int) -> list[tuple]:
 
 
 def _raw_rows(random: Random) -> list[tuple]:
+    cells = [*CELLS, None, None]
     rows = [
-        (curve, _date_text(random) or None, *random.choices([*CELLS, None, None], k=len(RAW_CELL_COLUMNS)), rescued, *lineage)
+        (curve, _date_text(random) or None, *random.choices(cells, k=len(RAW_CELL_COLUMNS)), rescued, *lineage)
         for curve, *lineage in _loads(random, 40)
         for rescued in (None, None, "a,b")
     ]
@@ -141,24 +151,25 @@ def _observations(random: Random) -> list[tuple]:
 
 def _versions(random: Random, day: date, count: int, usual_yield: float) -> list[tuple]:
     midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    starts = sorted(midnight + timedelta(days=random.randrange(-1, 30), seconds=random.choice([0, 0, 1, 2])) for _ in range(count))
+    starts = sorted(midnight + timedelta(random.randrange(-1, 30), random.choice([0, 0, 1, 2])) for _ in range(count))
     return [
         (
             _sometimes(random, 0.25, YIELDS, usual_yield),
             random.choice("aBz"),
             start,
-            _sometimes(random, 0.2, [None, start, start - timedelta(1), start + timedelta(3), start + timedelta(microseconds=1)], end),
+            _sometimes(random, 0.2, [None, start, start - timedelta(1), start + timedelta(3), start + TICK], end),
         )
         for start, end in zip(starts, [*starts[1:], None])
     ]
 
 
 def _history(random: Random) -> list[tuple]:
+    long_ago = [date(1969, 12, 30), date(2021, 3, 1), date(2023, 12, 29)]
     recent = [date(2024, 10, 20) + timedelta(days) for days in range(90)]
     rows = [
         (curve, day, months, random.choice(["a", "B"]), *version)
         for curve in (1, 2, -4, 5)
-        for day in [date(1969, 12, 30), date(2021, 3, 1), date(2023, 12, 29), *random.sample(recent, 45 if curve < 5 else 2)]
+        for day in [*long_ago, *random.sample(recent, 45 if curve < 5 else 2)]
         for months in random.sample(MONTHS, random.choice([2, 11, 13, 13, 13]))
         for version in _versions(random, day, random.choice([1, 1, 2, 4]), usual_yield=4.0)
     ]
@@ -168,7 +179,25 @@ def _history(random: Random) -> list[tuple]:
         for _, file, start, end in _versions(random, date(2025, 1, 2), 300, usual_yield=4.0)
     ]
     all_closed = (6, recent[0], 24.0, "2Y", 4.0, "a", _moment(random), _moment(random))
-    return _with_repeats(random, [*rows, *crowded, all_closed])
+    return _with_repeats(random, [*rows, *crowded, all_closed, *_unbroken_curves(random)])
+
+
+def _unbroken_curves(random: Random) -> list[tuple]:
+    """Curves that are just long enough for the models, or a day short: frozen, drifting, moving as one, and noisy."""
+    paths = {
+        10: (23, lambda step: 4.0),
+        11: (23, lambda step: 4 + step / 100),
+        12: (21, lambda step: 4 + step % 3 / 10),
+        13: (21, lambda step: round(random.uniform(3, 5), 2)),
+        14: (20, lambda step: round(random.uniform(3, 5), 2)),
+    }
+    first = datetime(2024, 9, 20, 22, tzinfo=timezone.utc)
+    return [
+        (curve, first.date() + timedelta(step), months, "a", path(step), "a", first + timedelta(step), None)
+        for curve, (days, path) in paths.items()
+        for step in range(days)
+        for months in (3.0, 24.0, 60.0, 120.0, 360.0)
+    ]
 
 
 def _requests(random: Random, history: list[tuple]) -> list[tuple]:
@@ -178,7 +207,7 @@ def _requests(random: Random, history: list[tuple]) -> list[tuple]:
             _sometimes(random, 0.05, [404], curve),
             _sometimes(random, 0.3, [None, date(1900, 1, 1), date(2022, 5, 5), day + timedelta(40)], day),
             _sometimes(random, 0.1, [None, 7.0], months),
-            random.choice([start, start, end, start - timedelta(microseconds=1), start + timedelta(5), _moment(random)]),
+            random.choice([start, start, end, start - TICK, start + timedelta(5), _moment(random)]),
         )
         for request, (curve, day, months, *_, start, end) in enumerate(random.choices(history, k=600))
     ]
@@ -199,7 +228,8 @@ def _details(random: Random) -> str | None:
     }
     state = without_some({"state": random.choice(["COMPLETED", "COMPLETED", "FAILED", "FAILED", "RUNNING", "failed"])})
     text = json.dumps(without_some({"update_progress": state, "flow_progress": without_some(flow), "error": "x"}))
-    return _sometimes(random, 0.15, [None, "", "7", text[:-1], text + " x", text + "}", text.replace('"', "'"), f"[{text}]"], text)
+    damaged = [None, "", "7", text[:-1], text + " x", text + "}", text.replace('"', "'"), f"[{text}]"]
+    return _sometimes(random, 0.15, damaged, text)
 
 
 def _events(random: Random) -> list[tuple]:
@@ -208,6 +238,9 @@ def _events(random: Random) -> list[tuple]:
         return _sometimes(random, 0.05, [None], {"update_id": update_id, "flow_name": random.choice(["f", "F", None])})
 
     types = ["update_progress", "flow_progress", "flow_progress", "flow_estimate"]
-    rows = [(n, random.choice(CURVES), random.choice(types), _moment(random, 30, 0.5), origin(), _details(random)) for n in range(900)]
+    rows = [
+        (event, random.choice(CURVES), random.choice(types), _moment(random, 30, 0.5), origin(), _details(random))
+        for event in range(900)
+    ]
     unreadable_state = (901, 8, "update_progress", _moment(random), origin(), "{")
     return [*rows, (900, 7, "flow_progress", _moment(random), origin(), _details(random)), unreadable_state]

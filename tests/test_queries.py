@@ -1,28 +1,72 @@
-"""Every query against the plain SQL statement of its result."""
+"""Every query against the plain SQL statement of its result, and against plans that would not scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
+from curveledger.operators.skew import HOT_KEY_SETTING
 from curveledger.queries import catalog, sql
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
 
 QUERIES = catalog()
 
 
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, tables):
+    """Runs the queries of all selected tests a few at a time, since each mostly waits for small Spark jobs."""
+
+    def run(name, data):
+        session = spark.newSession()
+        if data == "odd":
+            # So low that the small tables have both hot and ordinary keys.
+            session.conf.set(HOT_KEY_SETTING, "10")
+        result = QUERIES[name](session, tables[data])
+        return Outcome(plan=plan_of(result), rows=result.toArrow())
+
+    selected = [test.callspec.params for test in request.session.items if "outcome" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys((test["name"], test["data"]) for test in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(started_queries, name, data):
+    return started_queries[name, data].result()
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(sql.names()) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_matches_sql_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql.statement(name), sample_dir)
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_matches_sql(outcome, tables, name, data):
+    rows = assert_matches_sql(outcome.rows, sql.statement(name), tables[data])
+    assert rows > 0 or data == "sample"
 
 
-@pytest.mark.usefixtures("some_keys_hot")
-@pytest.mark.parametrize("name", sql.names())
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), sql.statement(name), odd_dir) > 0
+@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("data", ["odd"])
+def test_plan_pairs_no_rows_blindly_and_calls_no_python_per_row(outcome, name, data):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in outcome.plan
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("data", ["odd"])
+def test_plan_sends_nothing_through_one_task(outcome, name, data):
+    assert "SinglePartition" not in outcome.plan
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_give_no_rows(outcome, name, data):
+    assert outcome.rows.num_rows == 0
