@@ -20,7 +20,7 @@ from curveledger.plans.metrics import METRICS_SCHEMA, indicators
 from curveledger.session import concurrently
 from curveledger.sources.event_log import event_log, log_events
 from curveledger.sources.inputs import SCHEMAS
-from curveledger.sources.layouts import BY_CURVE, BY_DATE
+from curveledger.sources.layouts import BY_CURVE, BY_DATE, BY_DATE_AS_READ
 from curveledger.sources.tables import BatchLog, Table, empty
 from curveledger.streaming.history import HistoryStore
 from curveledger.streaming.raw_ingest import RawIngest
@@ -29,15 +29,16 @@ from curveledger.streaming.raw_ingest import RawIngest
 class Ledger(RawIngest):
     """All tables of one deployment, in one folder.
 
-    A batch of files rewrites only the years it touches. Metrics and health need every year, so they are computed
-    from ``curve_days``, which has one row per curve and date.
+    Each batch of files is taken as far as the history. The tables derived from it are refreshed once per update, and
+    only in the years that changed. Metrics and health need every year, so they are computed from ``curve_days``,
+    which has one row per curve and date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing_folder: str):
         super().__init__(spark, folder, landing_folder)
         self.file_verdicts = BatchLog(spark, f"{folder}/file_verdicts", typed.FILE_VERDICT_SCHEMA)
         self.history = HistoryStore(spark, folder)
-        self.current = Table(spark, f"{folder}/current", CURRENT_SCHEMA, BY_DATE)
+        self.current = Table(spark, f"{folder}/current", CURRENT_SCHEMA, BY_DATE_AS_READ)
         self.curve_days = Table(spark, f"{folder}/curve_days", CURVE_DAYS_SCHEMA, BY_DATE)
         self.metrics = Table(spark, f"{folder}/metrics", METRICS_SCHEMA, BY_DATE)
         self.health = Table(spark, f"{folder}/health", HEALTH_SCHEMA, BY_CURVE)
@@ -57,11 +58,17 @@ class Ledger(RawIngest):
             curves = curves.union(expected_curves.select("curve_id"))
         try:
             self.load_new_files()
+            # These include the batches of an earlier update that stopped before it could report them.
             batches = [batch for batch in self.raw.batches() if batch > reported_batch]
+            years = {year for batch in batches for year in self.history.log.partitions(batch)}
             all_curves = curves.union(self.raw.read(batches).select("curve_id"))
-            health = table_health(self.curve_days.read(), today, all_curves)
-            self.health.overwrite(with_health_verdicts(health, max_age_days))
-            figures = self._figures(batches, max_age_days)
+            self._refresh_current(years)
+            concurrently(
+                self.spark,
+                lambda: self._refresh_metrics(years),
+                lambda: self._check_health(all_curves, today, max_age_days),
+            )
+            figures = self._figures(batches, years, max_age_days)
             self._log(update, figures, _update_events(), max(batches, default=reported_batch))
         except Exception as error:
             self._log(update, curves.distinct(), [state_event(F.lit(FAILED), F.lit(str(error)))], reported_batch)
@@ -75,22 +82,27 @@ class Ledger(RawIngest):
         else:
             observations = empty(self.spark, SCHEMAS["yield_observations"])
         self.file_verdicts.append(batch_id, typed.file_verdicts(observations))
-        years = self.history.apply(batch_id, typed.publishable(observations, self.file_verdicts.read([batch_id])))
+        self.history.apply(batch_id, typed.publishable(observations, self.file_verdicts.read([batch_id])))
+
+    def _refresh_current(self, years: set[int]) -> None:
         if years:
             current = current_rows(self.history.versions.read(years))
             concurrently(
                 self.spark,
                 lambda: self.current.replace_partitions(current),
-                lambda: self._refresh_metrics(current, first_year=min(years)),
+                lambda: self.curve_days.replace_partitions(curve_days(current)),
             )
 
-    def _refresh_metrics(self, current: DataFrame, first_year: int) -> None:
-        self.curve_days.replace_partitions(curve_days(current))
-        key_yields = self.curve_days.read().select(*CURVE_DAY, *KEY_YIELDS).dropna(how="all", subset=KEY_YIELDS)
-        # A changed date also moves the daily change of the next one, which may lie in any later year.
-        self.metrics.replace_partitions(indicators(key_yields).where(F.year("curve_date") >= first_year))
+    def _refresh_metrics(self, years: set[int]) -> None:
+        if years:
+            key_yields = self.curve_days.read().select(*CURVE_DAY, *KEY_YIELDS).dropna(how="all", subset=KEY_YIELDS)
+            # A changed date also moves the daily change of the next one, which may lie in any later year.
+            self.metrics.replace_partitions(indicators(key_yields).where(F.year("curve_date") >= min(years)))
+
+    def _check_health(self, curves: DataFrame, today: date, max_age_days: int) -> None:
+        self.health.overwrite(with_health_verdicts(table_health(self.curve_days.read(), today, curves), max_age_days))
 
-    def _figures(self, batches: list[int], max_age_days: int) -> DataFrame:
+    def _figures(self, batches: list[int], years: set[int], max_age_days: int) -> DataFrame:
         """A row per curve with the rows that each flow wrote for ``batches`` and the tally of each rule set."""
         verdicts = self.file_verdicts.read(batches)
         tallies = {
@@ -100,12 +112,8 @@ class Ledger(RawIngest):
         }
         outcome = F.struct("rule_counts", "broken_rules")
         outcomes = [counts.select("curve_id", outcome.alias(name)) for name, counts in tallies.items()]
-        return side_by_side(["curve_id"], self._rows_written(batches, verdicts), *outcomes)
-
-    def _rows_written(self, batches: list[int], verdicts: DataFrame) -> DataFrame:
-        years = {year for batch in batches for year in self.history.log.partitions(batch)}
         metric_years = [year for year in self.metrics.partitions() if years and year >= min(years)]
-        return totals_side_by_side(
+        rows_written = totals_side_by_side(
             ["curve_id"],
             self.raw.read(batches).selectExpr("curve_id", "1 AS raw_rows"),
             verdicts.where("fatal_rows = 0").selectExpr("curve_id", "accepted_rows AS long_rows"),
@@ -113,6 +121,7 @@ class Ledger(RawIngest):
             self.curve_days.read(years).selectExpr("curve_id", "row_count AS current_values"),
             self.metrics.read(metric_years).selectExpr("curve_id", "1 AS daily_metrics"),
         )
+        return side_by_side(["curve_id"], rows_written, *outcomes)
 
     def _log(self, update: int, curves: DataFrame, events: list[Column], reported_batch: int) -> None:
         updates = curves.withColumns({"update_id": F.lit(f"update-{update}"), "event_ts": F.current_timestamp()})

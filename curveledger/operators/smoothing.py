@@ -1,4 +1,4 @@
-"""Exponential smoothing with window functions alone."""
+"""Statistics of a long past from running aggregates, so that their cost per row does not grow with that past."""
 
 import math
 from collections.abc import Sequence
@@ -37,3 +37,26 @@ def with_exponential_mean(
         .withColumn("_earlier", block_results)
         .select(*rows.columns, (F.col("_own") + carried * fade * decay).alias(name))
     )
+
+
+def with_trailing_extremes(rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int) -> DataFrame:
+    """Add the ``low`` and ``high`` of ``value`` over the ``days`` calendar days that end with each row's ``day``.
+
+    Spark reads a sliding frame anew for every row. Cut into blocks of ``days``, a frame is instead the start of one
+    block and the end of the block before (van Herk, 1992). Each row is copied to the last day that it counts for, so
+    a block holds both parts: its own rows up to a day, and the copies from that day on.
+    """
+    is_copy, position = F.col("_copy"), F.col("_position")
+    block = Window.partitionBy(*keys, "_block")
+    own, earlier = F.when(~is_copy, F.col(value)), F.when(is_copy, F.col(value))
+    forwards, backwards = block.orderBy(position), block.orderBy(position.desc())
+    low = F.least(F.min(own).over(forwards), F.min(earlier).over(backwards))
+    high = F.greatest(F.max(own).over(forwards), F.max(earlier).over(backwards))
+    return (
+        rows.withColumn("_copy", F.explode(F.lit([False, True])))
+        .withColumn("_position", F.unix_date(day) + F.when(is_copy, days - 1).otherwise(0))
+        .withColumn("_block", F.floor(position / days))
+        .withColumns({"low": low, "high": high})
+        .where(~is_copy)
+        .select(*rows.columns, "low", "high")
+    )

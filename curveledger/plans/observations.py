@@ -41,7 +41,7 @@ def _maturity_cells(dated: DataFrame) -> DataFrame:
     carried = [*CURVE_DAY, *LINEAGE]
 
     # Both lookups are constants, so a cell costs two array reads instead of parsing its column's name.
-    month_list = ", ".join(f"{value!r}D" for value in months.values())
+    month_list = ", ".join(f"double('{value!r}')" for value in months.values())
     label_list = ", ".join(literal(label_of(value)) for value in months.values())
     cells = dated.selectExpr(*carried, f"posexplode(array({', '.join(months)})::array<string>) AS (index, cell)")
     cells = cells.selectExpr(

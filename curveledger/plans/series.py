@@ -1,11 +1,11 @@
 """Statistics along each series: the current yields of one curve and maturity in date order."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curveledger.domain import SERIES, VALUE_KEY
 from curveledger.functions.yields import difference, estimate
-from curveledger.operators.smoothing import with_exponential_mean
+from curveledger.operators.smoothing import with_exponential_mean, with_trailing_extremes
 from curveledger.operators.timeline import so_far
 from curveledger.plans.current import along_series, current_yields
 
@@ -39,23 +39,20 @@ def monthly_yield_summary(history: DataFrame) -> DataFrame:
 
 def rolling_yield_statistics(history: DataFrame) -> DataFrame:
     """Each yield with its trailing 30-day mean and deviation and its trailing 365-day low and high."""
-
-    def trailing(days: int) -> WindowSpec:
-        return Window.partitionBy(*SERIES).orderBy("day_number").rangeBetween(1 - days, 0)
-
-    return (
+    last_30_days = Window.partitionBy(*SERIES).orderBy("day_number").rangeBetween(-29, 0)
+    monthly = (
         current_yields(history)
         .withColumn("day_number", F.unix_date("curve_date"))
         .select(
             *VALUE_KEY,
             "yield_pct",
-            F.count("*").over(trailing(30)).alias("dates_30d"),
-            estimate(F.avg("yield_pct").over(trailing(30))).alias("mean_30d"),
-            estimate(F.stddev_samp("yield_pct").over(trailing(30))).alias("stddev_30d"),
-            F.min("yield_pct").over(trailing(365)).alias("low_365d"),
-            F.max("yield_pct").over(trailing(365)).alias("high_365d"),
+            F.count("*").over(last_30_days).alias("dates_30d"),
+            estimate(F.avg("yield_pct").over(last_30_days)).alias("mean_30d"),
+            estimate(F.stddev_samp("yield_pct").over(last_30_days)).alias("stddev_30d"),
         )
     )
+    yearly = with_trailing_extremes(monthly, SERIES, "curve_date", "yield_pct", days=365)
+    return yearly.withColumnsRenamed({"low": "low_365d", "high": "high_365d"})
 
 
 def daily_moves(history: DataFrame) -> DataFrame:

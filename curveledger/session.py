@@ -24,9 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Every batch of a stream runs the same plans. These two let it reuse their compiled code, also after a restart.
+    # Every batch of a stream runs the same plans, which compile to more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

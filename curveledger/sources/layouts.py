@@ -39,7 +39,10 @@ def by_day_of(at: str, folder: str, sort_by: tuple[str, ...] = ()) -> Layout:
 # order lets Parquet statistics skip the other dates and maturities.
 BY_DATE = Layout("curve_year", _curve_year, _curve_month, _DATE_ORDER)
 BY_DATE_AND_MATURITY = Layout("curve_year", _curve_year, _curve_month, _DATE_AND_MATURITY_ORDER)
+
+# These need no shuffle: the first is for logs, the second for rows taken from a table that is laid out by date.
 BY_YEAR_AS_LOADED = Layout("curve_year", _curve_year)
+BY_DATE_AS_READ = Layout("curve_year", _curve_year, sort_by=_DATE_ORDER)
 
 # For copies that are read more than they are updated: a folder per month, numbered yyyymm.
 BY_MONTH_AND_MATURITY = Layout("curve_month", _curve_month, _curve_month, _DATE_AND_MATURITY_ORDER)

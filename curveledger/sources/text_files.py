@@ -36,8 +36,9 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The same rows as a stream that delivers each path once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_text(reader.options(**_CSV_FILES, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch).load(folder))
+    options = {**_CSV_FILES, "maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+    with configured(spark, folders.listing_settings(spark)):
+        return _as_text(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder))
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class HistoryStore:
 
     Versions alone cannot absorb a late file: A at 1 and A at 3 are one version, and when B at 2 arrives, the
     observation at 3 is needed again. So a batch is merged with the stored versions of the years it touches, and the
-    log is read only for the values that got a late row.
+    log is read only for the values whose versions a late row may split.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,29 +35,35 @@ class HistoryStore:
         self.versions = Table(spark, f"{folder}/history", schema, BY_DATE_AND_MATURITY)
         self.log = BatchLog(spark, f"{folder}/observation_log", _EVIDENCE_SCHEMA, BY_YEAR_AS_LOADED)
 
-    def apply(self, batch_id: int, valid: DataFrame) -> list[int]:
-        """Merge a batch of valid observations, and return the years it touched."""
+    def apply(self, batch_id: int, valid: DataFrame) -> None:
+        """Merge a batch of valid observations into the years that it touches."""
         retried = self.log.note(batch_id) is not None
         self.log.append(batch_id, valid.select(*EVIDENCE_COLUMNS))
         years = self.log.partitions(batch_id)
         if not years:
-            return years
+            return
         # An earlier attempt may have left these years half replaced, so a retry builds them from the log alone.
         if retried or set(years).isdisjoint(self.versions.partitions()):
             self.versions.replace_partitions(yield_versions(self.log.read(partitions=years)))
         else:
             self._merge(batch_id, self.versions.read(years))
-        return years
 
     def _merge(self, batch_id: int, stored: DataFrame) -> None:
         new = self.log.read([batch_id])
-        oldest_new = new.groupBy(*VALUE_KEY).agg(F.min("file_modified_at").alias("oldest"))
-        late = open_versions(stored).join(oldest_new, VALUE_KEY).where("oldest <= confirmed_at").select(*VALUE_KEY)
-        with cached(late):
-            earlier = self.log.read(set(self.log.batches()) - {batch_id}, self.log.layout.touched_by(late))
-            recalled = salted_join(earlier, late, VALUE_KEY, ["file_modified_at"], "left_semi")
-            evidence = _ends_of(stored).unionByName(new).unionByName(recalled)
-            self.versions.replace_partitions(yield_versions(evidence))
+        with cached(_disturbed_values(stored, new)) as disturbed:
+            earlier = self.log.read(set(self.log.batches()) - {batch_id}, self.log.layout.touched_by(disturbed))
+            with cached(salted_join(earlier, disturbed, VALUE_KEY, ["file_modified_at"], "left_semi")) as recalled:
+                evidence = _ends_of(stored).unionByName(new).unionByName(recalled)
+                self.versions.replace_partitions(yield_versions(evidence))
+
+
+def _disturbed_values(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys whose stored versions a batch may split: it is late for them, and does more than repeat the open one."""
+    delivered = new.groupBy(*VALUE_KEY).agg(
+        F.min("file_modified_at").alias("oldest"), F.min("yield_pct").alias("low"), F.max("yield_pct").alias("high")
+    )
+    late = open_versions(stored).join(delivered, VALUE_KEY).where("oldest <= confirmed_at")
+    return late.where("oldest < start_at OR low != yield_pct OR high != yield_pct").select(*VALUE_KEY)
 
 
 def _ends_of(versions: DataFrame) -> DataFrame:
