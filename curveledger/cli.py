@@ -16,7 +16,8 @@ from curveledger.jobs.report import report
 from curveledger.plans.runs import latest_updates
 from curveledger.queries import catalog
 from curveledger.session import build_session
-from curveledger.sources.inputs import read_table
+from curveledger.sources.inputs import SCHEMAS, read_table
+from curveledger.sources.tables import empty
 
 
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -29,14 +30,14 @@ def run_ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take the new landing files through every layer."""
     ledger = open_ledger(spark, options.root)
-    ledger.refresh(options.today, options.max_age_days, expected_curves=read_table(spark, options.inputs, "job_runs"))
+    ledger.refresh(options.today, options.max_age_days, expected_curves=_job_runs(spark, options))
     this_update = ledger.events.read(ledger.events.batches()[-1:])
     return int(FAILED in _print_counts(latest_updates(this_update), "state"))
 
 
 def run_report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store every curve's run report, also after a failed refresh."""
-    ledger, job_runs = open_ledger(spark, options.root), read_table(spark, options.inputs, "job_runs")
+    ledger, job_runs = open_ledger(spark, options.root), _job_runs(spark, options)
     events, history = ledger.events.read(), ledger.history.versions.read()
     reports = report(events, history, job_runs, options.environment, reports_folder(options.root), options.pages)
     _print_counts(reports, "status")
@@ -62,6 +63,10 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _job_runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_table(spark, options.inputs, "job_runs") if options.inputs else empty(spark, SCHEMAS["job_runs"])
+
+
 def _print_counts(rows: DataFrame, verdict: str) -> set[str]:
     """Print how many rows have each of the few values of a verdict column, and return those values."""
     counts = dict(rows.groupBy(F.coalesce(verdict, F.lit("unreadable"))).count().collect())
@@ -72,8 +77,9 @@ def _print_counts(rows: DataFrame, verdict: str) -> set[str]:
 
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen command, as ``run``, and its options."""
-    inputs, root, freshness, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs, runs, root, freshness, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     inputs.add_argument("--inputs", required=True, help="folder with the input tables, each as <name>.parquet")
+    runs.add_argument("--inputs", help="folder with job_runs.parquet, so that curves without any file are checked too")
     root.add_argument("--root", required=True, help="folder for the landing files, tables and reports")
     today = datetime.now(timezone.utc).date()
     freshness.add_argument("--today", type=date.fromisoformat, default=today, help="date for the freshness rule")
@@ -91,8 +97,8 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         return command
 
     add_command("ingest", run_ingest, inputs, root)
-    add_command("refresh", run_refresh, inputs, root, freshness)
-    add_command("report", run_report, inputs, root, reporting)
+    add_command("refresh", run_refresh, runs, root, freshness)
+    add_command("report", run_report, runs, root, reporting)
     add_command("daily", run_daily, inputs, root, freshness, reporting)
 
     queries = catalog()

@@ -20,6 +20,9 @@ STANDARD_GRID_MONTHS = (1, 3, 6, 9, 12, 24, 36, 48, 60, 84, 120, 180, 240, 360)
 COUPON_MONTHS = 6
 LONGEST_BOND_MONTHS = 600
 
+# From a rate per coupon period to percent per year.
+_ANNUAL_PERCENT = 100 * 12 / COUPON_MONTHS
+
 
 def comparison_dates(current: DataFrame, days_apart: int = COMPARISON_DAYS) -> DataFrame:
     """Each curve's ``latest_date``, and its latest ``comparison_date`` at least ``days_apart`` earlier, if any."""
@@ -128,7 +131,6 @@ def zero_curve_bootstrap(history: DataFrame) -> DataFrame:
     A par bond with coupon c and earlier discount factors summing to S has the factor (1 - c * S) / (1 + c). The
     recursion needs a coupon for every half-year, so only dates with a quote of six months or less can be solved.
     """
-    percent_per_coupon = 100 * 12 / COUPON_MONTHS
     months, period, factor = F.col("maturity_months"), F.col("period"), F.col("discount_factor")
     by_maturity = Window.partitionBy(*CURVE_DAY).orderBy(months)
 
@@ -141,7 +143,7 @@ def zero_curve_bootstrap(history: DataFrame) -> DataFrame:
     )
 
     def coupon_of(due: Column) -> Column:
-        return (F.col("yield_pct") + F.col("slope") * (due * COUPON_MONTHS - months)) / percent_per_coupon
+        return (F.col("yield_pct") + F.col("slope") * (due * COUPON_MONTHS - months)) / _ANNUAL_PERCENT
 
     def discount_factor(annuity: Column, coupon: Column) -> Column:
         return (1.0 - coupon * annuity) / (1.0 + coupon)
@@ -149,10 +151,24 @@ def zero_curve_bootstrap(history: DataFrame) -> DataFrame:
     own_coupons = F.when(period >= F.col("first_due"), F.transform(F.sequence("first_due", period), coupon_of))
     coupons = F.flatten(F.collect_list(own_coupons).over(so_far(by_maturity)))
     annuity = F.aggregate(F.slice("coupons", 1, period - 1), F.lit(0.0), lambda s, c: s + discount_factor(s, c))
-    zero_pct = estimate(percent_per_coupon * (F.pow(factor, -1 / period) - 1))
+    zero_pct = estimate(_ANNUAL_PERCENT * (F.pow(factor, -1 / period) - 1))
     return (
         quotes.withColumns({"coupons": coupons, "shortest": F.min(months).over(so_far(by_maturity))})
         .where((F.col("shortest") <= COUPON_MONTHS) & (months > 0) & (months % COUPON_MONTHS == 0))
         .withColumn("discount_factor", discount_factor(annuity, F.element_at("coupons", period)))
         .select(*VALUE_KEY, "discount_factor", F.when(factor > 0, zero_pct).alias("zero_pct"))
     )
+
+
+def forward_rates(history: DataFrame) -> DataFrame:
+    """The half-yearly compounded rate that each date's discount factors imply from one maturity to the next."""
+    by_maturity = Window.partitionBy(*CURVE_DAY).orderBy("to_months")
+    earlier, later = F.lag("discount_factor", 1, 1.0).over(by_maturity), F.col("discount_factor")
+    periods = (F.col("to_months") - F.col("from_months")) / COUPON_MONTHS
+    rate = F.when(F.least(earlier, later) > 0, F.pow(earlier / later, 1 / periods) - 1)
+    return (
+        zero_curve_bootstrap(history)
+        .withColumnRenamed("maturity_months", "to_months")
+        .withColumn("from_months", F.lag("to_months", 1, 0.0).over(by_maturity))
+        .select(*CURVE_DAY, "from_months", "to_months", estimate(_ANNUAL_PERCENT * rate).alias("forward_pct"))
+    )

@@ -15,6 +15,8 @@ OTHER_CELLS = "other_cells"
 # How much of a payload's first line the audit shows.
 HEADER_PREVIEW_LENGTH = 80
 
+_FILE_PAIR = ["file_id", "curve_id", "file_year", "previous_file_id"]
+
 
 def with_headers(files: DataFrame) -> DataFrame:
     """The files with a valid ``payload``, with its ``headers`` as spelled and their clean ``names``."""
@@ -160,26 +162,44 @@ def header_collisions(feed_files: DataFrame) -> DataFrame:
     )
 
 
+def _beside_previous_delivery(valid_files: DataFrame, content: Column) -> DataFrame:
+    """Each file's ``content`` beside the ``previous_content`` of the file before it of the same curve and year."""
+    deliveries = valid_files.select("file_id", "curve_id", "file_year", "file_modified_at", content.alias("content"))
+    return Timeline(["curve_id", "file_year"], "file_modified_at", ["file_id"]).look_back(
+        deliveries, 1, previous_file_id=F.lag("file_id").over, previous_content=F.lag("content").over
+    )
+
+
 def schema_drift(feed_files: DataFrame) -> DataFrame:
     """Deliveries whose columns differ from those of the previous delivery of the same curve and year."""
-    deliveries = with_headers(feed_files).select(
-        "file_id", "curve_id", "file_year", "file_modified_at", distinct_names(F.col("names")).alias("columns")
-    )
-    paired = Timeline(["curve_id", "file_year"], "file_modified_at", ["file_id"]).look_back(
-        deliveries, 1, previous=F.lag(F.struct("file_id", "columns")).over
-    )
-    now, then = F.col("columns"), F.col("previous.columns")
+    paired = _beside_previous_delivery(with_headers(feed_files), distinct_names(F.col("names")))
+    now, then = F.col("content"), F.col("previous_content")
     return paired.where(now != then).select(
-        "file_id",
-        "curve_id",
-        "file_year",
-        F.col("previous.file_id").alias("previous_file_id"),
+        *_FILE_PAIR,
         F.sort_array(F.array_except(now, then)).alias("added"),
         F.sort_array(F.array_except(then, now)).alias("removed"),
         (F.array_intersect(now, then) != F.array_intersect(then, now)).alias("reordered"),
     )
 
 
+def truncated_deliveries(feed_files: DataFrame) -> DataFrame:
+    """Deliveries whose first column lacks dates that the previous delivery of the same curve and year had."""
+    payload = F.col("payload")
+    first_cells = F.transform(csv_text.split_lines(payload), lambda line: csv_text.split_fields(line)[0])
+    dates = F.array_compact(F.transform(first_cells, csv_text.parse_date))
+    return (
+        _beside_previous_delivery(feed_files.where(csv_text.is_feed_payload(payload)), dates)
+        .withColumn("lost", F.array_except("previous_content", "content"))
+        .where(F.size("lost") > 0)
+        .select(
+            *_FILE_PAIR,
+            F.size("lost").alias("lost_dates"),
+            F.array_min("lost").alias("first_lost_date"),
+            F.array_max("lost").alias("last_lost_date"),
+        )
+    )
+
+
 def malformed_lines(feed_files: DataFrame) -> DataFrame:
     """The data lines whose number of fields differs from their header's, exactly as delivered."""
     return (

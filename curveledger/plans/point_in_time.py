@@ -1,22 +1,17 @@
 """Reading the history as it was known at past moments, so that backtests never see later corrections."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date, datetime, timezone
-from functools import partial
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curveledger.domain import CURVE_DAY, SPREAD_LEGS, VALUE_KEY
+from curveledger.domain import SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.instants import instant
-from curveledger.functions.yields import at_benchmark, curve_shape, difference, is_benchmark
-from curveledger.operators.intervals import crowded_keys, greatest_covering, latest_known_day, non_empty, steps_of
-from curveledger.operators.skew import HotKeys
-from curveledger.operators.timeline import Timeline
+from curveledger.functions.yields import difference
+from curveledger.operators.intervals import crowded_keys, greatest_covering
 from curveledger.operators.versions import is_believed_at, versions_at
 from curveledger.plans.current import benchmark_yields
-from curveledger.session import materialize
 
 # The last microsecond of the calendar, at which only open versions are still believed.
 _END_OF_TIME = datetime.max.replace(tzinfo=timezone.utc)
@@ -41,56 +36,6 @@ def point_in_time_lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _joint_versions(history: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The stretches of time in which a curve day has both spread legs and the ``tracked`` legs or spread stay put."""
-    leg_columns = [at_benchmark(leg).alias(leg) for leg in SPREAD_LEGS]
-    legs = non_empty(history.where(is_benchmark(SPREAD_LEGS))).select(*CURVE_DAY, "start_at", "end_at", *leg_columns)
-
-    def stretches(versions: DataFrame, timeline: Timeline) -> DataFrame:
-        steps = steps_of(versions, timeline, SPREAD_LEGS)
-        return timeline.runs(steps.withColumn("spread_10y_2y", difference("y_10y", "y_2y")), tracked)
-
-    joint = Timeline(CURVE_DAY, "moment").apply(legs, stretches, crowded_keys(CURVE_DAY, legs))
-    return joint.dropna(subset=list(tracked)).select(*CURVE_DAY, "start_at", "end_at", *tracked)
-
-
-def spread_history(history: DataFrame) -> DataFrame:
-    """The version history of the 10-year minus 2-year spread. Times when a leg is unknown have no version."""
-    return _joint_versions(history, ["spread_10y_2y"]).withColumn("curve_shape", curve_shape(F.col("spread_10y_2y")))
-
-
-def backtest_signals(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """For each request, the newest spread up to its ``curve_date`` that could be computed at its ``known_at``.
-
-    Requests that ask the same are answered once.
-    """
-    question = ["curve_id", "known_at", "cutoff"]
-    asked = requests.withColumn("cutoff", F.coalesce("curve_date", F.lit(date.max))).select("request_id", *question)
-    signals = materialize(_joint_versions(history, SPREAD_LEGS), "signals")
-    answers = HotKeys.find(["curve_id"], requests, signals).apart(
-        partial(_newest_signals, split=False),
-        partial(_newest_signals, split=True),
-        asked.where("known_at IS NOT NULL").select(*question).distinct(),
-        signals,
-    )
-    return (
-        asked.distinct()
-        .join(answers, question, "left")
-        .select("request_id", F.col("curve_date").alias("signal_date"), *SPREAD_LEGS)
-        .withColumn("spread_10y_2y", difference("y_10y", "y_2y"))
-        .withColumn("curve_shape", curve_shape(F.col("spread_10y_2y")))
-    )
-
-
-def _newest_signals(questions: DataFrame, signals: DataFrame, split: bool) -> DataFrame:
-    """Each question that has an answer, with the ``curve_date`` and the legs of that signal."""
-    by_curve = Timeline(["curve_id"], "known_at", split=split)
-    dated = latest_known_day(questions, signals, by_curve, "curve_date", "cutoff")
-    # The date is known at the moment asked, so its latest version to have started still holds.
-    starts = signals.select(*CURVE_DAY, F.col("start_at").alias("known_at"), *SPREAD_LEGS)
-    return replace(by_curve, keys=CURVE_DAY).look_up(dated, starts)
-
-
 def inversion_vintages(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Each curve's inversion record as it was known at each of the ``moments``."""
     vintage = ["curve_id", "known_at"]

@@ -1,10 +1,10 @@
 """How soon yields are published, and how their first publication differs from what is believed later."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, SERIES, SPREAD_LEGS, VALUE_KEY
-from curveledger.functions.instants import hours_between, utc_midnight
+from curveledger.functions.instants import hours_between, utc_date, utc_midnight
 from curveledger.functions.yields import at_benchmark, curve_shape, difference, is_benchmark
 from curveledger.operators.versions import build_versions
 
@@ -57,6 +57,20 @@ def revision_statistics(history: DataFrame) -> DataFrame:
     )
 
 
+def revision_horizon(history: DataFrame) -> DataFrame:
+    """Each curve's revisions by how many calendar years they reach back, with the share that reach no further."""
+    years_back = F.year(utc_date("end_at")) - F.year("curve_date")
+    curve = Window.partitionBy("curve_id")
+    share_within = F.sum("revisions").over(curve.orderBy("years_back")) / F.sum("revisions").over(curve)
+    return (
+        build_versions(history, VALUE_KEY, "start_at", ["yield_pct"])
+        .where("end_at IS NOT NULL")
+        .groupBy("curve_id", years_back.alias("years_back"))
+        .agg(F.count("*").alias("revisions"))
+        .withColumn("share_within", share_within)
+    )
+
+
 def revised_shape_flips(history: DataFrame) -> DataFrame:
     """The dates whose shape today is not the one first published: where a backtest on current data looks ahead."""
     first = {leg: F.min(at_benchmark(leg, _publication())).yield_pct for leg in SPREAD_LEGS}

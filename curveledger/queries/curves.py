@@ -80,6 +80,14 @@ def zero_curve_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.zero_curve_bootstrap(read_table(spark, data_dir, "yield_history"))
 
 
+def forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the rates that each day's curve implies between its maturities.
+
+    A row per curve, date and span. Falling forward rates show where along the curve an inversion comes from.
+    """
+    return curves.forward_rates(read_table(spark, data_dir, "yield_history"))
+
+
 def inversion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every episode in which a curve stayed inverted.
 

@@ -41,6 +41,14 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.schema_drift(read_table(spark, data_dir, "feed_files"))
 
 
+def truncated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that lack dates which the one before them had.
+
+    A row per such file. A download that broke off still has a good header, so validation lets it through.
+    """
+    return feeds.truncated_deliveries(read_table(spark, data_dir, "feed_files"))
+
+
 def rescued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed CSV lines of all files, with their positions.
 

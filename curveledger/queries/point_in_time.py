@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curveledger.plans import metrics
+from curveledger.plans import metrics, signals
 from curveledger.plans import point_in_time as plans
 from curveledger.sources.inputs import read_table
 
@@ -48,7 +48,7 @@ def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "asof_requests")
     history = read_table(spark, data_dir, "yield_history")
-    return plans.backtest_signals(requests, history)
+    return signals.backtest_signals(requests, history)
 
 
 def monthly_vintages(spark: SparkSession, data_dir: str, year: int = REPLAYED_YEAR) -> DataFrame:
@@ -75,4 +75,13 @@ def spread_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per curve, date and stretch of time with one spread.
     """
-    return plans.spread_history(read_table(spark, data_dir, "yield_history"))
+    return signals.spread_history(read_table(spark, data_dir, "yield_history"))
+
+
+def signal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay what a live monitor of each curve's newest spread would have shown.
+
+    A row per curve and stretch of time with one shape. It includes the warnings that a revision later took back,
+    which the current values no longer show.
+    """
+    return signals.signal_timeline(read_table(spark, data_dir, "yield_history"))

@@ -56,6 +56,15 @@ def revision_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_statistics(read_table(spark, data_dir, "yield_history"))
 
 
+def revision_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many years back each curve's revisions reach.
+
+    A row per curve and number of years. A run sees only the revisions of the years it fetches, so this tells how
+    early its ``start_year`` has to be.
+    """
+    return revisions.revision_horizon(read_table(spark, data_dir, "yield_history"))
+
+
 def revised_shape_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates on which revisions changed the curve's shape.
 

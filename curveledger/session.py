@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# How work on these tables is best cut into tasks. Streaming jobs also apply these in a session that leaves them unset.
+# How work on these tables is best cut into tasks. They are defaults: a value that the cluster sets is kept.
 TASK_SETTINGS = {
     # Landing files are a few kilobytes each. At the default cost of 4 MB per file, a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
@@ -19,11 +19,9 @@ TASK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-SETTINGS = {
-    **TASK_SETTINGS,
+# These take effect only when Spark starts.
+_LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Every batch of a stream runs the same plans, which compile to more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression is most of the cost of building a plan.
@@ -33,8 +31,11 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; any session will do."""
-    builder = SparkSession.builder.appName("curveledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("curveledger").config(map={**_LAUNCH_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in unset_among(spark, {**TASK_SETTINGS, "spark.sql.session.timeZone": "UTC"}).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -136,6 +136,17 @@ def test_an_error_is_logged_and_reported_and_the_next_run_recovers(spark, tmp_pa
     assert open_ledger(spark, root).raw.read().count() == 9
 
 
+def test_files_landed_by_another_tool_need_no_input_tables(spark, tmp_path):
+    run_folder = tmp_path / "landing/curve_1/run_manual"
+    run_folder.mkdir(parents=True)
+    (run_folder / "rates 2025.csv").write_text(FIRST_FILE)
+    (run_folder / "empty.csv").touch()
+    for arguments in (["refresh", "--today", "2025-03-10"], ["report"]):
+        options = cli.parse_options([*arguments, "--root", str(tmp_path)])
+        assert options.run(spark, options) == 0
+    assert rows_of(stored_reports(spark, str(tmp_path)), "curve_id", "run_id", "status") == [(1, None, "HEALTHY")]
+
+
 def test_a_missing_log_and_history_count_as_empty(spark, tmp_path):
     frame(spark, "job_runs", [(5, SOUND, "dev", None, hour(0))]).write.parquet(f"{tmp_path}/job_runs.parquet")
     expected = (SOUND, 5, None, "UNKNOWN", 0, 0, "ATTENTION NEEDED", None, None)
