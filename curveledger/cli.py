@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import MAX_AGE_DAYS
 from curveledger.functions.events import FAILED
-from curveledger.jobs.daily import open_ledger, reports_folder, run_daily_job
+from curveledger.jobs.daily import open_ledger, report_on, run_daily_job
 from curveledger.jobs.ingest import ingest
-from curveledger.jobs.report import report
 from curveledger.plans.runs import latest_updates
 from curveledger.queries import catalog
 from curveledger.session import build_session
@@ -31,16 +30,12 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take the new landing files through every layer."""
     ledger = open_ledger(spark, options.root)
     ledger.refresh(options.today, options.max_age_days, expected_curves=_job_runs(spark, options))
-    this_update = ledger.events.read(ledger.events.batches()[-1:])
-    return int(FAILED in _print_counts(latest_updates(this_update), "state"))
+    return int(FAILED in _print_counts(latest_updates(ledger.events.read_latest()), "state"))
 
 
 def run_report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store every curve's run report, also after a failed refresh."""
-    ledger, job_runs = open_ledger(spark, options.root), _job_runs(spark, options)
-    events, history = ledger.events.read(), ledger.history.versions.read()
-    reports = report(events, history, job_runs, options.environment, reports_folder(options.root), options.pages)
-    _print_counts(reports, "status")
+    _print_counts(report_on(options.root, _job_runs(spark, options), options.environment, options.pages), "status")
     return 0
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Event types, update states and overall statuses.
 UPDATE_PROGRESS = "update_progress"
 FLOW_PROGRESS = "flow_progress"
+RUNNING = "RUNNING"
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
 BLOCKED = "BLOCKED"
@@ -77,10 +78,10 @@ def flow_event(flow: str, rows_written: Column, rule_counts: Column | None = Non
     return _event(FLOW_PROGRESS, flow, F.struct(F.struct(*progress).alias(FLOW_PROGRESS)))
 
 
-def state_event(state: Column, error: Column) -> Column:
+def state_event(state: Column, error: Column | None = None) -> Column:
     """An event with an update's state and, unless null, what went wrong."""
     progress = F.struct(state.alias("state")).alias(UPDATE_PROGRESS)
-    return _event(UPDATE_PROGRESS, None, F.struct(progress, error.alias("error")))
+    return _event(UPDATE_PROGRESS, None, F.struct(progress, F.lit(error).cast("string").alias("error")))
 
 
 def final_event(broken_rules: Column) -> Column:

@@ -25,6 +25,13 @@ def reports_folder(root: str) -> str:
     return f"{root}/reports"
 
 
+def report_on(root: str, job_runs: DataFrame, environment: str, pages: bool = False) -> DataFrame:
+    """Report on the latest update of the deployment at ``root``. The log's newest batch holds it for every curve."""
+    ledger = open_ledger(job_runs.sparkSession, root)
+    events, history = ledger.events.read_latest(), ledger.history.versions.read()
+    return report(events, history, job_runs, environment, reports_folder(root), pages)
+
+
 def run_daily_job(
     job_runs: DataFrame,
     feed_files: DataFrame,
@@ -44,8 +51,7 @@ def run_daily_job(
         landed = ingest(job_runs, feed_files, ledger.landing.folder).files
         ledger.refresh(today, max_age_days, expected_curves=job_runs)
     finally:
-        events, history = ledger.events.read(), ledger.history.versions.read()
-        reports = report(events, history, job_runs, environment, reports_folder(root), pages)
+        reports = report_on(root, job_runs, environment, pages)
     return _summary(reports, landed, ledger)
 
 

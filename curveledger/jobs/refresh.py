@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, KEY_YIELDS, MAX_AGE_DAYS, METRIC_RULES, OBSERVATION_RULES, health_rules
-from curveledger.functions.events import FAILED, final_event, flow_event, state_event
+from curveledger.functions.events import FAILED, RUNNING, final_event, flow_event, state_event
 from curveledger.operators.expectations import combine_tallies, tally
 from curveledger.operators.joins import side_by_side, totals_side_by_side
 from curveledger.plans import observations as typed
@@ -48,14 +48,15 @@ class Ledger(RawIngest):
         """Run one update of every curve: load the new files, check health, and log what happened.
 
         A curve's update fails if one of its files breaks a fail rule or if it is unhealthy; other curves go on. An
-        error that stops the whole refresh is logged for every known curve and raised again.
+        error that stops the whole refresh is logged for every known curve and raised again. A refresh that is killed
+        stays 'RUNNING', so a report never mistakes the update before it for the latest.
         """
-        previous_update = self.events.batches()[-1:]
-        update = previous_update[0] + 1 if previous_update else 0
-        reported_batch = self.events.latest_note().get("reported_batch", -1)
-        curves = self.events.read(previous_update).select("curve_id")
+        progress = self.events.latest_note()
+        update, reported_batch = progress.get("update", -1) + 1, progress.get("reported_batch", -1)
+        curves = self.events.read_latest().select("curve_id")
         if expected_curves is not None:
             curves = curves.union(expected_curves.select("curve_id"))
+        self._log(update, curves.distinct(), [state_event(F.lit(RUNNING))], reported_batch)
         try:
             self.load_new_files()
             # These include the batches of an earlier update that stopped before it could report them.
@@ -125,7 +126,8 @@ class Ledger(RawIngest):
 
     def _log(self, update: int, curves: DataFrame, events: list[Column], reported_batch: int) -> None:
         updates = curves.withColumns({"update_id": F.lit(f"update-{update}"), "event_ts": F.current_timestamp()})
-        log_events(self.events, update, updates, events, reported_batch=reported_batch)
+        next_batch = max(self.events.batches(), default=-1) + 1
+        log_events(self.events, next_batch, updates, events, update=update, reported_batch=reported_batch)
 
 
 def _update_events() -> list[Column]:

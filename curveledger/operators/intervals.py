@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curveledger.operators.joins import salted_join
 from curveledger.operators.skew import HotKeys
 from curveledger.operators.timeline import Running, Timeline
 from curveledger.operators.versions import is_believed_at
@@ -20,9 +19,6 @@ from curveledger.session import materialize
 # From about this many probes and intervals on, a key is too crowded to compare them with one another.
 CROWDED_KEY_ROWS = 500
 
-# The days of one calendar block fit in the bits of a positive bigint.
-_BLOCK_DAYS = 62
-
 # In microseconds, later than any timestamp.
 _NO_END = 1 << 62
 
@@ -99,7 +95,8 @@ def _level_steps(forked: DataFrame, keys: list[str], values: Sequence[str]) -> D
     """The steps of each level on its own. A moment may have several rows, of which the greatest values count.
 
     In a fork all starts precede all ends. So from a start on, the greatest value so far holds, and from an end on,
-    the greatest of those that end later. Both are running maxima, the second with time reversed.
+    the greatest of those that end later. Both are running maxima, the second with time reversed. An end has two
+    marks: one reads the maximum, and one after it counts the interval in.
     """
     marks = """inline(array(
         (_start AS _micros, false AS _reversed, true AS _counts),
@@ -137,65 +134,3 @@ def greatest_covering(
         return some_probes.distinct().join(answers, [*keys, at], "left").select(*probes.columns, *values)
 
     return crowded.apart(joined, looked_up, probes, non_empty(intervals).select(*keys, "start_at", "end_at", *values))
-
-
-def latest_known_day(probes: DataFrame, intervals: DataFrame, timeline: Timeline, day: str, cutoff: str) -> DataFrame:
-    """Each of the distinct probes with the greatest ``day``, up to its ``cutoff``, that is known at its moment.
-
-    A day is known during its intervals, which must not overlap. Probes without such a day are left out. The known
-    days of each calendar block are kept as a bit mask over time, so a probe reads a mask or two instead of meeting
-    every day of its key.
-    """
-    keys, at = list(timeline.keys), timeline.at
-    in_block = Timeline([*keys, "_block"], at, split=timeline.split)
-    day_number = F.unix_date(day)
-    located = intervals.withColumns(
-        {"_block": F.floor(day_number / _BLOCK_DAYS), "_bit": _bit(F.pmod(day_number, F.lit(_BLOCK_DAYS)))}
-    )
-    flips = (
-        located.select(*in_block.keys, "_bit", F.explode(F.array("start_at", "end_at")).alias(at))
-        .dropna(subset=[at])
-        .groupBy(*in_block.keys, at)
-        .agg(F.bit_xor("_bit").alias("_known"))
-        .where("_known != 0")
-    )
-    masks = in_block.running(flips, _known=Running.xor(F.col("_known")))
-
-    first_day = F.col("_block") * _BLOCK_DAYS
-    days_in_reach = F.least(F.unix_date(cutoff) - first_day + 1, F.lit(_BLOCK_DAYS))
-    known = F.col("_known").bitwiseAND(_bit(days_in_reach) - 1)
-    return (
-        in_block.look_up(_blocks_to_read(probes, located, keys, at, cutoff), masks)
-        .where(known > 0)
-        .groupBy(*probes.columns)
-        .agg(F.date_from_unix_date(F.max(first_day + F.length(F.bin(known)) - 1).cast("int")).alias(day))
-    )
-
-
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
-
-
-def _blocks_to_read(probes: DataFrame, located: DataFrame, keys: list[str], at: str, cutoff: str) -> DataFrame:
-    """Each probe with every ``_block`` that may hold its answer: from its cutoff back to one that cannot be empty."""
-    blocks = (
-        located.groupBy(*keys, "_block")
-        .agg(F.min("start_at").alias("begun"), F.min(F.when(F.isnull("end_at"), F.col("start_at"))).alias("for_good"))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct(F.col("_block").alias("number"), "begun", "for_good")).alias("_blocks"))
-    )
-    moment, last = F.col(at), F.col("_last")
-
-    def if_never_empty(block: Column) -> Column:
-        return F.when((block.number < last) & (block.for_good <= moment), block.number)
-
-    def may_hold_answer(block: Column) -> Column:
-        return (block.begun <= moment) & block.number.between(F.coalesce("_first", block.number), last)
-
-    # Behind a generator, the first block is found once per probe. Otherwise Catalyst would move it into the filter.
-    return (
-        salted_join(probes, blocks, keys, [at, cutoff])
-        .withColumn("_last", F.floor(F.unix_date(cutoff) / _BLOCK_DAYS))
-        .withColumn("_first", F.explode(F.array(F.array_max(F.transform("_blocks", if_never_empty)))))
-        .select(*probes.columns, F.explode(F.filter("_blocks", may_hold_answer).number).alias("_block"))
-    )

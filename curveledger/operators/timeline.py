@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from curveledger.functions.instants import HOUR_SECONDS, period_number
 from curveledger.operators.skew import HotKeys, greatest_per
 
-# An hour holds at most 3.6 million distinct file times, and a year holds fewer than 9,000 hours.
-SLICE_SECONDS = HOUR_SECONDS
-
 
 @dataclass(frozen=True)
 class Running:
@@ -76,6 +73,8 @@ class Timeline:
     at: str
     tie_break: Sequence[str] = ()
     split: bool = True
+    # An hour holds at most 3.6 million distinct file times, and a year holds fewer than 9,000 hours.
+    slice_seconds: int = HOUR_SECONDS
 
     def apply(
         self, rows: DataFrame, plan: Callable[[DataFrame, "Timeline"], DataFrame], hot: HotKeys | None = None
@@ -183,7 +182,7 @@ class Timeline:
         return Window.partitionBy(*self.keys, *within).orderBy(self.at, *self.tie_break)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", period_number(self.at, SLICE_SECONDS))
+        return rows.withColumn("_slice", period_number(self.at, self.slice_seconds))
 
 
 def _with_lane(rows: DataFrame, at_edge: Column) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, SPREAD_LEGS
 from curveledger.functions.yields import at_benchmark, curve_shape, difference, is_benchmark
-from curveledger.operators.intervals import crowded_keys, latest_known_day, non_empty, steps_of
+from curveledger.operators.intervals import crowded_keys, non_empty, steps_of
+from curveledger.operators.known_days import latest_known_day
 from curveledger.operators.skew import HotKeys
 from curveledger.operators.timeline import Timeline
 from curveledger.session import materialize

@@ -33,8 +33,5 @@ def log_events(log: BatchLog, batch_id: int, updates: DataFrame, events: Sequenc
 
 
 def _next_event_id(log: BatchLog) -> int:
-    newest = log.batches()[-1:]
-    if not newest:
-        return 1
-    greatest = log.read(newest).agg(F.max("event_id")).first()[0]
-    return log.latest_note()["first_event_id"] if greatest is None else greatest + 1
+    greatest = log.read_latest().agg(F.max("event_id")).first()[0] if log.batches() else None
+    return log.latest_note().get("first_event_id", 1) if greatest is None else greatest + 1

@@ -199,5 +199,9 @@ class BatchLog:
             ]
         return _read(self.spark, self.schema, self.path, paths)
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest complete batch."""
+        return self.read(self.batches()[-1:])
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

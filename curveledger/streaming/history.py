@@ -82,6 +82,9 @@ class HistoryMaintenance(StreamJob):
         self.history = HistoryStore(spark, folder)
         self.rule_counts = BatchLog(spark, f"{folder}/rule_counts", _RULE_COUNT_SCHEMA)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*EVIDENCE_COLUMNS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         concurrently(
             self.spark,

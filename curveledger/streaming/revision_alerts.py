@@ -37,12 +37,14 @@ class RevisionAlerts(StreamJob):
         self.held = Table(spark, f"{folder}/held", _HELD_SCHEMA, BY_DATE_AND_MATURITY)
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return valid_observations(stream).select(*VALUE_KEY, *DELIVERY_ORDER, "ingested_at")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        valid = valid_observations(batch)
-        years = self.held.layout.touched_by(valid)
+        years = self.held.layout.touched_by(batch)
         if not years:
             return
-        with cached(_successive_holders(self.held.read(years), valid)) as holders:
+        with cached(_successive_holders(self.held.read(years), batch)) as holders:
             # Alerts go first: once the held values have moved on, a retry could not work them out again.
             self.alerts.append(batch_id, self._alerts(holders))
             newest = greatest_per(holders, VALUE_KEY, ["file_modified_at", "yield_pct"])

@@ -45,10 +45,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(spark, tmp_path_factory):
-    """Folders of input tables: two sizes of the sample data, made-up odd rows, and no rows at all."""
+    """Folders of input tables: the sample data, made-up odd rows, and no rows at all."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "larger": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

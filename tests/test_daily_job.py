@@ -1,5 +1,6 @@
 """The daily job as a scheduler runs it, on a small feed that is made up for the tests."""
 
+import sys
 from datetime import date
 from xml.etree import ElementTree
 
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from curveledger import cli
 from curveledger.jobs.daily import open_ledger, reports_folder
+from curveledger.jobs.refresh import Ledger
 from curveledger.jobs.report import report
 from curveledger.plans import runs
 from curveledger.queries.end_to_end import run_report
@@ -74,7 +76,7 @@ def test_every_expected_curve_has_its_health_checked(spark, first_day):
 
 
 def test_the_log_names_the_rules_that_failed_an_update(spark, first_day):
-    final = open_ledger(spark, first_day[1]).events.read().where("event_type = 'update_progress'")
+    final = open_ledger(spark, first_day[1]).events.read_latest().where("event_type = 'update_progress'")
     assert rows_of(final.selectExpr("curve_id", "get_json_object(details, '$.error') AS error")) == [
         (SOUND, None),
         (BROKEN, "broken rules: valid_curve_date, not_empty, fresh_data"),
@@ -136,6 +138,16 @@ def test_an_error_is_logged_and_reported_and_the_next_run_recovers(spark, tmp_pa
     assert open_ledger(spark, root).raw.read().count() == 9
 
 
+def test_a_killed_refresh_is_reported_as_running(spark, tmp_path, monkeypatch):
+    inputs, root = inputs_in(tmp_path), f"{tmp_path}/root"
+    run(spark, "refresh", inputs, root)
+    monkeypatch.setattr(Ledger, "load_new_files", sys.exit)
+    with pytest.raises(SystemExit):
+        run(spark, "refresh", inputs, root)
+    run(spark, "report", inputs, root)
+    assert rows_of(stored_reports(spark, root), "update_id", "state") == [("update-1", "RUNNING")] * 3
+
+
 def test_files_landed_by_another_tool_need_no_input_tables(spark, tmp_path):
     run_folder = tmp_path / "landing/curve_1/run_manual"
     run_folder.mkdir(parents=True)

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from curveledger.operators.intervals import greatest_covering, latest_known_day, non_empty, steps_of
+from curveledger.operators.intervals import greatest_covering, non_empty, steps_of
+from curveledger.operators.known_days import latest_known_day
 from curveledger.operators.skew import HotKeys
 from curveledger.operators.timeline import Timeline
 from tests.builders import frame, in_any_order, rows_of

@@ -20,7 +20,7 @@ from tests.builders import DAY, current_history, frame, rows_of
 from tests.comparison import connect
 
 
-@pytest.fixture(params=["larger", "odd"])
+@pytest.fixture(params=["sample", "odd"])
 def data_dir(request, tables):
     return tables[request.param]
 
@@ -189,11 +189,11 @@ def test_revision_risk_does_not_look_ahead(spark, tables, tmp_path):
 
 
 def test_the_nowcast_recovers_hidden_quotes_within_its_bands(spark, tables, tmp_path):
-    history, holidays = (read_table(spark, tables["larger"], name) for name in ("yield_history", "market_holidays"))
+    history, holidays = (read_table(spark, tables["sample"], name) for name in ("yield_history", "market_holidays"))
     shown = history.where((F.pmod(F.xxhash64(*VALUE_KEY), F.lit(10)) > 0) & (F.col("curve_date") < date(2024, 12, 1)))
     estimates = local(dynamic_factor_nowcast(shown, holidays, str(tmp_path))).set_index(VALUE_KEY).sort_index()
     assert estimates.index.is_unique
-    estimates["actual"] = current_by_maturity(tables["larger"]).stack()
+    estimates["actual"] = current_by_maturity(tables["sample"]).stack()
     estimates["carried"] = estimates.groupby(SERIES).quoted_pct.ffill()
 
     for kind, allowed_error in [("missing", 0.8), ("forecast", 1.1)]:

@@ -49,8 +49,7 @@ def test_every_statement_belongs_to_a_query():
 @pytest.mark.parametrize("name", sql.names())
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_matches_sql(outcome, tables, name, data):
-    rows = assert_matches_sql(outcome.rows, sql.statement(name), tables[data])
-    assert rows > 0 or data == "sample"
+    assert assert_matches_sql(outcome.rows, sql.statement(name), tables[data]) > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

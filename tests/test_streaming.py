@@ -1,6 +1,8 @@
 """Streaming jobs that are stopped at the worst moments, and rows that arrive out of order."""
 
 import json
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -31,26 +33,30 @@ STREAMED = [
 
 @pytest.fixture
 def stops(monkeypatch):
-    """Stops a job's second batch before each of its commits in turn, and once after the last, and restarts it."""
-    stopped_at = []
+    """Stops each job's second batch before each of its commits in turn, and once after the last, and restarts it.
+
+    The result lists the places of the stops by the folder of the job.
+    """
+    stopped_at, in_second_batch = defaultdict(list), set()
     write_note, process, catch_up = folders.write_note, StreamJob._process_adaptively, StreamJob.catch_up
 
-    def stop_once(point):
-        if point not in stopped_at:
-            stopped_at.append(point)
+    def stop_once(job_folder, place):
+        if place not in stopped_at[job_folder]:
+            stopped_at[job_folder].append(place)
             raise ConnectionError("stopped by the test")
 
     def stopping_write_note(spark, folder, note):
-        stop_once(folder)
+        for job_folder in filter(folder.startswith, in_second_batch.copy()):
+            stop_once(job_folder, folder)
         write_note(spark, folder, note)
 
     def stopping_process(job, batch, batch_id):
-        if batch_id != 1:
-            return process(job, batch, batch_id)
-        with monkeypatch.context() as patch:
-            patch.setattr(folders, "write_note", stopping_write_note)
-            process(job, batch, batch_id)
-        return stop_once("checkpoint")
+        if batch_id == 1:
+            in_second_batch.add(job.folder)
+        process(job, batch, batch_id)
+        if batch_id == 1:
+            in_second_batch.remove(job.folder)
+            stop_once(job.folder, "checkpoint")
 
     def restarting_catch_up(job, stream):
         try:
@@ -60,16 +66,19 @@ def stops(monkeypatch):
                 raise
             restarting_catch_up(job, stream)
 
+    monkeypatch.setattr(folders, "write_note", stopping_write_note)
     monkeypatch.setattr(StreamJob, "_process_adaptively", stopping_process)
     monkeypatch.setattr(StreamJob, "catch_up", restarting_catch_up)
     return stopped_at
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_stops_lose_and_repeat_nothing(spark, tables, stops, name):
-    result = catalog()[name](spark, tables["odd"])
-    assert len(stops) >= 3
-    assert_matches_sql(result.toArrow(), sql.statement(name), tables["odd"])
+def test_stops_lose_and_repeat_nothing(spark, tables, stops, subtests):
+    with ThreadPoolExecutor(len(STREAMED)) as pool:
+        started = {name: pool.submit(catalog()[name], spark.newSession(), tables["odd"]) for name in STREAMED}
+    for name, query in started.items():
+        with subtests.test(name):
+            assert_matches_sql(query.result().toArrow(), sql.statement(name), tables["odd"])
+    assert [len(places) >= 3 for places in stops.values()] == [True] * len(STREAMED)
 
 
 def feed(job, schema, *rows):
