@@ -21,6 +21,7 @@ CROWDED_KEY_ROWS = 500
 
 # In microseconds, later than any timestamp.
 _NO_END = 1 << 62
+_SIGN_BIT = 63
 
 
 def non_empty(intervals: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def _steps_by_comparison(intervals: DataFrame, keys: list[str], values: Sequence
 
 def _steps_by_level(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
     """For any number of intervals: carry the steps of each level of an interval tree forward, and take the greatest."""
-    level_steps, levels = _interval_tree(intervals, keys, values)
+    tree, levels = _interval_tree(intervals, keys, values)
+    ends = _ends_of(tree).where(F.col("_micros") < _NO_END).withColumn("moment", F.timestamp_micros("_micros"))
+    level_steps = _search_levels(tree, ends.select(*keys, "_level", "moment"), keys, "moment", values)
 
     # In a level's column, null stands for no change and minus infinity for no value.
     nothing = F.lit(-math.inf)
@@ -70,46 +73,46 @@ def _steps_by_level(intervals: DataFrame, keys: list[str], values: Sequence[str]
 
 
 def _interval_tree(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> tuple[DataFrame, list[int]]:
-    """The steps of each ``_level`` of an interval tree, and the levels in use: bit positions, so at most 64."""
-    forked = materialize(_at_forks(intervals, keys, values), "interval-tree")
-    levels = sorted(forked.agg(F.collect_set("_level")).first()[0]) or [0]
-    return _level_steps(forked, keys, values), levels
+    """A relational interval tree (Kriegel, Poetke and Seidl, 2000), and its levels in use, which are at most 64.
 
-
-def _at_forks(intervals: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
-    """Place each interval in a relational interval tree (Kriegel, Poetke and Seidl, 2000).
-
-    Its ``_level`` is the highest bit in which its start and end differ, and its ``_fork`` the bits from there up.
-    The intervals of a fork share an instant, so those with equal values become one. Forks of a level never meet.
+    An interval's ``_level`` is the highest bit in which its start and end differ, and its fork is the bits from there
+    up. The intervals of a fork share an instant, so those with equal values become one.
     """
     end = F.coalesce(F.unix_micros("end_at"), F.lit(_NO_END))
-    return (
+    merged = (
         intervals.withColumns({"_start": F.unix_micros("start_at"), "_end": end})
         .withColumn("_level", F.expr("length(bin(_start ^ _end)) - 1"))
         .groupBy(*keys, "_level", F.expr("shiftright(_end, _level)").alias("_fork"), *values)
         .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
     )
+    tree = materialize(merged.drop("_fork"), "interval-tree")
+    return tree, sorted(tree.agg(F.collect_set("_level")).first()[0]) or [0]
+
 
+def _ends_of(tree: DataFrame) -> DataFrame:
+    return tree.withColumn("_micros", F.explode(F.array("_start", "_end"))).drop("_start", "_end")
 
-def _level_steps(forked: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:
-    """The steps of each level on its own. A moment may have several rows, of which the greatest values count.
 
-    In a fork all starts precede all ends. So from a start on, the greatest value so far holds, and from an end on,
-    the greatest of those that end later. Both are running maxima, the second with time reversed. An end has two
-    marks: one reads the maximum, and one after it counts the interval in.
+def _search_levels(tree: DataFrame, visits: DataFrame, keys: list[str], at: str, values: Sequence[str]) -> DataFrame:
+    """Each visit with the greatest values among the intervals of its key and ``_level`` that hold ``at``.
+
+    A fork spans two blocks of 2**level microseconds, with all its starts in the first and all its ends in the second.
+    In the first, the greatest value so far holds; in the second, the greatest of those that end later. Both are
+    running maxima, the second with time reversed.
     """
-    marks = """inline(array(
-        (_start AS _micros, false AS _reversed, true AS _counts),
-        (_end AS _micros, true AS _reversed, false AS _counts),
-        (_end AS _micros, true AS _reversed, true AS _counts)
-    ))"""
-    position = F.timestamp_micros(F.expr("IF(_reversed, -_micros, _micros)"))
-    marked = forked.selectExpr("*", marks).withColumn("_position", position)
-    swept = Timeline([*keys, "_level", "_fork", "_reversed"], "_position", ["_counts"]).running(
-        marked, **{name: Running.max(F.when(F.col("_counts"), F.col(name))) for name in values}
+    micros = F.col("_micros")
+    among_ends = (F.getbit(micros, F.col("_level")) == 1) != (F.col("_level") == _SIGN_BIT)
+    places = {
+        "_block": F.expr("shiftright(_micros, _level)"),
+        "_position": F.timestamp_micros(F.when(among_ends, -micros).otherwise(micros)),
+        # A visit sees a start at its own instant, but not an end.
+        "_goes_last": F.isnull(at) == among_ends,
+    }
+    both = _ends_of(tree).unionByName(visits.withColumn("_micros", F.unix_micros(at)), allowMissingColumns=True)
+    swept = Timeline([*keys, "_level", "_block"], "_position", ["_goes_last"]).running(
+        both.withColumns(places), **{name: Running.max(F.col(name)) for name in values}
     )
-    steps = swept.where(F.expr("_reversed != _counts") & (F.col("_micros") < _NO_END))
-    return steps.select(*keys, "_level", F.timestamp_micros("_micros").alias("moment"), *values)
+    return swept.where(F.isnotnull(at)).select(*visits.columns, *values)
 
 
 def greatest_covering(
@@ -117,8 +120,8 @@ def greatest_covering(
 ) -> DataFrame:
     """Each distinct probe, with the greatest of each of ``values`` among the intervals of its key that hold ``at``.
 
-    Probes that no interval holds stay, with nulls. The ``crowded`` keys are answered by an as-of join with each level
-    of an interval tree, whose work grows with probes plus intervals. The others are small enough to be joined directly.
+    Probes that no interval holds stay, with nulls. The ``crowded`` keys are searched in an interval tree, whose work
+    grows with probes plus intervals. The others are small enough to be joined directly.
     """
 
     def joined(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
@@ -126,11 +129,10 @@ def greatest_covering(
         return some_probes.join(some_intervals, list(keys), "left").groupBy(*probes.columns).agg(*held)
 
     def looked_up(some_probes: DataFrame, some_intervals: DataFrame) -> DataFrame:
-        level_steps, levels = _interval_tree(some_intervals, list(keys), values)
-        greatest = [F.max(name).alias(name) for name in values]
-        steps = level_steps.groupBy(*keys, "_level", F.col("moment").alias(at)).agg(*greatest)
+        tree, levels = _interval_tree(some_intervals, list(keys), values)
         visits = some_probes.select(*keys, at).dropna().distinct().withColumn("_level", F.explode(F.lit(levels)))
-        answers = Timeline([*keys, "_level"], at).look_up(visits, steps).groupBy(*keys, at).agg(*greatest)
+        found = _search_levels(tree, visits, list(keys), at, values)
+        answers = found.groupBy(*keys, at).agg(*[F.max(name).alias(name) for name in values])
         return some_probes.distinct().join(answers, [*keys, at], "left").select(*probes.columns, *values)
 
     return crowded.apart(joined, looked_up, probes, non_empty(intervals).select(*keys, "start_at", "end_at", *values))
