@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` and those above it, unless they exist."""
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The numbers N of the ``column=N`` folders in ``folder``, ascending."""
     files, location = _resolve(spark, folder)

@@ -4,18 +4,14 @@ Spark's own writers choose their file names and end every row with a line break.
 path, bytes and time, so the executors write them directly.
 """
 
-import os
-import posixpath
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.session import configured
-from curveledger.sources import folders, tables
+from curveledger.sources import folders, stores, tables
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -23,8 +19,6 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 # By default a stream ignores files a week older than its newest one, which would lose late deliveries.
 _ANY_AGE = "365000d"
 
-_LOCAL_SCHEME = "file:"
-
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, ``file_modified_at`` and ``payload`` of every CSV file under ``folder``, if it exists."""
@@ -47,7 +41,7 @@ def _as_text(files: DataFrame) -> DataFrame:
 
 def can_set_file_times(spark: SparkSession, folder: str) -> bool:
     """Whether files under ``folder`` can be given a time. Mounted file systems allow it; object stores do not."""
-    return folders.qualified(spark, folder).startswith(_LOCAL_SCHEME)
+    return folders.qualified(spark, folder).startswith(stores.LOCAL_SCHEME)
 
 
 def write_files(rows: DataFrame, folder: str, path: str, text: str, modified_at: str) -> DataFrame:
@@ -56,33 +50,17 @@ def write_files(rows: DataFrame, folder: str, path: str, text: str, modified_at:
     The result has ``bytes_written`` in place of the text. A file appears whole or not at all, and writing it again
     gives the same file, so tasks may be retried.
     """
-    root = folders.qualified(rows.sparkSession, folder)
+    root = stores.shared_root(rows.sparkSession, folder)
     sized = rows.withColumn("bytes_written", F.octet_length(text).cast("bigint"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(root)
+        store, base = stores.open_store(root)
         for batch in batches:
             files = zip(batch[path], batch[text].cast(pa.large_binary()), batch[modified_at].cast(pa.int64()))
             for name, content, micros in files:
                 if content.is_valid:
-                    _write_file(store, f"{base}/{name.as_py()}", content.as_buffer(), micros.as_py())
+                    with stores.new_file(store, f"{base}/{name.as_py()}", micros.as_py()) as stream:
+                        stream.write(content.as_buffer())
             yield batch.drop_columns([text])
 
     return sized.mapInArrow(write, sized.drop(text).schema)
-
-
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith(_LOCAL_SCHEME):
-        return fs.LocalFileSystem(), root.removeprefix(_LOCAL_SCHEME)
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-
-
-def _write_file(store: fs.FileSystem, path: str, content: pa.Buffer, modified_micros: int) -> None:
-    folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if isinstance(store, fs.LocalFileSystem):
-        os.utime(draft, ns=(modified_micros * 1000, modified_micros * 1000))
-    store.move(draft, path)
