@@ -43,11 +43,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_data():
+    """The folder that holds the sample tables at each scale."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+class _Folders(dict):
+    def __missing__(self, name):
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def tables(spark, tmp_path_factory):
-    """Folders of input tables: the sample data, made-up odd rows, and no rows at all."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Folders of input tables: made-up "odd" rows, "empty" ones, and the "sample" data, which is looked up on use."""
+    return _Folders(
+        odd=write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
