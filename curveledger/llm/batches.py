@@ -46,7 +46,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(unfinished)
 
 
-def records_of(dtype: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndarray:
+def records_of(dtype: np.dtype, count: int, /, **fields: np.ndarray | int) -> np.ndarray:
     """``count`` fixed-width records with the given field values."""
     records = np.zeros(count, dtype)
     for name, values in fields.items():
