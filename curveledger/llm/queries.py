@@ -1,17 +1,25 @@
 """Ready-made corpus queries: each runs one operator over a whole table and reports counts and digests per row."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.llm import corpus
+from curveledger.llm.captures import assemble_captures
 from curveledger.llm.corpus import read_corpus
+from curveledger.llm.language_model import score_documents, train_language_model
 from curveledger.llm.minhash import MinHashScheme
 from curveledger.llm.mixing import plan_mix
 from curveledger.llm.near_duplicates import near_duplicate_groups
 from curveledger.llm.packing import pack_pieces
 from curveledger.llm.quality import fit_log_ratios, judge_quality
+from curveledger.llm.repeated_spans import remove_repeated_spans
 from curveledger.llm.secret_scan import PATTERN_KINDS, scan_secrets, span_list
 from curveledger.llm.tokens import cut_pieces
+from curveledger.llm.top_k import quantize, top_k
+from curveledger.llm.warc import read_archives, write_archives
+from curveledger.session import scratch_folder
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +56,43 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by pairs of words at a similarity of 0.8, and whether it is the first."""
     return near_duplicate_groups(read_corpus(spark, data_dir, "documents"), MinHashScheme(shingle_words=2))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a digest of what remains."""
+    return remove_repeated_spans(read_corpus(spark, data_dir, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model that learns from six sevenths of them, and under a unigram one."""
+    documents = read_corpus(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_documents(documents, train_language_model(documents.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report each capture as it reads back from the files."""
+    pages = read_corpus(spark, data_dir, "pages")
+    archives = write_archives(pages, scratch_folder(spark, "warc"), fetched_at=datetime.now(UTC))
+    fields = F.get("metadata", 0)["fields"]
+    return assemble_captures(read_archives(archives, payloads=False)).select(
+        fields["page-id"].cast("bigint").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        fields["duplicate-of"].cast("bigint").alias("refers_to"),
+        F.get("requests", 0)["start_line"].alias("request_line"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner product, in steps of 1/256."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
