@@ -83,11 +83,12 @@ def judge_quality(documents: DataFrame, log_ratios: np.ndarray, thresholds: Thre
 def keep_quality(documents: DataFrame, log_ratios: np.ndarray, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged and without a shuffle."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            yield batch.filter(_verdicts(Texts.of(batch["text"]), log_ratios, thresholds)["kept"])
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        parts = (Texts.of(batch["text"]) for batch in slices([pa.record_batch({"text": texts})], "text"))
+        return pa.array([kept for part in parts for kept in _verdicts(part, log_ratios, thresholds)["kept"]], "bool")
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(is_kept("text"))
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
