@@ -22,10 +22,10 @@ _TARGET = re.compile(
         (?i:name|key) ["']? {_GAP} [:=] {_GAP} ["']? (?P<labelled>{_NAME}) ["']? ,? \s*+
             ["']? (?i:value) ["']? {_GAP} [:=]
       | --(?P<option>{_NAME}) (?: = | [ ](?!-) )
-      | set_?(?P<setter>{_NAME}) \(
       | (?P<typed>{_NAME}) {_GAP} : {_GAP} &?(?:[Ss]tr(?:ing)?|bytes|Final|Optional) [\w\[\]?]*+ {_GAP} =(?!=)
       | (?:-D)? (?P<assigned>{_NAME}) (?:["']\]?)? {_GAP} (?: := | => | =(?!=) | :(?![:/]) )
     )
+    | \bset_?(?P<setter>\w++) \(
     | \( {_GAP} ["'] (?P<argument>{_NAME}) ["'] {_GAP} ,
     | < (?P<element>{_NAME}) >
     """,
