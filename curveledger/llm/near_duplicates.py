@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets are folded into the one with the smallest id.
 2. The others' index keys are matched; ``minhash`` explains why close signatures must share one. The documents that
    share a key are a bucket.
-3. Crowded buckets are cut into random slices, which are compared within themselves. That is linear work, and it
-   connects most of a large group of near copies.
+3. Each document is compared within a random slice of its largest buckets. That is linear work, and it connects most
+   of every group of near copies.
 4. Whatever shares a bucket and is not connected yet is compared, in tiles. This step alone would find every link.
 
 A link needs close signatures and is then confirmed on the full shingle sets. No bucket is capped or skipped.
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from curveledger.llm.batches import PARCEL_SCHEMA, from_parcels, records_of, slices, to_parcels
 from curveledger.llm.components import connected_components
 from curveledger.llm.frames import (
+    broadcast_if_few,
     counted,
     hashed_into,
-    measured,
     one_row_per_id,
     part_count,
     with_group_total,
@@ -38,8 +38,8 @@ from curveledger.session import materialize
 TILE_SEATS = 128
 _SHINGLES_PER_SEAT = 2048
 
-# A bucket of more documents than this is crowded.
-_CROWDED = 16
+# A component is met as a whole by the others in a bucket only if it is at most this many times the bucket's size.
+_MAX_HOST_RATIO = 16
 
 _POSTING = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("shared", "?")])
 _POSTINGS_PER_PART = 500_000
@@ -101,15 +101,21 @@ def _sketches(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 def _components(originals: DataFrame, count: int, texts: DataFrame, scheme: MinHashScheme, seats: int) -> DataFrame:
-    memberships, found = measured(_memberships(originals, count, scheme), "buckets", largest=F.max("size"))
+    memberships = materialize(_memberships(originals, count, scheme), "buckets")
     weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)).alias("weight")
-    members = memberships.where("place <= 2").join(originals.select("doc_id", weight, "signature"), "doc_id")
-    members = materialize(members, "members")
+    # Where a bucket is cut into slices, those of the second largest run across them and so connect them.
+    largest = memberships.where((F.col("place") == 1) | ((F.col("place") == 2) & (F.col("size") > seats)))
+    members = materialize(largest.join(originals.select("doc_id", weight, "signature"), "doc_id"), "members")
+    first_seats = _sliced(members, "key", seats).withColumns(
+        {"tile": F.xxhash64("key", "slice"), "side": F.lit(0), "component_id": F.col("doc_id"), "key": _no_key()}
+    )
+    known = connected_components(confirmed_links(first_seats, texts, scheme))
 
-    known = members.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
-    if (found["largest"] or 0) > _CROWDED:
-        known = connected_components(confirmed_links(_slices_of_crowds(members, seats), texts, scheme))
-    links = confirmed_links(_remaining_tiles(members, memberships, known, seats), texts, scheme)
+    labelled = members.where("place = 1").join(known, "doc_id", "left")
+    labelled = labelled.selectExpr("doc_id", "coalesce(component_id, doc_id) AS component_id", "weight", "signature")
+    labelled = materialize(_sliced(labelled, "component_id", seats), "labelled")
+    remaining = _remaining_seats(labelled, memberships, seats)
+    links = confirmed_links(remaining.join(labelled, "doc_id"), texts, scheme)
     return connected_components(links.union(known))
 
 
@@ -122,7 +128,7 @@ def _memberships(originals: DataFrame, count: int, scheme: MinHashScheme) -> Dat
             keys = scheme.keys(binary_values(batch["signature"], np.uint16)[0].reshape(-1, scheme.symbols))
             order = np.argsort(keys, axis=None)
             ids, keys = batch["doc_id"].to_numpy()[order // keys.shape[1]], keys.ravel()[order]
-            # A key that repeats here is known to be shared. One posting says so to the key's part; the rest go anywhere.
+            # A key that repeats here is known to be shared. One posting goes to the key's part, the rest anywhere.
             destinations = np.where(opens_run(keys), keys, keys ^ mix(ids).view(np.int64)) % parts
             postings = records_of(_POSTING, len(keys), key=keys, doc_id=ids, shared=is_repeated(keys))
             yield from to_parcels(postings, destinations).to_batches()
@@ -139,45 +145,49 @@ def _memberships(originals: DataFrame, count: int, scheme: MinHashScheme) -> Dat
     return sized.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "key")))
 
 
-def _sliced(members: DataFrame, seats: int) -> DataFrame:
-    """Cut each ``cell`` into ``slices`` that fit one side of a tile."""
-    weighed = with_group_total(members, "cell", F.col("weight"), "slices", ["doc_id"])
-    counts = weighed.withColumn("slices", F.ceil(F.col("slices") / seats))
-    return counts.withColumn("slice", hashed_into(F.col("slices"), "doc_id", "cell"))
-
+def _sliced(members: DataFrame, group: str, seats: int) -> DataFrame:
+    """Add each ``group``'s ``total`` weight, and cut the group into ``slices`` that fit one side of a tile."""
+    weighed = with_group_total(members, group, F.col("weight"), "total", ["doc_id"])
+    counts = weighed.withColumn("slices", F.ceil(F.col("total") / seats))
+    return counts.withColumn("slice", hashed_into(F.col("slices"), "doc_id", group))
 
-def _slices_of_crowds(members: DataFrame, seats: int) -> DataFrame:
-    """Seat documents in their two largest buckets. The slices of one cut across the other's, and so connect them."""
-    sliced = _sliced(members.where(F.col("size") > _CROWDED).withColumnRenamed("key", "cell"), seats)
-    return sliced.withColumns({"tile": F.xxhash64("cell", "slice"), "side": F.lit(0), "component_id": F.col("doc_id")})
 
-
-def _remaining_tiles(members: DataFrame, memberships: DataFrame, known: DataFrame, seats: int) -> DataFrame:
+def _remaining_seats(labelled: DataFrame, memberships: DataFrame, seats: int) -> DataFrame:
     """Seats at which every two documents meet that share a bucket and are not known to be connected.
 
-    A large component is one cell, which needs no comparison with itself. Every other document's cell is its largest
-    bucket. Cells meet if any of their documents share a bucket.
+    A bucket's largest component is its host, and its other documents are guests. A host meets the guests of all its
+    buckets together, so a large group of near copies is not sent to each of them. Guests meet each other by bucket.
     """
-    large = known.groupBy("component_id").count().where(F.col("count") >= _CROWDED)
-    labelled = members.where("place = 1").join(known, "doc_id", "left")
-    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    labelled = labelled.join(materialize(large, "large-components"), "component_id", "left")
-    connected = F.col("count").isNotNull()
-    cell = F.when(connected, F.xxhash64("component_id")).otherwise(F.col("key"))
-    celled = materialize(_sliced(labelled.withColumns({"connected": connected, "cell": cell}), seats), "cells")
-
-    present = memberships.select("key", "doc_id").join(celled.select("doc_id", "cell", "slices"), "doc_id")
-    present = present.select("key", "cell", "slices").distinct()
-    others = present.toDF("key", "other_cell", "other_slices")
-    meetings = present.join(others, "key").where("cell != other_cell").select("cell", "slices", *others.columns[1:])
-    own = celled.where(~F.col("connected")).select("cell", "slices", "cell", "slices")
-    tiles = meetings.union(own).distinct().withColumn("slice", _each_below("slices"))
-    tiles = tiles.select("cell", "slice", "other_cell", _each_below("other_slices").alias("other_slice"))
-
-    here, there = F.xxhash64("cell", "slice"), F.xxhash64("other_cell", "other_slice")
-    tile = F.xxhash64(F.least(here, there), F.greatest(here, there))
-    return celled.join(tiles, ["cell", "slice"]).withColumns({"tile": tile, "side": (here > there).cast("int")})
-
-
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    present = memberships.join(labelled.drop("signature"), "doc_id")
+    may_host = F.col("total") <= _MAX_HOST_RATIO * F.col("size") * F.col("weight")
+    buckets = present.groupBy("key").agg(
+        (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
+        F.max(F.when(may_host, F.struct("total", "component_id", "slices"))).alias("largest"),
+    )
+    mixed = buckets.where("is_mixed")
+    hosted = mixed.selectExpr("key", "largest.component_id AS host", "largest.slices AS host_slices")
+    guests = present.join(broadcast_if_few(*counted(hosted, "mixed-buckets")), "key")
+    guests = guests.where("host IS DISTINCT FROM component_id").select("doc_id", "weight", *hosted.columns)
+    guests = materialize(guests, "guests")
+
+    visits = _sliced(guests.where("host IS NOT NULL").drop("key").distinct(), "host", seats)
+    visited = visits.select(F.col("host").alias("component_id"), F.col("slices").alias("guest_slices")).distinct()
+    hosts = labelled.join(visited, "component_id")
+    neighbours = _sliced(guests, "key", seats).where("total > weight")
+    own, other = F.col("slice"), F.col("other_slice")
+    of_bucket = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
+    return (
+        _seats(hosts, "guest_slices", F.xxhash64("component_id", own, other), F.lit(False), _no_key())
+        .union(_seats(visits, "host_slices", F.xxhash64("host", other, own), F.lit(True), _no_key()))
+        .union(_seats(neighbours, "slices", of_bucket, own > other, F.col("key")))
+    )
+
+
+def _seats(members: DataFrame, other_slices: str, tile: Column, is_second: Column, key: Column) -> DataFrame:
+    """A seat for each document opposite each ``other_slice``."""
+    opposite = members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col(other_slices) - 1)))
+    return opposite.select("doc_id", tile.alias("tile"), is_second.cast("int").alias("side"), key.alias("key"))
+
+
+def _no_key() -> Column:
+    return F.lit(None).cast("bigint")

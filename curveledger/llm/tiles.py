@@ -1,7 +1,8 @@
 """Comparing documents in tiles of bounded size, so that no pair of documents ever becomes a row.
 
 A seat puts a document on side 0 or 1 of a tile. A tile with both sides compares one with the other, and a tile with
-one side compares it with itself. Documents that already share a ``component_id`` are not compared.
+one side compares it with itself. Documents that already share a ``component_id`` are not compared. If the
+seats name the index ``key`` that brought them together, a pair that also shares a smaller key is left to that one.
 """
 
 from collections.abc import Iterator
@@ -20,8 +21,8 @@ from curveledger.llm.text import binary_values
 def confirmed_links(seats: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Links (``doc_id``, ``other_id``) between components: a spanning forest of each tile's similar pairs.
 
-    ``seats`` has ``tile``, ``side``, ``doc_id``, ``component_id`` and ``signature``. Signatures are compared first,
-    and a text is fetched only for the seats that have a close partner.
+    ``seats`` has ``tile``, ``side``, ``key``, ``doc_id``, ``component_id`` and ``signature``. Signatures are compared
+    first, and a text is fetched only for the seats that have a close partner.
     """
 
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +42,7 @@ def confirmed_links(seats: DataFrame, texts: DataFrame, scheme: MinHashScheme) -
             merged = labels != components
             yield pa.record_batch({"doc_id": components[merged], "other_id": labels[merged]})
 
-    seats = seats.select("tile", "side", "doc_id", "component_id", "signature")
+    seats = seats.select("tile", "side", "key", "doc_id", "component_id", "signature")
     seats, count = counted(_by_tile(seats).mapInArrow(with_partner, seats.drop("signature").schema), "close-seats")
     seated = texts.join(broadcast_if_few(seats, count), "doc_id")
     return _by_tile(seated).mapInArrow(link, "doc_id bigint, other_id bigint")
@@ -60,7 +61,14 @@ def _close_pairs(
         middle = start + sides[start:end].searchsorted(1)
         left, right = np.arange(start, middle), np.arange(middle if middle < end else start, end)
         close = scheme.are_close(signatures[left], signatures[right])
-        yield left, right, close & (components[left, None] != components[right]) & (left[:, None] < right)
+        close &= (components[left, None] != components[right]) & (left[:, None] < right)
+        if not close.any():
+            continue
+        if (key := seats["key"][start].as_py()) is not None:
+            keys, (ones, others) = scheme.keys(signatures[start:end]), np.nonzero(close)
+            own, theirs = keys[left[ones] - start], keys[right[others] - start]
+            close[ones, others] = ~((own == theirs) & (own < key)).any(axis=1)
+        yield left, right, close
 
 
 def _merge_similar(
