@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, with a partitioned suffix array.
 
 Shuffling every suffix would cost many times the corpus, so suffixes are partitioned by anchor (see ``segments``) and
-travel in segments. Documents are dealt into blocks of a few megabytes, which are visited three times:
+travel in segments. Documents are compressed and dealt into blocks of a few megabytes, which are visited three times:
 
 1. Each block announces its anchors and learns which of them occur more than once. No other suffix can repeat.
 2. It sends the segments of those anchors, equal ones once. Each partition sorts its suffixes, builds their
@@ -11,15 +11,17 @@ travel in segments. Documents are dealt into blocks of a few megabytes, which ar
 Hashes only choose where a suffix goes. Matches are decided on the bytes, so the result is exact.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curveledger.llm.batches import PARCEL_SCHEMA, records_of, run_bounds, to_parcels
+from curveledger.llm.batches import PARCEL_SCHEMA, records_of, run_bounds, slices, to_parcels
 from curveledger.llm.frames import hashed_into, part_count
 from curveledger.llm.segments import Folded, Segments, Windows
 from curveledger.llm.suffixes import longest_previous_factors
@@ -53,7 +55,8 @@ def remove_repeated_spans(
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 8)).first()[0] or 0
     job = _Job(Windows(min_length), part_count(texts, size, block_bytes), crowded)
-    blocks = texts.withColumn("block", hashed_into(job.parts, "doc_id", "text")).groupBy("block")
+    dealt = texts.withColumn("block", hashed_into(job.parts, "doc_id", "text"))
+    blocks = dealt.mapInArrow(_compress_texts, dealt.schema).groupBy("block")
 
     announced = blocks.applyInArrow(lambda key, block: job.announce(key, block), _MAIL_SCHEMA)
     shared = announced.groupBy("destination").applyInArrow(lambda key, mail: job.find_shared(key, mail), _MAIL_SCHEMA)
@@ -137,7 +140,8 @@ class _Job:
     def _open(self, block: pa.Table) -> tuple[pa.ChunkedArray, Texts, Segments]:
         """A block in a fixed order, so that a position means the same on every visit and in every retry."""
         block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts, ages = Texts.of(block["text"]), block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        texts = Texts.of(pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist()), pa.binary()))
+        ages = block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         return block["doc_id"], texts, self.windows.segments(texts, ages)
 
     def _address(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,11 +161,20 @@ class _Job:
         whole = self.windows.fold(texts.data, segments.take(among(segments, listed)))
         is_crowded = among(whole.distinct, listed[shared["crowded"]])
         singles = whole.distinct.take(is_crowded).cut(1)
-        split = self.windows.fold(texts.data, singles._replace(anchors=self.windows.content_hashes(texts.data, singles)))
+        singles = singles._replace(anchors=self.windows.content_hashes(texts.data, singles))
+        split = self.windows.fold(texts.data, singles)
         distinct = Segments(*map(np.concatenate, zip(whole.distinct.take(~is_crowded), split.distinct)))
         return [whole, split._replace(distinct=distinct)]
 
 
+def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks stay on disk for the whole job, and Spark's own shuffle codec shrinks prose very little."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in slices(batches, "text"):
+        compressed = pa.array([compress(text or b"") for text in batch["text"].to_pylist()], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", compressed)
+
+
 def _mail(key: tuple, records: np.ndarray, destinations: np.ndarray) -> pa.Table:
     parcels = to_parcels(records, destinations)
     return parcels.append_column("sender", pa.repeat(key[0], parcels.num_rows))
