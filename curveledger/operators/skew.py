@@ -4,33 +4,35 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.functions.sql_text import identifier
+from curveledger.session import materialize
 
 # A key is hot from about this many rows on. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.curveledger.hotKeyRows"
 HOT_KEY_ROWS = 20_000
 
-# If more keys than this are hot, they are not listed and every key is treated as hot.
-MAX_LISTED_KEYS = 10_000
-
 # A key at the threshold shows up about this many times in the estimate.
 _EXPECTED_HITS = 25
 
 Plan = Callable[..., DataFrame]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is hot in this session."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``hashes`` of the hot values of the ``keys`` columns, or None if every key must be treated as hot.
+    """A table of the ``hashes`` of the hot values of the ``keys`` columns, or None if no key is hot.
 
     They only choose between two plans that give the same rows, so an estimate is enough and no row is left out.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int] | None
+    hashes: DataFrame | None
 
     @classmethod
     def find(cls, keys: Sequence[str], *tables: DataFrame, at_most_rows: int | None = None) -> "HotKeys":
@@ -38,23 +40,22 @@ class HotKeys:
 
         ``at_most_rows`` lowers the threshold, for plans whose work grows faster than a key's rows.
         """
-        threshold = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        threshold = hot_key_rows(tables[0].sparkSession)
         threshold = min(threshold, at_most_rows or threshold)
         fraction = _EXPECTED_HITS / max(threshold, _EXPECTED_HITS)
         rows = reduce(DataFrame.union, [table.select(*keys) for table in tables])
-        hits = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-        found = hits.where(F.col("count") >= min(threshold, _EXPECTED_HITS)).take(MAX_LISTED_KEYS + 1)
-        return cls(keys, sorted(row.hash for row in found) if len(found) <= MAX_LISTED_KEYS else None)
+        hits = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_hot_hash")).count()
+        found = hits.where(F.col("count") >= min(threshold, _EXPECTED_HITS)).select("_hot_hash")
+        # Both plans must divide the keys alike, so the estimate is stored. Its size then decides how it is joined.
+        return cls(keys, None if found.isEmpty() else materialize(found, "hot-keys"))
 
     def apart(self, usual: Plan, careful: Plan, *tables: DataFrame) -> DataFrame:
         """Run ``careful`` on the tables' rows with a hot key and ``usual`` on the others, and unite the results."""
         if self.hashes is None:
-            return careful(*tables)
-        if not self.hashes:
             return usual(*tables)
-        is_hot = F.expr(f"xxhash64({', '.join(map(identifier, self.keys))}) IN ({', '.join(map(str, self.hashes))})")
-        ordinary = usual(*[table.where(~is_hot) for table in tables])
-        return ordinary.unionByName(careful(*[table.where(is_hot) for table in tables]))
+        is_listed = F.xxhash64(*self.keys) == F.col("_hot_hash")
+        ordinary = usual(*[table.join(self.hashes, is_listed, "left_anti") for table in tables])
+        return ordinary.unionByName(careful(*[table.join(self.hashes, is_listed, "left_semi") for table in tables]))
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Window calculations in time order that stay parallel when one key holds much of the data.
 
-A plain window sends all rows of a key to one task. A split timeline first works within short slices of time, then
-brings together only the rows at the edges of the slices. A task then sees one slice of a key, or a few rows per
-slice, and both are limited by the clock instead of by the data. The results are the same either way.
+A plain window sends all rows of a key to one task. A split timeline first works within slices of a fixed number of
+consecutive rows, then brings together only the rows at the edges of the slices. A task then sees one slice of a key,
+or a few rows per slice, however close together in time the rows are. The results are the same either way.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curveledger.functions.instants import HOUR_SECONDS, period_number
-from curveledger.operators.skew import HotKeys, greatest_per
+from curveledger.operators.skew import HotKeys, greatest_per, hot_key_rows
 
 
 @dataclass(frozen=True)
@@ -63,18 +62,18 @@ def before(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key, ordered by the timestamp column ``at`` and then by the ``tie_break`` columns.
+    """The rows of each key, ordered by the column ``at``, usually a timestamp, and then by the ``tie_break`` columns.
 
-    A split timeline is safe for any key and costs one or two more shuffles; ``apply`` spends them on hot keys only.
-    Slices cannot separate rows of one instant, so first reduce those with ``winners`` or ``with_copies``.
+    A split timeline is safe for any key and costs two or three more shuffles; ``apply`` spends them on hot keys only.
+    A slice has ``slice_rows`` rows, by default as many as make a key hot. Rows that are equal in every column are
+    sorted by one task, so first reduce those with ``winners`` or ``with_copies``.
     """
 
     keys: Sequence[str]
     at: str
     tie_break: Sequence[str] = ()
     split: bool = True
-    # An hour holds at most 3.6 million distinct file times, and a year holds fewer than 9,000 hours.
-    slice_seconds: int = HOUR_SECONDS
+    slice_rows: int | None = None
 
     def apply(
         self, rows: DataFrame, plan: Callable[[DataFrame, "Timeline"], DataFrame], hot: HotKeys | None = None
@@ -135,7 +134,7 @@ class Timeline:
         local = self._sliced(rows).withColumns({"_tail": F.lead("_slice").over(in_slice).isNull(), **within(in_slice)})
 
         # The last row of a slice holds its total. It fetches the total of all earlier slices and hands that back.
-        across = self._window("_lane")
+        across = Window.partitionBy(*self.keys, "_lane").orderBy("_slice")
         has_earlier_slice = F.col("_tail") & (F.row_number().over(across) > 1)
         fetched, finished = {}, {}
         for name, total in totals.items():
@@ -182,7 +181,12 @@ class Timeline:
         return Window.partitionBy(*self.keys, *within).orderBy(self.at, *self.tie_break)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", period_number(self.at, self.slice_seconds))
+        """Number the slices in order. A hash of the row settles ties, so that a retried task cuts them alike."""
+        order = [*self.keys, self.at, *self.tie_break, "_tie"]
+        ties_apart = rows.withColumn("_tie", F.xxhash64(*rows.columns))
+        ordered = ties_apart.repartitionByRange(*order).sortWithinPartitions(*order)
+        slice_rows = self.slice_rows or hot_key_rows(rows.sparkSession)
+        return ordered.withColumn("_slice", F.expr(f"monotonically_increasing_id() DIV {slice_rows:d}")).drop("_tie")
 
 
 def _with_lane(rows: DataFrame, at_edge: Column) -> DataFrame:

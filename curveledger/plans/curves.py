@@ -37,9 +37,12 @@ def comparison_dates(current: DataFrame, days_apart: int = COMPARISON_DAYS) -> D
 
 def curve_comparison(current: DataFrame, days_apart: int = COMPARISON_DAYS) -> DataFrame:
     """Each curve's latest yields beside those of its comparison date. Missing maturities are not filled in."""
-    wanted = comparison_dates(current, days_apart).withColumn(
-        "curve_date", F.explode(F.array("latest_date", "comparison_date"))
-    )
+    return compare_on(current, comparison_dates(current, days_apart))
+
+
+def compare_on(current: DataFrame, dates: DataFrame) -> DataFrame:
+    """``curve_comparison`` for ``comparison_dates`` that are already known."""
+    wanted = dates.withColumn("curve_date", F.explode(F.array("latest_date", "comparison_date")))
 
     def yield_on(day: str) -> Column:
         return F.max(F.when(F.col("curve_date") == F.col(day), F.col("yield_pct")))
@@ -88,11 +91,15 @@ def curve_snapshots(requests: DataFrame, history: DataFrame) -> DataFrame:
 def curve_points(history: DataFrame) -> DataFrame:
     """Each date's current curve in one row, as parallel lists ordered by maturity.
 
-    Repeated rows are points too, so a row is as long as its date has open versions. Repair a damaged history first.
+    Repeated rows are points too, so a row is as long as its date has open versions. They cross the shuffles as counts.
     """
-    points = F.sort_array(F.collect_list(F.struct("maturity_months", "maturity_label", "yield_pct")))
+    point = F.struct("maturity_months", "maturity_label", "yield_pct").alias("point")
+    counted = F.sort_array(F.collect_list(F.struct(point, "copies")))
+    points = F.flatten(F.transform(counted, lambda one: F.array_repeat(one.point, one.copies)))
     return (
         open_versions(history)
+        .groupBy(*VALUE_KEY, "maturity_label", "yield_pct")
+        .agg(F.count("*").cast("int").alias("copies"))
         .groupBy(*CURVE_DAY)
         .agg(points.alias("points"))
         .select(

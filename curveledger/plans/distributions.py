@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, VALUE_KEY
-from curveledger.functions.instants import DAY_SECONDS, utc_date, utc_midnight
+from curveledger.functions.instants import utc_date, utc_midnight
 from curveledger.functions.yields import is_finite
 from curveledger.operators.timeline import Running, Timeline
 from curveledger.plans.current import daily_spreads
@@ -49,7 +49,7 @@ def approx_reload_redundancy(observations: DataFrame) -> DataFrame:
         .groupBy(utc_date("ingested_at").alias("day"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64(*VALUE_KEY), _DISTINCT_SKETCH_BITS).alias("keys"))
     )
-    totals = Timeline([], "midnight", slice_seconds=30 * DAY_SECONDS).running(
+    totals = Timeline([], "midnight", slice_rows=30).running(
         days.withColumn("midnight", utc_midnight("day")),
         rows_so_far=Running.sum(F.col("rows")),
         keys_so_far=Running(F.col("keys"), F.hll_union_agg, F.hll_union),

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curveledger.operators import skew
 from curveledger.operators.joins import salted_join, side_by_side, totals_side_by_side
-from curveledger.operators.skew import HotKeys
+from curveledger.operators.skew import HOT_KEY_SETTING, HotKeys
+from curveledger.operators.timeline import Running, Timeline
 from curveledger.operators.versions import build_versions
+from curveledger.plans.curves import curve_points
 from curveledger.session import configured
-from tests.builders import frame, rows_of
+from tests.builders import DAY, current_history, frame, plan_of, rows_of
 
 ROWS = 180_000
 
@@ -37,13 +38,33 @@ def test_only_the_hot_key_gets_the_careful_plan(skewed):
     assert rows_of(careful.groupBy("key").count()) == [(0, ROWS // 3)]
 
 
-def test_too_many_hot_keys_are_not_listed(skewed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
-    assert HotKeys.find(["key"], skewed).hashes is None
+def test_ordinary_keys_keep_the_usual_plan_however_many_are_hot(spark):
+    rows = spark.range(60_005).selectExpr("IF(id < 5, -1 - id, id % 20000) AS key")
+    with configured(spark, {HOT_KEY_SETTING: "3"}):
+        hot = HotKeys.find(["key"], rows)
+    assert hot.apart(lambda usual: usual, lambda careful: careful.where("false"), rows).count() == 5
 
 
-def test_the_versions_of_a_hot_key_are_built_by_many_tasks(skewed):
-    assert largest_share(build_versions(skewed, ["key"], "at", ["id"])) < 0.1
+@pytest.mark.parametrize("micros_apart", [9_000_000, 9_000, 1])
+def test_the_versions_of_a_hot_key_are_built_by_many_tasks(skewed, micros_apart):
+    rows = skewed.withColumn("at", F.timestamp_micros(F.col("id") * micros_apart))
+    assert largest_share(build_versions(rows, ["key"], "at", ["id"])) < 0.1
+
+
+def test_a_hot_key_at_one_instant_is_split_too(skewed):
+    def count(rows, timeline):
+        return timeline.running(rows, seen=Running.sum(F.lit(1)))
+
+    counted = Timeline(["key"], "at").apply(skewed.withColumn("at", F.timestamp_seconds(F.lit(0))), count)
+    assert largest_share(counted) < 0.1
+    assert rows_of(counted.where("key = 0"), "seen") == [(n + 1,) for n in range(ROWS // 3)]
+
+
+def test_copies_of_a_point_are_counted_before_they_are_shuffled(spark):
+    history = current_history(spark, [(1, DAY, 3.0, 4.0)] * 1000 + [(1, DAY, 1.0, 5.0)])
+    assert rows_of(curve_points(history), "yields") == [([5.0] + [4.0] * 1000,)]
+    plan = plan_of(curve_points(history))
+    assert plan.index("partial_count") < plan.index("hashpartitioning") < plan.index("partial_collect_list")
 
 
 def test_a_salted_join_spreads_a_hot_key(skewed):

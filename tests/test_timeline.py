@@ -12,7 +12,9 @@ from curveledger.operators.timeline import Running, Timeline
 from tests.builders import frame, hour, in_any_order, rows_of
 
 SCHEMA = "key int, at timestamp, value bigint"
-both_ways = pytest.mark.parametrize("timeline", [Timeline(["key"], "at", split=split) for split in (False, True)])
+both_ways = pytest.mark.parametrize(
+    "timeline", [Timeline(["key"], "at", split=False), *(Timeline(["key"], "at", slice_rows=rows) for rows in (2, 9))]
+)
 seeded = given(random=st.randoms(use_true_random=True))
 
 
