@@ -1,8 +1,8 @@
 """Missing and future yields with uncertainty bands, from a dynamic factor model (Diebold, Rudebusch and Aruoba).
 
 A yield is its maturity's usual value, plus level, slope and curvature factors that drift from day to day, plus
-noise. Every curve and year is fitted on its own, with a quarter of context on either side, so a long curve is
-spread over many tasks and its dynamics may change over time.
+noise. Each curve is fitted over its whole life, so what is known before and after a gap of any length informs the
+days in it. A curve is first reduced to one row per date, so the calendar bounds what its task holds.
 """
 
 from statistics import NormalDist
@@ -16,7 +16,6 @@ from curveledger.domain import CURVE_DAY, VALUE_KEY
 from curveledger.functions.yields import estimate
 from curveledger.models.nelson_siegel import loadings
 from curveledger.models.state_space import fit_factor_model
-from curveledger.plans.current import along_curve
 from curveledger.session import spread
 from curveledger.sources.tables import store
 
@@ -24,17 +23,14 @@ FORECAST_BUSINESS_DAYS = 10
 CONFIDENCE = 0.9
 
 _DECAY_MONTHS = 24.0
-_CONTEXT_DAYS = 91
-
-# A curve without a quote for over a year is suspended, not missing, and is not estimated further.
-_SUSPENDED_AFTER_DAYS = 366
 
 # A curve's newest quotes may still be revised, so they count as noisier by the size of its past revisions.
 _PROVISIONAL_DAYS = 14
 
+_QUOTE = ["maturity_months", "yield_pct", "revision"]
+
 _MODEL_SCHEMA = """
     curve_id bigint,
-    fit_year int,
     persistence array<double>,
     shock_covariance array<double>,
     maturities array<struct<
@@ -62,50 +58,30 @@ def dynamic_factor_nowcast(
 
 
 def fit_models(history: DataFrame, holidays: DataFrame, forecast_days: int = FORECAST_BUSINESS_DAYS) -> DataFrame:
-    """A row per curve and quoted year: factor dynamics, noise per maturity, and the factors of each day."""
+    """A row per curve: factor dynamics, noise per maturity, and the factors of each day."""
     # The calendar limits the number of distinct holidays.
     closed = np.array(holidays.agg(F.collect_set("holiday_date")).first()[0], dtype="datetime64[D]")
     values = history.where("maturity_months > 0").groupBy(*VALUE_KEY).agg(
         F.max(F.when(F.col("end_at").isNull(), F.col("yield_pct"))).alias("yield_pct"),
         (F.max("yield_pct") - F.min("yield_pct")).alias("revision"),
     )
-    nearby_years = F.sequence(*[F.year(F.date_add("curve_date", days)) for days in (-_CONTEXT_DAYS, _CONTEXT_DAYS)])
     days = (
         values.where("yield_pct IS NOT NULL")
         .groupBy(*CURVE_DAY)
-        .agg(F.collect_list(F.struct("maturity_months", "yield_pct", "revision")).alias("quotes"))
-        .withColumn("next_day", F.unix_date(F.lead("curve_date").over(along_curve())))
-        .select(
-            "curve_id",
-            F.explode(nearby_years).alias("fit_year"),
-            F.year("curve_date").alias("year"),
-            F.unix_date("curve_date").alias("day"),
-            "next_day",
-            "quotes.maturity_months",
-            "quotes.yield_pct",
-            "quotes.revision",
-        )
+        .agg(F.collect_list(F.struct(*_QUOTE)).alias("quotes"))
+        .select("curve_id", F.unix_date("curve_date").alias("day"), *[f"quotes.{name}" for name in _QUOTE])
     )
 
     def fit(quoted: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_fit_year(quoted.sort_values("day"), closed, forecast_days))
+        return pd.DataFrame([_fit_curve(quoted.sort_values("day"), closed, forecast_days)])
 
-    return spread(days, "curve_id", "fit_year").groupBy("curve_id", "fit_year").applyInPandas(fit, _MODEL_SCHEMA)
+    return spread(days, "curve_id").groupBy("curve_id").applyInPandas(fit, _MODEL_SCHEMA)
 
 
-def _fit_year(quoted: pd.DataFrame, closed: np.ndarray, forecast_days: int) -> list[dict]:
-    """The model of one curve and year. It covers the days from the year's first quote to the next year's first."""
-    own = quoted[quoted["year"] == quoted["fit_year"]]
-    if own.empty:
-        return []
+def _fit_curve(quoted: pd.DataFrame, closed: np.ndarray, forecast_days: int) -> dict:
+    """The model of one curve, from its first quote to ``forecast_days`` business days after its last."""
     dates = quoted["day"].to_numpy().astype("datetime64[D]")
-    first, last = own["day"].to_numpy()[[0, -1]].astype("datetime64[D]")
-    is_final = pd.isna(own["next_day"].iloc[-1])
-    if is_final:
-        end = np.busday_offset(last, forecast_days, roll="backward", holidays=closed) + 1
-    else:
-        end = min(np.datetime64(int(own["next_day"].iloc[-1]), "D"), last + _SUSPENDED_AFTER_DAYS)
-    span = np.arange(dates[0], max(dates[-1], end))
+    span = np.arange(dates[0], np.busday_offset(dates[-1], forecast_days, roll="backward", holidays=closed) + 1)
     steps = np.union1d(span[np.is_busday(span, holidays=closed)], dates)
 
     months, columns = np.unique(np.concatenate(quoted["maturity_months"].tolist()), return_inverse=True)
@@ -113,22 +89,18 @@ def _fit_year(quoted: pd.DataFrame, closed: np.ndarray, forecast_days: int) -> l
     yields = np.full((len(steps), len(months)), np.nan)
     yields[rows, columns] = np.concatenate(quoted["yield_pct"].tolist())
     revision_variance = np.bincount(columns, np.concatenate(quoted["revision"].tolist()) ** 2) / np.bincount(columns)
-    provisional = is_final & (steps > last - _PROVISIONAL_DAYS)
+    provisional = steps > dates[-1] - _PROVISIONAL_DAYS
 
     weights = loadings(months, _DECAY_MONTHS)
     model = fit_factor_model(yields, weights, np.outer(provisional, revision_variance))
-    covered = (steps >= first) & (steps < end)
-    paths = (steps, is_final & (steps > last), model.factors, model.covariances.reshape(len(steps), -1), yields)
-    return [
-        {
-            "curve_id": own["curve_id"].iloc[0],
-            "fit_year": own["fit_year"].iloc[0],
-            "persistence": model.persistence,
-            "shock_covariance": model.shock_covariance.ravel(),
-            "maturities": list(zip(months, model.offsets, model.noise_variances, weights.tolist())),
-            "days": list(zip(*[path[covered].tolist() for path in paths])),
-        }
-    ]
+    paths = (steps, steps > dates[-1], model.factors, model.covariances.reshape(len(steps), -1), yields)
+    return {
+        "curve_id": quoted["curve_id"].iloc[0],
+        "persistence": model.persistence,
+        "shock_covariance": model.shock_covariance.ravel(),
+        "maturities": list(zip(months, model.offsets, model.noise_variances, weights.tolist())),
+        "days": list(zip(*[path.tolist() for path in paths])),
+    }
 
 
 def estimates(models: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:

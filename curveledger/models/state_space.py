@@ -4,7 +4,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ITERATIONS = 4
+# Fitting has converged when a round moves the estimates, and the widths of their bands, by less than this share of
+# those widths on average.
+_TOLERANCE = 0.004
+_MAX_ROUNDS = 1000
+_ROUNDS_PER_HALVING = 50
 
 # Where fitting starts, and what a short series falls back on: daily shocks of 5 and noise of 2 basis points.
 _PRIOR_SHOCK_VARIANCE = 0.05**2
@@ -27,56 +31,103 @@ class FactorModel(NamedTuple):
 
 
 def fit_factor_model(values: np.ndarray, loadings: np.ndarray, extra_variance: np.ndarray) -> FactorModel:
-    """Fit a matrix of days by series, NaN where missing. ``extra_variance`` is known noise on top of the learned."""
+    """Fit a matrix of days by series, NaN where missing. ``extra_variance`` is known noise on top of the learned.
+
+    The parameters are learned from the days that have a value, stepping over each gap at once. All days are then
+    smoothed with them.
+    """
+    days = np.flatnonzero(~np.isnan(values).all(axis=1))
+    learned = _learn(values[days], loadings, extra_variance[days], np.diff(days, append=days[-1] + 1))
+    trust = np.zeros(values.shape)
+    trust[days] = learned.trust
+    every_day = np.ones(len(values), int)
+    factors, covariances, _ = _smooth(values, loadings, extra_variance, every_day, learned._replace(trust=trust))
+    return FactorModel(learned.offsets, learned.noise, learned.persistence, learned.shocks, factors, covariances)
+
+
+class _Parameters(NamedTuple):
+    offsets: np.ndarray
+    noise: np.ndarray
+    persistence: np.ndarray
+    shocks: np.ndarray
+    trust: np.ndarray
+
+
+def _learn(values: np.ndarray, loadings: np.ndarray, extra_variance: np.ndarray, gaps: np.ndarray) -> _Parameters:
+    """Outlier weights can make the rounds circle, so steps are halved after each reversal and every so many rounds."""
     seen, size = ~np.isnan(values), loadings.shape[1]
-    offsets, noise = np.nanmedian(values, axis=0), np.full(len(loadings), _PRIOR_NOISE_VARIANCE)
-    prior_shocks = np.eye(size) * _PRIOR_SHOCK_VARIANCE
-    persistence, shocks, trust = np.ones(size), prior_shocks, seen.astype(float)
-    moved = np.flatnonzero(seen.any(axis=1)[:-1] & seen.any(axis=1)[1:])
-
-    for iteration in range(_ITERATIONS + 1):
-        deviations = np.nan_to_num(values - offsets)
-        precisions = trust / (noise + extra_variance)
-        factors, covariances, gains = _smooth(deviations, precisions, loadings, persistence, shocks)
-        if iteration == _ITERATIONS:
-            return FactorModel(offsets, noise, persistence, shocks, factors, covariances)
-
-        residuals = np.where(seen, deviations - factors @ loadings.T, np.nan)
-        bias = np.nanmedian(residuals, axis=0)
-        squares = np.nan_to_num(residuals - bias) ** 2
-        limit = _OUTLIER_DEVIATIONS**2 * noise
-        offsets, trust = offsets + bias, seen * limit / np.maximum(squares, limit)
-        expected = np.minimum(squares, limit) + np.einsum("mi,tij,mj->tm", loadings, covariances, loadings)
-        noise = ((seen * expected).sum(axis=0) + _PRIOR_DAYS * _PRIOR_NOISE_VARIANCE) / (seen.sum(axis=0) + _PRIOR_DAYS)
-        if len(moved):
-            before = factors[moved].T @ factors[moved] + covariances[moved].sum(axis=0)
-            after = factors[moved + 1].T @ factors[moved + 1] + covariances[moved + 1].sum(axis=0)
-            across = factors[moved].T @ factors[moved + 1] + (gains[moved] @ covariances[moved + 1]).sum(axis=0)
-            # Least squares understates persistence by about 4 / n (Kendall, 1954).
-            persistence = (across.diagonal() / before.diagonal() + 4 / len(moved)).clip(0, 1)
-            carried = persistence[:, None] * across
-            total = after - carried - carried.T + np.outer(persistence, persistence) * before
-            shocks = (total + _PRIOR_DAYS * prior_shocks) / (len(moved) + _PRIOR_DAYS)
+    noise, shocks = np.full(len(loadings), _PRIOR_NOISE_VARIANCE), np.eye(size) * _PRIOR_SHOCK_VARIANCE
+    guess = _Parameters(np.nanmedian(values, axis=0), noise, np.ones(size), shocks, seen.astype(float))
+    bands, last_move, step = np.zeros((2, *values.shape)), 0.0, 1.0
+    for number in range(_MAX_ROUNDS):
+        factors, covariances, gains = _smooth(values, loadings, extra_variance, gaps, guess)
+        fitted = guess.offsets + factors @ loadings.T
+        uncertainty = np.einsum("mi,tij,mj->tm", loadings, covariances, loadings)
+        previous, bands = bands, np.stack([fitted, np.sqrt(uncertainty + guess.noise)])
+        move = (bands - previous) / bands[1]
+        if np.abs(move).mean(axis=(1, 2)).max() < _TOLERANCE:
+            return guess
+        if number > 2 and (np.sum(move * last_move) < 0 or number % _ROUNDS_PER_HALVING == 0):
+            step /= 2
+        moved, last_move = np.flatnonzero(gaps[:-1] == 1), move
+        better = _improved(guess, values - fitted, uncertainty, factors, covariances, gains, moved)
+        guess = _Parameters(*(old + step * (new - old) for old, new in zip(guess, better)))
+    raise RuntimeError(f"The factor model did not converge in {_MAX_ROUNDS} rounds.")
+
+
+def _improved(
+    guess: _Parameters,
+    residuals: np.ndarray,
+    uncertainty: np.ndarray,
+    factors: np.ndarray,
+    covariances: np.ndarray,
+    gains: np.ndarray,
+    moved: np.ndarray,
+) -> _Parameters:
+    """The parameters that best explain the smoothed factors. ``moved`` lists the days that the very next follows."""
+    seen, bias = ~np.isnan(residuals), np.nanmedian(residuals, axis=0)
+    squares, limit = np.nan_to_num(residuals - bias) ** 2, _OUTLIER_DEVIATIONS**2 * guess.noise
+    expected = (seen * (np.minimum(squares, limit) + uncertainty)).sum(axis=0)
+    noise = (expected + _PRIOR_DAYS * _PRIOR_NOISE_VARIANCE) / (seen.sum(axis=0) + _PRIOR_DAYS)
+    guess = guess._replace(offsets=guess.offsets + bias, noise=noise, trust=seen * limit / np.maximum(squares, limit))
+
+    if not len(moved):
+        return guess
+    before = factors[moved].T @ factors[moved] + covariances[moved].sum(axis=0)
+    after = factors[moved + 1].T @ factors[moved + 1] + covariances[moved + 1].sum(axis=0)
+    across = factors[moved].T @ factors[moved + 1] + (gains[moved] @ covariances[moved + 1]).sum(axis=0)
+    # Least squares understates persistence by about 4 / n (Kendall, 1954).
+    persistence = (across.diagonal() / before.diagonal() + 4 / len(moved)).clip(0, 1)
+    carried = persistence[:, None] * across
+    total = after - carried - carried.T + np.outer(persistence, persistence) * before
+    prior = _PRIOR_DAYS * _PRIOR_SHOCK_VARIANCE * np.eye(len(persistence))
+    return guess._replace(persistence=persistence, shocks=(total + prior) / (len(moved) + _PRIOR_DAYS))
 
 
 def _smooth(
-    deviations: np.ndarray, precisions: np.ndarray, loadings: np.ndarray, persistence: np.ndarray, shocks: np.ndarray
+    values: np.ndarray, loadings: np.ndarray, extra_variance: np.ndarray, gaps: np.ndarray, guess: _Parameters
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each day's factor mean and covariance given all days, and the smoother's gains (Rauch, Tung and Striebel)."""
+    """Each day's factor mean and covariance given all days, and the smoother's gains (Rauch, Tung and Striebel).
+
+    ``gaps`` has the number of steps from each day to the next.
+    """
+    deviations, precisions = np.nan_to_num(values - guess.offsets), guess.trust / (guess.noise + extra_variance)
     information = np.einsum("tm,mi,mj->tij", precisions, loadings, loadings)
     evidence = (precisions * deviations) @ loadings
     means, covariances, predicted = np.empty_like(evidence), np.empty_like(information), np.empty_like(information)
-    identity, fade = np.eye(len(persistence)), np.outer(persistence, persistence)
+    kept, identity = guess.persistence ** gaps[:, None], np.eye(loadings.shape[1])
+    fades = np.outer(guess.persistence, guess.persistence) ** np.arange(gaps.max() + 1)[:, None, None]
+    fade, shocks = fades[gaps], guess.shocks * fades.cumsum(axis=0)[gaps - 1]
 
-    mean, covariance = np.zeros(len(persistence)), identity
+    mean, covariance = np.zeros(len(identity)), identity
     for day in range(len(means)):
         covariances[day] = np.linalg.solve(identity + covariance @ information[day], covariance)
         means[day] = mean + covariances[day] @ (evidence[day] - information[day] @ mean)
-        mean = persistence * means[day]
-        covariance = predicted[day] = fade * covariances[day] + shocks
+        mean = kept[day] * means[day]
+        covariance = predicted[day] = fade[day] * covariances[day] + shocks[day]
 
-    gains = covariances * persistence @ np.linalg.inv(predicted)
+    gains = covariances * kept[:, None] @ np.linalg.inv(predicted)
     for day in reversed(range(len(means) - 1)):
-        means[day] += gains[day] @ (means[day + 1] - persistence * means[day])
+        means[day] += gains[day] @ (means[day + 1] - kept[day] * means[day])
         covariances[day] += gains[day] @ (covariances[day + 1] - predicted[day]) @ gains[day].T
     return means, covariances, gains

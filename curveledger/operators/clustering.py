@@ -12,7 +12,7 @@ _GRID_STEP = 0.2
 _MAX_FEATURES = 3
 
 _RESTARTS = 16
-_MAX_PASSES = 50
+_MAX_PASSES = 300
 _SETTLED_SHARE = 0.002
 
 
@@ -29,7 +29,8 @@ def fit_centres(points: DataFrame, features: Sequence[str], count: int) -> tuple
     """Centres that split the points into ``count`` non-empty clusters, and the mean of each cluster.
 
     There are fewer only if there are fewer distinct points. Many starts are tried on a weighted grid summary of
-    fixed size; the best is then refined on all points until hardly any of them changes cluster.
+    fixed size; the best is then refined on all points until hardly any of them changes cluster. If that never
+    happens, it is an error.
     """
     if len(features) > _MAX_FEATURES:
         raise ValueError(f"The seeding grid holds at most {_MAX_FEATURES} features.")
@@ -42,7 +43,7 @@ def fit_centres(points: DataFrame, features: Sequence[str], count: int) -> tuple
             means = np.vstack([means, outlier])
         elif len(means) == len(centres) and moved_share <= _SETTLED_SHARE:
             return centres, means
-    return means, means
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def _assign(

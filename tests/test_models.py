@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, SERIES, VALUE_KEY
+from curveledger.models import state_space
 from curveledger.models.logistic import LogisticModel
 from curveledger.models.nowcast import dynamic_factor_nowcast
 from curveledger.models.recession import recession_probability
 from curveledger.models.regimes import FEATURES, curve_regimes
 from curveledger.models.revision_risk import revision_risk
+from curveledger.operators import clustering
 from curveledger.operators.smoothing import with_exponential_mean
 from curveledger.queries import curves, models, revisions
 from curveledger.sources.inputs import read_table
@@ -211,6 +213,37 @@ def test_the_nowcast_keeps_every_quote_of_odd_curves(spark, tables):
     assert quoted.index.is_unique and quoted.to_dict() == quotes.loc[:, quotes.columns > 0].stack().to_dict()
 
 
+def test_the_nowcast_covers_a_gap_of_years_and_a_paused_maturity(spark, tmp_path):
+    days, random = pd.bdate_range("2019-10-01", "2024-06-28").date, np.random.default_rng(0)
+    level = dict(zip(days, 3 + random.normal(0, 0.03, len(days)).cumsum()))
+    pauses = {(1, months): (date(2020, 3, 1), date(2023, 6, 1)) for months in (3.0, 24.0, 120.0, 360.0)}
+    pauses |= {(2, months): (date.max, date.max) for months in (3.0, 24.0, 120.0)}
+    pauses[2, 360.0] = date(2020, 9, 1), date(2022, 5, 1)
+    quotes = [
+        (curve, day, months, round(level[day] + months / 360, 2))
+        for (curve, months), (first, last) in pauses.items()
+        for day in days
+        if not first <= day <= last
+    ]
+    holidays = frame(spark, "market_holidays", [])
+    estimates = local(dynamic_factor_nowcast(current_history(spark, quotes), holidays, str(tmp_path), forecast_days=0))
+    assert sorted(map(tuple, estimates[VALUE_KEY].values)) == sorted((c, day, m) for c, m in pauses for day in days)
+    paused = estimates[(estimates.curve_id == 2) & (estimates.kind == "missing")]
+    assert (paused.estimate_pct - paused.curve_date.map(level) - 1).abs().max() < 0.05
+    widths = (estimates.upper_pct - estimates.lower_pct).groupby([estimates.curve_id, estimates.kind]).mean()
+    assert widths[1, "missing"] > 5 * widths[1, "quoted"]
+
+
+def test_fits_that_do_not_converge_are_errors(spark, monkeypatch):
+    monkeypatch.setattr(state_space, "_MAX_ROUNDS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        state_space.fit_factor_model(np.random.default_rng(0).random((50, 3)), np.ones((3, 1)), np.zeros((50, 3)))
+    monkeypatch.setattr(clustering, "_MAX_PASSES", 1)
+    monkeypatch.setattr(clustering, "_SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.fit_centres(frame(spark, "x double", [(0.0,), (1.0,)]), ["x"], 2)
+
+
 @pytest.mark.parametrize("decay", [0.94, 1e-30])
 def test_an_exponential_mean_follows_its_recursion_on_a_long_series(spark, decay):
     values = np.random.default_rng(0).random(8_000 if decay > 0.5 else 50)
