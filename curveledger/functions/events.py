@@ -10,6 +10,8 @@ RUNNING = "RUNNING"
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
 BLOCKED = "BLOCKED"
+RESUMED = "RESUMED"
+CORRECTED = "CORRECTED"
 UNKNOWN = "UNKNOWN"
 HEALTHY = "HEALTHY"
 ATTENTION_NEEDED = "ATTENTION NEEDED"
@@ -23,7 +25,21 @@ _FLOW_PROGRESS_FIELDS = """
     >
 """
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What the last event of this library's own updates adds to their state: sums over their files, then over their curve.
+TOTALS = {
+    "files_loaded": "bigint",
+    "failed_files": "bigint",
+    "dropped_records": "bigint",
+    "warned_dates": "bigint",
+    "current_rows": "bigint",
+    "latest_curve_date": "date",
+}
+
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# from_json keeps what it read before an error and ignores trailing text, so validity is tested on its own. In a list,
+# the text's own hash comes second only if the text is exactly one value, and no text can forge that.
+_IS_JSON = "get_json_object('[' || details || ',' || xxhash64(details) || ']', '$[1]') = string(xxhash64(details))"
 
 
 def is_event(event_type: str) -> Column:
@@ -36,16 +52,33 @@ def reported_state() -> Column:
     return _reported(UPDATE_PROGRESS, _UPDATE_PROGRESS_FIELDS).state
 
 
+def reported_progress() -> Column:
+    """A struct of the ``state``, ``error`` and ``totals`` that an update_progress event reports, each null likewise."""
+    totals = ", ".join(f"{name}: {kind}" for name, kind in TOTALS.items())
+    return F.struct(
+        reported_state().alias("state"),
+        F.get_json_object("details", "$.error").alias("error"),
+        _reported(UPDATE_PROGRESS, f"totals: struct<{totals}>").totals.alias("totals"),
+    )
+
+
 def reported_flow() -> Column:
     """The ``metrics`` and ``data_quality`` that a flow_progress event reports; null likewise."""
     return _reported(FLOW_PROGRESS, _FLOW_PROGRESS_FIELDS)
 
 
+def state_sql() -> str:
+    """``reported_state`` as SQL text, for rows that are known to be update_progress events."""
+    return f"({_parsed(UPDATE_PROGRESS, _UPDATE_PROGRESS_FIELDS)}).state"
+
+
 def _reported(event_type: str, fields: str) -> Column:
-    # from_json keeps what it read before an error and ignores trailing text, so validity is tested on its own.
-    is_json = F.json_array_length(F.concat(F.lit("["), "details", F.lit("]"))) == 1
-    parsed = F.from_json("details", f"{event_type} struct<{fields}>", _STRICT_JSON)
-    return F.when(is_event(event_type) & is_json, parsed[event_type])
+    return F.when(is_event(event_type), F.expr(_parsed(event_type, fields)))
+
+
+def _parsed(event_type: str, fields: str) -> str:
+    body = f"from_json(details, '{event_type} struct<{fields}>', {_STRICT_JSON}).{event_type}"
+    return f"CASE WHEN {_IS_JSON} THEN {body} END"
 
 
 def failed_total(rule_results: Column) -> Column:
@@ -78,16 +111,16 @@ def flow_event(flow: str, rows_written: Column, rule_counts: Column | None = Non
     return _event(FLOW_PROGRESS, flow, F.struct(F.struct(*progress).alias(FLOW_PROGRESS)))
 
 
-def state_event(state: Column, error: Column | None = None) -> Column:
-    """An event with an update's state and, unless null, what went wrong."""
-    progress = F.struct(state.alias("state")).alias(UPDATE_PROGRESS)
+def state_event(state: Column, error: Column | None = None, totals: Column | None = None) -> Column:
+    """An event with an update's state and, unless null, what went wrong and a struct of its ``TOTALS``."""
+    progress = F.struct(state.alias("state"), F.lit(totals).alias("totals")).alias(UPDATE_PROGRESS)
     return _event(UPDATE_PROGRESS, None, F.struct(progress, F.lit(error).cast("string").alias("error")))
 
 
-def final_event(broken_rules: Column) -> Column:
+def final_event(broken_rules: Column, totals: Column | None = None) -> Column:
     """The event that ends an update: failed, naming the rules, if it broke any fail rule."""
     error = F.when(F.size(broken_rules) > 0, F.concat(F.lit("broken rules: "), F.array_join(broken_rules, ", ")))
-    return state_event(state_after(broken_rules), error)
+    return state_event(state_after(broken_rules), error, totals)
 
 
 def _event(event_type: str, flow: str | None, details: Column) -> Column:
