@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import MAX_AGE_DAYS
 from curveledger.functions.events import FAILED
-from curveledger.jobs.daily import open_ledger, report_on, run_daily_job
-from curveledger.jobs.ingest import ingest
+from curveledger.jobs import scheduled
+from curveledger.jobs.daily import open_ledger, report_on, reports_folder, run_daily_job
 from curveledger.plans.runs import latest_updates
 from curveledger.queries import catalog
 from curveledger.session import build_session
@@ -21,33 +22,72 @@ from curveledger.sources.tables import empty
 
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Validate each run's payloads and write them to the landing folder."""
-    job_runs, feed_files = (read_table(spark, options.inputs, name) for name in ("job_runs", "feed_files"))
-    runs = ingest(job_runs, feed_files, open_ledger(spark, options.root).landing.folder).runs
-    return int(bool(_print_counts(runs, "outcome") - {"complete"}))
+    ledger, runs = open_ledger(spark, options.root), _job_runs(spark, options)
+    feed_files = read_table(spark, options.inputs, "feed_files")
+    if options.run_id is None:
+        ingested = ledger.ingest(runs, feed_files)
+    else:
+        ingested = scheduled.ingest_runs(ledger, runs, feed_files.where(F.col("run_id") == options.run_id))
+    print(f"payloads superseded by a later fetch: {ingested.superseded.count()}")
+    return int(bool(_print_counts(ingested.runs, "outcome") - {"complete"}))
 
 
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take the new landing files through every layer."""
-    ledger = open_ledger(spark, options.root)
-    ledger.refresh(options.today, options.max_age_days, expected_curves=_job_runs(spark, options))
+    ledger, runs = open_ledger(spark, options.root, namespace=options.namespace), _job_runs(spark, options)
+    if options.run_id is None:
+        ledger.refresh(options.today, options.max_age_days, expected_curves=runs)
+    else:
+        scheduled.refresh_runs(ledger, runs, options.max_age_days)
     return int(FAILED in _print_counts(latest_updates(ledger.events.read_latest()), "state"))
 
 
 def run_report(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Store every curve's run report, also after a failed refresh."""
-    _print_counts(report_on(options.root, _job_runs(spark, options), options.environment, options.pages), "status")
+    """Store the run reports, also after a failed ingest or refresh."""
+    runs = _job_runs(spark, options)
+    if options.run_id is None or options.update_id is not None:
+        reports = report_on(options.root, runs, options.environment, options.pages, options.update_id)
+    else:
+        ledger, folder = open_ledger(spark, options.root), reports_folder(options.root)
+        reports = scheduled.report_runs(ledger, runs, options.environment, folder, options.pages)
+    _print_counts(reports, "status")
     return 0
 
 
 def run_daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest, refresh and report, in that order."""
-    job_runs, feed_files = (read_table(spark, options.inputs, name) for name in ("job_runs", "feed_files"))
-    summary = run_daily_job(
-        job_runs, feed_files, options.root, options.today, options.environment, options.max_age_days, options.pages
-    )
+    runs, feed_files = _job_runs(spark, options), read_table(spark, options.inputs, "feed_files")
+    shared = {name: getattr(options, name) for name in ("environment", "max_age_days", "pages")}
+    if options.run_id is None:
+        summary = run_daily_job(runs, feed_files, options.root, options.today, namespace=options.namespace, **shared)
+    else:
+        ledger, own = open_ledger(spark, options.root, namespace=options.namespace), F.col("run_id") == options.run_id
+        folder = reports_folder(options.root)
+        summary = scheduled.run_tasks(ledger, runs, feed_files.where(own), reports_folder=folder, **shared)
     return int(FAILED in _print_counts(summary, "state"))
 
 
+def run_rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Replace every layer with what the raw table gives under today's rules."""
+    ledger = open_ledger(spark, options.root, namespace=options.namespace)
+    ledger.rebuild(options.today, options.max_age_days)
+    return int(FAILED in _print_counts(latest_updates(ledger.events.read_latest()), "state"))
+
+
+def run_compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Shrink the observation log to the rows that a late file could still need."""
+    history = open_ledger(spark, options.root).history
+    history.compact(options.horizon)
+    print(f"batches up to {history.log.superseded_through()} of {history.log.path} are no longer read")
+    return 0
+
+
+def run_name(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Give the stored layers SQL names in the session's catalog."""
+    open_ledger(spark, options.root).name_layers(options.namespace)
+    return 0
+
+
 def run_query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a named query, and write its result or show its first rows."""
     result = catalog()[options.name](spark, options.inputs)
@@ -59,7 +99,10 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _job_runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_table(spark, options.inputs, "job_runs") if options.inputs else empty(spark, SCHEMAS["job_runs"])
+    runs = read_table(spark, options.inputs, "job_runs") if options.inputs else empty(spark, SCHEMAS["job_runs"])
+    if options.run_id is not None and (runs := runs.where(F.col("run_id") == options.run_id)).isEmpty():
+        raise SystemExit(f"The job runs under --inputs have no run {options.run_id}.")
+    return runs
 
 
 def _print_counts(rows: DataFrame, verdict: str) -> set[str]:
@@ -71,14 +114,16 @@ def _print_counts(rows: DataFrame, verdict: str) -> set[str]:
 
 
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    """The chosen command, as ``run``, and its options."""
-    inputs, runs, root, freshness, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    """The chosen command, as ``run``, and its options. Arguments that a scheduler adds are noted and ignored."""
+    inputs, runs, root, scope, freshness, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     inputs.add_argument("--inputs", required=True, help="folder with the input tables, each as <name>.parquet")
     runs.add_argument("--inputs", help="folder with job_runs.parquet, so that curves without any file are checked too")
     root.add_argument("--root", required=True, help="folder for the landing files, tables and reports")
+    scope.add_argument("--run-id", type=int, help="handle this job run alone, judging freshness on its own day")
     today = datetime.now(timezone.utc).date()
     freshness.add_argument("--today", type=date.fromisoformat, default=today, help="date for the freshness rule")
     freshness.add_argument("--max-age-days", type=int, default=MAX_AGE_DAYS, help="age at which a curve is still fresh")
+    freshness.add_argument("--namespace", help="SQL namespace in which to keep the names of the layers up to date")
     reporting.add_argument("--environment", default="dev", help="label for the reports")
     reporting.add_argument("--pages", action="store_true", help="also write each report as an HTML page")
 
@@ -87,21 +132,30 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True)
 
     def add_command(name: str, run: Callable, *shared: argparse.ArgumentParser, **more) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared, **more)
+        about = {"help": run.__doc__, "description": run.__doc__}
+        command = commands.add_parser(name, parents=shared, allow_abbrev=False, **about, **more)
         command.set_defaults(run=run)
         return command
 
-    add_command("ingest", run_ingest, inputs, root)
-    add_command("refresh", run_refresh, runs, root, freshness)
-    add_command("report", run_report, runs, root, reporting)
-    add_command("daily", run_daily, inputs, root, freshness, reporting)
+    add_command("ingest", run_ingest, inputs, root, scope)
+    add_command("refresh", run_refresh, runs, root, scope, freshness)
+    report = add_command("report", run_report, runs, root, scope, reporting)
+    report.add_argument("--update-id", help="report on this update instead of the latest")
+    add_command("daily", run_daily, inputs, root, scope, freshness, reporting)
+    add_command("rebuild", run_rebuild, root, freshness)
+    compact = add_command("compact", run_compact, root)
+    compact.add_argument("--horizon", type=datetime.fromisoformat, help="oldest file time that is still expected")
+    add_command("name", run_name, root).add_argument("--namespace", required=True, help="SQL namespace for the names")
 
     queries = catalog()
     listing = "\n".join(f"{name}: {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
     query = add_command("query", run_query, inputs, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("name", choices=sorted(queries), metavar="name", help="one of the queries below")
     query.add_argument("--output", help="new folder to write the result to, as Parquet")
-    return parser.parse_args(arguments)
+    options, unknown = parser.parse_known_args(arguments)
+    if unknown:
+        print(f"ignoring unknown arguments: {' '.join(unknown)}", file=sys.stderr)
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

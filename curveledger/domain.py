@@ -21,12 +21,17 @@ MAX_YIELD_PCT = 25
 # A curve is stale when its latest date is older than this.
 MAX_AGE_DAYS = 7
 
-# The quality rules of each layer: name, predicate, and what a violation does.
-OBSERVATION_RULES = (
-    Rule("valid_curve_date", "curve_date IS NOT NULL", Action.FAIL),
-    Rule("known_maturity", "maturity_months IS NOT NULL", Action.FAIL),
-    Rule("yield_in_range", f"yield_pct BETWEEN {MIN_YIELD_PCT} AND {MAX_YIELD_PCT}", Action.DROP),
-)
+
+def observation_rules(min_yield_pct: float = MIN_YIELD_PCT, max_yield_pct: float = MAX_YIELD_PCT) -> tuple[Rule, ...]:
+    """The rules on a single observation: name, predicate, and what a violation does."""
+    return (
+        Rule("valid_curve_date", "curve_date IS NOT NULL", Action.FAIL),
+        Rule("known_maturity", "maturity_months IS NOT NULL", Action.FAIL),
+        Rule("yield_in_range", f"yield_pct BETWEEN {min_yield_pct} AND {max_yield_pct}", Action.DROP),
+    )
+
+
+OBSERVATION_RULES = observation_rules()
 METRIC_RULES = (Rule("has_10y_and_2y", "y_10y IS NOT NULL AND y_2y IS NOT NULL", Action.WARN),)
 
 

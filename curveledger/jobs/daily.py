@@ -1,23 +1,24 @@
 """The daily job: ingest, refresh and report, which share data only through files and tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import MAX_AGE_DAYS, METRIC_RULES
-from curveledger.functions.events import failed_total
-from curveledger.jobs.ingest import ingest
+from curveledger.domain import MAX_AGE_DAYS, OBSERVATION_RULES
 from curveledger.jobs.refresh import Ledger
-from curveledger.jobs.report import report
-from curveledger.operators.joins import totals_side_by_side
+from curveledger.jobs.report import build_reports, file_reports, report
+from curveledger.operators.expectations import Rule
 
 _COUNTS = ["files_landed", "failed_files", "dropped_records", "warned_dates", "current_rows"]
 
 
-def open_ledger(spark: SparkSession, root: str) -> Ledger:
+def open_ledger(
+    spark: SparkSession, root: str, rules: Sequence[Rule] = OBSERVATION_RULES, namespace: str | None = None
+) -> Ledger:
     """The tables and landing folder of the deployment at ``root``."""
-    return Ledger(spark, f"{root}/tables", f"{root}/landing")
+    return Ledger(spark, f"{root}/tables", f"{root}/landing", rules, namespace)
 
 
 def reports_folder(root: str) -> str:
@@ -25,11 +26,19 @@ def reports_folder(root: str) -> str:
     return f"{root}/reports"
 
 
-def report_on(root: str, job_runs: DataFrame, environment: str, pages: bool = False) -> DataFrame:
-    """Report on the latest update of the deployment at ``root``. The log's newest batch holds it for every curve."""
-    ledger = open_ledger(job_runs.sparkSession, root)
-    events, history = ledger.events.read_latest(), ledger.history.versions.read()
-    return report(events, history, job_runs, environment, reports_folder(root), pages)
+def report_on(
+    root: str, job_runs: DataFrame, environment: str, pages: bool = False, update_id: str | None = None
+) -> DataFrame:
+    """Report on each curve's latest update in the deployment at ``root``, or on the update ``update_id``.
+
+    A report on a given update is filed under the runs but does not become the latest.
+    """
+    ledger, folder = open_ledger(job_runs.sparkSession, root), reports_folder(root)
+    if update_id is None:
+        return report(ledger.updates.recent_events(), ledger.current.read(), job_runs, environment, folder, pages)
+    events = ledger.events.read().where(F.col("origin.update_id") == update_id)
+    reports = build_reports(events, ledger.current.read(), job_runs)
+    return file_reports(reports.where("update_id IS NOT NULL"), environment, folder)
 
 
 def run_daily_job(
@@ -40,40 +49,31 @@ def run_daily_job(
     environment: str,
     max_age_days: int = MAX_AGE_DAYS,
     pages: bool = False,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Run the three tasks in order and return a summary for each curve in ``job_runs``.
+    """Run the three tasks in order, as one update, and return a summary for each curve in ``job_runs``.
 
     The report is stored even if an earlier task raises, which is when it is needed most. Running the job again adds
-    no raw rows and no versions.
+    no raw rows and no versions, and judges the same files again.
     """
-    ledger = open_ledger(job_runs.sparkSession, root)
+    ledger = open_ledger(job_runs.sparkSession, root, namespace=namespace)
+    previous = ledger.updates.current_id()
     try:
-        landed = ingest(job_runs, feed_files, ledger.landing.folder).files
-        ledger.refresh(today, max_age_days, expected_curves=job_runs)
+        landed = ledger.ingest(job_runs, feed_files).files
+        ledger.refresh(today, max_age_days, own_files=landed)
     finally:
-        reports = report_on(root, job_runs, environment, pages)
-    return _summary(reports, landed, ledger)
-
-
-def _summary(reports: DataFrame, landed: DataFrame, ledger: Ledger) -> DataFrame:
-    def is_warning(result: Column) -> Column:
-        return result.rule_name.isin([rule.name for rule in METRIC_RULES])
-
-    warned = failed_total(F.filter("rule_results", is_warning)).alias("warned_dates")
-    outcomes = reports.select("curve_id", "run_id", warned, "latest_curve_date", "state", "status")
-    counts = totals_side_by_side(
-        ["curve_id"],
-        landed.selectExpr("curve_id", "1 AS files_landed"),
-        ledger.file_verdicts.read().selectExpr(
-            "curve_id",
-            "IF(fatal_rows > 0, 1, 0) AS failed_files",
-            "IF(fatal_rows > 0, 0, input_rows - accepted_rows) AS dropped_records",
-        ),
-        ledger.health.read().selectExpr("curve_id", "row_count AS current_rows"),
-    )
+        # If not even the start could be logged, a report would show the previous update.
+        if ledger.updates.current_id() != previous:
+            reports = report_on(root, job_runs, environment, pages)
+    return _summary(reports, landed)
+
+
+def _summary(reports: DataFrame, landed: DataFrame) -> DataFrame:
+    """The counts come from the same event as the state, so the two cannot disagree."""
     return (
-        outcomes.where("run_id IS NOT NULL")
-        .join(counts, "curve_id", "left")
+        reports.where("run_id IS NOT NULL")
+        .select("curve_id", "totals.*", "state", "status")
+        .join(landed.groupBy("curve_id").agg(F.count("*").alias("files_landed")), "curve_id", "left")
         .fillna(0, _COUNTS)
         .select("curve_id", *_COUNTS, "latest_curve_date", "state", "status")
     )

@@ -8,10 +8,10 @@ from curveledger.functions.headers import maturity_header
 from curveledger.plans import feeds
 from curveledger.plans.current import current_yields
 from curveledger.session import materialize, spread
-from curveledger.sources.text_files import read_csv_files, write_files
+from curveledger.sources.text_files import list_csv_files, with_payloads, write_files
 
 _FILE = ["curve_id", "file_year"]
-_FILE_PATH = r"/curve_(-?\d+)/yields_(-?\d+)\.csv\z"
+_FILE_PATH = r"\Acurve_(-?\d+)/yields_(-?\d+)\.csv\z"
 
 
 def export_years(history: DataFrame, run_folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def export_years(history: DataFrame, run_folder: str) -> DataFrame:
 def read_export(spark: SparkSession, run_folder: str) -> DataFrame:
     """Every filled yield cell of the exported files, with its place in the file."""
     return (
-        feeds.cells(_exported_files(spark, run_folder))
+        feeds.cells(with_payloads(_exported_files(spark, run_folder), run_folder, "path"))
         .where("column_number > 1 AND cell != ''")
         .select(
             *_FILE,
@@ -71,9 +71,9 @@ def _payloads(history: DataFrame) -> DataFrame:
 
 
 def _exported_files(spark: SparkSession, run_folder: str) -> DataFrame:
-    files = read_csv_files(spark, run_folder).where(F.col("path").rlike(_FILE_PATH))
+    files = list_csv_files(spark, run_folder).where(F.col("path").rlike(_FILE_PATH))
     return files.select(
         F.regexp_extract("path", _FILE_PATH, 1).try_cast("bigint").alias("curve_id"),
         F.regexp_extract("path", _FILE_PATH, 2).try_cast("int").alias("file_year"),
-        "payload",
+        "path",
     )

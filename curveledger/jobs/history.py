@@ -18,7 +18,7 @@ from curveledger.plans.observations import (
 )
 from curveledger.session import materialize
 from curveledger.sources.inputs import SCHEMAS
-from curveledger.sources.layouts import BY_DATE_AND_MATURITY
+from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import Table, store
 
 _CONFIRMED_SCHEMA = "curve_id bigint, curve_date date, maturity_months double, yield_pct double, confirmed_at timestamp"
@@ -27,18 +27,20 @@ _ONE_OPEN_VERSION = Rule("one_open_version", "open_versions = 1", Action.FAIL)
 
 def history_table(spark: SparkSession, folder: str) -> Table:
     """The version history in ``folder``."""
-    return Table(spark, f"{folder}/history", SCHEMAS["yield_history"], BY_DATE_AND_MATURITY)
+    layout = CurveBuckets.of(spark, folder).by_date_and_maturity
+    return Table(spark, f"{folder}/history", SCHEMAS["yield_history"], layout)
 
 
 def confirmed_table(spark: SparkSession, folder: str) -> Table:
     """The table in ``folder`` with one yield per value and the time of the file that last confirmed it."""
-    return Table(spark, f"{folder}/confirmed", _CONFIRMED_SCHEMA, BY_DATE_AND_MATURITY)
+    return Table(spark, f"{folder}/confirmed", _CONFIRMED_SCHEMA, CurveBuckets.of(spark, folder).by_date_and_maturity)
 
 
 def rebuild_from_raw(raw: DataFrame, folder: str) -> DataFrame:
     """Replace ``history`` and ``current`` with what the whole raw table gives, as after a change of logic.
 
-    ``file_verdicts`` reports the files that failed and counts the cells that were dropped.
+    ``file_verdicts`` reports the files that failed and counts the cells that were dropped. This is for a history on
+    its own; a whole deployment has ``Ledger.rebuild``.
     """
     observations = to_observations(raw)
     verdicts = store(file_verdicts(observations), f"{folder}/file_verdicts")
@@ -51,7 +53,7 @@ def rebuild_from_raw(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def merge_deliveries(history: Table, observations: DataFrame, merge_id: str) -> None:
-    """Merge the valid observations into a stored history, rewriting only the years they touch.
+    """Merge the valid observations into a stored history, rewriting only the years and buckets they touch.
 
     Retry an interrupted merge with the same ``merge_id``.
     """
@@ -63,10 +65,10 @@ def merge_deliveries(history: Table, observations: DataFrame, merge_id: str) ->
 def upsert_deliveries(confirmed: Table, observations: DataFrame, upsert_id: str) -> DataFrame:
     """Let the newest delivery of each value replace an older stored one, and return what happened to every value."""
     candidates = latest_deliveries(observations)
-    years = confirmed.layout.touched_by(valid_observations(observations))
-    touched = confirmed.rewrite(upsert_id, years, lambda stored: plans.upserted_values(stored, candidates))
-    other_years = confirmed.read(set(confirmed.partitions()).difference(years))
-    return touched.unionByName(plans.upserted_values(other_years, candidates.limit(0)))
+    folders = confirmed.layout.touched_by(valid_observations(observations))
+    touched = confirmed.rewrite(upsert_id, folders, lambda stored: plans.upserted_values(stored, candidates))
+    others = confirmed.read(set(confirmed.partitions()).difference(folders))
+    return touched.unionByName(plans.upserted_values(others, candidates.limit(0)))
 
 
 def repair(damaged: DataFrame, target: Table) -> None:

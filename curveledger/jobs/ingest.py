@@ -1,5 +1,6 @@
 """The ingest task: fetched payloads to the landing folder."""
 
+import warnings
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -8,48 +9,71 @@ from pyspark.sql import functions as F
 from curveledger.functions.csv_text import is_feed_payload
 from curveledger.functions.instants import utc_date
 from curveledger.operators.timeline import before
+from curveledger.session import materialize
 from curveledger.sources.landing import Landing
 
 
 class Ingested(NamedTuple):
-    """What an ingest did: a row per job run, and a row per file written."""
+    """What an ingest did: a row per job run, per file written, and per payload that a later fetch superseded."""
 
     runs: DataFrame
     files: DataFrame
+    superseded: DataFrame
 
 
-def last_fetches(feed_files: DataFrame, *same: str) -> DataFrame:
-    """Of the rows that are equal in the ``same`` columns, the one fetched last."""
-    newest_first = Window.partitionBy(*same).orderBy(F.desc("file_modified_at"), F.desc("file_id"))
-    return feed_files.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+def _with_superseded(fetches: DataFrame, *same: str) -> DataFrame:
+    """Mark as ``superseded`` all but the last fetched of the rows that are equal in the ``same`` columns."""
+    fetch = F.struct("file_modified_at", "file_id")
+    last = fetches.groupBy(*same).agg(F.max(fetch).alias("last"))
+    return fetches.join(last, list(same)).withColumn("superseded", fetch != F.col("last")).drop("last")
+
+
+def _without_payloads(feed_files: DataFrame) -> DataFrame:
+    """The files with ``is_valid`` in place of their payload, so that choosing among them shuffles no text."""
+    flagged = feed_files.withColumn("is_valid", is_feed_payload(F.col("payload")))
+    return materialize(flagged.drop("payload"), "fetches")
+
+
+def superseded_payloads(feed_files: DataFrame) -> DataFrame:
+    """The valid payloads whose landing path a later fetch also has, without their text."""
+    valid = _without_payloads(feed_files).where("is_valid")
+    return materialize(_with_superseded(valid, "curve_id", "run_id", "file_year").where("superseded"), "superseded")
 
 
 def landable(feed_files: DataFrame) -> DataFrame:
-    """The valid payloads, one per landing path."""
-    return last_fetches(feed_files.where(is_feed_payload(F.col("payload"))), "curve_id", "run_id", "file_year")
+    """The valid payloads, one per landing path. A warning says how many ``superseded_payloads`` there are."""
+    valid, superseded = feed_files.where(is_feed_payload(F.col("payload"))), superseded_payloads(feed_files)
+    if not (count := superseded.count()):
+        return valid
+    warnings.warn(f"{count} payload(s) are not landed, because a later fetch has the same path.", stacklevel=2)
+    return valid.join(superseded, "file_id", "left_anti")
 
 
 def ingest(job_runs: DataFrame, feed_files: DataFrame, landing_folder: str) -> Ingested:
     """Land the years that each run wants, from its ``start_year`` to the year it started in.
 
     A run stops at its first 'missing' or 'invalid' year and leaves the earlier ones in place, so an error page never
-    reaches the raw table. Runs do not affect each other, and running again leaves the same files.
+    reaches the raw table. Of several payloads for a year, the one fetched last counts. Runs do not affect each other,
+    and running again leaves the same files.
     """
     last_year = F.year(utc_date("started_at"))
     runs = job_runs.select(
         "run_id", "curve_id", F.coalesce("start_year", last_year).alias("first_year"), last_year.alias("last_year")
     )
-    wanted = feed_files.join(runs.drop("curve_id"), "run_id").where("file_year BETWEEN first_year AND last_year")
+    fetches = _without_payloads(feed_files).join(runs.drop("curve_id"), "run_id")
+    wanted = _with_superseded(fetches.where("file_year BETWEEN first_year AND last_year"), "run_id", "file_year")
 
     # A run reaches a year only if every year before it was there and valid.
     by_year = Window.partitionBy("run_id").orderBy("file_year")
     reached = (
-        last_fetches(wanted, "run_id", "file_year")
-        .withColumn("valid_before", F.count_if(is_feed_payload(F.col("payload"))).over(before(by_year)))
+        wanted.where("NOT superseded")
+        .withColumn("valid_before", F.count_if("is_valid").over(before(by_year)))
         .where("first_year + valid_before = file_year")
     )
-    receipts = Landing(job_runs.sparkSession, landing_folder).write(reached.select(feed_files.columns))
-    return Ingested(_outcomes(runs, receipts), receipts.where("bytes_written IS NOT NULL"))
+    payloads = feed_files.join(materialize(reached.select("file_id"), "reached-files"), "file_id", "left_semi")
+    receipts = Landing(job_runs.sparkSession, landing_folder).write(payloads)
+    superseded = wanted.where("superseded").select("run_id", "file_year", "file_id")
+    return Ingested(_outcomes(runs, receipts), receipts.where("bytes_written IS NOT NULL"), superseded)
 
 
 def _outcomes(runs: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -1,148 +1,242 @@
 """The refresh task: new landing files through every layer, with quality rules and an event log.
 
     landing -> raw -> observations -> history -> current
-                                              -> curve days -> metrics, health
+                                              -> curve days -> metrics
+                                                            -> curve totals -> health
 """
 
+from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import CURVE_DAY, KEY_YIELDS, MAX_AGE_DAYS, METRIC_RULES, OBSERVATION_RULES, health_rules
-from curveledger.functions.events import FAILED, RUNNING, final_event, flow_event, state_event
-from curveledger.operators.expectations import combine_tallies, tally
+from curveledger.domain import CURVE_DAY, FILE, KEY_YIELDS, MAX_AGE_DAYS, METRIC_RULES, OBSERVATION_RULES, health_rules
+from curveledger.functions.events import TOTALS, failed_total, final_event, flow_event
+from curveledger.jobs.ingest import Ingested, ingest
+from curveledger.jobs.updates import UpdateLog
+from curveledger.operators.expectations import RULE_COUNTS_TYPE, Rule, combine_tallies, tally
 from curveledger.operators.joins import side_by_side, totals_side_by_side
 from curveledger.plans import observations as typed
 from curveledger.plans.current import CURRENT_SCHEMA, current_rows
 from curveledger.plans.health import CURVE_DAYS_SCHEMA, HEALTH_SCHEMA, curve_days, table_health, with_health_verdicts
 from curveledger.plans.metrics import METRICS_SCHEMA, indicators
 from curveledger.session import concurrently
-from curveledger.sources.event_log import event_log, log_events
+from curveledger.sources.event_log import event_log
 from curveledger.sources.inputs import SCHEMAS
-from curveledger.sources.layouts import BY_CURVE, BY_DATE, BY_DATE_AS_READ
+from curveledger.sources.layouts import CurveBuckets, buckets_of, in_buckets, onwards_from
 from curveledger.sources.tables import BatchLog, Table, empty
 from curveledger.streaming.history import HistoryStore
 from curveledger.streaming.raw_ingest import RawIngest
+from curveledger.views import name_tables
+
+_CURVE_TOTALS_SCHEMA = (
+    f"curve_id bigint, row_count bigint, curve_date date, duplicate_keys bigint, metric_rules {RULE_COUNTS_TYPE}"
+)
+
+
+class Changes(NamedTuple):
+    """The raw ``batches`` that an update took in, and the ``folders`` of years and buckets that they touched."""
+
+    batches: list[int]
+    folders: set[int]
 
 
 class Ledger(RawIngest):
     """All tables of one deployment, in one folder.
 
     Each batch of files is taken as far as the history. The tables derived from it are refreshed once per update, and
-    only in the years that changed. Metrics and health need every year, so they are computed from ``curve_days``,
-    which has one row per curve and date.
+    only in the buckets that changed. Health is judged from ``curve_totals``, which has one row per curve, so an
+    update without files reads no table that has a row per date. With a ``namespace``, every update also renews the
+    layers' SQL names there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing_folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        landing_folder: str,
+        rules: Sequence[Rule] = OBSERVATION_RULES,
+        namespace: str | None = None,
+    ):
         super().__init__(spark, folder, landing_folder)
+        self.rules, self.namespace, self.buckets = rules, namespace, CurveBuckets.of(spark, folder)
         self.file_verdicts = BatchLog(spark, f"{folder}/file_verdicts", typed.FILE_VERDICT_SCHEMA)
         self.history = HistoryStore(spark, folder)
-        self.current = Table(spark, f"{folder}/current", CURRENT_SCHEMA, BY_DATE_AS_READ)
-        self.curve_days = Table(spark, f"{folder}/curve_days", CURVE_DAYS_SCHEMA, BY_DATE)
-        self.metrics = Table(spark, f"{folder}/metrics", METRICS_SCHEMA, BY_DATE)
-        self.health = Table(spark, f"{folder}/health", HEALTH_SCHEMA, BY_CURVE)
+        self.current = Table(spark, f"{folder}/current", CURRENT_SCHEMA, self.buckets.as_read)
+        self.curve_days = Table(spark, f"{folder}/curve_days", CURVE_DAYS_SCHEMA, self.buckets.by_date)
+        self.metrics = Table(spark, f"{folder}/metrics", METRICS_SCHEMA, self.buckets.by_date)
+        self.curve_totals = Table(spark, f"{folder}/curve_totals", _CURVE_TOTALS_SCHEMA, self.buckets.by_curve)
+        self.health = Table(spark, f"{folder}/health", HEALTH_SCHEMA, self.buckets.by_curve)
         self.events = event_log(spark, f"{folder}/events")
-
-    def refresh(self, today: date, max_age_days: int = MAX_AGE_DAYS, expected_curves: DataFrame | None = None) -> None:
+        self.updates = UpdateLog(self.events, self._renew_names)
+        self._absorbed = set()
+
+    def ingest(self, job_runs: DataFrame, feed_files: DataFrame) -> Ingested:
+        """Begin an update by landing the runs' files. The next ``refresh`` completes it; an error fails it."""
+        self.updates.begin(self.known_curves(job_runs), awaits_refresh=True)
+        with self.updates.failing(self.updates.current(), "ingest"):
+            return ingest(job_runs, feed_files, self.landing.folder)
+
+    def refresh(
+        self,
+        today: date,
+        max_age_days: int = MAX_AGE_DAYS,
+        expected_curves: DataFrame | None = None,
+        own_files: DataFrame | None = None,
+    ) -> None:
         """Run one update of every curve: load the new files, check health, and log what happened.
 
-        A curve's update fails if one of its files breaks a fail rule or if it is unhealthy; other curves go on. An
-        error that stops the whole refresh is logged for every known curve and raised again. A refresh that is killed
-        stays 'RUNNING', so a report never mistakes the update before it for the latest.
+        A curve's update fails if it is unhealthy, or if one of its files breaks a fail rule; other curves go on. Its
+        files are the new ones and any ``own_files`` that were loaded before, so repeating a job repeats its verdict.
+        An error that stops the whole refresh is logged for every known curve and raised again.
         """
-        progress = self.events.latest_note()
-        update, reported_batch = progress.get("update", -1) + 1, progress.get("reported_batch", -1)
-        curves = self.events.read_latest().select("curve_id")
-        if expected_curves is not None:
-            curves = curves.union(expected_curves.select("curve_id"))
-        self._log(update, curves.distinct(), [state_event(F.lit(RUNNING))], reported_batch)
-        try:
-            self.load_new_files()
-            # These include the batches of an earlier update that stopped before it could report them.
-            batches = [batch for batch in self.raw.batches() if batch > reported_batch]
-            years = {year for batch in batches for year in self.history.log.partitions(batch)}
-            all_curves = curves.union(self.raw.read(batches).select("curve_id"))
-            self._refresh_current(years)
-            concurrently(
-                self.spark,
-                lambda: self._refresh_metrics(years),
-                lambda: self._check_health(all_curves, today, max_age_days),
-            )
-            figures = self._figures(batches, years, max_age_days)
-            self._log(update, figures, _update_events(), max(batches, default=reported_batch))
-        except Exception as error:
-            self._log(update, curves.distinct(), [state_event(F.lit(FAILED), F.lit(str(error)))], reported_batch)
-            raise
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        raw = self.raw.read([batch_id])
+        if self.updates.progress("rebuilding"):
+            self.rebuild(today, max_age_days, expected_curves)
+        if not self.updates.progress("awaits_refresh"):
+            self.updates.begin(self.known_curves(expected_curves))
+        with self.updates.failing(curves := self.updates.current(), "refresh"):
+            changes = self.advance(self.new_files(), self.known_curves(expected_curves, curves), today, max_age_days)
+            verdicts = self.file_verdicts.read(changes.batches)
+            if own_files is not None and self.updates.progress("reported_batch", -1) >= 0:
+                judged = own_files.select(*FILE).union(verdicts.select(*FILE))
+                verdicts = self.file_verdicts.read().join(judged, FILE, "left_semi")
+            self._finish(changes, verdicts, max_age_days)
+
+    def rebuild(self, today: date, max_age_days: int = MAX_AGE_DAYS, expected_curves: DataFrame | None = None) -> None:
+        """Replace everything that derives from the raw table, as after a change of ``rules``, in one logged update.
+
+        The raw table is only read. If the rebuild stops, the next rebuild or refresh does it again.
+        """
+        self.updates.begin(self.known_curves(expected_curves), rebuilding=True)
+        with self.updates.failing(curves := self.updates.current(), "rebuild"):
+            batches, raw = self.raw.batches(), self.raw.read()
+            observations, through = self._observations(raw), max(batches, default=-1)
+            self.file_verdicts.supersede(through, typed.file_verdicts(observations, self.rules))
+            verdicts = self.file_verdicts.read()
+            self.history.replace(through, typed.publishable(observations, verdicts, self.rules))
+            self.derive(None, self.known_curves(raw, curves), today, max_age_days)
+            self._finish(Changes(batches, set(self.history.versions.partitions())), verdicts, max_age_days)
+
+    def advance(self, files: DataFrame, curves: DataFrame, today: date, max_age_days: int) -> Changes:
+        """Take some ``new_files`` through every layer, with whatever an update that stopped has left unreported."""
+        self.load_new_files(files=files)
+        batches = self._unreported_batches()
+        self.absorb(max(batches, default=-1))
+        touched = {folder for batch in batches for folder in self.history.log.partitions(batch)}
+        self.derive(touched, self.known_curves(self.raw.read(batches), curves), today, max_age_days)
+        return Changes(batches, touched)
+
+    def absorb(self, raw_batch: int) -> None:
+        """Judge the files of the unreported batches up to ``raw_batch``, and merge them into the history."""
+        for batch in sorted(set(self._unreported_batches()).intersection(range(raw_batch + 1)) - self._absorbed):
+            if batch >= max(self.file_verdicts.batches(), default=-1):
+                observations = self._observations(self.raw.read([batch]))
+                self.file_verdicts.append(batch, typed.file_verdicts(observations, self.rules))
+                self.history.apply(batch, typed.publishable(observations, self.file_verdicts.read([batch]), self.rules))
+            self._absorbed.add(batch)
+
+    def derive(
+        self, touched: Iterable[int] | None, curves: DataFrame, today: date, max_age_days: int = MAX_AGE_DAYS
+    ) -> None:
+        """Bring the derived tables in line with some folders of the history, or with all, and check the ``curves``."""
+        if touched is None or touched:
+            self._derive_dates(touched)
+        self.health.overwrite(with_health_verdicts(table_health(self.curve_totals.read(), today, curves), max_age_days))
+
+    def name_layers(self, namespace: str) -> None:
+        """Give the stored layers SQL names in ``namespace``. Nothing is rewritten or computed."""
+        layers = {
+            "raw_rows": self.raw,
+            "history": self.history.versions,
+            "current_values": self.current,
+            "daily_metrics": self.metrics,
+            "health": self.health,
+            "events": self.events,
+        }
+        name_tables(self.spark, namespace, f"{self.folder}/_namespace", layers)
+
+    def known_curves(self, more: DataFrame | None, listed: DataFrame | None = None) -> DataFrame:
+        """The ``curve_id`` in ``more`` and those ``listed``, by default all that have been checked or lately logged."""
+        if listed is None:
+            listed = self.health.read().select("curve_id").union(self.events.read_latest().select("curve_id"))
+        return listed.select("curve_id") if more is None else listed.select("curve_id").union(more.select("curve_id"))
+
+    def _renew_names(self) -> None:
+        if self.namespace:
+            self.name_layers(self.namespace)
+
+    def _unreported_batches(self) -> list[int]:
+        reported = self.updates.progress("reported_batch", -1)
+        return [batch for batch in self.raw.batches() if batch > reported]
+
+    def _observations(self, raw: DataFrame) -> DataFrame:
         if typed.has_maturities(raw):
-            observations = typed.to_observations(raw)
-        else:
-            observations = empty(self.spark, SCHEMAS["yield_observations"])
-        self.file_verdicts.append(batch_id, typed.file_verdicts(observations))
-        self.history.apply(batch_id, typed.publishable(observations, self.file_verdicts.read([batch_id])))
-
-    def _refresh_current(self, years: set[int]) -> None:
-        if years:
-            current = current_rows(self.history.versions.read(years))
-            concurrently(
-                self.spark,
-                lambda: self.current.replace_partitions(current),
-                lambda: self.curve_days.replace_partitions(curve_days(current)),
-            )
-
-    def _refresh_metrics(self, years: set[int]) -> None:
-        if years:
-            key_yields = self.curve_days.read().select(*CURVE_DAY, *KEY_YIELDS).dropna(how="all", subset=KEY_YIELDS)
-            # A changed date also moves the daily change of the next one, which may lie in any later year.
-            self.metrics.replace_partitions(indicators(key_yields).where(F.year("curve_date") >= min(years)))
-
-    def _check_health(self, curves: DataFrame, today: date, max_age_days: int) -> None:
-        self.health.overwrite(with_health_verdicts(table_health(self.curve_days.read(), today, curves), max_age_days))
-
-    def _figures(self, batches: list[int], years: set[int], max_age_days: int) -> DataFrame:
-        """A row per curve with the rows that each flow wrote for ``batches`` and the tally of each rule set."""
-        verdicts = self.file_verdicts.read(batches)
+            return typed.to_observations(raw)
+        return empty(self.spark, SCHEMAS["yield_observations"])
+
+    def _derive_dates(self, touched: Iterable[int] | None) -> None:
+        write = Table.overwrite if touched is None else Table.replace_partitions
+        current = current_rows(self.history.versions.read(touched))
+        summary = curve_days(current)
+        concurrently(self.spark, lambda: write(self.current, current), lambda: write(self.curve_days, summary))
+
+        stored = self.curve_days.partitions()
+        touched = stored if touched is None else touched
+        days = self.curve_days.read(in_buckets(stored, buckets_of(touched)))
+        metrics = indicators(days.select(*CURVE_DAY, *KEY_YIELDS).dropna(how="all", subset=KEY_YIELDS))
+        # A changed date also moves the daily change of the next one, which may lie in any later year.
+        changed = metrics.where(self.metrics.layout.holds(onwards_from(stored, touched)))
+        totals = side_by_side(
+            ["curve_id"],
+            days.groupBy("curve_id").agg(
+                F.sum("row_count").alias("row_count"),
+                F.max("curve_date").alias("curve_date"),
+                F.sum("duplicate_keys").alias("duplicate_keys"),
+            ),
+            tally(metrics, METRIC_RULES, ["curve_id"]).select("curve_id", F.col("rule_counts").alias("metric_rules")),
+        )
+        concurrently(self.spark, lambda: write(self.metrics, changed), lambda: write(self.curve_totals, totals))
+
+    def _finish(self, changes: Changes, verdicts: DataFrame, max_age_days: int) -> None:
+        update_id, last_batch = F.lit(self.updates.current_id()), max(self.raw.batches(), default=-1)
+        figures = self._figures(changes, verdicts, max_age_days).withColumn("update_id", update_id)
+        self.updates.log(figures, _update_events(), reported_batch=last_batch, rebuilding=False)
+
+    def _figures(self, changes: Changes, verdicts: DataFrame, max_age_days: int) -> DataFrame:
+        """A row per curve with the rows that each flow wrote, the tally of each rule set, and the update's totals."""
         tallies = {
-            "observation_rules": combine_tallies(verdicts, OBSERVATION_RULES, ["curve_id"]),
-            "metric_rules": tally(self.metrics.read(), METRIC_RULES, ["curve_id"]),
+            "observation_rules": combine_tallies(verdicts, self.rules, ["curve_id"]),
             "health_rules": tally(self.health.read(), health_rules(max_age_days), ["curve_id"]),
         }
         outcome = F.struct("rule_counts", "broken_rules")
         outcomes = [counts.select("curve_id", outcome.alias(name)) for name, counts in tallies.items()]
-        metric_years = [year for year in self.metrics.partitions() if years and year >= min(years)]
-        rows_written = totals_side_by_side(
+        metrics = self.metrics.read(onwards_from(self.metrics.partitions(), changes.folders))
+        counts = totals_side_by_side(
             ["curve_id"],
-            self.raw.read(batches).selectExpr("curve_id", "1 AS raw_rows"),
-            verdicts.where("fatal_rows = 0").selectExpr("curve_id", "accepted_rows AS long_rows"),
-            self.history.versions.read(years).selectExpr("curve_id", "1 AS history"),
-            self.curve_days.read(years).selectExpr("curve_id", "row_count AS current_values"),
-            self.metrics.read(metric_years).selectExpr("curve_id", "1 AS daily_metrics"),
+            self.raw.read(changes.batches).selectExpr("curve_id", "1 AS raw_rows"),
+            verdicts.select("curve_id", *typed.file_figures()),
+            self.history.versions.read(changes.folders).selectExpr("curve_id", "1 AS history"),
+            self.curve_days.read(changes.folders).selectExpr("curve_id", "row_count AS current_values"),
+            metrics.selectExpr("curve_id", "1 AS daily_metrics"),
         )
-        return side_by_side(["curve_id"], rows_written, *outcomes)
-
-    def _log(self, update: int, curves: DataFrame, events: list[Column], reported_batch: int) -> None:
-        updates = curves.withColumns({"update_id": F.lit(f"update-{update}"), "event_ts": F.current_timestamp()})
-        next_batch = max(self.events.batches(), default=-1) + 1
-        log_events(self.events, next_batch, updates, events, update=update, reported_batch=reported_batch)
+        totals = self.curve_totals.read().selectExpr(
+            "curve_id", "row_count AS current_rows", "curve_date AS latest_curve_date", "metric_rules"
+        )
+        figures = side_by_side(["curve_id"], counts, totals, *outcomes).fillna(0)
+        return figures.withColumn("warned_dates", failed_total(F.col("metric_rules")))
 
 
 def _update_events() -> list[Column]:
     """The events of one curve's update, from its row of ``Ledger._figures``."""
-
-    def flow(name: str, rules: str | None = None) -> Column:
-        return flow_event(name, F.coalesce(name, F.lit(0)), F.col(f"{rules}.rule_counts") if rules else None)
-
     broken = F.concat(F.coalesce("observation_rules.broken_rules", F.array()), "health_rules.broken_rules")
     return [
-        flow("raw_rows"),
-        flow("long_rows", "observation_rules"),
-        flow("history"),
-        flow("current_values"),
-        flow("daily_metrics", "metric_rules"),
+        flow_event("raw_rows", F.col("raw_rows")),
+        flow_event("long_rows", F.col("long_rows"), F.col("observation_rules.rule_counts")),
+        flow_event("history", F.col("history")),
+        flow_event("current_values", F.col("current_values")),
+        flow_event("daily_metrics", F.col("daily_metrics"), F.col("metric_rules")),
         flow_event("health", F.lit(1), F.col("health_rules.rule_counts")),
-        final_event(broken),
+        final_event(broken, F.struct(*[name for name in TOTALS if name != "files_loaded"])),
     ]

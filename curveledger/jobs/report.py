@@ -5,16 +5,17 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curveledger.domain import UPDATE
 from curveledger.functions.events import overall_status
 from curveledger.functions.headers import maturity_label
 from curveledger.jobs.pages import write_pages
 from curveledger.operators.joins import side_by_side
 from curveledger.operators.skew import greatest_per
-from curveledger.operators.versions import open_versions
 from curveledger.plans import runs
-from curveledger.plans.curves import curve_comparison
-from curveledger.sources.layouts import by_day_of
-from curveledger.sources.tables import Table, store
+from curveledger.plans.curves import compare_on, comparison_dates
+from curveledger.session import concurrently, materialize
+from curveledger.sources.layouts import CurveBuckets, by_day_of
+from curveledger.sources.tables import Table
 
 SUMMARY_COLUMNS = [
     "curve_id",
@@ -39,67 +40,114 @@ def report(
 ) -> DataFrame:
     """Store every curve's report in ``latest`` and under its job run in ``by_run``, and return the latest ones.
 
-    Reporting on a run again replaces its stored report; those of other runs stay. ``pages`` adds HTML pages.
+    ``by_run`` keeps a report per run and update, so only reporting on the same update again replaces one. ``pages``
+    adds HTML pages.
     """
-    reports = build_reports(events, history, job_runs)
-    stamped = reports.withColumns({"environment": F.lit(environment), "generated_at": F.current_timestamp()})
-    latest = store(stamped, f"{output_folder}/latest")
-    layout = by_day_of("run_started_at", "run_day", sort_by=("run_id",))
-    by_run = Table(latest.sparkSession, f"{output_folder}/by_run", latest.schema, layout)
-    by_run.upsert(uuid.uuid4().hex, latest, ["curve_id", "run_id"])
+    reports = _stamped(build_reports(events, history, job_runs), environment)
+    table = _latest_table(reports, output_folder)
+    table.overwrite(reports)
+    latest = table.read()
+    _file_by_run(latest, output_folder)
     if pages:
         write_pages(latest, f"{output_folder}/pages")
     return latest
 
 
+def store_run_reports(reports: DataFrame, environment: str, output_folder: str, pages: bool = False) -> DataFrame:
+    """Add reports to ``by_run`` and return them. Each curve's newest replaces an older run's in ``latest``."""
+    reports = file_reports(reports, environment, output_folder)
+
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        chosen = F.max_by(F.struct(*new.columns), F.struct("run_started_at", "run_id", "generated_at")).alias("report")
+        return stored.unionByName(new).groupBy("curve_id").agg(chosen).select("report.*")
+
+    latest = _latest_table(reports, output_folder)
+    latest.merge(uuid.uuid4().hex, reports, newest)
+    if pages:
+        write_pages(latest.read().join(reports, "run_id", "left_semi"), f"{output_folder}/pages")
+    return reports
+
+
+def file_reports(reports: DataFrame, environment: str, output_folder: str) -> DataFrame:
+    """Add reports to ``by_run`` alone, and return them."""
+    reports = materialize(_stamped(reports, environment), "reports")
+    _file_by_run(reports, output_folder)
+    return reports
+
+
+def by_run_table(reports: DataFrame, output_folder: str) -> Table:
+    """The table that keeps stored ``reports`` by run and update."""
+    layout = by_day_of("run_started_at", "run_day", sort_by=("run_id",))
+    return Table(reports.sparkSession, f"{output_folder}/by_run", reports.schema, layout)
+
+
 def build_reports(events: DataFrame, history: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """A report per ``curve_id`` found in any argument: the ``SUMMARY_COLUMNS`` and three short lists.
+    """A report per ``curve_id`` found in any argument: the ``SUMMARY_COLUMNS``, three short lists and any ``totals``.
 
     ``rule_results`` and ``flows`` detail the latest update, whatever its state, with an entry per rule and per flow.
-    ``points`` sets the latest curve beside the one of about a month earlier, with an entry per maturity.
+    ``points`` sets the latest curve beside the one of about a month earlier, with an entry per maturity. ``history``
+    may hold the current values alone. Each of the two large tables is scanned twice: to choose, and for the details.
     """
-    latest = runs.latest_progress(events)
-    own_events = runs.events_of(events, latest)
+    is_open = F.col("end_at").isNull() if "end_at" in history.columns else F.lit(True)
+    open_dates = history.select("curve_id", F.when(is_open, F.col("curve_date")).alias("curve_date"))
+    latest, dates = concurrently(
+        events.sparkSession,
+        lambda: materialize(runs.latest_progress(events), "latest-updates"),
+        lambda: materialize(comparison_dates(open_dates), "comparison-dates"),
+    )
     parts = side_by_side(
         ["curve_id"],
-        events.select("curve_id").union(history.select("curve_id")).distinct(),
-        greatest_per(job_runs, ["curve_id"], ["started_at", "run_id"]),
         latest,
-        _rule_results(own_events),
-        _flows(own_events),
-        _points(history),
+        dates,
+        greatest_per(job_runs, ["curve_id"], ["started_at", "run_id"]),
+        runs.update_details(runs.events_of(events, latest)).drop("update_id"),
+        _points(history.where(is_open), dates),
     )
+    return _finished(parts)
+
+
+def build_run_reports(events: DataFrame, attempts: DataFrame, current: DataFrame) -> DataFrame:
+    """The same for each run in ``attempts``, on its own update. Only a curve's newest run has dates and points."""
+    attempts = materialize(attempts, "attempts")
+    newest = greatest_per(attempts, ["curve_id"], ["started_at", "run_id"]).drop("started_at")
+    dates = materialize(comparison_dates(current).join(newest, "curve_id"), "comparison-dates")
+    curves = dates.join(_points(current, dates), "curve_id").drop("curve_id")
+    details = runs.update_details(runs.events_of(events, attempts))
+    return _finished(attempts.join(details, UPDATE, "left").join(curves, "run_id", "left"))
+
+
+def _finished(parts: DataFrame) -> DataFrame:
+    renamed = {"latest_date": "latest_curve_date", "comparison_date": "comparison_curve_date"}
     return (
         parts.fillna(0, ["rows_written", "flagged_records"])
+        .withColumnsRenamed(renamed | {"started_at": "run_started_at"})
         .withColumn("state", runs.state_of(F.col("progress")))
         .withColumn("status", overall_status(F.col("state"), F.col("flagged_records")))
-        .select(*SUMMARY_COLUMNS, F.col("started_at").alias("run_started_at"), "rule_results", "flows", "points")
+        .select(*SUMMARY_COLUMNS, "run_started_at", "rule_results", "flows", "points", "progress.totals")
     )
 
 
-def _rule_results(events: DataFrame) -> DataFrame:
-    entries = _listed("dataset", "rule_name", "verdict", "passed_records", "failed_records")
-    per_curve = runs.expectation_results(events).groupBy("curve_id")
-    return per_curve.agg(entries.alias("rule_results"), F.sum("failed_records").alias("flagged_records"))
+def _stamped(reports: DataFrame, environment: str) -> DataFrame:
+    return reports.withColumns({"environment": F.lit(environment), "generated_at": F.current_timestamp()})
 
 
-def _flows(events: DataFrame) -> DataFrame:
-    entries = _listed("flow_name", "rows_written")
-    per_curve = runs.rows_written_by_flow(events).groupBy("curve_id")
-    return per_curve.agg(entries.alias("flows"), F.sum("rows_written").alias("rows_written"))
+def _latest_table(reports: DataFrame, output_folder: str) -> Table:
+    layout = CurveBuckets.of(reports.sparkSession, output_folder).by_curve
+    return Table(reports.sparkSession, f"{output_folder}/latest", reports.schema, layout)
 
 
-def _points(history: DataFrame) -> DataFrame:
-    return (
-        curve_comparison(open_versions(history))
-        .withColumn("maturity_label", maturity_label(F.col("maturity_months")))
-        .groupBy("curve_id")
-        .agg(
-            F.max("latest_date").alias("latest_curve_date"),
-            F.max("comparison_date").alias("comparison_curve_date"),
-            _listed("maturity_months", "maturity_label", "latest_yield_pct", "comparison_yield_pct").alias("points"),
-        )
-    )
+def _file_by_run(reports: DataFrame, output_folder: str) -> None:
+    table = by_run_table(reports, output_folder)
+    if table.is_new():
+        table.overwrite(reports)
+    else:
+        table.upsert(uuid.uuid4().hex, reports, ["curve_id", "run_id", "update_id"])
+
+
+def _points(current: DataFrame, dates: DataFrame) -> DataFrame:
+    points = _listed("maturity_months", "maturity_label", "latest_yield_pct", "comparison_yield_pct").alias("points")
+    labelled = compare_on(current, dates).withColumn("maturity_label", maturity_label(F.col("maturity_months")))
+    return labelled.groupBy("curve_id").agg(points)
 
 
 def _listed(*columns: str) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from curveledger.functions.sql_text import literal
 
+RULE_COUNTS_TYPE = "array<struct<name: string, passed_records: bigint, failed_records: bigint>>"
 TALLY_SCHEMA = (
     "input_rows bigint, fatal_rows bigint, accepted_rows bigint, broken_rules array<string>, "
-    "rule_counts array<struct<name: string, passed_records: bigint, failed_records: bigint>>"
+    f"rule_counts {RULE_COUNTS_TYPE}"
 )
 
 

@@ -1,6 +1,6 @@
 """Delivered CSV payloads: turning them into raw rows, and auditing their headers and lines."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from curveledger.functions.headers import clean_name, distinct_names, maturity_l
 from curveledger.operators.timeline import Timeline
 
 DATE_COLUMN = "date"
-OTHER_CELLS = "other_cells"
 
 # How much of a payload's first line the audit shows.
 HEADER_PREVIEW_LENGTH = 80
@@ -49,28 +48,20 @@ def cells(files: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(files: DataFrame, columns: Sequence[str], with_other_cells: bool = False) -> DataFrame:
-    """Landed files as rows of strings with lineage: ``date_text`` and the given cell ``columns``.
+def raw_rows(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Landed files as rows of strings with lineage: ``date_text``, and the column that ``columns`` gives each name.
 
-    Columns are matched by name, once per file. A line with the wrong number of fields keeps its cells by position
-    and is also kept whole in ``rescued_data``. ``with_other_cells`` adds a map of all remaining cells.
+    Names are matched once per file. A line with the wrong number of fields keeps its cells by position and is also
+    kept whole in ``rescued_data``.
     """
     # Header text never becomes SQL text: the names travel as one constant, in which no name holds a line break.
     wanted = F.split(F.lit("\n".join([DATE_COLUMN, *columns])), "\n")
-    other_names = F.array_except(distinct_names(F.col("names")), wanted)
     located = with_headers(files).withColumns(
-        {
-            "positions": F.transform(wanted, _position_of),
-            "other_positions": F.map_from_arrays(other_names, F.transform(other_names, _position_of)),
-            "expected_fields": F.size("headers"),
-        }
+        {"positions": F.transform(wanted, _position_of), "expected_fields": F.size("headers")}
     )
     output = {"curve_id": "curve_id"}
-    for index, name in enumerate(["date_text", *columns]):
-        output[name] = f"nullif(get(fields, positions[{index}]), '')"
-    if with_other_cells:
-        others = "transform_values(other_positions, (name, position) -> get(fields, position))"
-        output[OTHER_CELLS] = f"map_filter({others}, (name, cell) -> cell != '')"
+    for index, column in enumerate(["date_text", *columns.values()]):
+        output[column] = f"nullif(get(fields, positions[{index}]), '')"
     output |= {
         "rescued_data": "IF(size(fields) != expected_fields, raw_line, NULL)",
         "source_file": "source_file",
@@ -87,7 +78,7 @@ def _position_of(name: Column) -> Column:
 
 
 def column_usage(raw_cells: DataFrame) -> DataFrame:
-    """For each cell column of ``RawTable.read_cells``: its filled cells, their files, and the earliest file time."""
+    """For each key of the ``cells`` of raw rows: its filled cells, their files, and the earliest file time."""
     return (
         raw_cells.select("source_file", "file_modified_at", F.explode("cells").alias("column_name", "cell"))
         .groupBy("column_name")
@@ -136,9 +127,6 @@ def header_catalog(feed_files: DataFrame) -> DataFrame:
 def header_collisions(feed_files: DataFrame) -> DataFrame:
     """Maturities that a file gives in several columns, with the number of lines on which the columns disagree."""
 
-    def spelled_months(header: Column) -> Column:
-        return F.when(header.rlike(r"\A[^A-Za-z0-9]*+[0-9]"), maturity_months(clean_name(header)))
-
     def disagrees(fields: Column) -> Column:
         texts = F.transform("positions", lambda position: F.trim(F.get(fields, position)))
         return F.size(F.array_distinct(F.filter(texts, lambda text: text != ""))) > 1
@@ -148,7 +136,7 @@ def header_collisions(feed_files: DataFrame) -> DataFrame:
     body = F.filter(csv_text.split_lines(F.col("payload")), lambda _, index: index > 0)
     return (
         with_headers(feed_files)
-        .withColumn("months", F.transform("headers", spelled_months))
+        .withColumn("months", F.transform("names", maturity_months))
         .withColumn("maturity_months", F.explode(F.array_distinct(repeated)))
         .withColumn("positions", F.array_compact(positions))
         .select(

@@ -1,10 +1,13 @@
 """Building, merging, auditing and repairing the version history of the yields."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.domain import VALUE_KEY
 from curveledger.functions.headers import maturity_label
+from curveledger.functions.instants import instant
 from curveledger.operators.skew import HotKeys, greatest_per
 from curveledger.operators.timeline import Timeline
 from curveledger.operators.versions import build_versions, open_versions
@@ -23,6 +26,34 @@ def yield_versions(valid: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return labelled.select(*HISTORY_COLUMNS, "confirmed_at")
 
 
+def compacted_log(evidence: DataFrame, horizon: datetime | None = None) -> DataFrame:
+    """The winning observation of each value and file time, less those that no file from ``horizon`` on can need.
+
+    Nothing will come between the winners before the horizon, so a stretch of equal yields among them needs only its
+    first and its last.
+    """
+
+    def compact(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        winners = timeline.winners(rows, ["source_file", "yield_pct"])
+        if horizon is None:
+            return winners
+        # A winner from the horizon on is a stretch of its own.
+        at = F.col("file_modified_at")
+        marked = winners.withColumns({"first_file": F.col("source_file"), "recent": F.when(at >= instant(horizon), at)})
+        stretches = timeline.runs(marked, ["yield_pct", "recent"], first=["first_file"], last=["source_file"])
+        first = F.struct(F.col("start_at").alias("file_modified_at"), F.col("first_file").alias("source_file"))
+        last = F.struct(F.col("last_at").alias("file_modified_at"), "source_file")
+        return stretches.select(*VALUE_KEY, "yield_pct", F.inline(F.array_distinct(F.array(first, last))))
+
+    return Timeline(VALUE_KEY, "file_modified_at").apply(evidence, compact).select(*EVIDENCE_COLUMNS)
+
+
+def differing_versions(evidence: DataFrame, other_evidence: DataFrame) -> DataFrame:
+    """The versions that only one of two sets of observations gives."""
+    both = yield_versions(evidence).union(yield_versions(other_evidence))
+    return both.groupBy(*both.columns).count().where("count = 1").drop("count")
+
+
 def _as_observations(history: DataFrame) -> DataFrame:
     return history.withColumnRenamed("start_at", "file_modified_at").select(*EVIDENCE_COLUMNS)
 

@@ -1,16 +1,18 @@
 """From wide raw rows to typed observations, one per date and maturity, and the rules that let them through."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, FILE, OBSERVATION_RULES, VALUE_KEY
 from curveledger.functions.csv_text import is_filled, parse_date, parse_number
-from curveledger.functions.headers import label_of, maturity_columns, maturity_label, maturity_months
+from curveledger.functions.headers import label_of, maturity_columns
 from curveledger.functions.sql_text import literal
 from curveledger.functions.yields import in_range
 from curveledger.operators import expectations
+from curveledger.operators.expectations import Rule
 from curveledger.operators.joins import salted_join
-from curveledger.plans.feeds import OTHER_CELLS
 
 LINEAGE = ["source_file", "file_modified_at", "ingested_at"]
 FILE_VERDICT_SCHEMA = f"curve_id bigint, source_file string, {expectations.TALLY_SCHEMA}"
@@ -18,7 +20,7 @@ FILE_VERDICT_SCHEMA = f"curve_id bigint, source_file string, {expectations.TALLY
 
 def has_maturities(raw: DataFrame) -> bool:
     """Whether a raw table has anywhere to hold a yield."""
-    return bool(maturity_columns(raw.columns)) or OTHER_CELLS in raw.columns
+    return bool(maturity_columns(raw.columns))
 
 
 def with_curve_date(raw: DataFrame) -> DataFrame:
@@ -44,20 +46,12 @@ def _maturity_cells(dated: DataFrame) -> DataFrame:
     month_list = ", ".join(f"double('{value!r}')" for value in months.values())
     label_list = ", ".join(literal(label_of(value)) for value in months.values())
     cells = dated.selectExpr(*carried, f"posexplode(array({', '.join(months)})::array<string>) AS (index, cell)")
-    cells = cells.selectExpr(
+    return cells.selectExpr(
         *carried,
         "cell",
         f"array({month_list})[index]::double AS maturity_months",
         f"array({label_list})[index]::string AS maturity_label",
     )
-    if OTHER_CELLS not in dated.columns:
-        return cells
-    others = (
-        dated.select(*carried, F.explode(OTHER_CELLS).alias("name", "cell"))
-        .select(*carried, "cell", maturity_months(F.col("name")).alias("maturity_months"))
-        .where("maturity_months IS NOT NULL")
-    )
-    return cells.union(others.withColumn("maturity_label", maturity_label(F.col("maturity_months"))))
 
 
 def valid_observations(observations: DataFrame) -> DataFrame:
@@ -65,16 +59,25 @@ def valid_observations(observations: DataFrame) -> DataFrame:
     return expectations.accepted(observations, OBSERVATION_RULES)
 
 
-def file_verdicts(observations: DataFrame) -> DataFrame:
+def file_verdicts(observations: DataFrame, rules: Sequence[Rule] = OBSERVATION_RULES) -> DataFrame:
     """The rule counts of each file. A file with ``fatal_rows`` has failed."""
-    return expectations.tally(observations, OBSERVATION_RULES, FILE)
+    return expectations.tally(observations, rules, FILE)
+
+
+def file_figures() -> list[Column]:
+    """What a row of ``file_verdicts`` adds to an update's failed files, published rows and dropped records."""
+    return [
+        F.expr("IF(fatal_rows > 0, 1, 0) AS failed_files"),
+        F.expr("IF(fatal_rows > 0, 0, accepted_rows) AS long_rows"),
+        F.expr("IF(fatal_rows > 0, 0, input_rows - accepted_rows) AS dropped_records"),
+    ]
 
 
-def publishable(observations: DataFrame, verdicts: DataFrame) -> DataFrame:
+def publishable(observations: DataFrame, verdicts: DataFrame, rules: Sequence[Rule] = OBSERVATION_RULES) -> DataFrame:
     """The valid observations of the files that have not failed."""
     failed = verdicts.where("fatal_rows > 0").select(*FILE)
     spread_by = ["curve_date", "maturity_months", "yield_pct", "ingested_at"]
-    kept = salted_join(valid_observations(observations), failed, FILE, spread_by, "left_anti")
+    kept = salted_join(expectations.accepted(observations, rules), failed, FILE, spread_by, "left_anti")
     return kept.select(observations.columns)
 
 

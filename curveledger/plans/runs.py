@@ -52,11 +52,15 @@ def state_of(progress: Column) -> Column:
     return F.when(progress.isNull(), log.UNKNOWN).otherwise(progress.state)
 
 
-def latest_progress(events: DataFrame) -> DataFrame:
-    """The ``update_id`` and ``progress`` of each curve's newest progress event. No other event's JSON is parsed."""
-    progress = events.where(log.is_event(log.UPDATE_PROGRESS)).withColumn("update_id", F.col("origin.update_id"))
-    newest = greatest_per(progress, ["curve_id", "event_type"], ["event_ts", "event_id", "update_id", "details"])
-    return newest.select(*UPDATE, F.struct(log.reported_state().alias("state")).alias("progress"))
+def latest_progress(events: DataFrame, key: str = "curve_id") -> DataFrame:
+    """For each ``key`` in the log, the ``update_id`` and ``progress`` of its newest progress event, or nulls.
+
+    No other event's JSON is parsed.
+    """
+    event = F.struct("event_ts", "event_id", "event_type", F.col("origin.update_id").alias("update_id"), "details")
+    newest = events.groupBy(key).agg(F.max(F.when(log.is_event(log.UPDATE_PROGRESS), event)).alias("newest"))
+    progress = F.when(F.col("event_id").isNotNull(), log.reported_progress())
+    return newest.select(key, "newest.*").select(key, "update_id", progress.alias("progress"))
 
 
 def events_of(events: DataFrame, updates: DataFrame) -> DataFrame:
@@ -65,6 +69,38 @@ def events_of(events: DataFrame, updates: DataFrame) -> DataFrame:
     return identified.join(updates, UPDATE, "left_semi").select(events.columns)
 
 
+def update_details(events: DataFrame) -> DataFrame:
+    """Each update's ``rule_results`` and ``flows`` as sorted lists, null if empty, and their sums, in one pass."""
+
+    def entry(is_rule: bool, dataset: Column, name: Column, passed: Column, failed: Column) -> Column:
+        fields = {"is_rule": is_rule, "dataset": dataset, "name": name, "passed": passed, "failed": failed}
+        return F.struct(*[F.lit(value).alias(field) for field, value in fields.items()])
+
+    def listed(chosen: Column, **fields: Column) -> Column:
+        found = F.collect_list(F.when(chosen, F.struct(*[value.alias(name) for name, value in fields.items()])))
+        return F.when(F.size(found) > 0, F.sort_array(found))
+
+    def of_rule(rule: Column) -> Column:
+        return entry(True, rule.dataset, rule["name"], rule.passed_records, rule.failed_records)
+
+    of_flow = entry(False, None, F.col("flow_name"), F.col("output_rows"), None)
+    entries = F.concat(F.array(of_flow), F.coalesce(F.transform("rule_results", of_rule), F.array()))
+    is_rule, name, passed, failed = map(F.col, ("is_rule", "name", "passed", "failed"))
+    sums = (
+        _flow_events(events)
+        .select(*UPDATE, F.inline(entries))
+        .groupBy(*UPDATE, is_rule, "dataset", name)
+        .agg(F.sum(passed).alias("passed"), F.sum(failed).alias("failed"))
+    )
+    result = {"rule_name": name, "verdict": log.verdict(failed), "passed_records": passed, "failed_records": failed}
+    return sums.groupBy(*UPDATE).agg(
+        listed(is_rule, dataset=F.col("dataset"), **result).alias("rule_results"),
+        F.sum(failed).alias("flagged_records"),
+        listed(~is_rule & passed.isNotNull(), flow_name=name, rows_written=passed).alias("flows"),
+        F.sum(F.when(~is_rule, passed)).alias("rows_written"),
+    )
+
+
 def update_totals(events: DataFrame) -> DataFrame:
     """A row per curve and ``update_id``, null included. One aggregation, so it also streams.
 

@@ -1,11 +1,12 @@
 """The daily job and each of its tasks, from fetched payloads to the run report."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.jobs import daily, ingest, pages, report
+from curveledger.jobs import daily, ingest, pages, report, scheduled
 from curveledger.operators.joins import salted_join
 from curveledger.plans.feeds import column_usage
 from curveledger.session import scratch_folder
@@ -30,11 +31,15 @@ def ingest_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest(job_runs, feed_files, scratch_folder(spark, "landing")).runs
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return in_order_of(ingest.landable(read_table(spark, data_dir, "feed_files")), "arrived_at", UPDATES)
+
+
 def _load_raw_table(spark: SparkSession, data_dir: str) -> RawIngest:
     """Land the valid payloads in order of arrival, loading each instalment into a new raw table."""
     root = scratch_folder(spark, "raw-ingest")
     job = RawIngest(spark, f"{root}/tables", f"{root}/landing")
-    for files in in_order_of(ingest.landable(read_table(spark, data_dir, "feed_files")), "arrived_at", UPDATES):
+    for files in _arrivals(spark, data_dir):
         job.landing.write(files)
         job.load_new_files()
     return job
@@ -55,7 +60,7 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per cell column that holds any value. It shows when a feed brought a new maturity or a stray column.
     """
-    return column_usage(_load_raw_table(spark, data_dir).raw.read_cells())
+    return column_usage(_load_raw_table(spark, data_dir).raw.read_cells(by_column=True))
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -65,7 +70,7 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, today: date = TODAY)
     one update over all of them.
     """
     ledger = daily.open_ledger(spark, scratch_folder(spark, "refresh"))
-    for files in in_order_of(ingest.landable(read_table(spark, data_dir, "feed_files")), "arrived_at", UPDATES):
+    for files in _arrivals(spark, data_dir):
         ledger.landing.write(files)
         ledger.refresh(today)
     health = ledger.health.read().select("curve_id", "healthy")
@@ -105,3 +110,16 @@ def daily_job(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFr
     """
     job_runs, feed_files = read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "feed_files")
     return daily.run_daily_job(job_runs, feed_files, scratch_folder(spark, "daily-job"), today, ENVIRONMENT)
+
+
+def scheduled_runs(spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT) -> DataFrame:
+    """Take all job runs through one deployment in order, and return the stored report of each.
+
+    A row per run: the files that it loaded, and how its curve stood just after it. The runs are handled in a few
+    groups, each on the tables that the one before left, and the rows are those of handling them one by one.
+    """
+    root, feed_files = scratch_folder(spark, "scheduled-runs"), read_table(spark, data_dir, "feed_files")
+    ledger, folder = daily.open_ledger(spark, root), daily.reports_folder(root)
+    for runs in in_order_of(read_table(spark, data_dir, "job_runs"), "started_at", UPDATES):
+        reports = scheduled.run_tasks(ledger, runs, feed_files, environment, folder)
+    return report.by_run_table(reports, folder).read().select("run_id", "curve_id", "totals.*", "state", "status")

@@ -42,13 +42,14 @@ def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in SQL over the layer views, the values that the raw table holds and the current ones still lack.
 
-    A row per curve and maturity that has pending dates.
+    A row per curve and maturity that has pending dates. Cells that the rules refuse can never become current, so they
+    do not count.
     """
     register_views(read_table(spark, data_dir, "raw_yields"), read_table(spark, data_dir, "yield_history"))
     return spark.sql(
         """
         SELECT curve_id, maturity_months, count(*) AS pending_dates, max(curve_date) AS latest_pending_date
-        FROM (SELECT DISTINCT curve_id, curve_date, maturity_months FROM long_rows WHERE curve_date IS NOT NULL)
+        FROM (SELECT DISTINCT curve_id, curve_date, maturity_months FROM valid_rows)
         ANTI JOIN (SELECT DISTINCT curve_id, curve_date, maturity_months FROM current_values)
             USING (curve_id, curve_date, maturity_months)
         GROUP BY ALL

@@ -1,5 +1,5 @@
 WITH ${all_files}, ${csv},
-maturities AS (SELECT *, ${months_of_name} AS maturity_months FROM headers WHERE regexp_matches(words, '^[0-9]')),
+maturities AS (SELECT *, ${months_of_name} AS maturity_months FROM headers),
 conflicts AS (
     SELECT file_id, maturity_months, line_number
     FROM maturities JOIN fields USING (file_id, place)

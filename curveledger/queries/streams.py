@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curveledger.domain import FILE
+from curveledger.plans.blocking import FILE_LOAD
 from curveledger.queries.history import VERSION
 from curveledger.session import scratch_folder
 from curveledger.sources.inputs import read_table
 from curveledger.streaming.curve_metrics import CurveMetrics
 from curveledger.streaming.delivery_silences import DeliverySilences
 from curveledger.streaming.history import HistoryMaintenance
+from curveledger.streaming.load_gate import LoadGate
 from curveledger.streaming.replay import in_order_of, in_whole_groups, replay
 from curveledger.streaming.revision_alerts import RevisionAlerts
 from curveledger.streaming.rule_windows import RuleWindows
@@ -38,6 +40,17 @@ def history_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.history.versions.read().select(*VERSION, "source_file")
 
 
+def resume_blocked_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each curve's loads back behind a bad one, and publish them once its file has been corrected.
+
+    A row per load. A load with an unreadable date or maturity publishes nothing, and is corrected by a sound, newer
+    file of the same name. A sound load is 'COMPLETED' on arrival, 'RESUMED' later, or still 'BLOCKED'.
+    """
+    job = LoadGate(spark, scratch_folder(spark, "load-gate"))
+    replay(job, in_order_of(read_table(spark, data_dir, "yield_observations"), "ingested_at"))
+    return job.outcomes().select(*FILE_LOAD, "state", "published_at", "published_rows")
+
+
 def stream_curve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily recession indicators up to date, correcting earlier dates when they are revised.
 

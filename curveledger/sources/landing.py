@@ -9,10 +9,7 @@ from curveledger.functions.csv_text import is_feed_payload
 from curveledger.session import materialize
 from curveledger.sources import folders, text_files
 
-# A stream's checkpoint lists the files of each batch, so their number is limited. Later batches take the rest.
-FILES_PER_BATCH = 200_000
-
-_LANDING_PATH = r"/(curve_(-?\d+)/run_[^/]+/[^/]+)\z"
+_LANDING_PATH = r"\Acurve_(-?\d+)/run_[^/]+/[^/]+\z"
 
 
 def landing_path() -> Column:
@@ -20,6 +17,11 @@ def landing_path() -> Column:
     return F.format_string("curve_%s/run_%s/yields_%s.csv", "curve_id", "run_id", "file_year")
 
 
+def landing_run() -> Column:
+    """The id of the run that landed a ``source_file``, or null if its folder is not named for one."""
+    return F.regexp_extract("source_file", r"/run_(-?\d+)/", 1).try_cast("bigint")
+
+
 @dataclass(frozen=True)
 class Landing:
     """A landing folder. The time of a file orders its revisions."""
@@ -27,10 +29,6 @@ class Landing:
     spark: SparkSession
     folder: str
 
-    def exists(self) -> bool:
-        """Whether anything has been landed."""
-        return folders.exists(self.spark, self.folder)
-
     def write(self, feed_files: DataFrame) -> DataFrame:
         """Land the valid payloads unchanged. Returns every row with ``bytes_written``, null if it was invalid.
 
@@ -46,21 +44,19 @@ class Landing:
         return receipts
 
     def read(self) -> DataFrame:
-        """All landed files, as ``identify`` returns them."""
-        return self.identify(text_files.read_csv_files(self.spark, self.folder))
-
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """A stream of new files across all run folders. Pass each batch to ``identify``."""
-        return text_files.stream_csv_files(self.spark, self.folder, files_per_batch)
-
-    def identify(self, files: DataFrame) -> DataFrame:
-        """The ``curve_id``, ``source_file``, ``file_modified_at`` and ``payload`` of the files in run folders."""
-        known = files.select(
-            F.regexp_extract("path", _LANDING_PATH, 2).try_cast("bigint").alias("curve_id"),
-            F.regexp_extract("path", _LANDING_PATH, 1).alias("source_file"),
-            "file_modified_at",
-            "payload",
-        ).where("curve_id IS NOT NULL")
+        """All landed files with their ``payload``."""
+        return self.fetch(self.listing())
+
+    def fetch(self, files: DataFrame) -> DataFrame:
+        """Add the ``payload`` to rows of ``listing``."""
+        return text_files.with_payloads(files, self.folder, "source_file")
+
+    def listing(self, curves: DataFrame | None = None) -> DataFrame:
+        """The ``curve_id``, ``source_file`` and ``file_modified_at`` of the files of all curves, or of those given."""
+        subfolders = None if curves is None else curves.select(F.concat(F.lit("curve_"), "curve_id")).distinct()
+        files = text_files.list_csv_files(self.spark, self.folder, subfolders).withColumnRenamed("path", "source_file")
+        curve_id = F.regexp_extract("source_file", _LANDING_PATH, 1).try_cast("bigint").alias("curve_id")
+        known = files.select(curve_id, "*").where("curve_id IS NOT NULL")
         if not folders.exists(self.spark, self._file_times):
             return known
         times = self.spark.read.parquet(self._file_times)

@@ -1,13 +1,20 @@
 """How the stored tables are laid out."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.functions.instants import utc_date
+from curveledger.sources import folders
 from curveledger.sources.tables import Layout
 
-# Folders of the tables that hold a few rows per curve. It cannot change while such a table exists.
-CURVE_BUCKETS = 8
+# The number of curve buckets for tables that are created in this session.
+CURVE_BUCKETS_SETTING = "spark.curveledger.curveBuckets"
+CURVE_BUCKETS = 4
+
+_BUCKET_DIGITS = 100_000
 
 _DATE_ORDER = ("curve_date", "curve_id")
 _DATE_AND_MATURITY_ORDER = ("curve_date", "maturity_months", "curve_id")
@@ -21,10 +28,6 @@ def _curve_month() -> Column:
     return F.year("curve_date") * 100 + F.month("curve_date")
 
 
-def _curve_bucket() -> Column:
-    return F.pmod(F.xxhash64("curve_id"), F.lit(CURVE_BUCKETS))
-
-
 def by_day_of(at: str, folder: str, sort_by: tuple[str, ...] = ()) -> Layout:
     """A folder per UTC day of the timestamp column ``at``, numbered yyyymmdd, or 0 for null."""
 
@@ -35,16 +38,77 @@ def by_day_of(at: str, folder: str, sort_by: tuple[str, ...] = ()) -> Layout:
     return Layout(folder, day_number, day_number, sort_by)
 
 
-# The feed delivers whole years, so a year is the unit that an update rewrites. Files hold whole months, and their
-# order lets Parquet statistics skip the other dates and maturities.
+# For tables that are written whole: a folder per year or per month, numbered yyyymm. Files hold whole months, and
+# their order lets Parquet statistics skip the other dates and maturities.
 BY_DATE = Layout("curve_year", _curve_year, _curve_month, _DATE_ORDER)
-BY_DATE_AND_MATURITY = Layout("curve_year", _curve_year, _curve_month, _DATE_AND_MATURITY_ORDER)
+BY_MONTH_AND_MATURITY = Layout("curve_month", _curve_month, _curve_month, _DATE_AND_MATURITY_ORDER)
 
-# These need no shuffle: the first is for logs, the second for rows taken from a table that is laid out by date.
-BY_YEAR_AS_LOADED = Layout("curve_year", _curve_year)
-BY_DATE_AS_READ = Layout("curve_year", _curve_year, sort_by=_DATE_ORDER)
 
-# For copies that are read more than they are updated: a folder per month, numbered yyyymm.
-BY_MONTH_AND_MATURITY = Layout("curve_month", _curve_month, _curve_month, _DATE_AND_MATURITY_ORDER)
+@dataclass(frozen=True)
+class CurveBuckets:
+    """Layouts for tables that are updated. The curves are hashed into ``count`` buckets.
+
+    A file holds a year of one curve, so a year of one bucket is what an update rewrites. Such a folder is numbered
+    with the year and then five digits for the bucket. Choose the count so that it holds about a gigabyte.
+    """
+
+    count: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "CurveBuckets":
+        """The buckets of the tables in ``folder``. The first call stores the session's setting with them for good."""
+        note = folders.read_note(spark, f"{folder}/_layout")
+        if note is None:
+            note = {"curve_buckets": int(spark.conf.get(CURVE_BUCKETS_SETTING, str(CURVE_BUCKETS)))}
+            if not 1 <= note["curve_buckets"] <= _BUCKET_DIGITS:
+                raise ValueError(f"{CURVE_BUCKETS_SETTING} must be from 1 to {_BUCKET_DIGITS}.")
+            folders.write_note(spark, f"{folder}/_layout", note)
+        return cls(note["curve_buckets"])
+
+    @property
+    def by_curve(self) -> Layout:
+        """A folder per bucket, for tables with a few rows per curve."""
+        return Layout("curve_bucket", self._bucket, self._bucket, ("curve_id",))
+
+    @property
+    def by_date(self) -> Layout:
+        """A folder per year and bucket, sorted by date."""
+        return Layout("year_bucket", self._year_bucket, self._year_bucket, _DATE_ORDER)
+
+    @property
+    def by_date_and_maturity(self) -> Layout:
+        """The same folders, sorted by date and maturity."""
+        return Layout("year_bucket", self._year_bucket, self._year_bucket, _DATE_AND_MATURITY_ORDER)
+
+    @property
+    def as_loaded(self) -> Layout:
+        """The same folders without a shuffle or an order, for logs."""
+        return Layout("year_bucket", self._year_bucket)
+
+    @property
+    def as_read(self) -> Layout:
+        """``by_date`` without a shuffle, for rows taken from a table that has these folders already."""
+        return Layout("year_bucket", self._year_bucket, sort_by=_DATE_ORDER)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("curve_id"), F.lit(self.count))
+
+    def _year_bucket(self) -> Column:
+        return _curve_year().cast("bigint") * _BUCKET_DIGITS + self._bucket()
+
+
+def buckets_of(year_buckets: Iterable[int]) -> set[int]:
+    """The buckets that folders of a year and a bucket belong to."""
+    return {number % _BUCKET_DIGITS for number in year_buckets}
+
+
+def in_buckets(year_buckets: Iterable[int], buckets: Iterable[int]) -> list[int]:
+    """Those folders of a year and a bucket that belong to the given buckets."""
+    wanted = set(buckets)
+    return [number for number in year_buckets if number % _BUCKET_DIGITS in wanted]
+
 
-BY_CURVE = Layout("curve_bucket", _curve_bucket, _curve_bucket, ("curve_id",))
+def onwards_from(year_buckets: Iterable[int], touched: Iterable[int]) -> list[int]:
+    """Those folders that are touched, or that come in a later year of a touched one's bucket."""
+    earliest = {number % _BUCKET_DIGITS: number for number in sorted(touched, reverse=True)}
+    return [number for number in year_buckets if number >= earliest.get(number % _BUCKET_DIGITS, number + 1)]

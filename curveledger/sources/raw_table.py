@@ -1,83 +1,93 @@
 """The raw table: every delivered CSV line as strings, with a column for each header ever seen."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curveledger.functions.headers import distinct_names
 from curveledger.functions.sql_text import identifier
 from curveledger.plans import feeds
-from curveledger.plans.feeds import OTHER_CELLS
 from curveledger.sources.tables import BatchLog
 
-# The table stops widening here, so that a feed of junk headers cannot make it unreadable. No cell is lost.
-MAX_CELL_COLUMNS = 500
+_LEADING = {"curve_id": "bigint", "date_text": "string"}
+_TRAILING = {
+    "rescued_data": "string",
+    "source_file": "string",
+    "file_modified_at": "timestamp",
+    "ingested_at": "timestamp",
+}
+_RESERVED = {*_LEADING, *_TRAILING, "batch_id"}
 
-_LEADING = "curve_id bigint, date_text string"
-_TRAILING = "rescued_data string, source_file string, file_modified_at timestamp, ingested_at timestamp"
+
+def column_of(name: str) -> str:
+    """The column that holds the cells of a clean header name. No two names share one, even regardless of case.
+
+    A name that the table needs for itself gets a final underscore, and one with other characters than a-z, digits and
+    underscores is spelled in hexadecimal. Cleaning a header never gives either form.
+    """
+    if not re.fullmatch("[a-z0-9_]+", name):
+        return f"x__{name.encode().hex()}"
+    return f"{name}_" if name in _RESERVED else name
 
 
 @dataclass(frozen=True)
 class RawTable:
-    """An append-only audit trail whose schema grows with the headers of the files.
+    """An append-only audit trail whose schema grows with the headers of the files, without limit.
 
-    A cell whose name cannot be a column, because the name is taken or the table is full, is kept in the map
-    ``other_cells``. Each batch notes the columns so far, so reading never has to merge the schemas of all files.
+    Each batch notes the names so far, so reading never has to merge the schemas of all files.
     """
 
     spark: SparkSession
     path: str
-    max_cell_columns: int = MAX_CELL_COLUMNS
 
-    def append(self, batch_id: int, files: DataFrame) -> None:
-        """Add the data lines of landed files, unless this batch is already stored."""
-        log = self._log()
-        note = self._widen(log.latest_note(), files)
-        rows = feeds.raw_rows(files, note["columns"], with_other_cells=note["overflow"])
-        log.append(batch_id, rows, **note)
+    def append(self, stream_batch: int, files: DataFrame) -> int:
+        """Add the data lines of a stream's batch of landed files, unless they are stored, and return their batch."""
+        note = self._log().latest_note()
+        last_stream_batch, stored_as = note.get("streamed", (-1, -1))
+        if stream_batch < last_stream_batch:
+            raise ValueError(f"{self.path} is already past batch {stream_batch}. Was the stream's checkpoint lost?")
+        if stream_batch == last_stream_batch:
+            return stored_as
+        headers = feeds.with_headers(files).select(F.explode(distinct_names(F.col("names")))).distinct()
+        names = sorted({name for (name,) in headers.collect()} - {feeds.DATE_COLUMN})
+        rows = feeds.raw_rows(files, {name: column_of(name) for name in names})
+        return self._append(rows, names, streamed=(stream_batch, self._next_batch()))
+
+    def append_rows(self, rows: DataFrame) -> int:
+        """Add whole files that are raw rows already, such as another deployment's, and return their batch."""
+        return self._append(rows.drop("batch_id"), [name for name in rows.columns if name not in _RESERVED])
 
     def batches(self) -> list[int]:
         """The stored batches, ascending."""
         return self._log().batches()
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows. Columns added after a row was loaded are null in it."""
-        return self._log(**self._log().latest_note()).read(batches)
-
-    def read_cells(self) -> DataFrame:
-        """The stored rows in a fixed schema, with their filled ``cells`` as a map from column name to text."""
-        note = self._log().latest_note()
-        columns = note.get("columns", [])
-        values = F.array(*map(identifier, columns)).cast("array<string>")
-        cells = F.map_from_arrays(F.lit(columns).cast("array<string>"), values)
-        if note.get("overflow"):
-            cells = F.map_concat(cells, F.coalesce(OTHER_CELLS, F.create_map()))
+        """The stored rows. Columns that a row's file did not have are null in it."""
+        return self._log(self._names()).read(batches)
+
+    def read_cells(self, by_column: bool = False) -> DataFrame:
+        """The stored rows in a fixed schema, with their filled ``cells`` as a map by clean name, or by column."""
+        names = self._names()
+        columns = [column_of(name) for name in names]
+        keys = F.lit(columns if by_column else names).cast("array<string>")
+        cells = F.map_from_arrays(keys, F.array(*columns).cast("array<string>"))
         filled = F.map_filter(cells, lambda _, cell: cell.isNotNull()).alias("cells")
         return self.read().select("curve_id", "source_file", "file_modified_at", "date_text", filled, "rescued_data")
 
-    def _log(self, columns: Iterable[str] = (), overflow: bool = False) -> BatchLog:
-        cells = [f"{identifier(name)} string" for name in columns]
-        if overflow:
-            cells.append(f"{OTHER_CELLS} map<string, string>")
-        return BatchLog(self.spark, self.path, ", ".join([_LEADING, *cells, _TRAILING]))
-
-    def _widen(self, note: dict, files: DataFrame) -> dict:
-        """The columns so far, followed by those new names in ``files`` that can become columns."""
-        columns, overflow = list(note.get("columns", [])), note.get("overflow", False)
-        names = feeds.with_headers(files).select(F.explode(distinct_names(F.col("names"))).alias("name"))
-        unseen = names.where(~F.col("name").isin([feeds.DATE_COLUMN, *columns])).groupBy("name").count()
-        commonest = unseen.orderBy(F.desc("count"), "name").take(self.max_cell_columns + 1)
-
-        # Spark matches column names without regard to case.
-        fixed = StructType.fromDDL(f"{_LEADING}, {_TRAILING}").names
-        taken = {name.lower() for name in (*fixed, *columns, OTHER_CELLS, "batch_id")}
-        for name, _ in commonest:
-            if name.lower() in taken or not name.isascii() or len(columns) >= self.max_cell_columns:
-                overflow = True
-            else:
-                columns.append(name)
-                taken.add(name.lower())
-        return {"columns": columns, "overflow": overflow}
+    def _append(self, rows: DataFrame, names: list[str], **progress) -> int:
+        batch, known = self._next_batch(), {column_of(name): name for name in [*self._names(), *names]}
+        self._log().append(batch, rows, **self._log().latest_note() | progress | {"names": list(known.values())})
+        return batch
+
+    def _next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
+    def _names(self) -> list[str]:
+        return self._log().latest_note().get("names", [])
+
+    def _log(self, names: Iterable[str] = ()) -> BatchLog:
+        types = _LEADING | dict.fromkeys(map(column_of, names), "string") | _TRAILING
+        return BatchLog(self.spark, self.path, ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items()))

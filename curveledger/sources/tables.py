@@ -5,7 +5,7 @@ A table has one writer at a time, and a reader may see a write that is under way
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,10 @@ class Layout:
             .parquet(path, mode="overwrite", partitionBy=self.folder)
         )
 
+    def holds(self, numbers: Iterable[int]) -> Column:
+        """Whether a row belongs in one of the given folders."""
+        return self.number().isin(list(numbers))
+
     def touched_by(self, rows: DataFrame) -> list[int]:
         """The numbers of the folders that ``rows`` belong in."""
         return sorted(rows.agg(F.collect_set(self.number())).first()[0])
@@ -86,6 +90,10 @@ class Table:
         """The numbers of the folders that exist."""
         return folders.partition_values(self.spark, self.path, self.layout.folder)
 
+    def is_new(self) -> bool:
+        """Whether the table has no rows, not even staged ones."""
+        return not self.partitions() and folders.read_note(self.spark, self._staged) is None
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or the given folders without listing the files of the others."""
         wanted = set(self.partitions()) if partitions is None else set(self.partitions()).intersection(partitions)
@@ -151,7 +159,10 @@ class Table:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with a folder per batch. A batch counts once its note is written, and never changes."""
+    """An append-only table with a folder per batch. A batch counts once its note is written, and never changes.
+
+    ``supersede`` replaces the batches so far with one folder. Theirs are then no longer read and may be expired.
+    """
 
     spark: SparkSession
     path: str
@@ -184,13 +195,35 @@ class BatchLog:
             _replace(rows, self._folder(batch_id), self.layout)
             folders.write_note(self.spark, self._folder(batch_id), note)
 
+    def supersede(self, through: int, rows: DataFrame) -> None:
+        """Let ``rows`` stand for all batches up to ``through``. Until they are completely written, nothing changes."""
+        self._bases.append(max(self._bases.batches(), default=-1) + 1, rows, through=through)
+
+    def superseded_through(self) -> int:
+        """The last batch that has been superseded, or -1."""
+        return self._bases.latest_note().get("through", -1)
+
     def read(self, batches: Iterable[int] | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all complete batches, or only of the given batches and folders."""
-        batches = self.batches() if batches is None else batches
+        """The rows of the whole log, or only of the given batches and folders."""
+        wanted = None if partitions is None else set(partitions)
+        if batches is not None:
+            return self._read_batches(batches, wanted)
+        through = self.superseded_through()
+        later = self._read_batches([batch for batch in self.batches() if batch > through], wanted)
+        return later if through < 0 else self._bases.read(self._bases.batches()[-1:], wanted).union(later)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest complete batch."""
+        return self.read(self.batches()[-1:])
+
+    @property
+    def _bases(self) -> "BatchLog":
+        return replace(self, path=f"{self.path}/_superseding")
+
+    def _read_batches(self, batches: Iterable[int], wanted: set[int] | None) -> DataFrame:
         if self.layout is None:
             paths = [self._folder(batch) for batch in batches]
         else:
-            wanted = None if partitions is None else set(partitions)
             paths = [
                 f"{self._folder(batch)}/{self.layout.folder}={number}"
                 for batch in batches
@@ -199,9 +232,5 @@ class BatchLog:
             ]
         return _read(self.spark, self.schema, self.path, paths)
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the newest complete batch."""
-        return self.read(self.batches()[-1:])
-
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -1,42 +1,82 @@
 """Whole text files as rows, and rows as named text files.
 
 Spark's own writers choose their file names and end every row with a line break. Landing files need their exact
-path, bytes and time, so the executors write them directly.
+path, bytes and time, so the executors write them directly. They also list and read them, because Spark's readers keep
+every path on the driver.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.session import configured
+from curveledger.session import spread
 from curveledger.sources import folders, stores, tables
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_LISTING_SCHEMA = "path string, file_modified_at timestamp"
+_LISTING = pa.schema({"path": pa.string(), "file_modified_at": pa.timestamp("us", "UTC")})
 
-# By default a stream ignores files a week older than its newest one, which would lose late deliveries.
-_ANY_AGE = "365000d"
+_FILES_PER_BATCH = 256
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``file_modified_at`` and ``payload`` of every CSV file under ``folder``, if it exists."""
+def list_csv_files(spark: SparkSession, folder: str, subfolders: DataFrame | None = None) -> DataFrame:
+    """The relative ``path`` and the ``file_modified_at``, in milliseconds, of the CSV files in ``folder``'s subfolders.
+
+    ``subfolders`` may name the only ones to search, in its one column. Hidden and empty files are left out, since
+    they may still be being written. A folder that does not exist has no files.
+    """
     if not folders.exists(spark, folder):
-        return _as_text(tables.empty(spark, _FILE_SCHEMA))
-    with configured(spark, folders.listing_settings(spark)):
-        return _as_text(spark.read.format("binaryFile").options(**_CSV_FILES).load(folder))
+        return tables.empty(spark, _LISTING_SCHEMA)
+    root = folders.qualified(spark, folder)
+
+    def list_subfolders(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = stores.open_store(root)
+        for _ in requests:
+            names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(base)) if not entry.is_file]
+            yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = stores.open_store(root)
+        names = (name for batch in batches for name in batch["name"].to_pylist())
+        found = (file for name in names for file in _csv_files(store, base, name))
+        while some := list(islice(found, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
 
+    if subfolders is None:
+        subfolders = spark.range(1, numPartitions=1).mapInArrow(list_subfolders, "name string")
+    return spread(subfolders.toDF("name"), "name").distinct().mapInArrow(list_files, _LISTING_SCHEMA)
+
+
+def _csv_files(store: fs.FileSystem, base: str, subfolder: str) -> Iterator[dict]:
+    for entry in store.get_file_info(fs.FileSelector(f"{base}/{subfolder}", allow_not_found=True, recursive=True)):
+        path = entry.path.removeprefix(f"{base}/")
+        is_hidden = any(part.startswith((".", "_")) for part in path.split("/"))
+        if entry.is_file and entry.size and path.endswith(".csv") and not is_hidden:
+            yield {"path": path, "file_modified_at": entry.mtime_ns // 1_000_000 * 1000}
+
+
+def with_payloads(files: DataFrame, folder: str, path: str) -> DataFrame:
+    """Add the text of the file at each relative ``path`` as ``payload``."""
+    root = folders.qualified(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            store, base = stores.open_store(root)
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                some = batch.slice(start, _FILES_PER_BATCH)
+                contents = [_content(store, f"{base}/{name}") for name in some[path].to_pylist()]
+                yield some.append_column("payload", pa.array(contents, pa.binary()))
 
-def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same rows as a stream that delivers each path once."""
-    options = {**_CSV_FILES, "maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
-    with configured(spark, folders.listing_settings(spark)):
-        return _as_text(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder))
+    schema = files.withColumn("payload", F.lit(None).cast("binary")).schema
+    return spread(files, path).mapInArrow(read, schema).withColumn("payload", F.col("payload").cast("string"))
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.selectExpr("path", "modificationTime AS file_modified_at", "CAST(content AS string) AS payload")
+def _content(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_file(path) as file:
+        return file.read()
 
 
 def can_set_file_times(spark: SparkSession, folder: str) -> bool:

@@ -9,7 +9,7 @@ from curveledger.operators.skew import greatest_per
 from curveledger.plans.current import along_curve
 from curveledger.plans.metrics import METRICS_SCHEMA, indicators, latest_key_yields
 from curveledger.session import cached
-from curveledger.sources.layouts import BY_DATE
+from curveledger.sources.layouts import CurveBuckets, in_buckets
 from curveledger.sources.tables import Table, store
 from curveledger.streaming.job import StreamJob
 
@@ -18,12 +18,13 @@ class CurveMetrics(StreamJob):
     """Keeps ``metrics`` current from a stream of observations.
 
     The state store holds the newest key yields of each curve day. A batch upserts the days it changed, and the day
-    after each of them, whose daily change depends on it.
+    after each of them, whose daily change depends on it. It reads only the buckets of its own curves.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.metrics = Table(spark, f"{folder}/metrics", METRICS_SCHEMA, BY_DATE)
+        self.buckets = CurveBuckets.of(spark, folder)
+        self.metrics = Table(spark, f"{folder}/metrics", METRICS_SCHEMA, self.buckets.by_date)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return latest_key_yields(stream)
@@ -35,7 +36,8 @@ class CurveMetrics(StreamJob):
 
     def _affected_rows(self, changed: DataFrame) -> DataFrame:
         curves = changed.select("curve_id").distinct()
-        stored = salted_join(self.metrics.read(), curves, ["curve_id"], ["curve_date"], "left_semi")
+        nearby = in_buckets(self.metrics.partitions(), self.buckets.by_curve.touched_by(changed))
+        stored = salted_join(self.metrics.read(nearby), curves, ["curve_id"], ["curve_date"], "left_semi")
         both = changed.withColumn("changed", F.lit(True)).union(stored.select(*changed.columns, F.lit(False)))
         return (
             indicators(greatest_per(both, CURVE_DAY, ["changed", *KEY_YIELDS]))

@@ -7,7 +7,7 @@ from curveledger.functions.csv_text import is_feed_payload
 from curveledger.functions.instants import HOUR_SECONDS, hours_between, period_number
 from curveledger.operators.timeline import before, so_far
 from curveledger.session import cached
-from curveledger.sources.layouts import BY_CURVE
+from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import Table
 from curveledger.streaming.job import StreamJob
 
@@ -30,7 +30,7 @@ class DeliverySilences(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, silent_after_hours: int = SILENT_AFTER_HOURS):
         super().__init__(spark, folder)
         self.silent_after_hours = silent_after_hours
-        self.spells = Table(spark, f"{folder}/spells", _SPELL_SCHEMA, BY_CURVE)
+        self.spells = Table(spark, f"{folder}/spells", _SPELL_SCHEMA, CurveBuckets.of(spark, folder).by_curve)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         delivered_at = F.when(is_feed_payload(F.col("payload")), F.col("arrived_at"))

@@ -1,17 +1,20 @@
 """Keeping the version history up to date as repeated, revised and late deliveries arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import OBSERVATION_RULES, VALUE_KEY
+from curveledger.domain import CURVE_DAY, OBSERVATION_RULES, VALUE_KEY
 from curveledger.operators.expectations import rule_counts
 from curveledger.operators.joins import salted_join
+from curveledger.operators.skew import HotKeys
 from curveledger.operators.versions import open_versions
-from curveledger.plans.history import EVIDENCE_COLUMNS, yield_versions
+from curveledger.plans.history import EVIDENCE_COLUMNS, compacted_log, differing_versions, yield_versions
 from curveledger.plans.observations import valid_observations
-from curveledger.session import cached, concurrently
+from curveledger.session import cached, concurrently, materialize
 from curveledger.sources.inputs import SCHEMAS
-from curveledger.sources.layouts import BY_DATE_AND_MATURITY, BY_YEAR_AS_LOADED
+from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import BatchLog, Table
 from curveledger.streaming.job import StreamJob
 
@@ -26,43 +29,66 @@ class HistoryStore:
     """The stored ``versions``, and the ``log`` of all observations behind them.
 
     Versions alone cannot absorb a late file: A at 1 and A at 3 are one version, and when B at 2 arrives, the
-    observation at 3 is needed again. So a batch is merged with the stored versions of the years it touches, and the
-    log is read only for the values whose versions a late row may split.
+    observation at 3 is needed again. So a batch is merged with the stored versions of the values it delivers, and
+    the log is read only for those whose versions a late row may split. Only the batch's years and buckets are opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{SCHEMAS['yield_history']}, confirmed_at timestamp"
-        self.versions = Table(spark, f"{folder}/history", schema, BY_DATE_AND_MATURITY)
-        self.log = BatchLog(spark, f"{folder}/observation_log", _EVIDENCE_SCHEMA, BY_YEAR_AS_LOADED)
+        schema, buckets = f"{SCHEMAS['yield_history']}, confirmed_at timestamp", CurveBuckets.of(spark, folder)
+        self.versions = Table(spark, f"{folder}/history", schema, buckets.by_date_and_maturity)
+        self.log = BatchLog(spark, f"{folder}/observation_log", _EVIDENCE_SCHEMA, buckets.as_loaded)
 
     def apply(self, batch_id: int, valid: DataFrame) -> None:
-        """Merge a batch of valid observations into the years that it touches."""
+        """Merge a batch of valid observations into the folders that it touches."""
         retried = self.log.note(batch_id) is not None
         self.log.append(batch_id, valid.select(*EVIDENCE_COLUMNS))
-        years = self.log.partitions(batch_id)
-        if not years:
+        touched = self.log.partitions(batch_id)
+        if not touched:
             return
-        # An earlier attempt may have left these years half replaced, so a retry builds them from the log alone.
-        if retried or set(years).isdisjoint(self.versions.partitions()):
-            self.versions.replace_partitions(yield_versions(self.log.read(partitions=years)))
+        # An earlier attempt may have left these folders half replaced, so a retry builds them from the log alone.
+        if retried or set(touched).isdisjoint(self.versions.partitions()):
+            self.versions.replace_partitions(yield_versions(self.log.read(partitions=touched)))
         else:
-            self._merge(batch_id, self.versions.read(years))
-
-    def _merge(self, batch_id: int, stored: DataFrame) -> None:
-        new = self.log.read([batch_id])
-        with cached(_disturbed_values(stored, new)) as disturbed:
-            earlier = self.log.read(set(self.log.batches()) - {batch_id}, self.log.layout.touched_by(disturbed))
-            with cached(salted_join(earlier, disturbed, VALUE_KEY, ["file_modified_at"], "left_semi")) as recalled:
-                evidence = _ends_of(stored).unionByName(new).unionByName(recalled)
-                self.versions.replace_partitions(yield_versions(evidence))
-
-
-def _disturbed_values(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys whose stored versions a batch may split: it is late for them, and does more than repeat the open one."""
+            self._merge(self.versions.read(touched), self.log.read([batch_id]))
+
+    def replace(self, through: int, valid: DataFrame) -> None:
+        """Start over from ``valid``, in place of all batches up to ``through``."""
+        self.log.supersede(through, valid.select(*EVIDENCE_COLUMNS))
+        self.versions.overwrite(yield_versions(self.log.read()))
+
+    def compact(self, horizon: datetime | None = None) -> None:
+        """Shrink the log to one folder of the rows that a file with a time from ``horizon`` on could still need.
+
+        Without a horizon, files of any age remain possible. The log is replaced only if its history stays the same.
+        """
+        through, full = max([self.log.superseded_through(), *self.log.batches()]), self.log.read()
+        compacted = materialize(compacted_log(full, horizon), "compacted-log")
+        if not differing_versions(full, compacted).isEmpty():
+            raise RuntimeError("Compacting the log would change the history.")
+        self.log.supersede(through, self.versions.layout.gather(compacted))
+
+    def _merge(self, stored: DataFrame, new: DataFrame) -> None:
+        with cached(_beside_deliveries(stored, new)) as marked:
+            disturbed = _disturbed_values(marked)
+            logged = self.log.read(partitions=self.log.layout.touched_by(disturbed))
+            hot = HotKeys.find(CURVE_DAY, stored, new, logged)
+            recalled = salted_join(logged, disturbed, VALUE_KEY, ["file_modified_at"], "left_semi")
+            evidence = _ends_of(marked.where("oldest IS NOT NULL")).unionByName(new).unionByName(recalled)
+            untouched = marked.where("oldest IS NULL").select(stored.columns)
+            self.versions.replace_partitions(untouched.unionByName(yield_versions(evidence, hot)))
+
+
+def _beside_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Each stored version with the ``oldest`` file time and the range of the yields delivered for its value, if any."""
     delivered = new.groupBy(*VALUE_KEY).agg(
         F.min("file_modified_at").alias("oldest"), F.min("yield_pct").alias("low"), F.max("yield_pct").alias("high")
     )
-    late = open_versions(stored).join(delivered, VALUE_KEY).where("oldest <= confirmed_at")
+    return stored.join(delivered, VALUE_KEY, "left")
+
+
+def _disturbed_values(marked: DataFrame) -> DataFrame:
+    """The keys whose stored versions a batch may split: it is late for them, and does more than repeat the open one."""
+    late = open_versions(marked).where("oldest <= confirmed_at")
     return late.where("oldest < start_at OR low != yield_pct OR high != yield_pct").select(*VALUE_KEY)
 
 

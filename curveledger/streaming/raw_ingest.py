@@ -2,25 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curveledger.domain import FILE
 from curveledger.session import cached
-from curveledger.sources.landing import FILES_PER_BATCH, Landing
+from curveledger.sources import folders
+from curveledger.sources.landing import Landing
 from curveledger.sources.raw_table import RawTable
+from curveledger.sources.tables import empty
 from curveledger.streaming.job import StreamJob
 
+# This bounds the work that a failed batch repeats. Later batches take the rest.
+FILES_PER_BATCH = 200_000
+
+_MANIFEST_SCHEMA = "curve_id bigint, source_file string, file_modified_at timestamp, loaded_by bigint"
+
 
 class RawIngest(StreamJob):
-    """Loads each file of a landing folder exactly once into the append-only table ``raw``."""
+    """Loads each file of a landing folder exactly once into the append-only table ``raw``.
+
+    Executors list the folder, and the files that the ``manifest`` lacks are added to it. The stream reads the
+    manifest, so neither the driver nor the checkpoint ever holds a landing path.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, landing_folder: str):
         super().__init__(spark, folder)
         self.landing = Landing(spark, landing_folder)
         self.raw = RawTable(spark, f"{folder}/raw")
+        self._manifest = f"{folder}/manifest"
 
-    def load_new_files(self, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Process the files landed since the last run, then stop."""
-        if self.landing.exists():
-            self.catch_up(self.landing.stream(files_per_batch))
+    def manifest(self) -> DataFrame:
+        """Every file that has been accepted for loading, with the run that it is ``loaded_by``, if any."""
+        if not folders.exists(self.spark, self._manifest):
+            return empty(self.spark, _MANIFEST_SCHEMA)
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest)
+
+    def new_files(self, curves: DataFrame | None = None) -> DataFrame:
+        """The landed files, of all curves or of the given ones, that are not in the manifest yet."""
+        return self.landing.listing(curves).join(self.manifest(), FILE, "left_anti")
+
+    def load_new_files(self, files_per_batch: int = FILES_PER_BATCH, files: DataFrame | None = None) -> None:
+        """Load all ``new_files``, or the given ones of them, and whatever an earlier attempt left over. Then stop."""
+        files = self.new_files() if files is None else files
+        with cached(empty(self.spark, _MANIFEST_SCHEMA).unionByName(files, allowMissingColumns=True)) as entries:
+            if batches := -(-entries.count() // files_per_batch):
+                writer = entries.repartition(batches).write.option("maxRecordsPerFile", files_per_batch)
+                writer.parquet(self._manifest, mode="append")
+        if folders.exists(self.spark, self._manifest):
+            reader = self.spark.readStream.schema(_MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1)
+            self.catch_up(reader.parquet(self._manifest))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.landing.identify(batch)) as files:
-            self.raw.append(batch_id, files)
+        with cached(self.landing.fetch(batch.drop("loaded_by"))) as files:
+            raw_batch = self.raw.append(batch_id, files)
+        self.absorb(raw_batch)
+
+    def absorb(self, raw_batch: int) -> None:
+        """Take a stored batch of the raw table further. This job stops at the raw table."""

@@ -10,7 +10,7 @@ from curveledger.operators.timeline import Running, Timeline
 from curveledger.plans.deliveries import DELIVERY_ORDER
 from curveledger.plans.observations import valid_observations
 from curveledger.session import cached
-from curveledger.sources.layouts import BY_DATE_AND_MATURITY
+from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import BatchLog, Table
 from curveledger.streaming.job import StreamJob
 
@@ -28,27 +28,27 @@ _ALERT_SCHEMA = (
 class RevisionAlerts(StreamJob):
     """Appends to ``alerts`` whenever a strictly newer file moves a ``held`` yield by the threshold or more.
 
-    Held values are never forgotten, so they live in a table of which a batch reads only the years it touches.
+    Held values are never forgotten, so they live in a table of which a batch reads only the folders it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold_pct: float = ALERT_FROM_PCT):
         super().__init__(spark, folder)
         self.threshold_pct = threshold_pct
-        self.held = Table(spark, f"{folder}/held", _HELD_SCHEMA, BY_DATE_AND_MATURITY)
+        self.held = Table(spark, f"{folder}/held", _HELD_SCHEMA, CurveBuckets.of(spark, folder).by_date_and_maturity)
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_observations(stream).select(*VALUE_KEY, *DELIVERY_ORDER, "ingested_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        years = self.held.layout.touched_by(batch)
-        if not years:
+        touched = self.held.layout.touched_by(batch)
+        if not touched:
             return
-        with cached(_successive_holders(self.held.read(years), batch)) as holders:
+        with cached(_successive_holders(self.held.read(touched), batch)) as holders:
             # Alerts go first: once the held values have moved on, a retry could not work them out again.
             self.alerts.append(batch_id, self._alerts(holders))
             newest = greatest_per(holders, VALUE_KEY, ["file_modified_at", "yield_pct"])
-            self.held.rewrite(batch_id, years, lambda _: newest)
+            self.held.rewrite(batch_id, touched, lambda _: newest)
 
     def _alerts(self, holders: DataFrame) -> DataFrame:
         return holders.select(

@@ -46,6 +46,11 @@ class RuleWindows(StreamJob):
         rate = F.col("bad_rows") / F.col("observations")
         return self.counts.read().withColumn("violation_rate", rate).drop("bad_rows")
 
+    def compact(self) -> None:
+        """Gather the ``seen`` rows of all batches by file day, so that later batches list one folder per day."""
+        through = max([self.seen.superseded_through(), *self.seen.batches()])
+        self.seen.supersede(through, self.seen.read())
+
     def _unseen(self, batch: DataFrame) -> DataFrame:
         columns = self.seen.schema.names
         earlier = self.seen.read(partitions=self.seen.layout.touched_by(batch))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curveledger.plans.runs import latest_of, update_totals
 from curveledger.session import cached
-from curveledger.sources.layouts import BY_CURVE
+from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import Table
 from curveledger.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class RunMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA, BY_CURVE)
+        self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA, CurveBuckets.of(spark, folder).by_curve)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return update_totals(stream)

@@ -1,20 +1,45 @@
-"""The layers as temporary views, for use from Spark SQL. Nothing is stored."""
+"""The layers under names for Spark SQL: computed ones as temporary views, stored ones as external tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
+from curveledger.functions.sql_text import identifier, literal
 from curveledger.plans.current import current_rows
 from curveledger.plans.metrics import curve_metrics
-from curveledger.plans.observations import to_observations
+from curveledger.plans.observations import file_verdicts, publishable, to_observations
+from curveledger.sources import folders
+from curveledger.sources.raw_table import RawTable
+from curveledger.sources.tables import BatchLog, Table
 
 
 def register_views(raw: DataFrame, history: DataFrame) -> None:
-    """Name the layers ``raw_rows``, ``long_rows``, ``history``, ``current_values`` and ``daily_metrics``."""
+    """Name ``raw_rows``, ``long_rows``, ``valid_rows``, ``history``, ``current_values`` and ``daily_metrics``."""
+    observations = to_observations(raw)
     layers = {
         "raw_rows": raw,
-        "long_rows": to_observations(raw),
+        "long_rows": observations,
+        "valid_rows": publishable(observations, file_verdicts(observations)),
         "history": history,
         "current_values": current_rows(history),
         "daily_metrics": curve_metrics(current_rows(history)),
     }
     for name, rows in layers.items():
         rows.createOrReplaceTempView(name)
+
+
+def name_tables(
+    spark: SparkSession, namespace: str, location: str, tables: Mapping[str, Table | BatchLog | RawTable]
+) -> None:
+    """Point ``namespace.name`` at each table's files and present columns. A new namespace lies at ``location``."""
+    folder = literal(folders.qualified(spark, location))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(namespace)} LOCATION {folder}")
+    for name, table in tables.items():
+        full_name = f"{identifier(namespace)}.{identifier(name)}"
+        # Dropping an external table forgets only its name. Any other kind would take its data along.
+        if spark.catalog.tableExists(full_name) and spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} is taken by a table that the catalog manages.")
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        folders.create(spark, table.path)
+        path = folders.qualified(spark, table.path)
+        spark.catalog.createTable(full_name, path, "parquet", table.read().schema, recursiveFileLookup="true")

@@ -1,10 +1,12 @@
 """Short ways to build small DataFrames and to read results back."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,3 +59,16 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs:
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recording_writes() -> Iterator[list[tuple[str, str]]]:
+    """Collect the path and the plan of every Parquet table that is written in the block, by any thread."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        written.append((path, plan_of(writer._df)))
+        write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield written

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curveledger import cli
-from curveledger.jobs.daily import open_ledger, reports_folder
+from curveledger.jobs.daily import open_ledger, report_on, reports_folder, run_daily_job
 from curveledger.jobs.refresh import Ledger
 from curveledger.jobs.report import report
 from curveledger.plans import runs
 from curveledger.queries.end_to_end import run_report
 from curveledger.sources.inputs import read_table
+from curveledger.sources.landing import Landing
 from curveledger.streaming.history import HistoryStore
 from tests.builders import DAY, frame, hour, rows_of
 from tests.odd_tables import write_tables
@@ -122,7 +123,11 @@ def test_a_rerun_changes_no_data_and_a_revision_adds_one_version(spark, tmp_path
     revised = ledger.metrics.read().where("curve_date >= DATE '2025-03-05'")
     assert rows_of(revised, "curve_shape", "change_1d_10y") == [("flat", -0.16), ("normal", 0.23)]
     by_run = stored_reports(spark, root, "by_run").where(f"curve_id = {SOUND}")
-    assert rows_of(by_run, "run_id", "state", "flagged_records") == [(SOUND, "FAILED", 1), (9, "COMPLETED", 1)]
+    assert rows_of(by_run, "run_id", "update_id", "state", "flagged_records") == [
+        (SOUND, "update-0", "COMPLETED", 0),
+        (SOUND, "update-1", "FAILED", 1),
+        (9, "update-2", "COMPLETED", 1),
+    ]
     assert ledger.events.read().groupBy("event_id").count().where("count > 1").isEmpty()
 
 
@@ -138,10 +143,36 @@ def test_an_error_is_logged_and_reported_and_the_next_run_recovers(spark, tmp_pa
     assert open_ledger(spark, root).raw.read().count() == 9
 
 
+def test_a_crashed_ingest_is_reported_as_failed_and_not_as_the_update_before(spark, tmp_path, monkeypatch):
+    inputs, root = inputs_in(tmp_path), f"{tmp_path}/root"
+    run(spark, "daily", inputs, root, "--today", "2025-03-10")
+    inputs_in(tmp_path, revised=True)
+    monkeypatch.setattr(Landing, "write", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run(spark, "daily", inputs, root, "--today", "2025-03-10")
+    earlier = report_on(root, read_table(spark, inputs, "job_runs").where("run_id < 9"), "dev", update_id="update-0")
+    outcome, of_sound = ["run_id", "update_id", "state", "status"], f"curve_id = {SOUND}"
+    assert rows_of(earlier.where(of_sound), *outcome) == [(SOUND, "update-0", "COMPLETED", "HEALTHY")]
+    latest = stored_reports(spark, root).where(of_sound)
+    assert rows_of(latest, *outcome) == [(9, "update-1", "FAILED", "ATTENTION NEEDED")]
+
+
+def test_a_rerun_keeps_its_failed_files_and_dropped_records(spark, tmp_path):
+    job_runs = frame(spark, "job_runs", [(curve, curve, "dev", 2024, hour(20)) for curve in (SOUND, BROKEN)])
+    payloads = [(SOUND, 2024, "Date,2 Yr\n01/02/2024,99"), (BROKEN, 2024, "Date,2 Yr\n02/30/2024,4")]
+    payloads += [(curve, 2025, FIRST_FILE) for curve in (SOUND, BROKEN)]
+    files = [(n, curve, curve, year, hour(20), hour(20), text) for n, (curve, year, text) in enumerate(payloads)]
+    for _ in range(2):
+        assert rows_of(run_daily_job(job_runs, frame(spark, "feed_files", files), str(tmp_path), DAY, "dev")) == [
+            (SOUND, 2, 0, 1, 0, 17, DAY, "COMPLETED", "ATTENTION NEEDED"),
+            (BROKEN, 2, 1, 0, 0, 17, DAY, "FAILED", "ATTENTION NEEDED"),
+        ]
+
+
 def test_a_killed_refresh_is_reported_as_running(spark, tmp_path, monkeypatch):
     inputs, root = inputs_in(tmp_path), f"{tmp_path}/root"
     run(spark, "refresh", inputs, root)
-    monkeypatch.setattr(Ledger, "load_new_files", sys.exit)
+    monkeypatch.setattr(Ledger, "advance", lambda *_: sys.exit())
     with pytest.raises(SystemExit):
         run(spark, "refresh", inputs, root)
     run(spark, "report", inputs, root)

@@ -12,7 +12,9 @@ from curveledger.operators.expectations import RuleViolation
 from curveledger.operators.versions import build_versions, open_versions, versions_at
 from curveledger.plans import history as plans
 from curveledger.plans.observations import valid_observations
+from curveledger.session import configured
 from curveledger.sources.inputs import read_table
+from curveledger.sources.layouts import CURVE_BUCKETS_SETTING
 from curveledger.streaming.history import HistoryStore
 from tests.builders import DAY, current_history, frame, hour, rows_of
 
@@ -65,6 +67,40 @@ def test_a_late_file_splits_a_stored_version(spark, tmp_path):
     assert spans(store.versions.read()) == expected
 
 
+def test_one_new_row_rewrites_one_year_of_one_of_the_stored_buckets(spark, tmp_path):
+    with configured(spark, {CURVE_BUCKETS_SETTING: "7"}):
+        store = HistoryStore(spark, str(tmp_path))
+    days = (DAY, date(2024, 1, 2))
+    rows = [(curve, day, 120.0, "10Y", A, "a", hour(1), hour(1)) for curve in range(99) for day in days]
+    store.apply(0, frame(spark, "yield_observations", rows))
+    before = set(store.versions.read().inputFiles())
+    HistoryStore(spark, str(tmp_path)).apply(1, deliveries(spark, (B, 2, "b")))
+    assert (len(before), len(before - set(store.versions.read().inputFiles()))) == (14, 1)
+    assert store.versions.read().count() == len(rows) + 1
+
+
+def test_updates_continue_on_a_compacted_log(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    store.apply(0, deliveries(spark, (A, 1, "a"), (A, 2, "b"), (A, 2, "b"), (A, 3, "c")))
+    store.apply(1, deliveries(spark, (A, 4, "d"), (A, 6, "f"), (B, 6, "e"), (A, 7, "g")))
+    for _ in range(2):
+        store.compact(horizon=hour(5))
+        assert rows_of(store.log.read(), "source_file") == [("a",), ("d",), ("f",), ("g",)]
+    assert len(store.log.read().inputFiles()) == 1
+    store.apply(2, deliveries(spark, (B, 5, "late")))
+    expected = [(hour(1), hour(5), A, "d"), (hour(5), hour(6), B, "late"), (hour(6), None, A, "g")]
+    assert spans(store.versions.read()) == expected
+
+
+def test_a_compaction_that_would_change_the_history_is_refused(spark, tmp_path, monkeypatch):
+    store = HistoryStore(spark, str(tmp_path))
+    store.apply(0, deliveries(spark, (A, 1, "a"), (A, 2, "b")))
+    monkeypatch.setattr("curveledger.streaming.history.compacted_log", lambda log, _: log.where("source_file = 'a'"))
+    with pytest.raises(RuntimeError, match="would change the history"):
+        store.compact()
+    assert store.log.read().count() == 2
+
+
 @settings(max_examples=3)
 @given(random=st.randoms(use_true_random=True))
 def test_batches_in_any_order_give_the_history_of_one_batch(spark, tmp_path_factory, random):

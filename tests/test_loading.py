@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from curveledger.jobs.export import export_years, read_export
-from curveledger.jobs.ingest import ingest
-from curveledger.plans.observations import to_observations
+from curveledger.jobs.ingest import ingest, landable
+from curveledger.plans.observations import raw_column_profile, to_observations
 from curveledger.sources import text_files
 from curveledger.sources.landing import Landing
 from curveledger.sources.raw_table import RawTable
@@ -82,13 +82,50 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, loader):
     assert rows_of(loader.raw.read().groupBy("source_file").count(), "count") == [(1,)] * 4
 
 
-def test_a_full_raw_table_loses_no_cell(spark, tmp_path):
-    landing, raw = Landing(spark, f"{tmp_path}/landing"), RawTable(spark, f"{tmp_path}/raw", max_cell_columns=1)
-    landing.write(fetched(spark, (1, 2025, 1, "Date,1 Mo,2 Yr,Curve Id\n03/06/2025,1,2,x")))
+def test_a_maturity_after_hundreds_of_stray_headers_is_a_real_column(spark, loader):
+    strays = ",".join(f"note {number}" for number in range(600))
+    for run, payload in enumerate([f"Date,{strays}\n03/05/2025,x", "Date,10 Yr\n03/06/2025,4.28"]):
+        loader.landing.write(fetched(spark, (run, 2025, run, payload)))
+        loader.load_new_files()
+    raw = loader.raw.read()
+    assert len(raw.columns) == 6 + 601
+    assert rows_of(raw_column_profile(raw), "column_name", "null_cells", "valid_cells") == [("t_10_yr", 1, 1)]
+
+
+def test_reserved_and_colliding_names_get_columns_of_their_own(spark, tmp_path):
+    landing, raw = Landing(spark, f"{tmp_path}/landing"), RawTable(spark, f"{tmp_path}/raw")
+    landing.write(fetched(spark, (1, 2025, 1, "Date,1 Mo,Curve Id,_a,_A\n03/06/2025,1,x,y,z")))
     raw.append(0, landing.read())
-    assert raw.read_cells().first().cells == {"t_1_mo": "1", "t_2_yr": "2", "curve_id": "x"}
-    observations = to_observations(raw.read())
-    assert rows_of(observations, "curve_id", "maturity_label", "yield_pct") == [(7, "1M", 1.0), (7, "2Y", 2.0)]
+    assert raw.read_cells().first().cells == {"t_1_mo": "1", "curve_id": "x", "_a": "y", "_A": "z"}
+    by_column = raw.read_cells(by_column=True).first().cells
+    assert by_column == {"t_1_mo": "1", "curve_id_": "x", "_a": "y", "x__5f41": "z"}
+    assert by_column == raw.read().select(*by_column).first().asDict()
+    assert rows_of(to_observations(raw.read()), "curve_id", "maturity_label", "yield_pct") == [(7, "1M", 1.0)]
+
+
+def test_imported_rows_and_streamed_files_share_a_raw_table(spark, loader):
+    for run in (0, 1):
+        loader.landing.write(fetched(spark, (run, 2025, run, f"Date,1 Mo\nday {run},1")))
+        loader.load_new_files()
+        loader.raw.append_rows(loader.raw.read([0]).drop("t_2_mo").withColumnRenamed("t_1_mo", "t_2_mo"))
+    expected = [("day 0", None, "1"), ("day 0", None, "1"), ("day 0", "1", None), ("day 1", "1", None)]
+    assert rows_of(loader.raw.read(), "date_text", "t_1_mo", "t_2_mo") == expected
+
+
+def test_the_checkpoint_holds_no_landing_path(spark, loader, tmp_path):
+    loader.landing.write(fetched(spark, (1, 2025, 1, "Date\na")))
+    loader.load_new_files()
+    assert rows_of(loader.manifest(), "source_file") == [("curve_7/run_1/yields_2025.csv",)]
+    assert not any(b"yields_2025" in content for content in contents(tmp_path / "tables/checkpoint").values())
+
+
+def test_payloads_that_a_later_fetch_supersedes_are_reported(spark, tmp_path):
+    files = fetched(spark, (1, 2025, 2, "Date\nlater"), (1, 2025, 1, "Date\nearlier"))
+    with pytest.warns(UserWarning, match="1 payload"):
+        assert rows_of(landable(files), "payload") == [("Date\nlater",)]
+    ingested = ingest(frame(spark, "job_runs", [(1, 7, "dev", None, hour(0))]), files, str(tmp_path))
+    assert rows_of(ingested.superseded) == [(1, 2025, 1)]
+    assert list(contents(tmp_path).values()) == [b"Date\nlater"]
 
 
 def test_a_raw_table_without_maturities_is_refused(spark):

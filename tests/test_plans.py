@@ -5,7 +5,7 @@ import re
 import pytest
 
 from curveledger.queries import catalog
-from tests.builders import plan_of
+from tests.builders import plan_of, recording_writes
 
 
 @pytest.fixture
@@ -57,5 +57,23 @@ def test_shuffles(plan, name, shuffles):
 
 
 @pytest.mark.parametrize(("name", "event_types"), [("expectation_results", 1), ("latest_update", 2)])
-def test_json_is_parsed_once_per_event(plan, name, event_types):
-    assert plan.count("from_json(") == event_types
+def test_each_event_is_validated_once_and_parsed_once(plan, name, event_types):
+    assert plan.count("get_json_object(") == plan.count("from_json(") == event_types
+
+
+def all_plans(spark, tables, name):
+    with recording_writes() as written:
+        returned = plan_of(catalog()[name](spark, tables["odd"]))
+    return "\n".join([returned, *(plan for _, plan in written)])
+
+
+def test_a_report_scans_each_large_table_twice(spark, tables):
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", all_plans(spark, tables, "run_report"))
+    assert sorted(scanned) == ["job_runs", "run_events", "run_events", "yield_history", "yield_history"]
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("ingest_to_landing", 1), ("raw_ingest", 0)])
+def test_payloads_cross_at_most_one_shuffle(spark, tables, name, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert len(re.findall(r"\) Exchange\nInput .*payload#", all_plans(session, tables, name))) == shuffles

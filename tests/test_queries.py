@@ -1,6 +1,6 @@
 """Every query against the plain SQL statement of its result, and against plans that would not scale."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,10 +8,11 @@ import pytest
 
 from curveledger.operators.skew import HOT_KEY_SETTING
 from curveledger.queries import catalog, sql
-from tests.builders import plan_of
+from tests.builders import plan_of, recording_writes
 from tests.comparison import assert_matches_sql
 
 QUERIES = catalog()
+UNFIT = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 class Outcome(NamedTuple):
@@ -20,7 +21,13 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def started_queries(request, spark, tables):
+def written():
+    with recording_writes() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, tables, written):
     """Runs the queries of all selected tests a few at a time, since each mostly waits for small Spark jobs."""
 
     def run(name, data):
@@ -55,7 +62,7 @@ def test_matches_sql(outcome, tables, name, data):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("data", ["odd"])
 def test_plan_pairs_no_rows_blindly_and_calls_no_python_per_row(outcome, name, data):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for operator in UNFIT:
         assert operator not in outcome.plan
 
 
@@ -69,3 +76,11 @@ def test_plan_sends_nothing_through_one_task(outcome, name, data):
 @pytest.mark.parametrize("data", ["empty"])
 def test_empty_tables_give_no_rows(outcome, name, data):
     assert outcome.rows.num_rows == 0
+
+
+@pytest.mark.parametrize("operator", [*UNFIT, "SinglePartition"])
+def test_the_tables_that_the_queries_write_are_computed_by_such_plans_too(started_queries, written, operator):
+    wait(started_queries.values())
+    found = {path.rpartition("/")[2] for path, plan in written if operator in plan}
+    # These have a fixed number of rows, and only partial sums reach their last task.
+    assert found <= ({"rule_counts", "quality"} if operator == "SinglePartition" else set())

@@ -23,6 +23,7 @@ STREAMED = [
     "raw_to_observations",
     "history_maintenance",
     "refresh_all_layers",
+    "resume_blocked_updates",
     "stream_curve_metrics",
     "stream_delivery_silences",
     "stream_revision_alerts",
