@@ -1,7 +1,7 @@
 """Rendering conversations as training text with a loss mask, verified by parsing the text back.
 
 One shuffle sorts the turns by conversation. They then stream through the tasks, and a very long conversation leaves
-in several parts, so none has to fit in memory.
+in several parts, so none has to fit in memory. One with so many turns that it is a hot key is spread over many tasks.
 """
 
 import hashlib
@@ -10,12 +10,13 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curveledger.llm.batches import slices
 from curveledger.llm.chat_grammar import INSTRUCTION_TEMPLATE, ChatTemplate, GrammarError, Turn
+from curveledger.operators.skew import HotKeys
 
 PART_CHARS = 1 << 18
 
@@ -50,7 +51,8 @@ def format_conversations(
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as one ``text`` per conversation and ``part``.
 
     ``loss_spans`` lists, in code points with the end excluded, the texts of the ``trained_roles``. A part holds whole
-    turns and ends once it has ``part_chars`` characters; the parts of a conversation, from 0, make up its text.
+    turns and ends once it has ``part_chars`` characters. In order of ``part``, a conversation's parts make up its
+    text. They count from 0, unless it ``is_spread`` over several tasks.
 
     Turns go by ``turn``, nulls last, then by role and text; repeated rows are all kept. A null role or text is empty,
     and rows without a ``conv_id`` are one conversation. Other columns are ignored, and no rows give no rows.
@@ -63,17 +65,26 @@ def format_conversations(
                 yield conv_id, number, *part
                 number += 1
 
+    def rendered(dealt: DataFrame, part: Column, is_spread: bool) -> DataFrame:
+        ordered = dealt.sortWithinPartitions(*order)
+        parts = ordered.mapInArrow(lambda batches: _batched(render(batches), _FORMATTED), from_arrow_schema(_FORMATTED))
+        return parts.withColumns({"part": part, "is_spread": F.lit(is_spread)})
+
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
     filled = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "text").fillna({"role": "", "text": ""})
-    ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.mapInArrow(lambda batches: _batched(render(batches), _FORMATTED), from_arrow_schema(_FORMATTED))
+    return HotKeys.find(["conv_id"], filled).apart(
+        lambda usual: rendered(usual.repartition("conv_id"), F.col("part"), is_spread=False),
+        lambda hot: rendered(hot.repartitionByRange(*order), F.monotonically_increasing_id(), is_spread=True),
+        filled,
+    )
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Per conversation, counts and digests of what parsing its rendered text recovers.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each turn, and ``loss_sha256`` the
-    unescaped text under the loss mask. A conversation's parts must be adjacent and in order, as they leave
-    ``format_conversations``; repartition and sort stored ones first.
+    unescaped text under the loss mask. A digest is sequential, so the parts of a spread conversation are brought
+    together and streamed. All others must still be adjacent and in order, as they leave ``format_conversations``.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -81,7 +92,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
             said, trained = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
             for number, part in enumerate(parts):
-                if part["part"] != number:
+                if part["part"] != number and not part["is_spread"]:
                     raise ValueError(f"The parts of conversation {conv_id} are not together and in order.")
                 turns, text = template.parse(part["text"]), part["text"]
                 masked = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
@@ -92,7 +103,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
                 formatted_chars += len(text)
             yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
-    parts = formatted.select(*_FORMATTED.names)
+    gathered = formatted.where("is_spread").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parts = formatted.where("NOT is_spread").union(gathered).select(*_FORMATTED.names, "is_spread")
     return parts.mapInArrow(lambda batches: _batched(digest(batches), _DIGESTS), from_arrow_schema(_DIGESTS))
 
 

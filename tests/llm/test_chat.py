@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from curveledger.llm.chat import format_conversations, read_back
 from curveledger.llm.chat_grammar import INSTRUCTION_TEMPLATE, ChatTemplate, GrammarError, Turn
+from curveledger.operators.skew import HOT_KEY_SETTING
+from curveledger.session import configured
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, with_clashes
 
@@ -50,8 +52,8 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     rows = [(1, None, "user", "z"), (1, 1, "assistant", "😀"), (1, 1, "assistant", "😀"), (1, 1, None, None)]
     formatted = format_conversations(with_clashes(frame(spark, TURNS, [*rows, (None, 0, "tool", "t")])))
     assert formatted.orderBy("conv_id").collect() == [
-        (None, 0, "[ROLE]tool[SAYS]t[/ROLE]", []),
-        (1, 0, "[ROLE][SAYS][/ROLE]<s>😀</s><s>😀</s>[INST]z[/INST]", [(22, 23), (30, 31)]),
+        (None, 0, "[ROLE]tool[SAYS]t[/ROLE]", [], False),
+        (1, 0, "[ROLE][SAYS][/ROLE]<s>😀</s><s>😀</s>[INST]z[/INST]", [(22, 23), (30, 31)], False),
     ]
 
 
@@ -67,5 +69,14 @@ def test_a_long_conversation_reads_back_the_same_in_any_parts(spark, part_chars)
     assert rows_of(read_back(formatted).drop("formatted_chars")) == [expected]
 
 
+def test_a_conversation_with_a_third_of_the_turns_is_rendered_by_many_tasks(spark):
+    turns = frame(spark, TURNS, [(n % 3 and n, n, ("user", "assistant")[n % 2], f"{n}</s>") for n in range(3000)])
+    whole = rows_of(read_back(format_conversations(turns)))
+    with configured(spark, {HOT_KEY_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(turns)
+        assert rows_of(formatted.where("is_spread"), "conv_id") == [(0,)] * 4
+        assert rows_of(read_back(formatted)) == whole
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_conversations(frame(spark, TURNS, []))).collect() == []
