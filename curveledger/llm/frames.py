@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from curveledger.session import materialize
 
-# The most rows, of a few numbers each, that are ever broadcast. The session setting overrides the default.
+# The most rows, of a few numbers each, that are ever broadcast: some 130 MB. The setting overrides the default.
 BROADCAST_SETTING = "spark.curveledger.broadcastRows"
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
