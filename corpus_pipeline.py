@@ -2,12 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its result is written
 as Parquet and read back for the next, so a stage never repeats the work of an earlier one.
+
+Every stage reads whole texts, takes nulls in any column, and gives no rows for none. All but the last return the
+columns that they were given, further ones included. Repeated rows are judged alike until deduplication folds them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curveledger.llm import corpus
+from curveledger.llm.frames import unused_name
 from curveledger.llm.mixing import mix_sources
 from curveledger.llm.near_duplicates import drop_near_duplicates
 from curveledger.llm.packing import pack_pieces
@@ -18,7 +22,7 @@ from curveledger.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or unlike those labelled as good. Without labels, none is unlike."""
+    """Drop documents that are null, short, repetitive, or unlike those labelled as good if there are any."""
     trusted = corpus.trusted(docs, corpus.read_corpus(spark, sf_dir, "labels"))
     return keep_quality(docs, fit_log_ratios(docs, trusted))
 
@@ -29,8 +33,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a marker and count the characters anew. All rows stay, and null texts stay null."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace every secret with a marker and count those texts anew. Other rows, null texts too, stay as they are."""
+    original = unused_name(docs, "original")
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs.withColumn(original, F.col("text"))).withColumn("n_chars", n_chars).drop(original)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
