@@ -33,6 +33,9 @@ def spark(tmp_path_factory):
             # The jobs are too short for the optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
+            # Hadoop starts a process to set each local file's permissions, so checksum and marker files are costly.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any result that depends on the session's time zone goes wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",
