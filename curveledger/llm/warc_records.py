@@ -1,7 +1,6 @@
 """Single records of the WARC format (ISO 28500): writing one, and reading them from a stream."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -35,6 +34,7 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _READ_BYTES = 1 << 20
+_INFLATE_BYTES = 1 << 13
 
 
 def payload_digest(payload: bytes) -> str:
@@ -57,15 +57,39 @@ def read_records(source: BinaryIO, archive: str) -> Iterator[dict]:
     """The rows of ``RECORD`` in a plain or gzipped archive. Damage ends it with one row that has only an ``error``."""
     stream = io.BufferedReader(source, _READ_BYTES)
     if stream.peek(2).startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+        stream = io.BufferedReader(_Members(stream), _READ_BYTES)
     try:
         while version := stream.readline(_READ_BYTES):
             if version.strip():
                 yield _read_record(version, stream) | {"archive": archive}
-    except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
+    except (EOFError, ValueError, zlib.error) as damage:
         yield {"archive": archive, "error": str(damage)}
 
 
+class _Members(io.RawIOBase):
+    """The content of consecutive gzip members. ``gzip.GzipFile`` copies its whole input buffer after each one."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._pending, self._member = source, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content:
+            compressed = self._pending or self._source.read(_INFLATE_BYTES)
+            if not compressed and self._member is None:
+                return 0
+            member = self._member or zlib.decompressobj(wbits=31)
+            content = member.decompress(compressed, len(buffer))
+            if not (compressed or content or member.eof):
+                raise EOFError("The archive ends inside a compressed record.")
+            self._member, self._pending = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+        buffer[: len(content)] = content
+        return len(content)
+
+
 def _read_record(version: bytes, stream: BinaryIO) -> dict:
     if not version.startswith(b"WARC/"):
         raise ValueError("A record does not begin with a version line.")
@@ -125,5 +149,5 @@ def _parse_fields(lines: bytes) -> list[tuple[str, str]]:
     text = lines.decode(errors="replace")
     if "\n " in text or "\n\t" in text:
         text = _FOLD.sub(" ", text)
-    parts = (line.partition(":") for line in text.split("\n"))
+    parts = [line.partition(":") for line in text.split("\n")]
     return [(name.strip().lower(), value.strip(" \t\r")) for name, colon, value in parts if colon]
