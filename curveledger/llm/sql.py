@@ -10,7 +10,7 @@ _LOWER_WORDS = rf"[translate(w, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopq
 QUALITY_COUNTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
@@ -79,7 +79,8 @@ WITH RECURSIVE split AS (
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingles.doc_id) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)

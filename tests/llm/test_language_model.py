@@ -17,8 +17,10 @@ SMALL = ModelSettings(classes=8, members=8, dimensions=8, batch_tokens=256, lear
 
 def counting(seed, words=200):
     """Made-up text in which a word nearly always follows the one before it in a cycle of thirty."""
-    draw, number = random.Random(seed), 0
-    return " ".join(f"w{(number := draw.randrange(30) if draw.random() < 0.1 else (number + 1) % 30)}" for _ in range(words))
+    draw, numbers = random.Random(seed), [0]
+    while len(numbers) < words:
+        numbers.append(draw.randrange(30) if draw.random() < 0.1 else (numbers[-1] + 1) % 30)
+    return " ".join(f"w{number}" for number in numbers)
 
 
 def test_probabilities_over_all_units_sum_to_one():
@@ -47,10 +49,12 @@ def test_unigram_scores_use_all_counts_however_few_are_listed(spark):
     model = train_language_model(documents(spark, training), SMALL, rounds=1, listed=50)
     counts = Counter(token for text in training for token in [*lower_words_of(text), " "])
     assert model.vocabulary.shares.sum() == pytest.approx(counts.total() + len(counts) + SMALL.units // 4)
-    for row, text in zip(score_documents(documents(spark, texts), model).orderBy("doc_id").collect(), texts, strict=True):
+    scored = score_documents(documents(spark, texts), model).orderBy("doc_id").collect()
+    smoothed_total = counts.total() + len(counts) + 1
+    for row, text in zip(scored, texts, strict=True):
         seen = [counts[token] for token in [*lower_words_of(text), " "]]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(seen), np.count_nonzero(seen), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in seen))
+        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / smoothed_total) for c in seen))
         assert -math.inf < row.score < 0
 
 

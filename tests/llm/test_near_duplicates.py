@@ -86,8 +86,8 @@ def test_a_crowd_of_near_copies_around_the_threshold_loses_no_link(spark, width,
 
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (5, text), (6, text + " end"), (7, None), (7, other), (8, other), (None, text), (9, ""), (10, "")]
-    given = with_clashes(frame(spark, DOCUMENTS, rows))
+    rows = [(5, text), (5, text), (6, text + " end"), (7, None), (7, other), (8, other)]
+    given = with_clashes(frame(spark, DOCUMENTS, [*rows, (None, text), (9, ""), (10, "")]))
     kept = drop_near_duplicates(given)
     assert rows_of(kept, "doc_id", "text") == [(None, text), (5, text), (7, other), (9, ""), (10, "")]
     assert_clashes_survive(kept, given)

@@ -45,7 +45,8 @@ def test_ids_are_those_of_the_tokenizer_file(name):
 
 def test_groups_have_equal_cardinality_and_round_up():
     members = round_up_in_groups({9: 1, 8: 4, 7: 1, 6: 2}, groups=3)
-    assert {size: list(held) for size, held in members.items()} == {9: [(9, 1), (8, 2)], 8: [(8, 2), (7, 1)], 6: [(6, 2)]}
+    expected = {9: [(9, 1), (8, 2)], 8: [(8, 2), (7, 1)], 6: [(6, 2)]}
+    assert {size: list(held) for size, held in members.items()} == expected
 
 
 def test_the_configuration_program_reaches_a_known_optimum():
@@ -84,7 +85,8 @@ def test_a_plan_for_a_trillion_pieces_is_small_and_nearly_optimal():
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
     texts = [*ODD_TEXTS, " a" * 127, " a" * 128, *(prose(seed, seed) for seed in range(90))]
-    packed = pack_pieces(cut_pieces(with_clashes(documents(spark, texts)), tokenizer_file(), 128, end_id=0), 128).cache()
+    pieces = cut_pieces(with_clashes(documents(spark, texts)), tokenizer_file(), 128, end_id=0)
+    packed = pack_pieces(pieces, 128).cache()
     joined = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in join_sequences(packed).collect()}
     sequences, recovered = defaultdict(list), defaultdict(list)
     for piece in packed.orderBy("doc_id", "piece").collect():

@@ -39,7 +39,8 @@ def test_counts_match_plain_python(spark):
 
 
 def test_unlabelled_clean_texts_stay_and_spoiled_ones_go(spark):
-    texts = [prose(seed, 150) for seed in range(200)] + [SPOILERS[seed % 4](prose(seed, 150)) for seed in range(200, 240)]
+    texts = [prose(seed, 150) for seed in range(200)]
+    texts += [SPOILERS[seed % 4](prose(seed, 150)) for seed in range(200, 240)]
     corpus = documents(spark, texts)
     verdicts = judge_quality(corpus, fit_log_ratios(corpus, corpus.where("doc_id < 80")))
     assert rows_of(verdicts, "doc_id", "base_failed", "kept") == [(n, False, n < 200) for n in range(240)]

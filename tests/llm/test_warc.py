@@ -62,7 +62,8 @@ def test_damage_is_reported_and_keeps_the_records_before_it(spark, tmp_path):
     (tmp_path / "junk.warc").write_bytes(gzip.decompress(sound) + b"junk")
     (tmp_path / "wrong.warc.gz").write_bytes(compressed_record({"WARC-Payload-Digest": "sha1:" + "A" * 32}, b""))
     found = read_archives(list_archives(spark, str(tmp_path)))
-    assert rows_of(found.selectExpr("substring_index(archive, '/', -1) AS file", "record_id", "error IS NULL AS ok")) == [
+    found = found.selectExpr("substring_index(archive, '/', -1) AS file", "record_id", "error IS NULL AS ok")
+    assert rows_of(found) == [
         ("cut.warc.gz", None, False),
         ("cut.warc.gz", "<a> folded", True),
         ("junk.warc", None, False),
@@ -80,7 +81,8 @@ def test_links_are_followed_in_both_directions_and_through_one_record(spark):
     ]
     captures = assemble_captures(with_clashes(frame(spark, RECORDS, records)))
     assert captures.select("response.*").columns[3:] == CLASHING
-    assert rows_of(captures.selectExpr("capture_id", "response.record_id a", "requests.record_id b", "metadata.record_id")) == [
+    ids = [f"{name}.record_id AS {name}" for name in ("response", "requests", "metadata")]
+    assert rows_of(captures.selectExpr("capture_id", *ids)) == [
         ("a", "a", ["a1"], ["a2", "a3"]),
         ("b", "b", ["b1"], ["b2", "e1"]),
         ("c", "c", [], []),
