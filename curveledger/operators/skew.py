@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.session import materialize
+from curveledger.session import cached, materialize
 
 # A key is hot from about this many rows on. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.curveledger.hotKeyRows"
@@ -45,9 +45,9 @@ class HotKeys:
         fraction = _EXPECTED_HITS / max(threshold, _EXPECTED_HITS)
         rows = reduce(DataFrame.union, [table.select(*keys) for table in tables])
         hits = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_hot_hash")).count()
-        found = hits.where(F.col("count") >= min(threshold, _EXPECTED_HITS)).select("_hot_hash")
         # Both plans must divide the keys alike, so the estimate is stored. Its size then decides how it is joined.
-        return cls(keys, None if found.isEmpty() else materialize(found, "hot-keys"))
+        with cached(hits.where(F.col("count") >= min(threshold, _EXPECTED_HITS)).select("_hot_hash")) as found:
+            return cls(keys, materialize(found, "hot-keys") if found.count() else None)
 
     def apart(self, usual: Plan, careful: Plan, *tables: DataFrame) -> DataFrame:
         """Run ``careful`` on the tables' rows with a hot key and ``usual`` on the others, and unite the results."""

@@ -1,8 +1,8 @@
 """Whole text files as rows, and rows as named text files.
 
 Spark's own writers choose their file names and end every row with a line break. Landing files need their exact
-path, bytes and time, so the executors write them directly. They also list and read them, because Spark's readers keep
-every path on the driver.
+path, bytes and time, so the executors write them directly. They also list and read them, because Spark's readers
+gather every path in one process.
 """
 
 from collections.abc import Iterator

@@ -20,7 +20,7 @@ class RawIngest(StreamJob):
     """Loads each file of a landing folder exactly once into the append-only table ``raw``.
 
     Executors list the folder, and the files that the ``manifest`` lacks are added to it. The stream reads the
-    manifest, so neither the driver nor the checkpoint ever holds a landing path.
+    manifest, so landing paths stay on the executors and never reach its checkpoint.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing_folder: str):

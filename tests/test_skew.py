@@ -7,7 +7,7 @@ from curveledger.operators.joins import salted_join, side_by_side, totals_side_b
 from curveledger.operators.skew import HOT_KEY_SETTING, HotKeys
 from curveledger.operators.timeline import Running, Timeline
 from curveledger.operators.versions import build_versions
-from curveledger.plans.curves import curve_points
+from curveledger.plans.curves import curve_comparison, curve_points, latest_curves
 from curveledger.session import configured
 from tests.builders import DAY, current_history, frame, plan_of, rows_of
 
@@ -67,6 +67,18 @@ def test_copies_of_a_point_are_counted_before_they_are_shuffled(spark):
     assert plan.index("partial_count") < plan.index("hashpartitioning") < plan.index("partial_collect_list")
 
 
+@pytest.mark.parametrize("plan", [latest_curves, curve_comparison])
+def test_adaptive_execution_splits_the_join_of_a_hot_date(skewed, plan):
+    current = skewed.selectExpr(
+        "key AS curve_id", "DATE '2025-03-06' AS curve_date", "3D AS maturity_months", "'3M' AS maturity_label", "id"
+    ).withColumnRenamed("id", "yield_pct")
+    small = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    with configured(skewed.sparkSession, {f"spark.sql.adaptive.{name}": "64k" for name in small}):
+        result = plan(current).select(F.max(F.xxhash64("*")))
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_salted_join_spreads_a_hot_key(skewed):
     lookup = frame(skewed.sparkSession, "key bigint", [(-1,)])
     assert largest_share(skewed.join(lookup, "key", "left_anti")) > 1 / 3
