@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from curveledger.llm.frames import broadcast_if_few, measured
 
+# A round climbs this many hooks. A join more costs far less than a round more.
+_JUMPS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``doc_id`` and ``other_id``, the smallest id that each id reaches, as ``component_id``.
 
     That smallest id has no row itself. Each round hooks every id, and all its smaller neighbours, to the smallest of
-    these, and then on to that one's own. This shortens paths by a constant factor, until only stars are left. Rounds
-    are written to scratch tables, so their lineage does not grow and a lost executor costs only its tasks.
+    these, and then on up that one's hooks. This shortens paths by a constant factor, until only stars are left.
+    Rounds are written to scratch tables, so their lineage does not grow and a lost executor costs only its tasks.
     """
     edges = links.select(F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low"))
-    edges = edges.where("high > low").withColumn("moved", F.lit(True))
     while True:
-        edges = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges = edges.withColumn("parent", F.min("low").over(Window.partitionBy("high")))
-        is_hook = F.col("low") == F.col("parent")
-        edges, state = measured(edges, "components", hooks=F.count_if(is_hook), open=F.count_if(~is_hook | edges.moved))
-        if not state["open"]:
-            return edges.select(F.col("high").alias("doc_id"), F.col("low").alias("component_id"))
-        hooks = edges.where(is_hook).select(F.col("high").alias("parent"), F.col("low").alias("grandparent"))
-        edges = edges.join(broadcast_if_few(hooks, state["hooks"]), "parent", "left").select(
-            F.when(is_hook, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.coalesce("grandparent", "parent").alias("low"),
-            F.col("grandparent").isNotNull().alias("moved"),
-        )
+        hooked = edges.where("high > low").distinct().withColumn("top", F.min("low").over(Window.partitionBy("high")))
+        is_hook = F.col("low") == F.col("top")
+        hooked, state = measured(hooked, "components", hooks=F.count_if(is_hook), others=F.count_if(~is_hook))
+        hooks = broadcast_if_few(hooked.where(is_hook).selectExpr("high AS top", "low AS above"), state["hooks"])
+
+        climbed = hooked.select(F.when(is_hook, F.col("high")).otherwise(F.col("low")).alias("high"), "top")
+        for _ in range(_JUMPS):
+            climbed = climbed.join(hooks, "top", "left").select("high", F.coalesce("above", "top").alias("top"))
+        if not state["others"] and climbed.join(hooks, "top", "left_semi").isEmpty():
+            return climbed.toDF("doc_id", "component_id")
+        edges = climbed.toDF("high", "low")

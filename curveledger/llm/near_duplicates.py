@@ -167,26 +167,29 @@ def _remaining_seats(labelled: DataFrame, memberships: DataFrame, seats: int) ->
     mixed = buckets.where("is_mixed")
     hosted = mixed.selectExpr("key", "largest.component_id AS host", "largest.slices AS host_slices")
     guests = present.join(broadcast_if_few(*counted(hosted, "mixed-buckets")), "key")
-    guests = guests.where("host IS DISTINCT FROM component_id").select("doc_id", "weight", *hosted.columns)
-    guests = materialize(guests, "guests")
+    roles = F.array(
+        F.struct(F.col("key").alias("group"), F.lit(None).cast("bigint").alias("opposite")),
+        F.struct(F.col("host").alias("group"), F.col("host_slices").alias("opposite")),
+    )
+    groups = guests.where("host IS DISTINCT FROM component_id").select("doc_id", "weight", F.inline(roles))
+    groups = materialize(groups.where("group IS NOT NULL").distinct(), "guests")
+    is_visit = F.col("opposite").isNotNull()
+    groups = materialize(_sliced(groups, "group", seats).where(is_visit | F.expr("total > weight")), "guest-slices")
 
-    visits = _sliced(guests.where("host IS NOT NULL").drop("key").distinct(), "host", seats)
-    visited = visits.select(F.col("host").alias("component_id"), F.col("slices").alias("guest_slices")).distinct()
-    hosts = labelled.join(visited, "component_id")
-    neighbours = _sliced(guests, "key", seats).where("total > weight")
+    visited = groups.where(is_visit).selectExpr("group AS component_id", "slices AS opposite").distinct()
     own, other = F.col("slice"), F.col("other_slice")
-    of_bucket = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
+    of_bucket = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
     return (
-        _seats(hosts, "guest_slices", F.xxhash64("component_id", own, other), F.lit(False), _no_key())
-        .union(_seats(visits, "host_slices", F.xxhash64("host", other, own), F.lit(True), _no_key()))
-        .union(_seats(neighbours, "slices", of_bucket, own > other, F.col("key")))
+        _seats(labelled.join(visited, "component_id"), F.xxhash64("component_id", own, other), F.lit(False), _no_key())
+        .union(_seats(groups.where(is_visit), F.xxhash64("group", other, own), F.lit(True), _no_key()))
+        .union(_seats(groups.where(~is_visit), of_bucket, own > other, F.col("group")))
     )
 
 
-def _seats(members: DataFrame, other_slices: str, tile: Column, is_second: Column, key: Column) -> DataFrame:
-    """A seat for each document opposite each ``other_slice``."""
-    opposite = members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col(other_slices) - 1)))
-    return opposite.select("doc_id", tile.alias("tile"), is_second.cast("int").alias("side"), key.alias("key"))
+def _seats(members: DataFrame, tile: Column, is_second: Column, key: Column) -> DataFrame:
+    """A seat for each document across from each ``other_slice`` of the ``opposite`` group, or else of its own."""
+    across = members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.coalesce("opposite", "slices") - 1)))
+    return across.select("doc_id", tile.alias("tile"), is_second.cast("int").alias("side"), key.alias("key"))
 
 
 def _no_key() -> Column:
