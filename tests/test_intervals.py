@@ -51,9 +51,11 @@ def test_steps_hold_the_greatest_value(spark, split, random):
         assert values_so_far[-1] == greatest_at(intervals, key, moment)
 
 
-@pytest.mark.parametrize("crowded", [HotKeys(["key"], []), HotKeys(["key"], None)], ids=["none", "all"])
+@pytest.mark.parametrize("all_crowded", [False, True])
 @seeded
-def test_probes_get_the_greatest_covering_value(spark, crowded, random):
+def test_probes_get_the_greatest_covering_value(spark, all_crowded, random):
+    every_key = frame(spark, "key int", [(key,) for key in (None, *range(9))]).selectExpr("xxhash64(key) AS _hot_hash")
+    crowded = HotKeys(["key"], every_key if all_crowded else None)
     intervals = made_up_intervals(random)
     probes = [(0, None), (None, EPOCH), *[(random.randrange(9), made_up_moment(random)) for _ in range(500)]]
     asked = frame(spark, "key int, at timestamp", probes)

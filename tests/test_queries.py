@@ -82,5 +82,5 @@ def test_empty_tables_give_no_rows(outcome, name, data):
 def test_the_tables_that_the_queries_write_are_computed_by_such_plans_too(started_queries, written, operator):
     wait(started_queries.values())
     found = {path.rpartition("/")[2] for path, plan in written if operator in plan}
-    # These have a fixed number of rows, and only partial sums reach their last task.
-    assert found <= ({"rule_counts", "quality"} if operator == "SinglePartition" else set())
+    # Only partial sums reach the last task of the rule counts, and the manifest has a task for each batch of files.
+    assert found <= ({"rule_counts", "manifest"} if operator == "SinglePartition" else set())

@@ -69,11 +69,12 @@ def test_copies_of_a_point_are_counted_before_they_are_shuffled(spark):
 
 @pytest.mark.parametrize("plan", [latest_curves, curve_comparison])
 def test_adaptive_execution_splits_the_join_of_a_hot_date(skewed, plan):
-    current = skewed.selectExpr(
-        "key AS curve_id", "DATE '2025-03-06' AS curve_date", "3D AS maturity_months", "'3M' AS maturity_label", "id"
-    ).withColumnRenamed("id", "yield_pct")
+    point = ["3D AS maturity_months", "'3M' AS maturity_label", "id AS yield_pct"]
+    current = skewed.selectExpr("key AS curve_id", "date_from_unix_date(int(key % 7)) AS curve_date", *point)
     small = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
-    with configured(skewed.sparkSession, {f"spark.sql.adaptive.{name}": "64k" for name in small}):
+    # A partition counts as skewed from five times the median size on, which takes more than a few partitions.
+    settings = {f"spark.sql.adaptive.{name}": "64k" for name in small} | {"spark.sql.shuffle.partitions": "64"}
+    with configured(skewed.sparkSession, settings):
         result = plan(current).select(F.max(F.xxhash64("*")))
         result.collect()
     assert "skew=true" in plan_of(result)
