@@ -5,12 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from curveledger.session import materialize
+from curveledger.session import materialize, unset_among
 
 # The most rows, of a few numbers each, that are ever broadcast: some 130 MB. The setting overrides the default.
 BROADCAST_SETTING = "spark.curveledger.broadcastRows"
 BROADCAST_ROWS = 2_000_000
 
+# Spark would hand Python ten thousand texts at a time, and both sides hold several copies of a batch.
+_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after giving their session a default size of Arrow batches that suits whole texts."""
+    for name, value in unset_among(rows.sparkSession, _ARROW_SETTINGS).items():
+        rows.sparkSession.conf.set(name, value)
+    return rows
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` alone, ready to be handed to Python."""
+    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, prefixed with underscores until no column of ``rows`` has it."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.llm.batches import slices
+from curveledger.llm.frames import texts_of
 from curveledger.llm.log_bilinear import LogBilinear, ModelSettings
 from curveledger.llm.text import binary_column, binary_values, ranges, sums_between
 from curveledger.llm.vocabulary import LISTED_TOKENS, Tokens, Vocabulary, count_tokens
@@ -48,6 +49,7 @@ def train_language_model(
     A null text is empty, so it teaches an end token. Repeated rows count each time. Without rows, the model is
     uniform. Training is deterministic for a given division of the input into tasks.
     """
+    documents = texts_of(documents)
     vocabulary, counts = count_tokens(documents, settings.units, listed)
     state = LogBilinear(settings, vocabulary.shares).state
     for number in range(rounds):
@@ -85,7 +87,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    partial = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, _PARTIAL_SCHEMA)
+    partial = texts_of(documents).mapInArrow(score, _PARTIAL_SCHEMA)
     # The row numbers are stored before anything reads them, so a retry cannot change them.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare = partial.select("row", F.explode("unlisted").alias("token")).join(model.counts.hint("shuffle_hash"), "token")

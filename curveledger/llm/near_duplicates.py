@@ -26,6 +26,7 @@ from curveledger.llm.frames import (
     hashed_into,
     one_row_per_id,
     part_count,
+    texts_of,
     with_group_total,
     with_ids,
 )
@@ -65,7 +66,7 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashSc
 
 
 def _groups(documents: DataFrame, scheme: MinHashScheme, tile_seats: int) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = texts_of(documents)
     sketches = materialize(_sketches(texts, scheme), "sketches")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     originals = sketches.where(linkable).groupBy("digest", "n_shingles", "signature").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.llm.batches import slices
+from curveledger.llm.frames import in_small_batches, texts_of
 from curveledger.llm.text import Spans, Texts, is_repeated, is_space, mix, ngrams, opens_run
 from curveledger.session import concurrently
 
@@ -77,7 +78,7 @@ def judge_quality(documents: DataFrame, log_ratios: np.ndarray, thresholds: Thre
             verdicts = _verdicts(Texts.of(batch["text"]), log_ratios, thresholds)
             yield pa.record_batch({"doc_id": batch["doc_id"], **verdicts})
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(judge, _VERDICT_SCHEMA)
+    return texts_of(documents).mapInArrow(judge, _VERDICT_SCHEMA)
 
 
 def keep_quality(documents: DataFrame, log_ratios: np.ndarray, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -88,7 +89,7 @@ def keep_quality(documents: DataFrame, log_ratios: np.ndarray, thresholds: Thres
         parts = (Texts.of(batch["text"]) for batch in slices([pa.record_batch({"text": texts})], "text"))
         return pa.array([kept for part in parts for kept in _verdicts(part, log_ratios, thresholds)["kept"]], "bool")
 
-    return documents.where(is_kept("text"))
+    return in_small_batches(documents).where(is_kept("text"))
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
@@ -99,7 +100,7 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "ngrams": counts[seen]})
 
-    per_task = documents.select("text").mapInArrow(count, "bucket bigint, ngrams bigint")
+    per_task = texts_of(documents).select("text").mapInArrow(count, "bucket bigint, ngrams bigint")
     totals = per_task.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["ngrams"].to_numpy(), buckets)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.llm.batches import PARCEL_SCHEMA, records_of, run_bounds, slices, to_parcels
-from curveledger.llm.frames import hashed_into, part_count
+from curveledger.llm.frames import hashed_into, part_count, texts_of
 from curveledger.llm.segments import Folded, Segments, Windows
 from curveledger.llm.suffixes import longest_previous_factors
 from curveledger.llm.text import Texts, binary_column, binary_values, bounds_of, opens_run, ranges, sums_between
@@ -52,7 +52,7 @@ def remove_repeated_spans(
     A null text is empty, and long texts are read whole. Rows with equal ids are not earlier than each other, and a
     null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    texts = texts_of(documents).withColumn("text", F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 8)).first()[0] or 0
     job = _Job(Windows(min_length), part_count(texts, size, block_bytes), crowded)
     dealt = texts.withColumn("block", hashed_into(job.parts, "doc_id", "text"))

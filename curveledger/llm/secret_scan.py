@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curveledger.llm.assignments import Literal, assignments
+from curveledger.llm.frames import in_small_batches, texts_of
 
 # The kinds that a pattern finds: a value assigned to a well-known name, an access key id, and a long hexadecimal run.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -85,7 +86,7 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         found = dict(_findings_by_row(texts, min_score))
         return pa.array([found.get(row, []) for row in range(len(texts))], _ARROW_FINDINGS)
 
-    return documents.select("doc_id", findings("text").alias("findings"))
+    return texts_of(documents).select("doc_id", findings("text").alias("findings"))
 
 
 def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
@@ -99,7 +100,7 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", min_score:
         changed = {row: _redact(texts[row].as_py(), found, marker) for row, found in _findings_by_row(texts, min_score)}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return documents.withColumn("text", F.coalesce(redacted("text"), "text"))
+    return in_small_batches(documents).withColumn("text", F.coalesce(redacted("text"), "text"))
 
 
 def span_list(findings: Column) -> Column:

@@ -11,11 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from curveledger.llm.batches import run_bounds, slices
+from curveledger.llm.frames import texts_of
 from curveledger.llm.text import Texts, binary_column, bounds_of, is_space, ranges
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -49,7 +49,7 @@ def cut_pieces(
             ids = np.insert(np.concatenate(encoded), np.cumsum(sizes), end_id)
             yield _pieces(batch["doc_id"], ids, sizes + 1, capacity)
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE_SCHEMA)
+    return texts_of(documents).mapInArrow(cut, PIECE_SCHEMA)
 
 
 class Encoder:
