@@ -3,12 +3,14 @@
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from curveledger.llm import queries, sql
-from curveledger.llm.corpus import SCHEMAS, read_corpus
+from curveledger.llm.corpus import SCHEMAS, read_corpus, tokenizer_file
 from curveledger.session import materialize
 from tests.builders import arrow_table, rows_of
 from tests.comparison import assert_matches_sql, connect
@@ -60,6 +62,18 @@ def test_repeated_passages_match_brute_force(spark, sample, texts):
     assert rows_of(queries.repeated_passages(spark, sample)) == expected
 
 
+def test_packed_pieces_hold_every_id_in_hardly_more_sequences_than_the_ids_need(spark, sample, texts):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
+    for doc_id, text in texts:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        cuts = range((len(ids) - 1) % 2048 + 1, len(ids), 2048)
+        pieces = enumerate(zip([0, *cuts], np.split(ids, cuts)))
+        expected += [(doc_id, number, start, len(piece), zlib.crc32(piece)) for number, (start, piece) in pieces]
+    packed = rows_of(queries.packed_sequences(spark, sample))
+    assert [row[:5] for row in packed] == expected
+    assert len({row[5] for row in packed}) < sum(row[3] for row in packed) / 2048 + 3
+
+
 def write_corpus(folder, rows):
     documents = [(doc_id, text, None, source, None) for doc_id, source, text in rows]
     pq.write_table(arrow_table(SCHEMAS["documents"], documents), folder / "documents.parquet")
