@@ -36,17 +36,22 @@ def curve_metrics(values: DataFrame) -> DataFrame:
     return indicators(benchmark_yields(values, KEY_YIELDS))
 
 
-def latest_key_yields(observations: DataFrame) -> DataFrame:
-    """The key yields of each curve day from their newest valid deliveries. One aggregation, so it also streams."""
+def latest_key_deliveries(observations: DataFrame) -> DataFrame:
+    """Per curve day, the newest valid delivery of each key yield, as a struct that sorts in order of delivery."""
     delivery = F.struct(*DELIVERY_ORDER)
     return (
         valid_observations(observations)
         .where(is_benchmark(KEY_YIELDS))
         .groupBy(*CURVE_DAY)
-        .agg(*[F.max(at_benchmark(name, delivery)).yield_pct.alias(name) for name in KEY_YIELDS])
+        .agg(*[F.max(at_benchmark(name, delivery)).alias(name) for name in KEY_YIELDS])
     )
 
 
+def delivered_metrics(key_deliveries: DataFrame) -> DataFrame:
+    """The metrics of rows that hold a delivery in place of each key yield."""
+    return indicators(key_deliveries.withColumns({name: F.col(name).yield_pct for name in KEY_YIELDS}))
+
+
 def metrics_as_of(observations: DataFrame, known_at: datetime) -> DataFrame:
     """The metrics that the files written up to ``known_at`` would have given."""
-    return indicators(latest_key_yields(observations.where(F.col("file_modified_at") <= instant(known_at))))
+    return delivered_metrics(latest_key_deliveries(observations.where(F.col("file_modified_at") <= instant(known_at))))

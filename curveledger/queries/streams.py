@@ -58,7 +58,7 @@ def stream_curve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = CurveMetrics(spark, scratch_folder(spark, "curve-metrics"))
     replay(job, in_order_of(read_table(spark, data_dir, "yield_observations"), "ingested_at"))
-    return job.metrics.read()
+    return job.metrics.read().drop("deliveries")
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

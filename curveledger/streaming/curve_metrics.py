@@ -5,43 +5,51 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, KEY_YIELDS
 from curveledger.operators.joins import salted_join
-from curveledger.operators.skew import greatest_per
 from curveledger.plans.current import along_curve
-from curveledger.plans.metrics import METRICS_SCHEMA, indicators, latest_key_yields
+from curveledger.plans.metrics import METRICS_SCHEMA, delivered_metrics, latest_key_deliveries
 from curveledger.session import cached
 from curveledger.sources.layouts import CurveBuckets, in_buckets
 from curveledger.sources.tables import Table, store
 from curveledger.streaming.job import StreamJob
 
+_DELIVERY = "struct<file_modified_at: timestamp, source_file: string, yield_pct: double>"
+_DELIVERIES = ", ".join(f"{name}: {_DELIVERY}" for name in KEY_YIELDS)
+_SCHEMA = f"{METRICS_SCHEMA}, deliveries struct<{_DELIVERIES}>"
+
 
 class CurveMetrics(StreamJob):
     """Keeps ``metrics`` current from a stream of observations.
 
-    The state store holds the newest key yields of each curve day. A batch upserts the days it changed, and the day
+    Each stored day names the ``deliveries`` behind its key yields. That is all a later one must be compared with,
+    so the stream keeps no state of its own. A batch upserts the days that it has a newer delivery for, and the day
     after each of them, whose daily change depends on it. It reads only the buckets of its own curves.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.buckets = CurveBuckets.of(spark, folder)
-        self.metrics = Table(spark, f"{folder}/metrics", METRICS_SCHEMA, self.buckets.by_date)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return latest_key_yields(stream)
+        self.metrics = Table(spark, f"{folder}/metrics", _SCHEMA, self.buckets.by_date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = store(batch, f"{self.folder}/latest_changes")
-        with cached(self._affected_rows(changed)) as rows:
+        delivered = store(latest_key_deliveries(batch), f"{self.folder}/latest_deliveries")
+        with cached(self._affected_rows(delivered)) as rows:
             self.metrics.upsert(batch_id, rows, CURVE_DAY)
 
-    def _affected_rows(self, changed: DataFrame) -> DataFrame:
-        curves = changed.select("curve_id").distinct()
-        nearby = in_buckets(self.metrics.partitions(), self.buckets.by_curve.touched_by(changed))
+    def _affected_rows(self, delivered: DataFrame) -> DataFrame:
+        curves = delivered.select("curve_id").distinct()
+        nearby = in_buckets(self.metrics.partitions(), self.buckets.by_curve.touched_by(delivered))
         stored = salted_join(self.metrics.read(nearby), curves, ["curve_id"], ["curve_date"], "left_semi")
-        both = changed.withColumn("changed", F.lit(True)).union(stored.select(*changed.columns, F.lit(False)))
+        held = stored.select(*CURVE_DAY, "deliveries.*", F.col("deliveries").alias("held"))
+        newest = (
+            held.unionByName(delivered, allowMissingColumns=True)
+            .groupBy(*CURVE_DAY)
+            .agg(*[F.max(name).alias(name) for name in [*KEY_YIELDS, "held"]])
+            .withColumn("deliveries", F.struct(*KEY_YIELDS))
+        )
+        changed = ~F.col("deliveries").eqNullSafe(F.col("held"))
         return (
-            indicators(greatest_per(both, CURVE_DAY, ["changed", *KEY_YIELDS]))
-            .withColumn("affected", F.col("changed") | F.lag("changed").over(along_curve()))
+            delivered_metrics(newest)
+            .withColumn("affected", changed | F.lag(changed).over(along_curve()))
             .where("affected")
-            .drop("changed", "affected")
+            .drop("held", "affected")
         )

@@ -14,8 +14,7 @@ from curveledger.streaming.job import StreamJob
 SILENT_AFTER_HOURS = 72
 
 _SPELL_SCHEMA = (
-    "curve_id bigint, active_since timestamp, silent_since timestamp, last_arrival timestamp, resumed_at timestamp, "
-    "silent_hours double"
+    "curve_id bigint, active_since timestamp, silent_since timestamp, last_arrival timestamp, resumed_at timestamp"
 )
 
 
@@ -24,7 +23,7 @@ class DeliverySilences(StreamJob):
 
     The table ``spells`` has a row per stretch of steady deliveries, with the pause after it. A delivery lengthens a
     spell, joins two, or starts one, so the order of arrival does not matter. The clock is the newest arrival of any
-    file, valid or not.
+    file, valid or not. Pauses are measured against it on reading, so a batch rewrites only the buckets of its curves.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silent_after_hours: int = SILENT_AFTER_HOURS):
@@ -45,15 +44,18 @@ class DeliverySilences(StreamJob):
             F.max("arrived_at").alias("last_arrival"),
         )
         with cached(short_spells.drop("period")) as new:
-            self.spells.rewrite(batch_id, None, lambda stored: self._joined(stored.select(new.columns).union(new)))
+            self.spells.merge(batch_id, new, self._joined)
 
     def silences(self) -> DataFrame:
         """The silences so far. ``resumed_at`` is null while one lasts."""
-        silent = self.spells.read().where(F.col("silent_hours") > self.silent_after_hours)
-        return silent.select("curve_id", "silent_since", "resumed_at", "silent_hours")
-
-    def _joined(self, spells: DataFrame) -> DataFrame:
+        spells = self.spells.read()
         clock = F.timestamp_micros(F.lit(spells.agg(F.unix_micros(F.max("last_arrival"))).first()[0]).cast("bigint"))
+        hours = hours_between("silent_since", F.coalesce("resumed_at", clock))
+        silent = spells.where(hours > self.silent_after_hours)
+        return silent.select("curve_id", "silent_since", "resumed_at", hours.alias("silent_hours"))
+
+    def _joined(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        spells = stored.select(new.columns).union(new)
         in_time = Window.partitionBy("curve_id").orderBy("active_since", "silent_since")
         pause = hours_between(F.max("silent_since").over(before(in_time)), "active_since")
         return (
@@ -66,6 +68,5 @@ class DeliverySilences(StreamJob):
                 F.max("last_arrival").alias("last_arrival"),
             )
             .withColumn("resumed_at", F.lead("active_since").over(in_time))
-            .withColumn("silent_hours", hours_between("silent_since", F.coalesce("resumed_at", clock)))
             .drop("spell")
         )

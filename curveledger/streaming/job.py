@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curveledger.session import TASK_SETTINGS, configured, unset_among
 from curveledger.sources.folders import listing_settings
 
-# State is never dropped, because no revision is too late, so it is kept on disk instead of the heap.
+# State is never dropped, because no event is too late, so it is kept on disk instead of the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from curveledger.streaming.job import StreamJob
 from curveledger.streaming.replay import in_order_of, replay
 from curveledger.streaming.run_monitor import RunMonitor
 from curveledger.streaming.typed_rows import RawToObservations
-from tests.builders import frame, hour, rows_of
+from tests.builders import DAY, frame, hour, rows_of
 from tests.comparison import assert_matches_sql
 
 STREAMED = [
@@ -86,6 +87,10 @@ def feed(job, schema, *rows):
     replay(job, [frame(job.spark, schema, rows)])
 
 
+def files_by_folder(table):
+    return {folder.name: set(folder.glob("*.parquet")) for folder in Path(table.path).glob("*=*")}
+
+
 def test_instalments_hold_every_row_and_never_divide_an_arrival(spark):
     rows = frame(spark, "arrival int", [(n,) for n in [*range(10), *[5] * 30]])
     parts = [rows_of(part) for part in in_order_of(rows, "arrival")]
@@ -114,6 +119,32 @@ def test_an_inserted_date_corrects_the_change_of_the_next_year(spark, tmp_path):
     assert rows_of(job.metrics.read(), "curve_date", "change_1d_10y") == [(first, None), (inserted, 0.75), (last, 0.25)]
 
 
+def test_stored_metrics_outrank_older_deliveries_without_stream_state(spark, tmp_path):
+    def quote(months, pct, written):
+        return 1, DAY, months, None, pct, "a", hour(written), hour(9)
+
+    job = CurveMetrics(spark, str(tmp_path))
+    feed(job, "yield_observations", quote(120.0, 4.0, written=5))
+    before = files_by_folder(job.metrics)
+    feed(job, "yield_observations", quote(120.0, 4.0, written=5), quote(120.0, 9.0, written=1))
+    assert before and files_by_folder(job.metrics) == before
+    feed(job, "yield_observations", quote(120.0, 9.0, written=2), quote(24.0, 4.5, written=2))
+    assert rows_of(job.metrics.read(), "y_10y", "y_2y", "curve_shape") == [(4.0, 4.5, "inverted")]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_silence_grows_with_the_clock_while_its_bucket_stays_untouched(spark, tmp_path):
+    def delivery(curve, at):
+        return at, at, curve, 2025, hour(at), hour(at), "Date"
+
+    job = DeliverySilences(spark, str(tmp_path))
+    feed(job, "feed_files", *[delivery(curve, 0) for curve in range(20)])
+    before = files_by_folder(job.spells)
+    feed(job, "feed_files", delivery(0, 100))
+    assert sum(files != before[name] for name, files in files_by_folder(job.spells).items()) == 1 < len(before)
+    assert rows_of(job.silences()) == [(curve, hour(0), None if curve else hour(100), 100.0) for curve in range(20)]
+
+
 def test_a_silence_is_stored_while_it_lasts_and_closed_by_a_delivery(spark, tmp_path):
     def arrival(at, payload):
         return at, at, 1, 2025, hour(at), hour(at), payload
