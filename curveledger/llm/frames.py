@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share. None of them sends a hot key to one task."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from curveledger.session import materialize, unset_among
 BROADCAST_SETTING = "spark.curveledger.broadcastRows"
 BROADCAST_ROWS = 2_000_000
 
+# An id sets at most this many bits, all in one row of a Bloom filter.
+_MAX_PROBES = 4
+_BITS_PER_ROW = 64
+
 # Spark would hand Python ten thousand texts at a time, and both sides hold several copies of a batch.
 _ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -50,14 +56,49 @@ def counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its row count allows. Otherwise its join shuffles, to the same result."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(lookup) if row_count <= limit else lookup
+    return F.broadcast(lookup) if row_count <= _broadcast_limit(lookup) else lookup
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+
+
+def join_on_id(documents: DataFrame, listed: DataFrame, row_count: int, how: str = "inner") -> DataFrame:
+    """The inner, ``left_semi`` or ``left_anti`` join of documents with a narrow table of ``row_count`` rows.
+
+    A table that is too long to broadcast is summed up in a Bloom filter that is not, and only the documents that
+    pass it are shuffled for the exact join. With more ids than the filter has bits, all documents are shuffled.
+    """
+
+    def joined(some: DataFrame) -> DataFrame:
+        listed_id = unused_name(documents, "listed_id")
+        lookup = broadcast_if_few(listed.withColumnRenamed("doc_id", listed_id), row_count)
+        return some.join(lookup, F.col("doc_id") == F.col(listed_id), how).drop(listed_id)
+
+    limit = _broadcast_limit(listed)
+    if not limit < row_count <= limit * _BITS_PER_ROW:
+        return joined(documents)
+    possible, unlisted = _screened(documents, listed, row_count, limit)
+    return joined(possible).union(unlisted) if how == "left_anti" else joined(possible)
+
+
+def _screened(documents: DataFrame, listed: DataFrame, row_count: int, filter_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id may be ``listed`` and those whose id is not, by a blocked Bloom filter."""
+    doc_id, one = F.col("doc_id").cast("bigint"), F.lit(1).cast("bigint")
+    probes = min(math.ceil(math.log(2) * _BITS_PER_ROW * filter_rows / row_count), _MAX_PROBES)
+    places = [hashed_into(_BITS_PER_ROW, doc_id, F.lit(probe)).cast("int") for probe in range(probes)]
+    own_bits = reduce(lambda some, at: some.bitwiseOR(F.call_function("shiftleft", one, at)), places, F.lit(0))
+    own_row, row, bits = hashed_into(filter_rows, doc_id), unused_name(documents, "row"), unused_name(documents, "bits")
+
+    bloom = listed.groupBy(own_row.alias(row)).agg(F.bit_or(own_bits).alias(bits))
+    probed = documents.join(F.broadcast(bloom), own_row == F.col(row), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(passes).drop(row, bits), probed.where(~passes).drop(row, bits)
 
 
 def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``; with ``left_anti``, the others."""
-    listed, count = counted(ids.select("doc_id"), "ids")
-    return documents.join(broadcast_if_few(listed, count), documents["doc_id"] == listed["doc_id"], how)
+    return join_on_id(documents, *counted(ids.select("doc_id"), "ids"), how)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

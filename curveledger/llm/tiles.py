@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curveledger.llm.batches import run_bounds, slices, whole_groups
-from curveledger.llm.frames import broadcast_if_few, counted
+from curveledger.llm.frames import counted, join_on_id
 from curveledger.llm.minhash import MinHashScheme
 from curveledger.llm.text import binary_values
 
@@ -44,8 +44,7 @@ def confirmed_links(seats: DataFrame, texts: DataFrame, scheme: MinHashScheme) -
 
     seats = seats.select("tile", "side", "key", "doc_id", "component_id", "signature")
     seats, count = counted(_by_tile(seats).mapInArrow(with_partner, seats.drop("signature").schema), "close-seats")
-    seated = texts.join(broadcast_if_few(seats, count), "doc_id")
-    return _by_tile(seated).mapInArrow(link, "doc_id bigint, other_id bigint")
+    return _by_tile(join_on_id(texts, seats, count)).mapInArrow(link, "doc_id bigint, other_id bigint")
 
 
 def _by_tile(seats: DataFrame) -> DataFrame:

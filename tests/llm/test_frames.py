@@ -1,14 +1,17 @@
 """The shared DataFrame steps, with one key that holds a third of the rows."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from curveledger.llm.components import connected_components
-from curveledger.llm.frames import BROADCAST_SETTING, with_group_rank, with_group_total, with_ids
+from curveledger.llm.frames import BROADCAST_SETTING, join_on_id, with_group_rank, with_group_total, with_ids
 from curveledger.session import configured
 from tests.builders import frame, plan_of, rows_of
+from tests.llm.corpora import with_clashes
 
 ROWS = 9000
 APART = {
@@ -47,10 +50,34 @@ def test_group_ranks_spread_a_hot_key_and_do_not_depend_on_the_partitions(skewed
 def test_ids_are_broadcast_only_up_to_the_limit(skewed, limit, is_broadcast):
     with configured(skewed.sparkSession, {BROADCAST_SETTING: str(limit)}):
         found = with_ids(skewed, skewed.where("doc_id < 3"))
-    assert ("Broadcast" in plan_of(found)) == is_broadcast
+    assert ("BroadcastHashJoin LeftSemi" in plan_of(found)) == is_broadcast
+    assert ("SortMergeJoin LeftSemi" in plan_of(found)) != is_broadcast
     assert rows_of(found) == [(-1, 0), (1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 5, 1000])
+def test_joins_on_the_id_give_the_same_rows_at_every_limit(spark, how, limit):
+    ids = [None, None, 7, -(1 << 63), (1 << 63) - 1, *range(-500, 500)]
+    given = with_clashes(frame(spark, "bits string, doc_id bigint", [("x", doc_id) for doc_id in ids]))
+    listed = frame(spark, "doc_id int, seat int", [(None, 0), (7, 1), *[(n, 2) for n in range(-693, 700, 7)]])
+    with configured(spark, {BROADCAST_SETTING: str(limit)}):
+        found = join_on_id(given, listed, listed.count(), how)
+    expected = given.join(listed, given["doc_id"] == listed["doc_id"], how).drop(listed["doc_id"])
+    assert found.columns == expected.columns
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_beyond_the_limit_hardly_any_unlisted_document_is_shuffled(skewed, how):
+    listed = skewed.sparkSession.range(0, ROWS, 30).toDF("doc_id")
+    with configured(skewed.sparkSession, {BROADCAST_SETTING: "60"}):
+        found = join_on_id(skewed, listed, 300, how)
+    assert len(found.collect()) == (300 if how == "inner" else ROWS - 300)
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)\)", plan_of(found))
+    assert 300 <= max(map(float, shuffled)) < 450
+
+
 def test_components_of_long_paths_and_a_star_around_a_large_id(spark):
     shuffled = random.Random(0).sample(range(1000, 1060), 60)
     links = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:]), *((999, leaf) for leaf in range(100, 200))]
