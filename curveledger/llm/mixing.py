@@ -8,14 +8,18 @@ distributed aggregation. The rates that result are then rounded into whole copie
 
 The tilt acts on length: a source that is boosted repeats its long documents first, and one that is cut loses them
 first, because that disturbs the fewest documents.
+
+A rate is rounded by a hash of its document, and a few documents per source are corrected to cancel the error. The
+whole mix is thus a table of sources and one of corrections, and neither grows with the documents of a source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curveledger.llm.frames import broadcast_if_few, counted, hashed_into, measured, unused_name
+from curveledger.llm.frames import broadcast_if_few, counted, measured
 from curveledger.session import materialize
 
 # The weight of a source, as an expression over a table that has one row per source.
@@ -27,8 +31,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _TOLERANCE = 1e-5
 _MAX_STEPS = 100
 
-# Rounding errors cancel within lots of about this many documents of a source.
-_LOT_SIZE = 256
+# A source's rounding error is cancelled by a lot: about this many documents drawn evenly, and as many by their words.
+LOT_SIZE = 1024
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -64,43 +68,49 @@ def plan_mix(
     null or repeated; rows equal in all three columns get equal copies. Ties are settled by a seeded hash, so reruns
     agree. Other columns are ignored, and an empty table gives an empty plan.
     """
-    plan = _plan_distinct_rows(documents, weights, budget_share, max_copies, seed)
+    mix = _solve(documents, weights, budget_share, max_copies, seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     columns = ["doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"]
-    return _repeated(plan, F.col("repeats")).select(*columns)
+    return _repeated(mix.with_copies(mix.distinct_rows), F.col("repeats")).select(*columns)
 
 
 def mix_sources(
     documents: DataFrame, weights: Weights, budget_share: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Each row of ``documents`` as often as ``plan_mix`` says, with all its columns unchanged, ``doc_id`` included."""
-    plan = _plan_distinct_rows(documents, weights, budget_share, max_copies, seed).where("copies > 0")
-    doc_id, content, copies = (unused_name(documents, name) for name in ("doc_id", "content", "copies"))
-    chosen, count = counted(plan.select("doc_id", "content", "copies").toDF(doc_id, content, copies), "mix-copies")
-    same_row = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (_content_hash() == F.col(content))
-    taken = documents.join(broadcast_if_few(chosen, count), same_row)
-    return _repeated(taken, F.col(copies)).drop(doc_id, content, copies)
+    """Each row of ``documents`` as often as ``plan_mix`` says, with all its columns unchanged, ``doc_id`` included.
+
+    The texts are copied where they are read. Only sources or corrections too many to broadcast make them shuffle.
+    """
+    mix = _solve(documents, weights, budget_share, max_copies, seed)
+    taken = mix.with_copies(_sized(documents, F.struct("*").alias("row"))).where("copies > 0")
+    return _repeated(taken, F.col("copies")).select("row.*")
+
 
+class _Mix(NamedTuple):
+    """The sized rows with their ``repeats``, and the step that adds ``rate`` and ``copies`` to any sized rows."""
 
-def _content_hash() -> Column:
-    return F.xxhash64(F.col("source").isNull(), "source", "text")
+    distinct_rows: DataFrame
+    with_copies: Callable[[DataFrame], DataFrame]
+
+
+def _sized(documents: DataFrame, *carried: Column) -> DataFrame:
+    content = F.xxhash64(F.col("source").isNull(), "source", "text")
+    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    return documents.select("doc_id", "source", content.alias("content"), size.alias("size"), *carried)
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times, which is at least once. Two steps keep the arrays short however large that is."""
-    step, first, copy = 1 << 16, unused_name(rows, "first"), unused_name(rows, "copy")
-    runs = rows.withColumn(first, F.explode(F.sequence(F.lit(1), times, F.lit(step))))
-    numbers = F.sequence(F.col(first), F.least(F.col(first) + step - 1, times))
-    return runs.withColumn(copy, F.explode(numbers)).drop(first, copy)
+    step = 1 << 16
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), times, F.lit(step))))
+    numbers = F.sequence("first", F.least(F.col("first") + step - 1, times))
+    return runs.withColumn("copy", F.explode(numbers)).drop("first", "copy")
 
 
-def _plan_distinct_rows(
-    documents: DataFrame, weights: Weights, budget_share: float, max_copies: int, seed: int
-) -> DataFrame:
+def _solve(documents: DataFrame, weights: Weights, budget_share: float, max_copies: int, seed: int) -> _Mix:
     if budget_share < 0 or max_copies < 1:
         raise ValueError("The budget cannot be negative, and a document must be allowed one copy.")
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    sized = documents.select("doc_id", "source", _content_hash().alias("content"), size.alias("size"))
+    sized = _sized(documents)
     sized = materialize(sized.groupBy(*sized.columns).agg(F.count(F.lit(1)).alias("repeats")), "mix-sizes")
     histogram = materialize(sized.groupBy("source", "size").agg(F.sum("repeats").alias("rows")), "mix-histogram")
 
@@ -110,8 +120,20 @@ def _plan_distinct_rows(
     sources = sources.withColumn("weight", weights(F.col("source")))
     sources, source_count = counted(_with_targets(sources, budget_share, max_copies), "mix-targets")
     sources = _with_multipliers(sources, source_count, histogram, max_copies)
-    rated = _join_sources(sized, sources, source_count).withColumn("rate", max_copies * _chance(max_copies))
-    return _rounded(rated, seed)
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        rated = _join_sources(rows, sources, source_count).withColumns(
+            {"rate": max_copies * _chance(max_copies), "draw": F.xxhash64("doc_id", "content", F.lit(seed))}
+        )
+        return rated.withColumn("copies", F.floor("rate") + (_uniform(F.col("draw")) < F.col("rate") % 1).cast("int"))
+
+    corrections = broadcast_if_few(*counted(_corrections(drawn(sized)), "mix-corrections"))
+
+    def with_copies(rows: DataFrame) -> DataFrame:
+        corrected = drawn(rows).join(corrections, ["content", "draw"], "left")
+        return corrected.withColumn("copies", F.coalesce("corrected", "copies"))
+
+    return _Mix(sized, with_copies)
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame, source_count: int) -> DataFrame:
@@ -169,27 +191,54 @@ def _with_multipliers(sources: DataFrame, source_count: int, histogram: DataFram
     raise RuntimeError(f"The source multipliers did not converge in {_MAX_STEPS} Newton steps.")
 
 
-def _rounded(rated: DataFrame, seed: int) -> DataFrame:
-    """Round rates to copies by error diffusion, from each lot's largest document to its smallest.
+def _uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to, but not including, 1."""
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+
+
+def _corrections(drawn: DataFrame) -> DataFrame:
+    """The documents that are rounded the other way to bring their source to its target, with ``corrected`` copies.
+
+    Each source's lot is rounded anew by error diffusion, from its largest document to its smallest. A lot is of
+    bounded size however large the source is. It holds all of a small source, and every document that is a
+    noticeable part of a large one, so what the hash decides alone adds up to little error.
+    """
+    words, fraction, ticket = F.col("size") * F.col("repeats"), F.col("rate") % 1, _uniform(F.xxhash64("draw"))
+    is_drawn = (ticket * F.col("source_rows") < LOT_SIZE) | (ticket * F.col("source_size") < LOT_SIZE * words)
+    in_lot = (fraction > 0) & is_drawn
+    member = F.struct(words.alias("words"), "draw", "content", (fraction * words).alias("expected"), "rate", "copies")
+    lots = drawn.groupBy("source", "target").agg(
+        F.sort_array(F.collect_list(F.when(in_lot, member)), asc=False).alias("members"),
+        F.sum(F.when(in_lot, words)).alias("most"),
+        F.sum(F.when(in_lot, F.floor("rate")).otherwise(F.col("copies")) * words).alias("settled"),
+    )
+    undecided = F.struct(
+        (F.col("target") - F.col("settled")).alias("missing"),
+        "most",
+        F.aggregate("members.expected", F.lit(0.0), lambda total, part: total + part).alias("expected"),
+        F.array().cast("array<int>").alias("extras"),
+    )
+    decided = lots.select("members", F.aggregate("members", undecided, _round_next)["extras"].alias("extra"))
+    rows = decided.select(F.inline(F.arrays_zip("members", "extra"))).select("members.*", "extra")
+    rows = rows.withColumn("corrected", F.floor("rate") + F.col("extra"))
+    return rows.where("corrected != copies").select("content", "draw", "corrected")
+
+
+def _round_next(lot: Column, document: Column) -> Column:
+    """Round one document of a lot whose undecided ones must still add the ``missing`` words.
 
-    A document is rounded up if that leaves fewer words owed than rounding down, so the small documents make up for
-    the large ones. Lots are of bounded size however large a source is.
+    Those after it can add from nothing to ``most``, and their rates lead to ``expected``. Of the two roundings, the
+    one wins that leaves the target within their reach, and then the one that leaves it nearer to their rates.
     """
-    draw = F.xxhash64("doc_id", "content", F.lit(seed))
-    words = (F.col("size") * F.col("repeats")).alias("words")
-    member = F.struct(words, draw.alias("draw"), "doc_id", "content", "size", "repeats", "rate")
-    lot = hashed_into(F.ceil(F.col("source_rows") / _LOT_SIZE), draw).alias("lot")
-    members = F.sort_array(F.collect_list(member), asc=False).alias("members")
-    lots = rated.groupBy("source", "source_size", "target", lot).agg(members)
-
-    def decide(so_far: Column, document: Column) -> Column:
-        whole = F.floor(document["rate"])
-        owed = so_far["owed"] + (document["rate"] - whole) * document["words"]
-        extra = ((document["rate"] > whole) & (2 * owed >= document["words"])).cast("bigint")
-        copies = F.array_append(so_far["copies"], whole + extra)
-        return F.struct((owed - extra * document["words"]).alias("owed"), copies.alias("copies"))
-
-    nothing = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("copies"))
-    decided = lots.withColumn("copies", F.aggregate("members", nothing, decide)["copies"])
-    rows = decided.select("source", "source_size", "target", F.inline(F.arrays_zip("members", "copies")))
-    return rows.select("source", "source_size", "target", "members.*", "copies").drop("words", "draw")
+    most, expected = lot["most"] - document["words"], lot["expected"] - document["expected"]
+
+    def errors(missing: Column) -> Column:
+        return F.array(F.greatest(-missing, missing - most, F.lit(0.0)), F.abs(missing - expected))
+
+    extra = (errors(lot["missing"] - document["words"]) <= errors(lot["missing"])).cast("int")
+    return F.struct(
+        (lot["missing"] - extra * document["words"]).alias("missing"),
+        most.alias("most"),
+        expected.alias("expected"),
+        F.array_append(lot["extras"], extra).alias("extras"),
+    )

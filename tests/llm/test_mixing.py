@@ -4,9 +4,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from curveledger.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
-from tests.builders import frame, rows_of
+from curveledger.llm.frames import BROADCAST_SETTING
+from curveledger.llm.mixing import LOT_SIZE, cyclic_weights, mix_sources, named_weights, plan_mix
+from curveledger.session import configured
+from tests.builders import frame, plan_of, rows_of
 from tests.llm.corpora import assert_clashes_survive, with_clashes
 
 SOURCED = "doc_id bigint, source string, text string"
@@ -58,6 +61,32 @@ def test_targets_near_both_bounds_are_reached(corpus):
     assert dict(rows_of(plan)) == {"B": pytest.approx(2000, 0.03), None: pytest.approx(158_000, 0.002), "a": 0, "é": 0}
 
 
+def test_a_source_far_larger_than_its_lot_meets_its_target_without_a_shuffle_of_texts(spark):
+    size = (F.pmod(F.xxhash64("id"), F.lit(40)) + 1).cast("int")
+    columns = {"doc_id": F.col("id"), "source": F.lit("a"), "text": F.repeat(F.lit("w "), size), "words": size}
+    given = spark.range(60 * LOT_SIZE).withColumns(columns)
+    with configured(spark, {BROADCAST_SETTING: str(2 * LOT_SIZE), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_sources(given, cyclic_weights((1,)), budget_share=1.5)
+        assert "hashpartitioning" not in plan_of(mixed)
+        [(taken,)], [(words,)] = rows_of(mixed.agg(F.sum("words"))), rows_of(given.agg(F.sum("words")))
+    assert taken == pytest.approx(1.5 * words, abs=1)
+
+
+def test_the_copies_are_those_of_the_plan_even_if_nothing_may_be_broadcast(spark, corpus, plan):
+    with configured(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_sources(corpus, cyclic_weights((5, 2, 1)), budget_share=1.5)
+        assert "Broadcast" not in plan_of(mixed)
+        assert rows_of(mixed, "doc_id") == [(doc_id,) for doc_id in sorted(plan.doc_id.repeat(plan.copies))]
+
+
+def test_a_giant_is_rounded_the_way_that_the_small_documents_can_make_up_for(spark):
+    # Its rate is near 1.7, but a second copy would overshoot by 3,000 words, and no other document may be dropped.
+    rows = [(0, "a", "w " * 10_000), *[(n, "a", "w " * 20) for n in range(1, 501)]]
+    plan = plan_mix(frame(spark, SOURCED, rows), cyclic_weights((1,)), budget_share=1.35)
+    taken = dict(rows_of(plan, "doc_id", "taken"))
+    assert (taken[0], sum(taken.values())) == (10_000, 27_000)
+
+
 def test_odd_rows_are_copied_with_all_their_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (None, None, "x " * 90_000), (2, "a", None), (3, "b", "")]
     given, everything = with_clashes(frame(spark, SOURCED, rows)), named_weights({}, default=1)
