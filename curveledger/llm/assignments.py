@@ -4,30 +4,53 @@ One forgiving lexer covers the forms that most languages share:
 
     name = "x"    name: x    name := 'x'    "name" => "x"    name: str = "x"    table["name"] = "x"
     --name x      <name>x</name>      setName("x")      define("name", "x")      key="name" value="x"
+    #define NAME "x"      ENV NAME x      char name[] = "x"      scheme://user:x@host/?name=x
 
-A value may be a sum of literals and of names assigned earlier, also as ``$name`` or ``"${name}"``. Such constants are
-propagated, so that a literal is reported under every name that it reaches.
+A value may be a YAML block, the default of a look-up, or a sum of literals and of names assigned earlier, also as
+``$name``, ``"${name}"``, ``Owner.name`` or a YAML alias. Such constants are propagated, so that a literal is reported
+under every name that it reaches. Strings, blocks and URLs are lexed in turn, since they often hold settings themselves.
 """
 
 import re
-from collections.abc import Iterator
+from collections import ChainMap
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _GAP = r"[ \t]*+"
 
+_URL_TARGET = re.compile(
+    rf""":// (?P<user>[^\s/:@"']*+) : (?=[^\s/@"']++@) | [?&] (?P<parameter>{_NAME}) = (?!["'])""",
+    re.ASCII | re.VERBOSE,
+)
+
 _TARGET = re.compile(
     rf"""
     (?<![\w.-]) (?:
         (?i:name|key) ["']? {_GAP} [:=] {_GAP} ["']? (?P<labelled>{_NAME}) ["']? ,? \s*+
             ["']? (?i:value) ["']? {_GAP} [:=]
       | --(?P<option>{_NAME}) (?: = | [ ](?!-) )
+      | (?: \#define | ENV ) [ \t]++ (?P<directive>{_NAME}) [ \t]++ (?![:=])
+      | (?: var | const ) [ ] (?P<declared>{_NAME}) [ ] string {_GAP} =
       | (?P<typed>{_NAME}) {_GAP} : {_GAP} &?(?:[Ss]tr(?:ing)?|bytes|Final|Optional) [\w\[\]?]*+ {_GAP} =(?!=)
-      | (?:-D)? (?P<assigned>{_NAME}) (?:["']\]?)? {_GAP} (?: := | => | =(?!=) | :(?![:/]) )
+      | (?:-D)? (?P<assigned>{_NAME}) (?: ["']\]? | \[\d*+\] )? {_GAP} (?: := | => | =(?!=) | :(?![:/]) )
     )
     | \bset_?(?P<setter>\w++) \(
     | \( {_GAP} ["'] (?P<argument>{_NAME}) ["'] {_GAP} ,
     | < (?P<element>{_NAME}) >
+    | {_URL_TARGET.pattern}
+    """,
+    re.ASCII | re.VERBOSE,
+)
+
+# What may stand between a target and its value: a YAML anchor, an HTTP scheme, a look-up up to its default, a bracket.
+_LEAD = re.compile(
+    rf"""
+    {_GAP} (?:
+        & (?P<anchor>{_NAME}) [ ]
+      | (?: Bearer | Basic ) [ ]
+      | (?:\w++\.)*+ (?: getenv | get | env | fetch ) \( {_GAP} ["'] (?P<key>{_NAME}) ["'] {_GAP} ,
+      | (?P<bracket>\() \s*+ (?=["']) (?! .{_NAME}["'] {_GAP} , )
+    )?
     """,
     re.ASCII | re.VERBOSE,
 )
@@ -35,17 +58,26 @@ _TARGET = re.compile(
 _TERM = re.compile(
     rf"""
     {_GAP} (?:
-        [bfru]? (?: "{{3}} (?P<block>[^"]*+) "{{3}}
+        "? \$\{{ (?P<variable>{_NAME}) :[-=]? (?P<default>[^\s{{}}]*+) \}} "?
+      | [bfru]? (?: "{{3}} (?P<long_double>[^"]*+) "{{3}}
+                  | '{{3}} (?P<long_single>[^']*+) '{{3}}
                   | " (?P<double>(?:[^"\\\n]|\\.)*+) "
                   | ' (?P<single>(?:[^'\\\n]|\\.)*+) '
                   | ` (?P<template>[^`\n]*+) ` )
-      | (?P<bare> \$\{{ {_NAME} \}} | [^\s"'`,;<>()\[\]{{}}]++ ) (?P<call>[(\[])?
-    ) (?P<plus> {_GAP} [+.] (?=[ \t"']) )?
+      | (?P<bare> (?: \$\{{ {_NAME} \}} | [^\s"'`,;<>()\[\]{{}}] )++ ) (?P<call>[(\[])?
+    ) (?P<plus> {_GAP} (?: [+.] | \|\| | \?\? | or(?=[ ]["']) ) (?=[ \t"']) )?
     """,
     re.ASCII | re.VERBOSE,
 )
+_TERM_FORMS = ("default", "long_double", "long_single", "double", "single", "template", "bare")
 
+_BLOCK = re.compile(rf"{_GAP}[|>][+-]?\r?\n(?P<indent> ++)(?P<lines>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)")
+_NEXT_STRING = re.compile(r"""\s*+(?=["'])""")
 _REFERENCE = re.compile(rf"\$?\{{({_NAME})\}}|\$({_NAME})", re.ASCII)
+_ATTRIBUTE = re.compile(r"(?:[A-Za-z_]++\.)++([A-Za-z_]++)")
+
+# Within a URL, a value ends at the next separator.
+_URL_VALUES = {"user": re.compile("[^@]*+"), "parameter": re.compile(r"""[^\s&#"'`<>()]*+""")}
 
 # Inside a call, a word without quotes is a variable and never a literal.
 _CALL_FORMS = ("setter", "argument")
@@ -60,36 +92,99 @@ class Literal(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """A name, the literals written at it, and the numbers of the earlier assignments whose values it takes in."""
+    """The names of a value, the literals written in it, and the numbers of the earlier assignments that it takes in."""
 
-    name: str
+    names: list[str]
     literals: list[Literal]
     sources: list[int]
 
 
-def assignments(text: str) -> Iterator[Assignment]:
+def assignments(text: str) -> list[Assignment]:
     """Every assignment in ``text``, in order. Text that is no assignment is skipped."""
-    latest: dict[str, int] = {}
-    position = number = 0
-    while target := _TARGET.search(text, position):
-        found = Assignment(target[target.lastgroup], [], [])
-        position = _read_value(text, target.end(), latest, found, target.lastgroup not in _CALL_FORMS)
-        latest[found.name] = number
-        number += 1
-        yield found
-
-
-def _read_value(text: str, position: int, latest: dict[str, int], found: Assignment, bare_literals: bool) -> int:
-    """Add the terms at ``position`` to ``found``, and return where they end."""
-    while (term := _TERM.match(text, position)) and not term["call"]:
-        form = next(name for name in ("block", "double", "single", "template", "bare") if term[name] is not None)
-        value, position = term[form], term.end()
-        names = [braced or plain for braced, plain in _REFERENCE.findall(value)]
-        found.sources.extend(latest[name] for name in names if name in latest)
-        if form == "bare" and value in latest:
-            found.sources.append(latest[value])
-        elif value and not _REFERENCE.fullmatch(value) and (bare_literals or form != "bare"):
-            found.literals.append(Literal(*term.span(form), quoted=form != "bare"))
-        if not term["plus"]:
-            break
-    return position
+    found = []
+    _Scope(text, len(text), found, ChainMap(), in_block=False).read(0)
+    return found
+
+
+class _Scope(NamedTuple):
+    """A text or a literal in it, up to ``end``. What it assigns is not visible outside of it."""
+
+    text: str
+    end: int
+    found: list[Assignment]
+    latest: ChainMap[str, int]
+    in_block: bool
+
+    def read(self, position: int) -> None:
+        """Add the assignments from ``position`` on to ``found``."""
+        while target := _TARGET.search(self.text, position, self.end):
+            position = self._read_url_part(target) if target.lastgroup in _URL_VALUES else self._read_assignment(target)
+
+    def _read_url_part(self, target: re.Match) -> int:
+        """Add a URL's password or one of its parameters, and return where it ends."""
+        is_password = target.lastgroup == "user"
+        assignment = Assignment(["password" if is_password else target["parameter"]], [], [])
+        value = _URL_VALUES[target.lastgroup].match(self.text, target.end(), target.endpos)
+        self._take(assignment, Literal(*value.span(), quoted=is_password))
+        self.found.append(assignment)
+        return value.end()
+
+    def _read_assignment(self, target: re.Match) -> int:
+        """Add an assignment and those within its literals, and return where it ends."""
+        assignment = Assignment([target[target.lastgroup]], [], [])
+        # Neither a block nor a kind of quotes opens within itself, so a character is read only a few times.
+        if block := not self.in_block and _BLOCK.match(self.text, target.end(), self.end):
+            position = block.end()
+            self._take(assignment, Literal(*block.span("lines"), quoted=True))
+        else:
+            position = self._read_value(assignment, target.end(), in_call=target.lastgroup in _CALL_FORMS)
+        self.latest[assignment.names[0]] = len(self.found)
+        self.found.append(assignment)
+        for start, end, quoted in assignment.literals:
+            if quoted:
+                _Scope(self.text, end, self.found, self.latest.new_child(), self.in_block or bool(block)).read(start)
+            else:
+                while part := _URL_TARGET.search(self.text, start, end):
+                    start = self._read_url_part(part)
+        return position
+
+    def _read_value(self, assignment: Assignment, position: int, in_call: bool) -> int:
+        """Add the terms at ``position`` to ``assignment``, and return where they end."""
+        lead = _LEAD.match(self.text, position, self.end)
+        if lead["key"]:
+            assignment.names.append(lead["key"])
+        position = lead.end()
+        while term := _TERM.match(self.text, position, self.end):
+            if term["call"]:
+                # Only the called name and its arguments can still hold a target.
+                return max(position, *(self.text.rfind(sign, position, term.end()) for sign in ":="))
+            form, position = next(name for name in _TERM_FORMS if term[name] is not None), term.end()
+            value = term[form]
+            self._refer(assignment, term["variable"])
+            if form != "bare":
+                self._take(assignment, Literal(*term.span(form), quoted=True))
+            elif value in self.latest:
+                self._refer(assignment, value)
+            elif attribute := _ATTRIBUTE.fullmatch(value):
+                self._refer(assignment, attribute[1])
+            elif _REFERENCE.fullmatch(value) or not (in_call or lead["key"]):
+                self._take(assignment, Literal(*term.span(form), quoted=False))
+            if following := lead["bracket"] and _NEXT_STRING.match(self.text, position, self.end):
+                position = following.end()
+            elif not term["plus"]:
+                break
+        if lead["anchor"]:
+            self.latest[f"*{lead['anchor']}"] = len(self.found)
+        return position
+
+    def _take(self, assignment: Assignment, literal: Literal) -> None:
+        """Add a literal and the names that it interpolates. One that is only such a name is no literal."""
+        value = self.text[literal.start : literal.end]
+        for braced, plain in _REFERENCE.findall(value):
+            self._refer(assignment, braced or plain)
+        if value and not _REFERENCE.fullmatch(value):
+            assignment.literals.append(literal)
+
+    def _refer(self, assignment: Assignment, name: str | None) -> None:
+        if name in self.latest:
+            assignment.sources.append(self.latest[name])

@@ -1,7 +1,8 @@
 """Finding and redacting credentials.
 
 Three patterns find the usual shapes. Then each text's assignments are lexed, constants are followed from name to
-name, and a literal is reported if it reaches a sensitive name and looks like a real value. Nothing is shuffled.
+name, and a literal is reported if it reaches a sensitive name and looks like a real value, alone or together with
+those that it is joined to. Nothing is shuffled.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curveledger.llm.assignments import Literal, assignments
+from curveledger.llm.assignments import Assignment, Literal, assignments
 from curveledger.llm.frames import in_small_batches, texts_of
 
 # The kinds that a pattern finds: a value assigned to a well-known name, an access key id, and a long hexadecimal run.
@@ -54,8 +55,8 @@ _PLAIN_WORDS = re.compile(r"[^\W\d_]+(?:[ '-][^\W\d_]+)*\W*")
 # A value of this much entropy is as convincing as a value can be.
 _FULL_BITS = 32
 
-# Every finding needs one of these, so a text without any is not read by Python at all.
-_HINT = "|".join([f"(?i:{'|'.join(SENSITIVE_WORDS)})", *(shape.pattern for shape in _SHAPES.values())])
+# Every finding needs a sensitive word, a URL with a user, or a shape. A text without any is not read by Python at all.
+_HINT = "|".join([f"(?i:{'|'.join(SENSITIVE_WORDS)})", "://[^ /]*@", *(shape.pattern for shape in _SHAPES.values())])
 
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint, score: double>>"
 _ARROW_FINDINGS = pa.list_(
@@ -117,10 +118,11 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Finding]:
     known = np.zeros(len(text), bool)
     for finding in found:
         known[finding.value_start : finding.end] = True
-    for literal, sensitivity in _sensitive_literals(text):
-        score = sensitivity * _plausibility(text[literal.start : literal.end], literal.quoted)
-        if score >= min_score and not known[literal.start : literal.end].all():
-            found.append(Finding("literal", literal.start, literal.end, literal.start, score))
+    scores = _literal_scores(text, min_score)
+    for literal in sorted(scores, key=lambda literal: (literal.start, -literal.end)):
+        if scores[literal] >= min_score and not known[literal.start : literal.end].all():
+            known[literal.start : literal.end] = True
+            found.append(Finding("literal", literal.start, literal.end, literal.start, scores[literal]))
     return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
 
@@ -130,15 +132,37 @@ def _findings_by_row(texts: pa.Array, min_score: float) -> Iterator[tuple[int, l
             yield row, found
 
 
-def _sensitive_literals(text: str) -> Iterator[tuple[Literal, float]]:
-    """Each literal with the most sensitive name that it reaches. Values flow forwards, so one pass back finds it."""
-    found = list(assignments(text))
-    reached = [_sensitivity(assignment.name) for assignment in found]
+def _literal_scores(text: str, min_score: float) -> dict[Literal, float]:
+    """Each literal's plausibility, times the sensitivity of the most sensitive name that it reaches.
+
+    A secret may be cut into strings of which none convinces alone. Each then gets the score of their sum.
+    """
+    found = assignments(text)
+    reached = _passed_back(found, [max(map(_sensitivity, assignment.names)) for assignment in found])
+    plausible, strongest, summed = {}, [0.0] * len(found), [0.0] * len(found)
+    for number in np.flatnonzero(reached):
+        _, literals, sources = found[number]
+        plausible |= {one: _plausibility(text[one.start : one.end], one.quoted) for one in literals}
+        strongest[number] = max([0.0, *map(plausible.get, literals), *(strongest[source] for source in sources)])
+        pieces = [plausible[one] for one in literals if one.quoted] + [summed[source] for source in set(sources)]
+        summed[number] = min(sum(pieces), 1.0)
+
+    joined = [name * total if name * best < min_score else 0.0 for name, best, total in zip(reached, strongest, summed)]
+    return {
+        literal: max(sensitivity * plausible[literal], together)
+        for assignment, sensitivity, together in zip(found, reached, _passed_back(found, joined))
+        for literal in assignment.literals
+        if plausible.get(literal)
+    }
+
+
+def _passed_back(found: list[Assignment], values: list[float]) -> list[float]:
+    """For each assignment, the greatest value of any that it flows into. Flow is forwards, so one pass back will do."""
+    values = values.copy()
     for number in reversed(range(len(found))):
-        if reached[number]:
-            for source in found[number].sources:
-                reached[source] = max(reached[source], reached[number])
-            yield from ((literal, reached[number]) for literal in found[number].literals)
+        for source in found[number].sources:
+            values[source] = max(values[source], values[number])
+    return values
 
 
 def _sensitivity(name: str) -> float:

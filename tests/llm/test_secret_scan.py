@@ -52,6 +52,24 @@ def test_patterns(text, expected):
         f'a = "{VALUE}"\nb = a\nother = "n0t-the-0ne!x"\npwd = b',
         f'a = "n0t-the-0ne!x"; a = "{VALUE}"; pwd = "" + a',
         f'A={VALUE}\nexport DB_PASS="${{A}}"',
+        f'#define WIFI_PASS "{VALUE}"',
+        f"FROM base\nENV DB_PASS {VALUE}\n",
+        f'static const char pwd[32] = "{VALUE}";',
+        f'var signingKey string = "{VALUE}"',
+        f"pwd = '''{VALUE}'''",
+        f'pwd = os.getenv("SETTING", "{VALUE}")',
+        f'value = os.environ.get("DB_PASS", "{VALUE}")',
+        f'pair = ("pwd", "{VALUE}")',
+        f'const pwd = process.env.SETTING || "{VALUE}";',
+        f'DB_PASS="${{SETTING:-{VALUE}}}"',
+        f'class Site:\n    A = "{VALUE}"\nconnect(pwd=Site.A)',
+        f"shared: &first {VALUE}\nother: &second n0t-the-0ne!x\npwd: *first",
+        f"private_key: |\n  {VALUE}\nother: n0t-the-0ne!x",
+        f'run: |\n  set -e\n  DSN="Server=db;Pwd={VALUE};Port=1"\n',
+        f'header = "Authorization: Bearer {VALUE}"',
+        f"link=https://host.invalid/list?page=2&auth={VALUE}&sort=up",
+        f'A="{VALUE}"\nDSN=postgres://me:${{A}}@host.invalid/db',
+        f'a = "{VALUE}"; note = "a=n0t-the-0ne!x"; pwd = a',
     ],
 )
 def test_a_literal_that_reaches_a_sensitive_name_is_found(text):
@@ -65,6 +83,9 @@ def test_a_literal_that_reaches_a_sensitive_name_is_found(text):
         f'pwd = a\na = "{VALUE}"',
         'pwd = getpass.getpass(); pwd = os.environ["SOME_NAME_1"]; setPassword(userInput1)',
         'pwd = "<your password>"; pwd = "xxxxxxxxxxxx"; pwd = "${FROM_OUTSIDE_1}"; pwd = "[REDACTED]"',
+        'pwd = process.env.SOME_SETTING; pwd = os.getenv("SOME_NAME_1", fallback1)',
+        'ask = "Your pwd: " + userInput1 + " was refused"',
+        "See https://host.invalid:8080/a@b, ssh://git@host.invalid:22/x or db://me:${FROM_OUTSIDE_1}@host.invalid",
         "The key: understanding. Their pass: breathtaking, and pwd == something0Else.",
     ],
 )
@@ -72,7 +93,38 @@ def test_other_literals_and_prose_are_left_alone(text):
     assert spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ['pwd="', "a=a+a\n", "key ", "-", "pwd='\\", "<pwd>", "pwd=${"])
+@pytest.mark.parametrize("form", ["Open {} first", 'dsn = "{}"', "DSN={}"])
+def test_the_password_of_a_url_needs_no_name(spark, form):
+    scanned = redact_secrets(documents(spark, [form.format("amqp://me:m4de-Up9x@host.invalid:5672/q")]))
+    assert rows_of(scanned, "text") == [(form.format("amqp://me:[REDACTED]@host.invalid:5672/q"),)]
+
+
+@pytest.mark.parametrize(
+    ("text", "pieces"),
+    [
+        ('a = "m4de"; b = "-Up!"; other = "n0t"; pwd = a + b + "v@l9"', ["m4de", "-Up!", "v@l9"]),
+        ('pwd = (\n    "m4de-"\n    "Up!v@"\n)', ["m4de-", "Up!v@"]),
+        ('a = "m4de"; pwd = a + a + a', []),
+        (f'a = "{VALUE}"; auth = "me" + ":" + a', [VALUE]),
+        (f'credentials = "user=me;pwd={VALUE}"', [f"user=me;pwd={VALUE}"]),
+        ("signing_key: >-\n  bWFkZSB1cA\n  Zm9yIHRlc3Q=\nport: 1", ["bWFkZSB1cA\n  Zm9yIHRlc3Q="]),
+    ],
+)
+def test_a_secret_in_pieces_is_judged_as_a_whole(text, pieces):
+    assert spans(text) == [("literal", piece) for piece in pieces]
+
+
+@pytest.mark.parametrize("unit", ["a=", "a:"])
+def test_a_long_chain_that_ends_in_a_call_takes_linear_time(unit):
+    started = time.process_time()
+    assert spans(unit * 50_000 + f'setPassword("{VALUE}")') == [("literal", VALUE)]
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ['pwd="', "a=a+a\n", "key ", "-", "pwd='\\", "<pwd>", "pwd=${", " pwd: |\n", "a=${a:", "://a:", "?pwd=", "a=a."],
+)
 def test_hostile_text_takes_linear_time(unit):
     started = time.process_time()
     find_secrets(f'a="{VALUE}"\n' + unit * 30_000 + "\npwd=a")
