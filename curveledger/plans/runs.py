@@ -102,7 +102,7 @@ def update_details(events: DataFrame) -> DataFrame:
 
 
 def update_totals(events: DataFrame) -> DataFrame:
-    """A row per curve and ``update_id``, null included. One aggregation, so it also streams.
+    """A row per curve and ``update_id``, null included, from one aggregation.
 
     ``progress`` is the update's latest progress event as a struct that sorts by time.
     """
@@ -122,6 +122,15 @@ def update_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def combined_totals(partial: DataFrame) -> DataFrame:
+    """The ``update_totals`` of all events, from those of several sets of them."""
+    return partial.groupBy(*UPDATE).agg(
+        F.min("started_at").alias("started_at"),
+        *[F.max(name).alias(name) for name in ("last_event_at", "progress", "last_completed_at")],
+        *[F.sum(name).alias(name) for name in ("rows_written", "flagged_records")],
+    )
+
+
 def _updates(events: DataFrame) -> DataFrame:
     return update_totals(events).where("update_id IS NOT NULL")
 

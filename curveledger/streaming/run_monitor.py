@@ -1,16 +1,23 @@
 """A live status board of all curves, fed by the event log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from curveledger.plans.runs import latest_of, update_totals
+from curveledger.plans.runs import combined_totals, latest_of, update_totals
 from curveledger.session import cached
 from curveledger.sources.layouts import CurveBuckets
-from curveledger.sources.tables import Table
+from curveledger.sources.tables import BatchLog, Table
 from curveledger.streaming.job import StreamJob
 
+# The log of totals is folded into one row per update after this many batches.
+FOLD_AFTER_BATCHES = 16
+
+_PROGRESS = "progress struct<event_ts: timestamp, event_id: bigint, state: string>"
+_TOTALS_SCHEMA = (
+    f"curve_id bigint, update_id string, started_at timestamp, last_event_at timestamp, {_PROGRESS}, "
+    "last_completed_at timestamp, rows_written bigint, flagged_records bigint"
+)
 _BOARD_SCHEMA = (
-    "curve_id bigint, update_id string, progress struct<event_ts: timestamp, event_id: bigint, state: string>, "
+    f"curve_id bigint, update_id string, {_PROGRESS}, "
     "state string, rows_written bigint, flagged_records bigint, status string, last_completed_at timestamp"
 )
 
@@ -18,30 +25,22 @@ _BOARD_SCHEMA = (
 class RunMonitor(StreamJob):
     """Keeps each curve's latest update and last success on the ``board``.
 
-    The state store holds the totals of every update, so counts may arrive before or after the update's state.
+    An update's counts may arrive any time before or after its state, so stream state could never be released.
+    Each batch appends its own sums per update to ``totals`` instead, and judges its curves anew from their buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fold_after_batches: int = FOLD_AFTER_BATCHES):
         super().__init__(spark, folder)
-        self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA, CurveBuckets.of(spark, folder).by_curve)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return update_totals(stream)
+        self.fold_after_batches = fold_after_batches
+        layout = CurveBuckets.of(spark, folder).by_curve
+        self.totals = BatchLog(spark, f"{folder}/totals", _TOTALS_SCHEMA, layout)
+        self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(latest_of(batch)) as changed:
-            self.board.merge(batch_id, changed, _newest)
-
-
-def _newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """Per curve, the row with the later progress event; for the same event, the one with the fresher totals."""
-    both = stored.withColumn("fresh", F.lit(False)).unionByName(changed.withColumn("fresh", F.lit(True)))
-    update = F.struct(*stored.drop("curve_id", "last_completed_at").columns)
-    return (
-        both.groupBy("curve_id")
-        .agg(
-            F.max_by(update, F.struct("progress", "fresh")).alias("update"),
-            F.max("last_completed_at").alias("last_completed_at"),
-        )
-        .select("curve_id", "update.*", "last_completed_at")
-    )
+        self.totals.append(batch_id, update_totals(batch))
+        curves = self.totals.read([batch_id]).select("curve_id").distinct()
+        latest = latest_of(combined_totals(self.totals.read(partitions=self.totals.partitions(batch_id))))
+        with cached(latest.join(curves, "curve_id", "left_semi")) as changed:
+            self.board.upsert(batch_id, changed, ["curve_id"])
+        if batch_id - self.totals.superseded_through() >= self.fold_after_batches:
+            self.totals.supersede(batch_id, combined_totals(self.totals.read()))

@@ -156,10 +156,26 @@ def test_a_silence_is_stored_while_it_lasts_and_closed_by_a_delivery(spark, tmp_
     assert rows_of(job.silences()) == [(1, hour(72), hour(200), 128.0)]
 
 
-def test_the_board_takes_late_counts_but_not_a_late_state(spark, tmp_path):
-    def event(number, at, update, kind, body):
-        return number, 1, kind, hour(at), {"update_id": update}, json.dumps({kind: body})
+def event(number, at, update, kind, body, curve=1):
+    return number, curve, kind, hour(at), {"update_id": update}, json.dumps({kind: body})
+
+
+def test_early_counts_outlast_a_fold_of_the_totals_without_stream_state(spark, tmp_path, stops):
+    flagged = {"data_quality": {"expectations": [{"failed_records": 2}]}}
+    job = RunMonitor(spark, str(tmp_path), fold_after_batches=2)
+    feed(job, "run_events", *[event(curve, 0, "u", "flow_progress", flagged, curve) for curve in range(12)])
+    feed(job, "run_events", event(20, 1, "u", "flow_progress", flagged))
+    assert (job.totals.superseded_through(), job.totals.read().count()) == (1, 12)
+
+    before = files_by_folder(job.board)
+    feed(job, "run_events", event(21, 2, "u", "update_progress", {"state": "COMPLETED"}))
+    known = job.board.read().where("state != 'UNKNOWN'")
+    assert rows_of(known, "curve_id", "flagged_records", "status") == [(1, 4, "ATTENTION NEEDED")]
+    assert sum(files != before[name] for name, files in files_by_folder(job.board).items()) == 1 < len(before)
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
+
+def test_the_board_takes_late_counts_but_not_a_late_state(spark, tmp_path):
     job = RunMonitor(spark, str(tmp_path))
     feed(job, "run_events", event(1, 5, "new", "update_progress", {"state": "COMPLETED"}))
     assert rows_of(job.board.read(), "update_id", "status") == [("new", "HEALTHY")]
