@@ -149,11 +149,13 @@ def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> D
     """
     weight = F.greatest(F.col("weight"), F.lit(0.0))
     ceiling = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0)
-    in_order = Window.orderBy(F.try_divide(ceiling, weight), "source")
+    full_at = F.try_divide(ceiling, weight)
+    in_order, backwards = Window.orderBy(full_at, "source"), Window.orderBy(full_at.desc(), F.desc("source"))
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     budget = F.sum("source_size").over(everything) * float(budget_share)
     spent = F.coalesce(F.sum(ceiling).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    open_weight = F.sum(weight).over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    # Spark would add up a frame that runs to the end anew for every row.
+    open_weight = F.sum(weight).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     levels = sources.withColumn("level", F.coalesce(F.try_divide(budget - spent, open_weight), F.lit(0.0)))
     target = F.least(ceiling.cast("double"), weight * F.max("level").over(everything))
     return levels.select("source", "source_size", "source_rows", target.alias("target"))

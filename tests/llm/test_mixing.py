@@ -87,6 +87,13 @@ def test_a_giant_is_rounded_the_way_that_the_small_documents_can_make_up_for(spa
     assert (taken[0], sum(taken.values())) == (10_000, 27_000)
 
 
+def test_very_many_sources_share_the_budget(spark):
+    columns = {"doc_id": F.col("id"), "source": F.col("id").cast("string"), "text": F.lit("a b c d e f")}
+    plan = plan_mix(spark.range(150_000).withColumns(columns), cyclic_weights((5, 2, 1)), budget_share=1.5)
+    targets = plan.groupBy(F.round("target", 6).alias("target"), "taken").count()
+    assert rows_of(targets) == [(5, 6, 50_000), (10, 12, 50_000), (12, 12, 50_000)]
+
+
 def test_odd_rows_are_copied_with_all_their_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (None, None, "x " * 90_000), (2, "a", None), (3, "b", "")]
     given, everything = with_clashes(frame(spark, SOURCED, rows)), named_weights({}, default=1)
