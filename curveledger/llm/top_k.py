@@ -4,9 +4,10 @@ The algorithm is from Cao and Wang, "Efficient Top-K Query Calculation in Distri
 are split into ``lists`` slices, so that a score is the sum of one entry from each list of partial scores.
 
 1. Every shard of the candidates nominates the head of each of its lists. The k-th best total among a query's
-   nominees is a cutoff that its true k-th score cannot fall below.
-2. The cutoff goes back to every shard, which collects the entries that reach ``cutoff / lists``. A candidate without
-   such an entry cannot reach the cutoff.
+   nominees is a cutoff that its true k-th score cannot fall below. The last entries of the heads add up to a bound
+   on the shard's other candidates.
+2. The cutoff goes back to the shards whose bound reaches it, which are the fewer the more shards there are. They
+   collect the entries that reach ``cutoff / lists``. A candidate without such an entry cannot reach the cutoff.
 3. Candidates whose upper bound still reaches it have their scores resolved exactly, and the best k win.
 
 Queries meet candidates in tiles, a block of queries against a shard, so neither side has to fit in one place.
@@ -21,13 +22,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curveledger.llm.frames import counted, hashed_into, part_count
+from curveledger.llm.frames import broadcast_if_few, counted, hashed_into, part_count
+from curveledger.llm.text import bounds_of
+from curveledger.session import materialize
 
 TILE_ROWS = 16384
 
 _QUERIES_PER_PRODUCT = 64
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
+_TILE = ["block", "shard"]
+
+# What a shard reports to a query. Without a bound, no other candidate of the shard can matter.
+_REPORT_SCHEMA = (
+    "row bigint, query_id bigint, shard bigint, best array<struct<vec_id: bigint, score: bigint>>, bound bigint"
+)
+
 
 def quantize(vector: Column | str, scale: float) -> Column:
     """``floor(scale * x)`` of each component; null if the vector or a component is null or not finite."""
@@ -45,23 +55,33 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, lists: int = 2, til
     """
     if k < 1 or lists < 1:
         raise ValueError("At least one result and one list are needed.")
-    queries, query_count = counted(_usable(queries), "queries")
+    # The row numbers are stored before anything reads them, so a retry cannot change them.
+    queries = _usable(queries).toDF("query_id", "vector").withColumn("row", F.monotonically_increasing_id())
+    queries, query_count = counted(queries, "queries")
     candidates, candidate_count = counted(_usable(candidates), "candidates")
     blocks, shards = max(-(-query_count // tile_rows), 1), part_count(candidates, candidate_count, tile_rows)
+    block = hashed_into(blocks, "row")
     sharded = candidates.withColumns({"shard": hashed_into(shards, "vec_id")}).withColumn("block", _each_below(blocks))
 
-    def best_of(asking: DataFrame, search: Callable[[_Tile], pa.Table]) -> DataFrame:
-        sent = asking.withColumn("block", hashed_into(blocks, "vec_id")).withColumn("shard", _each_below(shards))
-        tiles = sent.groupBy("block", "shard").cogroup(sharded.groupBy("block", "shard"))
-        found = tiles.applyInArrow(
-            lambda left, right: search(_Tile(left, right, k, lists)), "query_id bigint, vec_id bigint, score bigint"
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def reports(sent: DataFrame, held: DataFrame, search: Callable[[_Tile], pa.Table]) -> DataFrame:
+        tiles = sent.withColumn("block", block).groupBy(*_TILE).cogroup(held.groupBy(*_TILE))
+        return tiles.applyInArrow(lambda left, right: search(_Tile(left, right, k, lists)), _REPORT_SCHEMA)
+
+    heads = materialize(reports(queries.withColumn("shard", _each_below(shards)), sharded, _Tile.nominate), "heads")
+    cutoffs = _ranked(heads, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
+    heads = heads.join(broadcast_if_few(*counted(cutoffs, "cutoffs")), "query_id", "left")
+
+    is_open = F.col("bound").isNotNull() & (F.col("bound") >= F.coalesce("cutoff", F.lit(_LOWEST)))
+    asked = heads.where(is_open).select("row", "shard", "cutoff")
+    open_tiles = broadcast_if_few(*counted(asked.select(block.alias("block"), "shard").distinct(), "open-tiles"))
+    collected = reports(asked.join(queries, "row"), sharded.join(open_tiles, _TILE, "left_semi"), _Tile.collect)
+    return _ranked(heads.where(~is_open).drop("cutoff").unionByName(collected), k)
 
-    kth = best_of(queries, _Tile.nominate).where(F.col("rank") == k)
-    cutoffs = kth.select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
-    return best_of(queries.join(cutoffs, "vec_id", "left"), _Tile.collect)
+
+def _ranked(reports: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = reports.select("query_id", F.inline("best"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -78,7 +98,7 @@ class _Tile:
 
     def __init__(self, queries: pa.Table, candidates: pa.Table, k: int, lists: int):
         self._asked, self._k, self._lists = queries, k, lists
-        self._query_ids, self._ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        self._query_ids, self._ids = queries["query_id"].to_numpy(), candidates["vec_id"].to_numpy()
         left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
         width = min(left.shape[1], right.shape[1])
         # Doubles hold every sum exactly unless the components are huge. Python's integers do so then.
@@ -88,22 +108,28 @@ class _Tile:
         self._slices = [slice(*ends) for ends in pairwise(np.linspace(0, width, lists + 1).astype(int))]
 
     def nominate(self) -> pa.Table:
-        """Phase 1: the best totals among the heads of the lists."""
+        """Phase 1: the best totals among the heads of the lists, and a bound on those of all other candidates."""
         # One more than k, since the query itself may be among them.
-        head = min(self._k + 1, len(self._ids))
-        return self._resolve(lambda query, entries: np.unique(np.argpartition(entries, -head, axis=1)[:, -head:]))
+        depth = min(self._k + 1, len(self._ids))
+
+        def heads(query: int, entries: np.ndarray) -> tuple[np.ndarray, int | None]:
+            places = np.argpartition(entries, -depth, axis=1)[:, -depth:]
+            nominees, bound = np.unique(places), int(np.take_along_axis(entries, places[:, :1], axis=1).sum())
+            return nominees, min(max(bound, _LOWEST), _HIGHEST) if len(nominees) < len(self._ids) else None
+
+        return self._resolve(heads)
 
     def collect(self) -> pa.Table:
         """Phases 2 and 3: the best totals among all candidates that may reach the cutoff."""
         cutoffs = self._asked["cutoff"].fill_null(_LOWEST).to_pylist()
 
-        def sufficient(query: int, entries: np.ndarray) -> np.ndarray:
+        def sufficient(query: int, entries: np.ndarray) -> tuple[np.ndarray, None]:
             if cutoffs[query] == _LOWEST:
-                return np.arange(len(self._ids))
+                return np.arange(len(self._ids)), None
             threshold = -(-cutoffs[query] // self._lists)
             reported = np.flatnonzero((entries >= threshold).any(axis=0))
             upper_bounds = np.maximum(entries[:, reported], threshold - 1).sum(axis=0)
-            return reported[upper_bounds >= cutoffs[query]]
+            return reported[upper_bounds >= cutoffs[query]], None
 
         return self._resolve(sufficient)
 
@@ -113,17 +139,21 @@ class _Tile:
             some = self._queries[start : start + _QUERIES_PER_PRODUCT]
             yield from np.stack([some[:, part] @ self._candidates[:, part].T for part in self._slices], axis=1)
 
-    def _resolve(self, choose: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
-        """The k best exact scores of each query among the candidates that ``choose`` picks from its lists."""
-        found = [np.empty((0, 3), np.int64)]
+    def _resolve(self, choose: Callable[[int, np.ndarray], tuple[np.ndarray, int | None]]) -> pa.Table:
+        """A report per query: its k best exact scores among the candidates that ``choose`` picks, and the bound."""
+        found, bounds = [], []
         for query, entries in enumerate(self._score_lists()):
-            chosen = choose(query, entries)
+            chosen, bound = choose(query, entries)
             chosen = chosen[self._ids[chosen] != self._query_ids[query]]
             scores = entries[:, chosen].sum(axis=0).clip(_LOWEST, _HIGHEST).astype(np.int64)
             best = np.lexsort((self._ids[chosen], ~scores))[: self._k]
-            asker = np.full(len(best), self._query_ids[query])
-            found.append(np.column_stack([asker, self._ids[chosen[best]], scores[best]]))
-        return pa.table(list(np.vstack(found).T), names=["query_id", "vec_id", "score"])
+            found.append(np.column_stack([self._ids[chosen[best]], scores[best]]))
+            bounds.append(bound)
+        ids, scores = np.vstack([np.empty((0, 2), np.int64), *found]).T
+        offsets = bounds_of(np.array([len(some) for some in found], np.int64)).astype(np.int32)
+        best = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([ids, scores], ["vec_id", "score"]))
+        answered = self._asked.select(["row", "query_id", "shard"]).slice(0, len(found))
+        return answered.append_column("best", best).append_column("bound", pa.array(bounds, pa.int64()))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

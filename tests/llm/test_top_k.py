@@ -5,7 +5,7 @@ import random
 import pytest
 
 from curveledger.llm.top_k import quantize, top_k
-from tests.builders import frame, rows_of
+from tests.builders import frame, recording_writes, rows_of
 from tests.llm.corpora import with_clashes
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -42,6 +42,22 @@ def test_the_best_total_need_not_head_any_list(spark):
     assert_exact(spark, [(0, [1, 1]), (-1, [-1, -1])], [(1, [6, 6]), *lopsided], 1)
 
 
+def test_shards_whose_bound_misses_the_cutoff_are_not_searched_again(spark):
+    def tiles_searched_again(candidates):
+        with recording_writes() as written:
+            assert_exact(spark, [(-1, [1, 1])], candidates, 3, tile_rows=50)
+        return spark.read.parquet(*[path for path, _ in written if "open-tiles" in path]).count()
+
+    assert tiles_searched_again([(n, [n, n]) for n in range(2000)]) == 0
+    assert tiles_searched_again([(n, [n, -n]) for n in range(2000)]) >= 40
+
+
+def test_queries_that_share_an_id_share_a_ranking_and_look_past_copies_of_it(spark):
+    queries, candidates = [(0, [1, 0]), (0, [0, 1])], [*[(0, [99, 99])] * 9, *[(n, [n, 61 - n]) for n in range(1, 60)]]
+    found = top_k(frame(spark, VECTORS, queries), frame(spark, VECTORS, candidates), 3)
+    assert rows_of(found) == [(0, 1, 1, 60), (0, 2, 2, 59), (0, 3, 59, 59)]
+
+
 def test_odd_rows_huge_components_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [3, -1]), (1, None), (None, [1, 1]), (2, [1, None]), (3, []), (4, [5]), (5, [-2, 0, 7])]
     rows += [(6, [2**31 + 1, 1]), (7, [2**31 + 1, 2]), (8, [2**62, 0]), (9, [-(2**62), 0])]
