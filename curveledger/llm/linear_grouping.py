@@ -27,7 +27,7 @@ SMALL_SHARE = 1 / 3
 
 
 class Placement(NamedTuple):
-    """The pieces of one length from ``first_rank`` on go, ``each`` at a time, into consecutive sequences."""
+    """The pieces of one length from ``first_rank`` on go into consecutive sequences, ``each`` into every one."""
 
     length: int
     first_rank: int

@@ -34,10 +34,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = GROUPS, small_sh
     ranked, placement = with_group_rank(pieces, "length", rank, ["doc_id", "piece"]), F.col(name)
     nth = F.col(rank) - placement["first_rank"]
     placed = ranked.join(plan, (F.col("length") == placement["length"]) & (nth >= 0) & (nth < placement["pieces"]))
+    # The copies of a document have consecutive ranks. Dealing the pieces out in turn puts them in different sequences.
+    sequences = F.call_function("div", placement["pieces"], placement["each"])
     return placed.select(
         *map(identifier, pieces.columns),
-        (placement["first_sequence"] + F.call_function("div", nth, placement["each"])).alias("sequence_id"),
-        (placement["first_offset"] + nth % placement["each"] * F.col("length")).alias("offset"),
+        (placement["first_sequence"] + nth % sequences).alias("sequence_id"),
+        (placement["first_offset"] + F.call_function("div", nth, sequences) * F.col("length")).alias("offset"),
     )
 
 

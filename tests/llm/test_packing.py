@@ -107,6 +107,12 @@ def test_repeated_rows_and_null_ids_each_get_a_place(spark):
     assert_clashes_survive(packed.drop("sequence_id", "offset"), given)
 
 
+def test_the_copies_of_a_document_go_into_different_sequences(spark):
+    packed = pack_pieces(frame(spark, PIECES, [(doc_id, 0, 10) for doc_id in range(50)] * 2), 100)
+    places = set(rows_of(packed, "doc_id", "sequence_id"))
+    assert len(places) == 100 and {sequence for _, sequence in places} == set(range(10))
+
+
 def test_no_documents_give_no_pieces_and_an_overlong_piece_is_refused(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file(), 4, end_id=0), 4).collect() == []
     with pytest.raises(ValueError, match="longer than a sequence"):
