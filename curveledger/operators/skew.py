@@ -1,5 +1,6 @@
 """Hot keys: finding them, giving them a plan of their own, and aggregating in spite of them."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.session import cached, materialize
+from curveledger.session import materialize
 
 # A key is hot from about this many rows on. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.curveledger.hotKeyRows"
@@ -16,6 +17,14 @@ HOT_KEY_ROWS = 20_000
 # A key at the threshold shows up about this many times in the estimate.
 _EXPECTED_HITS = 25
 
+# A task sorts or groups about this many rows. The session setting overrides the default.
+TASK_ROWS_SETTING = "spark.curveledger.taskRows"
+TASK_ROWS = 250_000
+
+# Spark streams a shuffle into up to this many partitions and buffers it for more, so tasks first grow a few times over.
+_STREAMED_PARTITIONS = 200
+_TASK_GROWTH = 6
+
 Plan = Callable[..., DataFrame]
 
 
@@ -29,10 +38,12 @@ class HotKeys:
     """A table of the ``hashes`` of the hot values of the ``keys`` columns, or None if no key is hot.
 
     They only choose between two plans that give the same rows, so an estimate is enough and no row is left out.
+    ``total_rows`` estimates the rows of all keys, and only decides how many tasks share them.
     """
 
     keys: Sequence[str]
     hashes: DataFrame | None
+    total_rows: int = 0
 
     @classmethod
     def find(cls, keys: Sequence[str], *tables: DataFrame, at_most_rows: int | None = None) -> "HotKeys":
@@ -45,9 +56,31 @@ class HotKeys:
         fraction = _EXPECTED_HITS / max(threshold, _EXPECTED_HITS)
         rows = reduce(DataFrame.union, [table.select(*keys) for table in tables])
         hits = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_hot_hash")).count()
+        is_hot = F.col("count") >= min(threshold, _EXPECTED_HITS)
+        sampled, hot = hits.agg(F.sum("count"), F.count_if(is_hot)).first()
         # Both plans must divide the keys alike, so the estimate is stored. Its size then decides how it is joined.
-        with cached(hits.where(F.col("count") >= min(threshold, _EXPECTED_HITS)).select("_hot_hash")) as found:
-            return cls(keys, materialize(found, "hot-keys") if found.count() else None)
+        hashes = materialize(hits.where(is_hot).select("_hot_hash"), "hot-keys") if hot else None
+        return cls(keys, hashes, round((sampled or 0) / fraction))
+
+    def deal(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Partition by ``keys``, by default the probed ones, so that a task's rows do not grow with the tables.
+
+        Adaptive execution goes by compressed bytes, and would give a task millions of narrow rows. It is left to
+        decide only while every core's share is small.
+        """
+        spark, keys = rows.sparkSession, keys or self.keys
+        tasks = math.ceil(self.total_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if tasks <= min(usual, spark.sparkContext.defaultParallelism):
+            return rows.repartition(*keys)
+        return rows.repartition(min(tasks, max(usual, _STREAMED_PARTITIONS, math.ceil(tasks / _TASK_GROWTH))), *keys)
+
+    def grouped(self, aggregate: Plan, rows: DataFrame) -> DataFrame:
+        """Run ``aggregate``, whose groups each lie within one key. Only hot keys are reduced before the shuffle.
+
+        Other groups hardly shrink there, and the task that reads them would hold them all in its hash table.
+        """
+        return self.apart(lambda usual: aggregate(self.deal(usual)), aggregate, rows)
 
     def apart(self, usual: Plan, careful: Plan, *tables: DataFrame) -> DataFrame:
         """Run ``careful`` on the tables' rows with a hot key and ``usual`` on the others, and unite the results."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curveledger.domain import CURVE_DAY, SERIES
 from curveledger.operators.joins import salted_join
 from curveledger.operators.versions import open_versions
-from curveledger.plans.current import along_curve, along_series, current_yields
+from curveledger.plans.current import along_curve, along_series, current_series
 
 MAX_CARRY_DAYS = 7
 
@@ -42,7 +42,7 @@ def calendar_filled_yields(history: DataFrame, holidays: DataFrame, max_carry_da
     """Every series on the business days up to its curve's last date, carrying a yield over short gaps."""
     curve_ends = open_versions(history).groupBy("curve_id").agg(F.max("curve_date").alias("curve_end"))
     quotes = (
-        current_yields(history)
+        current_series(history)
         .withColumn("next_date", F.lead("curve_date").over(along_series()))
         .withColumnRenamed("curve_date", "quoted_date")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, SERIES, SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.yields import at_benchmark, difference, is_benchmark
-from curveledger.operators.skew import greatest_per
+from curveledger.operators.skew import HotKeys, greatest_per
 from curveledger.operators.versions import open_versions
 
 CURRENT_SCHEMA = (
@@ -27,7 +27,19 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 def current_yields(history: DataFrame) -> DataFrame:
     """One current yield per curve, date and maturity: the largest, if several versions are open."""
-    return greatest_per(open_versions(history), VALUE_KEY, ["yield_pct"])
+    current = open_versions(history)
+    return HotKeys.find(CURVE_DAY, current).grouped(_largest_yields, current)
+
+
+def current_series(history: DataFrame) -> DataFrame:
+    """``current_yields`` with a few whole curves in each task, so that windows along them need no further shuffle."""
+    current = open_versions(history)
+    hot = HotKeys.find(CURVE_DAY, current)
+    return hot.deal(hot.grouped(_largest_yields, current), "curve_id")
+
+
+def _largest_yields(versions: DataFrame) -> DataFrame:
+    return greatest_per(versions, VALUE_KEY, ["yield_pct"])
 
 
 def current_curves(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from curveledger.domain import SERIES, VALUE_KEY
 from curveledger.functions.yields import difference, estimate
 from curveledger.operators.smoothing import with_exponential_mean, with_trailing_extremes
 from curveledger.operators.timeline import so_far
-from curveledger.plans.current import along_series, current_yields
+from curveledger.plans.current import along_series, current_series, current_yields
 
 LARGEST_MOVES = 10
 SPIKE_PCT = 0.5
@@ -41,7 +41,7 @@ def rolling_yield_statistics(history: DataFrame) -> DataFrame:
     """Each yield with its trailing 30-day mean and deviation and its trailing 365-day low and high."""
     last_30_days = Window.partitionBy(*SERIES).orderBy("day_number").rangeBetween(-29, 0)
     monthly = (
-        current_yields(history)
+        current_series(history)
         .withColumn("day_number", F.unix_date("curve_date"))
         .select(
             *VALUE_KEY,
