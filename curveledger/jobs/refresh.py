@@ -22,7 +22,7 @@ from curveledger.plans import observations as typed
 from curveledger.plans.current import CURRENT_SCHEMA, current_rows
 from curveledger.plans.health import CURVE_DAYS_SCHEMA, HEALTH_SCHEMA, curve_days, table_health, with_health_verdicts
 from curveledger.plans.metrics import METRICS_SCHEMA, indicators
-from curveledger.session import concurrently
+from curveledger.session import concurrently, small_tasks
 from curveledger.sources.event_log import event_log
 from curveledger.sources.inputs import SCHEMAS
 from curveledger.sources.layouts import CurveBuckets, buckets_of, in_buckets, onwards_from
@@ -96,7 +96,7 @@ class Ledger(RawIngest):
             self.rebuild(today, max_age_days, expected_curves)
         if not self.updates.progress("awaits_refresh"):
             self.updates.begin(self.known_curves(expected_curves))
-        with self.updates.failing(curves := self.updates.current(), "refresh"):
+        with self.updates.failing(curves := self.updates.current(), "refresh"), small_tasks(self.spark):
             changes = self.advance(self.new_files(), self.known_curves(expected_curves, curves), today, max_age_days)
             verdicts = self.file_verdicts.read(changes.batches)
             if own_files is not None and self.updates.progress("reported_batch", -1) >= 0:
@@ -110,7 +110,7 @@ class Ledger(RawIngest):
         The raw table is only read. If the rebuild stops, the next rebuild or refresh does it again.
         """
         self.updates.begin(self.known_curves(expected_curves), rebuilding=True)
-        with self.updates.failing(curves := self.updates.current(), "rebuild"):
+        with self.updates.failing(curves := self.updates.current(), "rebuild"), small_tasks(self.spark):
             batches, raw = self.raw.batches(), self.raw.read()
             observations, through = self._observations(raw), max(batches, default=-1)
             self.file_verdicts.supersede(through, typed.file_verdicts(observations, self.rules))

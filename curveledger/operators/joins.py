@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curveledger.operators.skew import HotKeys
+
 SALTS = 16
 
 
@@ -27,6 +29,18 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_salting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` for a lookup too large to copy whole. ``rows`` are probed, and only their hot keys are salted."""
+    return HotKeys.find(keys, rows).apart(
+        lambda usual, entries: usual.join(entries, list(keys), how),
+        lambda hot, entries: salted_join(hot, entries, keys, spread_by, how),
+        rows,
+        lookup,
+    )
+
+
 def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     """The full outer join of tables that have at most one row per key, in one shuffle however many there are."""
     return _aggregate_stacked(keys, summaries, partial(F.first, ignorenulls=True))

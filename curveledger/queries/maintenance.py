@@ -13,7 +13,7 @@ from curveledger.functions.instants import instant
 from curveledger.functions.sql_text import identifier
 from curveledger.jobs.daily import open_ledger
 from curveledger.jobs.refresh import Ledger
-from curveledger.operators.joins import salted_join, totals_side_by_side
+from curveledger.operators.joins import join_salting_hot_keys, totals_side_by_side
 from curveledger.plans.history import EVIDENCE_COLUMNS
 from curveledger.plans.observations import valid_observations
 from curveledger.queries import end_to_end, quality
@@ -60,7 +60,7 @@ def rebuild_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     early = files.where("is_early").select(*FILE)
 
     outdated = open_ledger(spark, root, OUTDATED_RULES)
-    outdated.raw.append_rows(salted_join(raw, early, FILE, ["date_text"], "left_semi"))
+    outdated.raw.append_rows(join_salting_hot_keys(raw, early, FILE, ["date_text"], "left_semi"))
     outdated.refresh(RULES_CHANGED_AT.date(), expected_curves=files)
     stages = [_layer_sizes(outdated, "old")]
 
@@ -68,7 +68,7 @@ def rebuild_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger.rebuild(RULES_CHANGED_AT.date())
     stages.append(_layer_sizes(ledger, "rebuilt"))
 
-    ledger.raw.append_rows(salted_join(raw, early, FILE, ["date_text"], "left_anti"))
+    ledger.raw.append_rows(join_salting_hot_keys(raw, early, FILE, ["date_text"], "left_anti"))
     ledger.refresh(end_to_end.TODAY)
     return reduce(DataFrame.union, [*stages, _layer_sizes(ledger, "updated")])
 

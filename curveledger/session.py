@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,14 @@ TASK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A stored yield takes two to five bytes, and over a hundred in a sort. At Spark's usual sizes a task would take in tens
+# of millions of rows and spill them. These defaults are too small for texts, so they hold only while a job runs.
+SMALL_TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": TASK_SETTINGS["spark.sql.files.openCostInBytes"],
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 # These take effect only when Spark starts.
 _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,6 +103,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut the actions of a block into tasks whose yields fit in memory. Enter it before starting concurrent actions."""
+    return configured(spark, unset_among(spark, SMALL_TASK_SETTINGS))
+
+
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curveledger.functions.headers import distinct_names
 from curveledger.functions.sql_text import identifier
 from curveledger.plans import feeds
+from curveledger.session import small_tasks
 from curveledger.sources.tables import BatchLog
 
 _LEADING = {"curve_id": "bigint", "date_text": "string"}
@@ -58,7 +59,9 @@ class RawTable:
 
     def append_rows(self, rows: DataFrame) -> int:
         """Add whole files that are raw rows already, such as another deployment's, and return their batch."""
-        return self._append(rows.drop("batch_id"), [name for name in rows.columns if name not in _RESERVED])
+        # Small tasks write small files, and a task that takes a file apart gets a dozen rows from each line.
+        with small_tasks(self.spark):
+            return self._append(rows.drop("batch_id"), [name for name in rows.columns if name not in _RESERVED])
 
     def batches(self) -> list[int]:
         """The stored batches, ascending."""

@@ -203,13 +203,15 @@ class BatchLog:
         """The last batch that has been superseded, or -1."""
         return self._bases.latest_note().get("through", -1)
 
-    def read(self, batches: Iterable[int] | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the whole log, or only of the given batches and folders."""
+    def read(
+        self, batches: Iterable[int] | None = None, partitions: Iterable[int] | None = None, without: int | None = None
+    ) -> DataFrame:
+        """The rows of the whole log, perhaps ``without`` a batch not yet superseded, or of some batches and folders."""
         wanted = None if partitions is None else set(partitions)
         if batches is not None:
             return self._read_batches(batches, wanted)
         through = self.superseded_through()
-        later = self._read_batches([batch for batch in self.batches() if batch > through], wanted)
+        later = self._read_batches([batch for batch in self.batches() if batch > through and batch != without], wanted)
         return later if through < 0 else self._bases.read(self._bases.batches()[-1:], wanted).union(later)
 
     def read_latest(self) -> DataFrame:

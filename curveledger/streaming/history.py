@@ -49,7 +49,7 @@ class HistoryStore:
         if retried or set(touched).isdisjoint(self.versions.partitions()):
             self.versions.replace_partitions(yield_versions(self.log.read(partitions=touched)))
         else:
-            self._merge(self.versions.read(touched), self.log.read([batch_id]))
+            self._merge(self.versions.read(touched), batch_id)
 
     def replace(self, through: int, valid: DataFrame) -> None:
         """Start over from ``valid``, in place of all batches up to ``through``."""
@@ -67,12 +67,13 @@ class HistoryStore:
             raise RuntimeError("Compacting the log would change the history.")
         self.log.supersede(through, self.versions.layout.gather(compacted))
 
-    def _merge(self, stored: DataFrame, new: DataFrame) -> None:
+    def _merge(self, stored: DataFrame, batch_id: int) -> None:
+        new = self.log.read([batch_id])
         with cached(_beside_deliveries(stored, new)) as marked:
             disturbed = _disturbed_values(marked)
-            logged = self.log.read(partitions=self.log.layout.touched_by(disturbed))
+            logged = self.log.read(partitions=self.log.layout.touched_by(disturbed), without=batch_id)
             hot = HotKeys.find(CURVE_DAY, stored, new, logged)
-            recalled = salted_join(logged, disturbed, VALUE_KEY, ["file_modified_at"], "left_semi")
+            recalled = hot.apart(_rows_of_values, _rows_of_hot_values, logged, disturbed)
             evidence = _ends_of(marked.where("oldest IS NOT NULL")).unionByName(new).unionByName(recalled)
             untouched = marked.where("oldest IS NULL").select(stored.columns)
             self.versions.replace_partitions(untouched.unionByName(yield_versions(evidence, hot)))
@@ -92,6 +93,16 @@ def _disturbed_values(marked: DataFrame) -> DataFrame:
     return late.where("oldest < start_at OR low != yield_pct OR high != yield_pct").select(*VALUE_KEY)
 
 
+def _rows_of_values(logged: DataFrame, values: DataFrame) -> DataFrame:
+    """The logged rows of some values. They are looked up by date, which takes a far shorter list."""
+    days = values.groupBy(*CURVE_DAY).agg(F.collect_set("maturity_months").alias("maturities"))
+    return logged.join(days, CURVE_DAY).where("array_contains(maturities, maturity_months)").drop("maturities")
+
+
+def _rows_of_hot_values(logged: DataFrame, values: DataFrame) -> DataFrame:
+    return salted_join(logged, values, VALUE_KEY, ["file_modified_at"], "left_semi")
+
+
 def _ends_of(versions: DataFrame) -> DataFrame:
     """Each version's first and latest observation. The first one's file is not stored, and as null loses any tie."""
     moments = F.explode(F.array_distinct(F.array("start_at", "confirmed_at")))

@@ -1,16 +1,21 @@
 """More rows make more tasks instead of larger ones, and large tables cross no shuffle that they can do without."""
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from curveledger.jobs.daily import open_ledger
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
 from curveledger.plans import series
-from curveledger.session import configured
-from tests.builders import DAY, current_history, plan_of, rows_of
+from curveledger.session import configured, small_tasks
+from curveledger.streaming.history import HistoryStore
+from tests.builders import DAY, current_history, frame, hour, plan_of, recording_writes, rows_of
 
 CURVES, DAYS = 80, 25
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -42,3 +47,46 @@ def test_hot_dates_give_the_same_rolling_statistics(spark):
     with configured(spark, {HOT_KEY_SETTING: "3"}):
         found = rows_of(series.rolling_yield_statistics(history), "curve_id", "mean_30d")
     assert found == [(None, 1.0), (1, 2.0), (1, 5.0)]
+
+
+@pytest.fixture
+def split_sizes(monkeypatch):
+    """Gives the sizes that files were split at while the tables with some text in their path were written."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, *arguments, **options):
+        seen.append((path, writer._df.sparkSession.conf.get(SPLIT_SIZE)))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda text: {size for path, size in seen if text in path}
+
+
+def deliveries(spark, *quotes):
+    rows = [(1, DAY, 3.0, "3M", pct, f"file-{at}", hour(at), hour(at)) for pct, at in quotes]
+    return frame(spark, "yield_observations", rows)
+
+
+def plans_for(written, text):
+    (plan,) = [plan for path, plan in written if text in path]
+    return plan
+
+
+def test_a_rebuild_runs_in_small_tasks_and_leaves_the_session_as_it_was(spark, tmp_path, split_sizes):
+    open_ledger(spark, str(tmp_path)).rebuild(DAY)
+    assert split_sizes("/observation_log") == split_sizes("/current") == {"4m"}
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_a_split_size_of_the_session_is_kept(spark):
+    with configured(spark, {SPLIT_SIZE: "9m"}), small_tasks(spark):
+        assert spark.conf.get(SPLIT_SIZE) == "9m"
+
+
+def test_a_late_file_recalls_the_log_without_copying_its_keys(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    store.apply(0, deliveries(spark, (4.0, 1), (4.0, 3), (4.0, 4)))
+    with recording_writes() as written:
+        store.apply(1, deliveries(spark, (5.0, 2)))
+    assert not re.search(r"_salt#", plans_for(written, "/history"))
+    assert rows_of(store.versions.read(), "start_at", "yield_pct") == [(hour(1), 4.0), (hour(2), 5.0), (hour(3), 4.0)]
