@@ -18,7 +18,7 @@ from curveledger.operators.joins import side_by_side, totals_side_by_side
 from curveledger.plans import run_totals
 from curveledger.plans.observations import file_figures
 from curveledger.plans.runs import latest_progress
-from curveledger.session import materialize
+from curveledger.session import materialize, small_tasks
 from curveledger.sources.layouts import in_buckets
 
 _RUN = ["run_id", "curve_id", "started_at"]
@@ -67,7 +67,7 @@ def refresh_runs(ledger: Ledger, runs: DataFrame, max_age_days: int = MAX_AGE_DA
     update_id = F.when((state == log.RUNNING) | ~refreshes, F.col("update_id")).otherwise(_new_update_id(ledger))
     runs = latest_attempts(ledger, runs).withColumns({"refreshes": refreshes, "update_id": update_id})
     runs = materialize(runs.join(run_totals.with_steps(runs.select(*_RUN)), _RUN), "runs")
-    with ledger.updates.failing(_in_order(runs.where("refreshes")), "refresh"):
+    with ledger.updates.failing(_in_order(runs.where("refreshes")), "refresh"), small_tasks(ledger.spark):
         progress, today = {}, runs.where("refreshes").agg(F.max(utc_date("started_at"))).first()[0]
         if today is not None:
             new_files = materialize(ledger.new_files(runs.where("refreshes")), "new-files")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import CURVE_DAY, FILE, KEY_YIELDS, SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.yields import at_benchmark, is_benchmark
-from curveledger.operators.joins import salted_join
+from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.timeline import Running, Timeline
 from curveledger.sources.landing import landing_run
 
@@ -44,7 +44,7 @@ def state_after_steps(runs: DataFrame, files: DataFrame, evidence: DataFrame) ->
 
     ``files`` has the step that loaded each file, 0 for those before the runs, and ``evidence`` their valid rows.
     """
-    stepped = salted_join(evidence, files.select(*FILE, "step"), FILE, ["curve_date"])
+    stepped = join_salting_hot_keys(evidence, files.select(*FILE, "step"), FILE, ["curve_date"])
     values = stepped.groupBy(*VALUE_KEY).agg(F.min("step").alias("step"))
     legs = [F.max(at_benchmark(name, F.col("step"))) for name in SPREAD_LEGS]
     days = values.groupBy(*CURVE_DAY).agg(

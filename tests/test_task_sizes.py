@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curveledger.jobs.daily import open_ledger
+from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
 from curveledger.plans import series
+from curveledger.plans.run_totals import state_after_steps
 from curveledger.session import configured, small_tasks
 from curveledger.streaming.history import HistoryStore
 from tests.builders import DAY, current_history, frame, hour, plan_of, recording_writes, rows_of
@@ -90,3 +92,20 @@ def test_a_late_file_recalls_the_log_without_copying_its_keys(spark, tmp_path):
         store.apply(1, deliveries(spark, (5.0, 2)))
     assert not re.search(r"_salt#", plans_for(written, "/history"))
     assert rows_of(store.versions.read(), "start_at", "yield_pct") == [(hour(1), 4.0), (hour(2), 5.0), (hour(3), 4.0)]
+
+
+def test_run_totals_do_not_copy_the_list_of_files(spark):
+    runs = frame(spark, "curve_id bigint, step bigint", [(1, 1), (1, 2)])
+    files = frame(spark, "curve_id bigint, source_file string, step bigint", [(1, "file-1", 2)])
+    states = state_after_steps(runs, files, deliveries(spark, (4.0, 1)))
+    assert "_salt#" not in plan_of(states)
+    assert rows_of(states, "step", "current_rows") == [(1, 0), (2, 1)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_salting_only_hot_keys_gives_the_rows_of_a_plain_join(spark, how):
+    rows = frame(spark, "key int, n int", [(key, n) for key in (1, 2, None) for n in range(5)] + [(3, 0), (4, None)])
+    lookup = frame(spark, "key int, label string", [(1, "a"), (1, "b"), (3, None), (5, "c"), (None, "d")])
+    with configured(spark, {HOT_KEY_SETTING: "3"}):
+        joined = join_salting_hot_keys(rows, lookup, ["key"], ["n"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
