@@ -85,8 +85,9 @@ class Timeline:
         # After a shuffle on a floating-point key Spark shuffles again to aggregate, so such keys are left out of it.
         types = dict(rows.dtypes)
         shuffled = [key for key in self.keys if types[key] not in ("double", "float")] or self.keys
-        return (hot or HotKeys.find(shuffled, rows)).apart(
-            lambda part: plan(part.repartition(*shuffled), replace(self, split=False)),
+        hot = hot or HotKeys.find(shuffled, rows)
+        return hot.apart(
+            lambda part: plan(hot.deal(part, *shuffled), replace(self, split=False)),
             lambda part: plan(part, replace(self, split=True)),
             rows,
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curveledger.domain import CURVE_DAY, SERIES, SPREAD_LEGS, VALUE_KEY
 from curveledger.functions.instants import hours_between, utc_date, utc_midnight
 from curveledger.functions.yields import at_benchmark, curve_shape, difference, is_benchmark
+from curveledger.operators.skew import HotKeys
 from curveledger.operators.versions import build_versions
 
 LATE_AFTER_HOURS = 168
@@ -24,10 +25,10 @@ def first_publications(history: DataFrame) -> DataFrame:
     )
 
 
-def revision_outcomes(history: DataFrame) -> DataFrame:
+def revision_outcomes(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per value: when it was first published and first revised, its first and last yield, and its revisions."""
     return (
-        build_versions(history, VALUE_KEY, "start_at", ["yield_pct"])
+        build_versions(history, VALUE_KEY, "start_at", ["yield_pct"], hot=hot)
         .groupBy(*VALUE_KEY)
         .agg(
             F.min("start_at").alias("first_published_at"),
@@ -42,8 +43,9 @@ def revision_outcomes(history: DataFrame) -> DataFrame:
 def revision_statistics(history: DataFrame) -> DataFrame:
     """How often, how much and how soon the yields of each curve and maturity are revised."""
     net_change = F.when(F.col("revisions") > 0, F.abs(F.col("last_yield_pct") - F.col("first_yield_pct")))
+    hot = HotKeys.find(CURVE_DAY, history)
     return (
-        revision_outcomes(history)
+        hot.deal(revision_outcomes(history, hot), "curve_id")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("dates"),

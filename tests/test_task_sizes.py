@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curveledger.jobs.daily import open_ledger
 from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
-from curveledger.plans import series
+from curveledger.plans import revisions, series
 from curveledger.plans.run_totals import state_after_steps
 from curveledger.session import configured, small_tasks
 from curveledger.streaming.history import HistoryStore
@@ -109,3 +109,8 @@ def test_salting_only_hot_keys_gives_the_rows_of_a_plain_join(spark, how):
     with configured(spark, {HOT_KEY_SETTING: "3"}):
         joined = join_salting_hot_keys(rows, lookup, ["key"], ["n"], how)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_revisions_are_found_and_summed_up_by_many_tasks(history):
+    assert_spread(revisions.revision_outcomes(history), CURVES * DAYS)
+    assert_spread(revisions.revision_statistics(history), CURVES)
