@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from curveledger.domain import BENCHMARK_MONTHS, CURVE_DAY, SERIES, VALUE_KEY
 from curveledger.functions.instants import hours_between, instant, seconds_between, utc_midnight
 from curveledger.models.logistic import LogisticModel, probability
+from curveledger.operators.skew import HotKeys
 from curveledger.operators.timeline import Running, Timeline
-from curveledger.session import materialize
+from curveledger.session import materialize, small_tasks
 from curveledger.sources.tables import store
 
 HORIZON = timedelta(days=14)
@@ -40,13 +41,19 @@ def revision_risk(history: DataFrame, split_at: datetime, model_folder: str, hor
 
     ``model_folder`` gets the ``weights``, the ``curve_shifts`` and ``series_shifts``, and the held-out ``quality``.
     """
-    values = materialize(_with_features(_outcomes(history, horizon)), "revision-features")
+    hot = HotKeys.find(CURVE_DAY, history)
+    values = materialize(_with_features(hot.deal(_outcomes(history, horizon, hot), "curve_id")), "revision-features")
+    with small_tasks(history.sparkSession):
+        return _train_and_score(values, split_at, model_folder, horizon)
+
+
+def _train_and_score(values: DataFrame, split_at: datetime, model_folder: str, horizon: timedelta) -> DataFrame:
     published = F.col("first_published_at")
 
     # Only values whose whole horizon lies before the split have an outcome that was known by then.
     training = values.where(published < instant(split_at - horizon))
     model = _fit(training)
-    model.save(history.sparkSession, f"{model_folder}/weights")
+    model.save(values.sparkSession, f"{model_folder}/weights")
     curve_shifts, series_shifts = _record_shifts(training, model, model_folder)
 
     shift = F.coalesce("series_shift", "curve_shift", F.lit(0.0))
@@ -61,13 +68,13 @@ def revision_risk(history: DataFrame, split_at: datetime, model_folder: str, hor
     return scored
 
 
-def _outcomes(history: DataFrame, horizon: timedelta) -> DataFrame:
+def _outcomes(history: DataFrame, horizon: timedelta, hot: HotKeys) -> DataFrame:
     """Each value's first publication, and whether another yield followed within the horizon."""
     # At its first instant a value has the largest of its yields, so that one has to come first.
     versions = history.select(*VALUE_KEY, "start_at", (-F.col("yield_pct")).alias("negated"))
     first = Running.min(F.struct("start_at", "negated"))
     followed = Timeline(VALUE_KEY, "start_at", ["negated"]).apply(
-        versions, lambda rows, timeline: timeline.running(timeline.with_copies(rows), first=first)
+        versions, lambda rows, timeline: timeline.running(timeline.with_copies(rows), first=first), hot
     )
     delay = seconds_between("first.start_at", "start_at")
     revises = F.expr("negated != first.negated") & (delay > 0) & (delay <= horizon.total_seconds())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curveledger.jobs.daily import open_ledger
+from curveledger.models.revision_risk import revision_risk
 from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
 from curveledger.plans import revisions, series
@@ -114,3 +115,11 @@ def test_salting_only_hot_keys_gives_the_rows_of_a_plain_join(spark, how):
 def test_revisions_are_found_and_summed_up_by_many_tasks(history):
     assert_spread(revisions.revision_outcomes(history), CURVES * DAYS)
     assert_spread(revisions.revision_statistics(history), CURVES)
+
+
+def test_the_features_of_revision_risk_take_one_shuffle_by_curve(history, tmp_path, split_sizes):
+    with recording_writes() as written:
+        assert revision_risk(history, hour(0), str(tmp_path)).count() == CURVES * DAYS
+    plan = plans_for(written, "/revision-features")
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("hashpartitioning") == 2
+    assert split_sizes("/revision-risks") == {"4m"}
