@@ -12,6 +12,7 @@ from curveledger.models.revision_risk import revision_risk
 from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
 from curveledger.plans import revisions, series
+from curveledger.plans.history import history_defects
 from curveledger.plans.run_totals import state_after_steps
 from curveledger.session import configured, small_tasks
 from curveledger.streaming.history import HistoryStore
@@ -123,3 +124,7 @@ def test_the_features_of_revision_risk_take_one_shuffle_by_curve(history, tmp_pa
     plan = plans_for(written, "/revision-features")
     assert plan.count("REPARTITION_BY_NUM") == plan.count("hashpartitioning") == 2
     assert split_sizes("/revision-risks") == {"4m"}
+
+
+def test_the_audit_of_a_history_is_shared_by_many_tasks(history):
+    assert_spread(history_defects(history).where("defect = 'several_open'"), CURVES * DAYS)
