@@ -58,8 +58,7 @@ def merge_deliveries(history: Table, observations: DataFrame, merge_id: str) ->
     Retry an interrupted merge with the same ``merge_id``.
     """
     valid = valid_observations(observations)
-    delivered_keys = materialize(valid.select(*VALUE_KEY).distinct(), "delivered-keys")
-    history.merge(merge_id, delivered_keys, lambda stored, keys: plans.merged_history(stored, valid, keys))
+    history.merge(merge_id, valid, plans.merged_history)
 
 
 def upsert_deliveries(confirmed: Table, observations: DataFrame, upsert_id: str) -> DataFrame:

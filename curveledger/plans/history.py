@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curveledger.domain import VALUE_KEY
+from curveledger.domain import CURVE_DAY, VALUE_KEY
 from curveledger.functions.headers import maturity_label
 from curveledger.functions.instants import instant
+from curveledger.operators.joins import salted_join
 from curveledger.operators.skew import HotKeys, greatest_per
 from curveledger.operators.timeline import Timeline
 from curveledger.operators.versions import build_versions, open_versions
@@ -63,15 +64,31 @@ def repaired_history(history: DataFrame) -> DataFrame:
     return yield_versions(_as_observations(history)).select(*HISTORY_COLUMNS)
 
 
-def merged_history(history: DataFrame, valid: DataFrame, delivered_keys: DataFrame) -> DataFrame:
-    """The history with valid observations merged in. ``delivered_keys`` holds their distinct keys.
+def merged_history(history: DataFrame, valid: DataFrame) -> DataFrame:
+    """The history with valid observations merged in.
 
     The versions of a delivered value are rebuilt from its stored starts and the new observations, so a late file
     takes its place in time. All other rows stay exactly as they are.
     """
-    hot = HotKeys.find(VALUE_KEY, history, valid)
-    touched, untouched = (history.join(delivered_keys, VALUE_KEY, how) for how in ("left_semi", "left_anti"))
-    rebuilt = yield_versions(_as_observations(touched).union(valid.select(*EVIDENCE_COLUMNS)), hot)
+    hot = HotKeys.find(CURVE_DAY, history, valid)
+    stored = history.withColumn("stored", F.struct("maturity_label", "end_at"))
+    stored = stored.withColumnRenamed("start_at", "file_modified_at").select(*EVIDENCE_COLUMNS, "stored")
+    is_new = F.isnull("stored")
+
+    def mark(rows: DataFrame) -> DataFrame:
+        # As in a join, a key with a null in it matches nothing.
+        delivers = is_new & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in VALUE_KEY))
+        return hot.deal(rows).withColumn("touched", is_new | F.bool_or(delivers).over(Window.partitionBy(*VALUE_KEY)))
+
+    def mark_hot(rows: DataFrame) -> DataFrame:
+        delivered = rows.where(is_new).select(*VALUE_KEY, F.lit(True).alias("touched")).distinct()
+        joined = salted_join(rows, delivered, VALUE_KEY, ["file_modified_at", "source_file", "yield_pct"], "left")
+        return joined.withColumn("touched", is_new | F.isnotnull("touched"))
+
+    # Both parts below read the same columns, so they share one shuffle, which also serves the rebuilding.
+    marked = hot.apart(mark, mark_hot, stored.unionByName(valid.select(*EVIDENCE_COLUMNS), allowMissingColumns=True))
+    untouched = marked.where("NOT touched").select("*", "stored.*").withColumnRenamed("file_modified_at", "start_at")
+    rebuilt = yield_versions(marked.where("touched").select(*EVIDENCE_COLUMNS), hot)
     return untouched.select(*HISTORY_COLUMNS).union(rebuilt.select(*HISTORY_COLUMNS))
 
 

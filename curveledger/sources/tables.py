@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curveledger.session import small_tasks
 from curveledger.sources import folders
 
 
@@ -35,12 +36,10 @@ class Layout:
 
     def save(self, gathered: DataFrame, path: str, keep_other_folders: bool = False) -> None:
         """Write rows into their folders, replacing either those folders alone or everything at ``path``."""
-        (
-            gathered.withColumn(self.folder, self.number())
-            .sortWithinPartitions(self.folder, *self.sort_by)
-            .write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
-            .parquet(path, mode="overwrite", partitionBy=self.folder)
-        )
+        ordered = gathered.withColumn(self.folder, self.number()).sortWithinPartitions(self.folder, *self.sort_by)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
+        with small_tasks(gathered.sparkSession):
+            writer.parquet(path, mode="overwrite", partitionBy=self.folder)
 
     def holds(self, numbers: Iterable[int]) -> Column:
         """Whether a row belongs in one of the given folders."""

@@ -12,9 +12,9 @@ from curveledger.models.revision_risk import revision_risk
 from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
 from curveledger.plans import revisions, series
-from curveledger.plans.history import history_defects
+from curveledger.plans.history import history_defects, merged_history
 from curveledger.plans.run_totals import state_after_steps
-from curveledger.session import configured, small_tasks
+from curveledger.session import configured, materialize, small_tasks
 from curveledger.streaming.history import HistoryStore
 from tests.builders import DAY, current_history, frame, hour, plan_of, recording_writes, rows_of
 
@@ -128,3 +128,19 @@ def test_the_features_of_revision_risk_take_one_shuffle_by_curve(history, tmp_pa
 
 def test_the_audit_of_a_history_is_shared_by_many_tasks(history):
     assert_spread(history_defects(history).where("defect = 'several_open'"), CURVES * DAYS)
+
+
+def test_a_merge_shuffles_the_history_once(spark, history):
+    merged = merged_history(materialize(history, "history"), materialize(deliveries(spark, (5.0, 1)), "deliveries"))
+    assert len(merged.collect()) == 2 * CURVES * DAYS
+    executed = plan_of(merged).split("== Initial Plan ==")[0]
+    assert "Join" not in executed
+    assert len(re.findall(r"- Exchange \(", executed)) == 1
+
+
+@pytest.mark.parametrize("hot_rows", ["2", "20000"])
+def test_a_merge_keeps_the_repeats_of_values_that_were_not_delivered(spark, hot_rows):
+    history = current_history(spark, [(1, DAY, 3.0, 4.0), (1, DAY, 6.0, 4.0)] * 2)
+    with configured(spark, {HOT_KEY_SETTING: hot_rows}):
+        merged = rows_of(merged_history(history, deliveries(spark, (5.0, 1))), "maturity_label", "yield_pct", "end_at")
+    assert merged == [("3M", 4.0, hour(1)), ("3M", 5.0, None), ("6M", 4.0, None), ("6M", 4.0, None)]
