@@ -144,3 +144,12 @@ def test_a_merge_keeps_the_repeats_of_values_that_were_not_delivered(spark, hot_
     with configured(spark, {HOT_KEY_SETTING: hot_rows}):
         merged = rows_of(merged_history(history, deliveries(spark, (5.0, 1))), "maturity_label", "yield_pct", "end_at")
     assert merged == [("3M", 4.0, hour(1)), ("3M", 5.0, None), ("6M", 4.0, None), ("6M", 4.0, None)]
+
+
+def test_a_refresh_runs_in_small_tasks(spark, tmp_path, split_sizes):
+    ledger = open_ledger(spark, str(tmp_path))
+    schema = "curve_id bigint, date_text string, t_3_mo string, source_file string, file_modified_at timestamp"
+    ledger.raw.append_rows(frame(spark, schema, [(1, "03/06/2025", "4.0", "a", hour(0))]))
+    ledger.refresh(DAY)
+    assert split_sizes("/raw") == split_sizes("/file_verdicts") == split_sizes("/metrics") == {"4m"}
+    assert rows_of(ledger.metrics.read(), "y_3m") == [(4.0,)]
