@@ -57,7 +57,7 @@ def rolling_yield_statistics(history: DataFrame) -> DataFrame:
 
 def daily_moves(history: DataFrame) -> DataFrame:
     """Each yield's ``yield_change`` since the ``previous_date`` of its series. First dates have no row."""
-    moves = current_yields(history).select(
+    moves = current_series(history).select(
         *VALUE_KEY,
         F.lag("curve_date").over(along_series()).alias("previous_date"),
         difference("yield_pct", F.lag("yield_pct").over(along_series())).alias("yield_change"),

@@ -153,3 +153,7 @@ def test_a_refresh_runs_in_small_tasks(spark, tmp_path, split_sizes):
     ledger.refresh(DAY)
     assert split_sizes("/raw") == split_sizes("/file_verdicts") == split_sizes("/metrics") == {"4m"}
     assert rows_of(ledger.metrics.read(), "y_3m") == [(4.0,)]
+
+
+def test_volatility_takes_a_few_curves_per_task(history):
+    assert_spread(series.smoothed_volatility(history).where("volatility = 0"), CURVES * (DAYS - 1))
