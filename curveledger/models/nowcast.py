@@ -16,6 +16,7 @@ from curveledger.domain import CURVE_DAY, VALUE_KEY
 from curveledger.functions.yields import estimate
 from curveledger.models.nelson_siegel import loadings
 from curveledger.models.state_space import fit_factor_model
+from curveledger.operators.skew import HotKeys
 from curveledger.session import spread
 from curveledger.sources.tables import store
 
@@ -61,22 +62,28 @@ def fit_models(history: DataFrame, holidays: DataFrame, forecast_days: int = FOR
     """A row per curve: factor dynamics, noise per maturity, and the factors of each day."""
     # The calendar limits the number of distinct holidays.
     closed = np.array(holidays.agg(F.collect_set("holiday_date")).first()[0], dtype="datetime64[D]")
-    values = history.where("maturity_months > 0").groupBy(*VALUE_KEY).agg(
+    versions = history.where("maturity_months > 0")
+    days = HotKeys.find(CURVE_DAY, versions).grouped(_quoted_days, versions)
+
+    def fit(quoted: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([_fit_curve(quoted.sort_values("day"), closed, forecast_days)])
+
+    return spread(days, "curve_id").groupBy("curve_id").applyInPandas(fit, _MODEL_SCHEMA)
+
+
+def _quoted_days(versions: DataFrame) -> DataFrame:
+    """A row per curve and day with its maturities, their current yields, and how far those have been revised."""
+    values = versions.groupBy(*VALUE_KEY).agg(
         F.max(F.when(F.col("end_at").isNull(), F.col("yield_pct"))).alias("yield_pct"),
         (F.max("yield_pct") - F.min("yield_pct")).alias("revision"),
     )
-    days = (
+    return (
         values.where("yield_pct IS NOT NULL")
         .groupBy(*CURVE_DAY)
         .agg(F.collect_list(F.struct(*_QUOTE)).alias("quotes"))
         .select("curve_id", F.unix_date("curve_date").alias("day"), *[f"quotes.{name}" for name in _QUOTE])
     )
 
-    def fit(quoted: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([_fit_curve(quoted.sort_values("day"), closed, forecast_days)])
-
-    return spread(days, "curve_id").groupBy("curve_id").applyInPandas(fit, _MODEL_SCHEMA)
-
 
 def _fit_curve(quoted: pd.DataFrame, closed: np.ndarray, forecast_days: int) -> dict:
     """The model of one curve, from its first quote to ``forecast_days`` business days after its last."""

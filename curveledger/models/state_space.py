@@ -57,12 +57,12 @@ def _learn(values: np.ndarray, loadings: np.ndarray, extra_variance: np.ndarray,
     """Outlier weights can make the rounds circle, so steps are halved after each reversal and every so many rounds."""
     seen, size = ~np.isnan(values), loadings.shape[1]
     noise, shocks = np.full(len(loadings), _PRIOR_NOISE_VARIANCE), np.eye(size) * _PRIOR_SHOCK_VARIANCE
-    guess = _Parameters(np.nanmedian(values, axis=0), noise, np.ones(size), shocks, seen.astype(float))
+    guess = _Parameters(_medians(values), noise, np.ones(size), shocks, seen.astype(float))
     bands, last_move, step = np.zeros((2, *values.shape)), 0.0, 1.0
     for number in range(_MAX_ROUNDS):
-        factors, covariances, gains = _smooth(values, loadings, extra_variance, gaps, guess)
+        factors, covariances, lagged = _smooth(values, loadings, extra_variance, gaps, guess)
         fitted = guess.offsets + factors @ loadings.T
-        uncertainty = np.einsum("mi,tij,mj->tm", loadings, covariances, loadings)
+        uncertainty = covariances.reshape(len(values), -1) @ _products(loadings).T
         previous, bands = bands, np.stack([fitted, np.sqrt(uncertainty + guess.noise)])
         move = (bands - previous) / bands[1]
         if np.abs(move).mean(axis=(1, 2)).max() < _TOLERANCE:
@@ -70,7 +70,7 @@ def _learn(values: np.ndarray, loadings: np.ndarray, extra_variance: np.ndarray,
         if number > 2 and (np.sum(move * last_move) < 0 or number % _ROUNDS_PER_HALVING == 0):
             step /= 2
         moved, last_move = np.flatnonzero(gaps[:-1] == 1), move
-        better = _improved(guess, values - fitted, uncertainty, factors, covariances, gains, moved)
+        better = _improved(guess, values - fitted, uncertainty, factors, covariances, lagged, moved)
         guess = _Parameters(*(old + step * (new - old) for old, new in zip(guess, better)))
     raise RuntimeError(f"The factor model did not converge in {_MAX_ROUNDS} rounds.")
 
@@ -81,11 +81,11 @@ def _improved(
     uncertainty: np.ndarray,
     factors: np.ndarray,
     covariances: np.ndarray,
-    gains: np.ndarray,
+    lagged: np.ndarray,
     moved: np.ndarray,
 ) -> _Parameters:
     """The parameters that best explain the smoothed factors. ``moved`` lists the days that the very next follows."""
-    seen, bias = ~np.isnan(residuals), np.nanmedian(residuals, axis=0)
+    seen, bias = ~np.isnan(residuals), _medians(residuals)
     squares, limit = np.nan_to_num(residuals - bias) ** 2, _OUTLIER_DEVIATIONS**2 * guess.noise
     expected = (seen * (np.minimum(squares, limit) + uncertainty)).sum(axis=0)
     noise = (expected + _PRIOR_DAYS * _PRIOR_NOISE_VARIANCE) / (seen.sum(axis=0) + _PRIOR_DAYS)
@@ -95,7 +95,7 @@ def _improved(
         return guess
     before = factors[moved].T @ factors[moved] + covariances[moved].sum(axis=0)
     after = factors[moved + 1].T @ factors[moved + 1] + covariances[moved + 1].sum(axis=0)
-    across = factors[moved].T @ factors[moved + 1] + (gains[moved] @ covariances[moved + 1]).sum(axis=0)
+    across = factors[moved].T @ factors[moved + 1] + lagged[moved].sum(axis=0)
     # Least squares understates persistence by about 4 / n (Kendall, 1954).
     persistence = (across.diagonal() / before.diagonal() + 4 / len(moved)).clip(0, 1)
     carried = persistence[:, None] * across
@@ -107,27 +107,69 @@ def _improved(
 def _smooth(
     values: np.ndarray, loadings: np.ndarray, extra_variance: np.ndarray, gaps: np.ndarray, guess: _Parameters
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each day's factor mean and covariance given all days, and the smoother's gains (Rauch, Tung and Striebel).
+    """Each day's factor mean and covariance given all days, and its covariance with the next day's factors.
 
-    ``gaps`` has the number of steps from each day to the next.
+    ``gaps`` has the number of steps from each day to the next. This is the Kalman smoother in information form: the
+    joint precision of all days links only neighbours.
     """
     deviations, precisions = np.nan_to_num(values - guess.offsets), guess.trust / (guess.noise + extra_variance)
-    information = np.einsum("tm,mi,mj->tij", precisions, loadings, loadings)
-    evidence = (precisions * deviations) @ loadings
-    means, covariances, predicted = np.empty_like(evidence), np.empty_like(information), np.empty_like(information)
-    kept, identity = guess.persistence ** gaps[:, None], np.eye(loadings.shape[1])
+    size = loadings.shape[1]
     fades = np.outer(guess.persistence, guess.persistence) ** np.arange(gaps.max() + 1)[:, None, None]
-    fade, shocks = fades[gaps], guess.shocks * fades.cumsum(axis=0)[gaps - 1]
-
-    mean, covariance = np.zeros(len(identity)), identity
-    for day in range(len(means)):
-        covariances[day] = np.linalg.solve(identity + covariance @ information[day], covariance)
-        means[day] = mean + covariances[day] @ (evidence[day] - information[day] @ mean)
-        mean = kept[day] * means[day]
-        covariance = predicted[day] = fade[day] * covariances[day] + shocks[day]
-
-    gains = covariances * kept[:, None] @ np.linalg.inv(predicted)
-    for day in reversed(range(len(means) - 1)):
-        means[day] += gains[day] @ (means[day + 1] - kept[day] * means[day])
-        covariances[day] += gains[day] @ (covariances[day + 1] - predicted[day]) @ gains[day].T
-    return means, covariances, gains
+    lengths, which = np.unique(gaps[:-1], return_inverse=True)
+    stiffness = np.linalg.inv(guess.shocks * fades.cumsum(axis=0)[lengths - 1])[which]
+    # Only one side of each link is stored, so an asymmetry from rounding would grow with every round of fitting.
+    stiffness = (stiffness + stiffness.mT) / 2
+
+    diagonal = (precisions @ _products(loadings)).reshape(-1, size, size)
+    diagonal[0] += np.eye(size)
+    diagonal[1:] += stiffness
+    diagonal[:-1] += fades[gaps[:-1]] * stiffness
+    links = np.zeros_like(diagonal)
+    links[:-1] = -(guess.persistence ** gaps[:-1, None])[:, :, None] * stiffness
+    means, covariances, lagged = _solve_chain(diagonal, links, ((precisions * deviations) @ loadings)[:, :, None])
+    return means[:, :, 0], covariances, lagged
+
+
+def _solve_chain(
+    diagonal: np.ndarray, links: np.ndarray, evidence: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The means, covariances and covariances with the next day that a block tridiagonal precision implies.
+
+    ``links`` ties each day to the next, and is zero for the last. Cyclic reduction takes out every second day at once
+    and solves for the rest, so the steps in Python grow only with the logarithm of the number of days.
+    """
+    if len(diagonal) == 1:
+        covariances = np.linalg.inv(diagonal)
+        return covariances @ evidence, covariances, links
+    taken, inner = len(diagonal) // 2, (len(diagonal) - 1) // 2
+    into, out_of, own_covariance = links[:-1:2], links[1::2], np.linalg.inv(diagonal[1::2])
+    own_mean = own_covariance @ evidence[1::2]
+    from_previous, from_next = -own_covariance @ into.mT, -own_covariance @ out_of
+
+    rest, rest_links, rest_evidence = diagonal[::2].copy(), np.zeros_like(links[::2]), evidence[::2].copy()
+    rest[:taken] += into @ from_previous
+    rest[1:] += (out_of.mT @ from_next)[:inner]
+    rest_links[:taken] = into @ from_next
+    rest_evidence[:taken] -= into @ own_mean
+    rest_evidence[1:] -= (out_of.mT @ own_mean)[:inner]
+
+    # A day of zeros at the end stands in for the neighbour that the last day lacks.
+    means, covariances, lagged = (np.zeros((len(like) + 1, *like.shape[1:])) for like in (evidence, links, links))
+    means[:-1:2], covariances[:-1:2], lagged[:-1:2] = _solve_chain(rest, rest_links, rest_evidence)
+    with_previous = from_previous @ covariances[:-2:2] + from_next @ lagged[:-2:2].mT
+    with_next = from_previous @ lagged[:-2:2] + from_next @ covariances[2::2]
+    means[1:-1:2] = own_mean + from_previous @ means[:-2:2] + from_next @ means[2::2]
+    covariances[1:-1:2] = own_covariance + with_previous @ from_previous.mT + with_next @ from_next.mT
+    lagged[:-2:2], lagged[1:-1:2] = with_previous.mT, with_next
+    return means[:-1], covariances[:-1], lagged[:-1]
+
+
+def _products(loadings: np.ndarray) -> np.ndarray:
+    """A row per series with the outer product of its loadings."""
+    return (loadings[:, :, None] * loadings[:, None, :]).reshape(len(loadings), -1)
+
+
+def _medians(values: np.ndarray) -> np.ndarray:
+    """Each column's median without its NaNs. On small matrices ``np.nanmedian`` goes through slow masked arrays."""
+    ordered, counts, columns = np.sort(values, axis=0), (~np.isnan(values)).sum(axis=0), np.arange(values.shape[1])
+    return (ordered[(counts - 1) // 2, columns] + ordered[counts // 2, columns]) / 2
