@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from curveledger.session import TASK_SETTINGS, configured, unset_among
+from curveledger.session import SMALL_TASK_SETTINGS, TASK_SETTINGS, configured, unset_among
 from curveledger.sources.folders import listing_settings
 
 # State is never dropped, because no event is too late, so it is kept on disk instead of the heap.
@@ -44,7 +44,8 @@ class StreamJob(ABC):
             self.start(stream, availableNow=True).awaitTermination()
 
     def _settings(self) -> dict[str, str]:
-        return unset_among(self.spark, {**TASK_SETTINGS, **_STATE_SETTINGS, **listing_settings(self.spark)})
+        wanted = {**TASK_SETTINGS, **SMALL_TASK_SETTINGS, **_STATE_SETTINGS, **listing_settings(self.spark)}
+        return unset_among(self.spark, wanted)
 
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but the batch work needs it to split hot keys.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curveledger.domain import OBSERVATION_RULES
 from curveledger.operators.expectations import tally
-from curveledger.operators.joins import salted_join
+from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.plans.blocking import FILE_LOAD, resolve_loads
 from curveledger.plans.observations import valid_observations
 from curveledger.session import concurrently, materialize
@@ -66,4 +66,6 @@ class LoadGate(StreamJob):
 
 
 def _rows_of(observations: DataFrame, loads: DataFrame) -> DataFrame:
-    return salted_join(observations, loads.select(*FILE_LOAD), FILE_LOAD, ["curve_date", "yield_pct"], "left_semi")
+    # Stored on its own, the list has a known size, so that the observations are not shuffled for a short one.
+    listed = materialize(loads.select(*FILE_LOAD), "listed-loads")
+    return join_salting_hot_keys(observations, listed, FILE_LOAD, ["curve_date", "yield_pct"], "left_semi")

@@ -16,6 +16,8 @@ from curveledger.plans.history import history_defects, merged_history
 from curveledger.plans.run_totals import state_after_steps
 from curveledger.session import configured, materialize, small_tasks
 from curveledger.streaming.history import HistoryStore
+from curveledger.streaming.load_gate import LoadGate
+from curveledger.streaming.replay import replay
 from tests.builders import DAY, current_history, frame, hour, plan_of, recording_writes, rows_of
 
 CURVES, DAYS = 80, 25
@@ -157,3 +159,12 @@ def test_a_refresh_runs_in_small_tasks(spark, tmp_path, split_sizes):
 
 def test_volatility_takes_a_few_curves_per_task(history):
     assert_spread(series.smoothed_volatility(history).where("volatility = 0"), CURVES * (DAYS - 1))
+
+
+def test_the_load_gate_routes_rows_without_copying_its_loads(spark, tmp_path, split_sizes):
+    gate = LoadGate(spark, str(tmp_path))
+    with recording_writes() as written:
+        replay(gate, [deliveries(spark, (4.0, 1), (5.0, 2))])
+    assert "_salt#" not in plans_for(written, "/published") + plans_for(written, "/held")
+    assert split_sizes("/published") == {"4m"}
+    assert rows_of(gate.published.read(), "yield_pct") == [(4.0,), (5.0,)]
