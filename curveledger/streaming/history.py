@@ -12,7 +12,7 @@ from curveledger.operators.skew import HotKeys
 from curveledger.operators.versions import open_versions
 from curveledger.plans.history import EVIDENCE_COLUMNS, compacted_log, differing_versions, yield_versions
 from curveledger.plans.observations import valid_observations
-from curveledger.session import cached, concurrently, materialize
+from curveledger.session import cached, concurrently, materialize, small_tasks
 from curveledger.sources.inputs import SCHEMAS
 from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import BatchLog, Table
@@ -62,9 +62,10 @@ class HistoryStore:
         Without a horizon, files of any age remain possible. The log is replaced only if its history stays the same.
         """
         through, full = max([self.log.superseded_through(), *self.log.batches()]), self.log.read()
-        compacted = materialize(compacted_log(full, horizon), "compacted-log")
-        if not differing_versions(full, compacted).isEmpty():
-            raise RuntimeError("Compacting the log would change the history.")
+        with small_tasks(full.sparkSession):
+            compacted = materialize(compacted_log(full, horizon), "compacted-log")
+            if not differing_versions(full, compacted).isEmpty():
+                raise RuntimeError("Compacting the log would change the history.")
         self.log.supersede(through, self.versions.layout.gather(compacted))
 
     def _merge(self, stored: DataFrame, batch_id: int) -> None:

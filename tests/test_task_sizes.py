@@ -168,3 +168,11 @@ def test_the_load_gate_routes_rows_without_copying_its_loads(spark, tmp_path, sp
     assert "_salt#" not in plans_for(written, "/published") + plans_for(written, "/held")
     assert split_sizes("/published") == {"4m"}
     assert rows_of(gate.published.read(), "yield_pct") == [(4.0,), (5.0,)]
+
+
+def test_a_log_is_written_and_compacted_in_small_tasks(spark, tmp_path, split_sizes):
+    store = HistoryStore(spark, str(tmp_path))
+    store.apply(0, deliveries(spark, (4.0, 1), (4.0, 2), (4.0, 3)))
+    store.compact(hour(9))
+    assert split_sizes("/observation_log") == split_sizes("/compacted-log") == {"4m"}
+    assert rows_of(store.log.read(), "source_file") == [("file-1",), ("file-3",)]
