@@ -15,7 +15,7 @@ from curveledger.plans import revisions, series
 from curveledger.plans.history import history_defects, merged_history
 from curveledger.plans.run_totals import state_after_steps
 from curveledger.session import configured, materialize, small_tasks
-from curveledger.streaming.history import HistoryStore
+from curveledger.streaming.history import HistoryMaintenance, HistoryStore
 from curveledger.streaming.load_gate import LoadGate
 from curveledger.streaming.replay import replay
 from tests.builders import DAY, current_history, frame, hour, plan_of, recording_writes, rows_of
@@ -176,3 +176,8 @@ def test_a_log_is_written_and_compacted_in_small_tasks(spark, tmp_path, split_si
     store.compact(hour(9))
     assert split_sizes("/observation_log") == split_sizes("/compacted-log") == {"4m"}
     assert rows_of(store.log.read(), "source_file") == [("file-1",), ("file-3",)]
+
+
+def test_a_stream_maintains_the_history_in_small_tasks(spark, tmp_path, split_sizes):
+    replay(HistoryMaintenance(spark, str(tmp_path)), [deliveries(spark, (4.0, 1))])
+    assert split_sizes("/observation_log") == split_sizes("/history") == split_sizes("/rule_counts") == {"4m"}
