@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curveledger.jobs.daily import open_ledger
+from curveledger.jobs.history import confirmed_table, upsert_deliveries
 from curveledger.models.revision_risk import revision_risk
 from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
@@ -181,3 +182,9 @@ def test_a_log_is_written_and_compacted_in_small_tasks(spark, tmp_path, split_si
 def test_a_stream_maintains_the_history_in_small_tasks(spark, tmp_path, split_sizes):
     replay(HistoryMaintenance(spark, str(tmp_path)), [deliveries(spark, (4.0, 1))])
     assert split_sizes("/observation_log") == split_sizes("/history") == split_sizes("/rule_counts") == {"4m"}
+
+
+def test_an_upsert_is_staged_and_published_in_small_tasks(spark, tmp_path, split_sizes):
+    outcomes = upsert_deliveries(confirmed_table(spark, str(tmp_path)), deliveries(spark, (4.0, 1), (5.0, 2)), "first")
+    assert rows_of(outcomes, "yield_pct", "action") == [(5.0, "inserted")]
+    assert split_sizes("/confirmed") == {"4m"}
