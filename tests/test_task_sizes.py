@@ -14,6 +14,7 @@ from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
 from curveledger.plans import revisions, series
 from curveledger.plans.history import history_defects, merged_history
+from curveledger.plans.observations import publishable
 from curveledger.plans.run_totals import state_after_steps
 from curveledger.session import configured, materialize, small_tasks
 from curveledger.streaming.history import HistoryMaintenance, HistoryStore
@@ -188,3 +189,11 @@ def test_an_upsert_is_staged_and_published_in_small_tasks(spark, tmp_path, split
     outcomes = upsert_deliveries(confirmed_table(spark, str(tmp_path)), deliveries(spark, (4.0, 1), (5.0, 2)), "first")
     assert rows_of(outcomes, "yield_pct", "action") == [(5.0, "inserted")]
     assert split_sizes("/confirmed") == {"4m"}
+
+
+def test_few_failed_files_among_many_cost_the_observations_no_shuffle(spark):
+    files = spark.range(20_000).selectExpr("1L AS curve_id", "'file-' || id AS source_file", "int(id = 2) fatal_rows")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        kept = publishable(deliveries(spark, (4.0, 1), (5.0, 2)), materialize(files, "verdicts"))
+        assert "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept, "yield_pct") == [(4.0,)]
