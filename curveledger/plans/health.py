@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curveledger.domain import CURVE_DAY, KEY_YIELDS, MAX_AGE_DAYS, VALUE_KEY, health_rules
 from curveledger.functions.yields import at_benchmark
 from curveledger.operators.expectations import all_hold
+from curveledger.operators.skew import HotKeys
 
 CURVE_DAYS_SCHEMA = (
     "curve_id bigint, curve_date date, row_count bigint, duplicate_keys bigint, "
@@ -31,6 +32,10 @@ def curve_days(current: DataFrame) -> DataFrame:
 
 def duplicate_keys(current: DataFrame) -> DataFrame:
     """The values with more than one current row, with the number of ``copies`` and whether their yields differ."""
+    return HotKeys.find(CURVE_DAY, current).grouped(_repeated_values, current)
+
+
+def _repeated_values(current: DataFrame) -> DataFrame:
     return (
         current.groupBy(*VALUE_KEY)
         .agg(F.count("*").alias("copies"), (F.min("yield_pct") != F.max("yield_pct")).alias("conflicting"))

@@ -12,7 +12,7 @@ from curveledger.jobs.history import confirmed_table, upsert_deliveries
 from curveledger.models.revision_risk import revision_risk
 from curveledger.operators.joins import join_salting_hot_keys
 from curveledger.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING, HotKeys
-from curveledger.plans import revisions, series
+from curveledger.plans import health, revisions, series
 from curveledger.plans.history import history_defects, merged_history
 from curveledger.plans.observations import publishable
 from curveledger.plans.run_totals import state_after_steps
@@ -197,3 +197,9 @@ def test_few_failed_files_among_many_cost_the_observations_no_shuffle(spark):
         kept = publishable(deliveries(spark, (4.0, 1), (5.0, 2)), materialize(files, "verdicts"))
         assert "hashpartitioning" not in plan_of(kept)
     assert rows_of(kept, "yield_pct") == [(4.0,)]
+
+
+def test_duplicates_are_counted_after_the_shuffle_by_many_tasks(history):
+    duplicates = health.duplicate_keys(history)
+    assert plan_of(duplicates).index("hashpartitioning") < plan_of(duplicates).index("partial_count")
+    assert_spread(duplicates, CURVES * DAYS)
