@@ -203,3 +203,7 @@ def test_duplicates_are_counted_after_the_shuffle_by_many_tasks(history):
     duplicates = health.duplicate_keys(history)
     assert plan_of(duplicates).index("hashpartitioning") < plan_of(duplicates).index("partial_count")
     assert_spread(duplicates, CURVES * DAYS)
+
+
+def test_the_search_for_suspect_quotes_takes_a_few_curves_per_task(history):
+    assert_spread(series.suspect_quotes(history), CURVES * DAYS)
