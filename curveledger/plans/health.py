@@ -22,6 +22,10 @@ HEALTH_SCHEMA = (
 
 def curve_days(current: DataFrame) -> DataFrame:
     """All that health and metrics need to know about the current values, in a row per curve and date."""
+    return HotKeys.find(CURVE_DAY, current).grouped(_summarised_days, current)
+
+
+def _summarised_days(current: DataFrame) -> DataFrame:
     values = current.groupBy(*VALUE_KEY).agg(F.count("*").alias("copies"), F.max("yield_pct").alias("yield_pct"))
     return values.groupBy(*CURVE_DAY).agg(
         F.sum("copies").alias("row_count"),

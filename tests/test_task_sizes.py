@@ -207,3 +207,7 @@ def test_duplicates_are_counted_after_the_shuffle_by_many_tasks(history):
 
 def test_the_search_for_suspect_quotes_takes_a_few_curves_per_task(history):
     assert_spread(series.suspect_quotes(history), CURVES * DAYS)
+
+
+def test_the_days_behind_the_health_checks_are_summed_up_by_many_tasks(history):
+    assert_spread(health.curve_days(history).where("duplicate_keys = 1"), CURVES * DAYS)
