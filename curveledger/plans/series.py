@@ -7,7 +7,7 @@ from curveledger.domain import SERIES, VALUE_KEY
 from curveledger.functions.yields import difference, estimate
 from curveledger.operators.smoothing import with_exponential_mean, with_trailing_extremes
 from curveledger.operators.timeline import so_far
-from curveledger.plans.current import along_series, current_series, current_yields
+from curveledger.plans.current import along_series, current_series
 
 LARGEST_MOVES = 10
 SPIKE_PCT = 0.5
@@ -20,7 +20,7 @@ VOLATILITY_DECAY = 0.94
 def monthly_yield_summary(history: DataFrame) -> DataFrame:
     """First, last, low, high and mean yield of each month, and the change on the calendar month before."""
     months = (
-        current_yields(history)
+        current_series(history)
         .groupBy(*SERIES, F.trunc("curve_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("quoted_dates"),

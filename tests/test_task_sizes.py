@@ -211,3 +211,7 @@ def test_the_search_for_suspect_quotes_takes_a_few_curves_per_task(history):
 
 def test_the_days_behind_the_health_checks_are_summed_up_by_many_tasks(history):
     assert_spread(health.curve_days(history).where("duplicate_keys = 1"), CURVES * DAYS)
+
+
+def test_monthly_summaries_take_a_few_curves_per_task(history):
+    assert_spread(series.monthly_yield_summary(history), CURVES * 2)
