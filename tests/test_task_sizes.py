@@ -215,3 +215,9 @@ def test_the_days_behind_the_health_checks_are_summed_up_by_many_tasks(history):
 
 def test_monthly_summaries_take_a_few_curves_per_task(history):
     assert_spread(series.monthly_yield_summary(history), CURVES * 2)
+
+
+def test_table_health_groups_no_values_where_they_are_read(history):
+    checked = health.table_health(health.curve_days(history), DAY)
+    assert plan_of(checked).index("hashpartitioning") < plan_of(checked).index("partial_count")
+    assert rows_of(checked, "row_count", "duplicate_keys") == [(2 * DAYS, DAYS)] * CURVES
