@@ -56,9 +56,9 @@ def raw_rows(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     # Header text never becomes SQL text: the names travel as one constant, in which no name holds a line break.
     wanted = F.split(F.lit("\n".join([DATE_COLUMN, *columns])), "\n")
-    located = with_headers(files).withColumns(
-        {"positions": F.transform(wanted, _position_of), "expected_fields": F.size("headers")}
-    )
+    # Catalyst would clean a file's headers again for every wanted name. Behind a generator, they are cleaned once.
+    named = with_headers(files).withColumn("names", F.explode(F.array("names")))
+    located = named.withColumns({"positions": F.transform(wanted, _position_of), "expected_fields": F.size("headers")})
     output = {"curve_id": "curve_id"}
     for index, column in enumerate(["date_text", *columns.values()]):
         output[column] = f"nullif(get(fields, positions[{index}]), '')"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curveledger.functions.headers import distinct_names
 from curveledger.functions.sql_text import identifier
 from curveledger.plans import feeds
-from curveledger.session import small_tasks
+from curveledger.session import configured, small_tasks, unset_among
 from curveledger.sources.tables import BatchLog
 
 _LEADING = {"curve_id": "bigint", "date_text": "string"}
@@ -22,6 +22,9 @@ _TRAILING = {
 }
 _RESERVED = {*_LEADING, *_TRAILING, "batch_id"}
 
+# The JVM never compiles a longer method, and Spark would generate one for a few dozen columns unless told to split it.
+_WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def column_of(name: str) -> str:
     """The column that holds the cells of a clean header name. No two names share one, even regardless of case.
@@ -55,7 +58,8 @@ class RawTable:
         headers = feeds.with_headers(files).select(F.explode(distinct_names(F.col("names")))).distinct()
         names = sorted({name for (name,) in headers.collect()} - {feeds.DATE_COLUMN})
         rows = feeds.raw_rows(files, {name: column_of(name) for name in names})
-        return self._append(rows, names, streamed=(stream_batch, self._next_batch()))
+        with configured(rows.sparkSession, unset_among(rows.sparkSession, _WIDE_ROW_SETTINGS)):
+            return self._append(rows, names, streamed=(stream_batch, self._next_batch()))
 
     def append_rows(self, rows: DataFrame) -> int:
         """Add whole files that are raw rows already, such as another deployment's, and return their batch."""
