@@ -2,17 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curveledger.domain import CURVE_DAY, OBSERVATION_RULES, VALUE_KEY
+from curveledger.domain import CURVE_DAY, OBSERVATION_RULES
 from curveledger.operators.expectations import rule_counts
-from curveledger.operators.joins import salted_join
 from curveledger.operators.skew import HotKeys
-from curveledger.operators.versions import open_versions
 from curveledger.plans.history import EVIDENCE_COLUMNS, compacted_log, differing_versions, yield_versions
 from curveledger.plans.observations import valid_observations
-from curveledger.session import cached, concurrently, materialize, small_tasks
+from curveledger.session import concurrently, materialize, small_tasks
 from curveledger.sources.inputs import SCHEMAS
 from curveledger.sources.layouts import CurveBuckets
 from curveledger.sources.tables import BatchLog, Table
@@ -24,13 +22,16 @@ _EVIDENCE_SCHEMA = (
 )
 _RULE_COUNT_SCHEMA = "curve_id bigint, rule_name string, passed_records bigint, failed_records bigint"
 
+# The years of all curves are hashed into this many lots, so a list of lots can be broadcast however many curves exist.
+_LOTS = 2**20
+
 
 class HistoryStore:
     """The stored ``versions``, and the ``log`` of all observations behind them.
 
     Versions alone cannot absorb a late file: A at 1 and A at 3 are one version, and when B at 2 arrives, the
-    observation at 3 is needed again. So a batch is merged with the stored versions of the values it delivers, and
-    the log is read only for those whose versions a late row may split. Only the batch's years and buckets are opened.
+    observation at 3 is needed again. So a batch is merged with the stored versions of the curves and years that it
+    delivers, and with their logged rows where it is late for them. Only the batch's years and buckets are opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,39 +70,39 @@ class HistoryStore:
         self.log.supersede(through, self.versions.layout.gather(compacted))
 
     def _merge(self, stored: DataFrame, batch_id: int) -> None:
-        new = self.log.read([batch_id])
-        with cached(_beside_deliveries(stored, new)) as marked:
-            disturbed = _disturbed_values(marked)
-            logged = self.log.read(partitions=self.log.layout.touched_by(disturbed), without=batch_id)
-            hot = HotKeys.find(CURVE_DAY, stored, new, logged)
-            recalled = hot.apart(_rows_of_values, _rows_of_hot_values, logged, disturbed)
-            evidence = _ends_of(marked.where("oldest IS NOT NULL")).unionByName(new).unionByName(recalled)
-            untouched = marked.where("oldest IS NULL").select(stored.columns)
-            self.versions.replace_partitions(untouched.unionByName(yield_versions(evidence, hot)))
-
-
-def _beside_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Each stored version with the ``oldest`` file time and the range of the yields delivered for its value, if any."""
-    delivered = new.groupBy(*VALUE_KEY).agg(
-        F.min("file_modified_at").alias("oldest"), F.min("yield_pct").alias("low"), F.max("yield_pct").alias("high")
-    )
-    return stored.join(delivered, VALUE_KEY, "left")
+        new, folder = self.log.read([batch_id]), self.log.layout.number()
+        delivered = materialize(_delivered_lots(stored, new, folder), "delivered-lots")
+        late, in_order = delivered.where("is_late"), delivered.where("NOT is_late")
+        late_folders = late.select(F.explode("folders").alias("folder")).agg(F.collect_set("folder")).first()[0]
+        recalled = _by_lots(self.log.read(partitions=late_folders, without=batch_id), late, "left_semi")
+        evidence = _ends_of(_by_lots(stored, in_order, "left_semi")).unionByName(new).unionByName(recalled)
+        merged = yield_versions(evidence, HotKeys.find(CURVE_DAY, stored, new, recalled))
+        self.versions.replace_partitions(_by_lots(stored, delivered, "left_anti").unionByName(merged))
 
 
-def _disturbed_values(marked: DataFrame) -> DataFrame:
-    """The keys whose stored versions a batch may split: it is late for them, and does more than repeat the open one."""
-    late = open_versions(marked).where("oldest <= confirmed_at")
-    return late.where("oldest < start_at OR low != yield_pct OR high != yield_pct").select(*VALUE_KEY)
+def _lot() -> Column:
+    """A file holds a year of one curve, so such a year is late or not as a whole. Years may share a lot."""
+    return F.pmod(F.xxhash64("curve_id", F.year("curve_date")), F.lit(_LOTS))
 
 
-def _rows_of_values(logged: DataFrame, values: DataFrame) -> DataFrame:
-    """The logged rows of some values. They are looked up by date, which takes a far shorter list."""
-    days = values.groupBy(*CURVE_DAY).agg(F.collect_set("maturity_months").alias("maturities"))
-    return logged.join(days, CURVE_DAY).where("array_contains(maturities, maturity_months)").drop("maturities")
+def _delivered_lots(stored: DataFrame, new: DataFrame, folder: Column) -> DataFrame:
+    """Each ``lot`` with new rows, and its ``folders``. It ``is_late`` unless they are all newer than its versions."""
+    times = stored.select(*CURVE_DAY, "confirmed_at").unionByName(
+        new.select(*CURVE_DAY, "file_modified_at", F.lit(True).alias("is_new")), allowMissingColumns=True
+    )
+    is_late = F.coalesce(F.min("file_modified_at") <= F.max("confirmed_at"), F.lit(False))
+    return (
+        times.groupBy(_lot().alias("lot"), folder.alias("folder"))
+        .agg(F.bool_or("is_new").alias("is_new"), is_late.alias("is_late"))
+        .groupBy("lot")
+        .agg(*[F.bool_or(name).alias(name) for name in ("is_new", "is_late")], F.collect_set("folder").alias("folders"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
-def _rows_of_hot_values(logged: DataFrame, values: DataFrame) -> DataFrame:
-    return salted_join(logged, values, VALUE_KEY, ["file_modified_at"], "left_semi")
+def _by_lots(rows: DataFrame, lots: DataFrame, how: str) -> DataFrame:
+    return rows.join(F.broadcast(lots.select("lot")), _lot() == F.col("lot"), how)
 
 
 def _ends_of(versions: DataFrame) -> DataFrame:
